@@ -1,0 +1,6 @@
+SELECT
+  src_seq AS src_seq, nu_notific AS nu_notific, dt_sin_pri AS dt_sin_pri, sg_uf AS sg_uf,
+  co_mun_res AS co_mun_res, id_mn_resi AS id_mn_resi, nu_idade_n AS nu_idade_n,
+  obes_imc AS obes_imc, classi_fin AS classi_fin, evolucao AS evolucao, hospital AS hospital,
+  uti AS uti
+FROM {{cleaned_export}}
