@@ -1,9 +1,17 @@
 """The calendar of surveillance reports."""
 
+from datetime import date, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def literal(value: date | datetime) -> Column:
+    """A day or a moment as written. `F.lit` shifts moments by time zone and rejects early years."""
+    kind = "timestamp_ntz" if isinstance(value, datetime) else "date"
+    return F.lit(value.isoformat()).cast(kind)
+
+
 def week_start(day: Column | str) -> Column:
     """The Sunday on or before a date, which opens its epidemiological week."""
     return F.date_sub(day, F.dayofweek(day) - 1)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseload import dictionary
+from caseload.functions import dates
 from caseload.functions.sqltext import literal
 from caseload.operators import skew
 from caseload.operators.rows import dedup_by_key
@@ -42,7 +43,7 @@ def revision_history(revisions: DataFrame) -> DataFrame:
 
 def cases_as_of(history: DataFrame, moment: datetime) -> DataFrame:
     """The admitted cases as they stood at a moment, from which a past report can be run again."""
-    then = F.lit(moment.isoformat()).cast("timestamp_ntz")
+    then = dates.literal(moment)
     valid = (F.col("valid_from") <= then) & (F.col("is_current") | (F.col("valid_to") > then))
     return history.where(valid & F.col("hospital"))
 

@@ -3,8 +3,8 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from caseload.functions import dates
 from caseload.layout import NOTIFICATIONS
 from caseload.operators.columns import conform
 from caseload.operators.rows import small_frame
@@ -115,7 +115,7 @@ def severity_as_of(
     """The comorbidity report as it stood at a past moment, rebuilt from the change feed."""
     versions = history.revision_history(folder.revisions(spark, data_dir))
     report = severity.severity_by_comorbidity(history.cases_as_of(versions, moment))
-    return report.select(F.lit(moment.isoformat()).cast("timestamp_ntz").alias("as_of"), "*")
+    return report.select(dates.literal(moment).alias("as_of"), "*")
 
 
 def export_diff(spark: SparkSession, data_dir: str) -> DataFrame:

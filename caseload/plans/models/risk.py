@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseload.dictionary import COMORBIDITIES, DIAGNOSES, SYMPTOMS, UNSPECIFIED
-from caseload.functions import cohorts
+from caseload.functions import cohorts, dates
 from caseload.plans.models import classifier
 from caseload.plans.models.classifier import Inputs
 
@@ -73,9 +73,9 @@ def risk_quality(scores: DataFrame, label: str) -> dict[str, float | None]:
 
 
 def _predict(cases: DataFrame, label: Column, name: str, model_path: str, start: date) -> Prediction:
-    onset = F.col("dt_sin_pri")
-    train_risk_model(cases.where(onset < start), label, model_path)
-    scores = score_risk(cases.where(onset >= start), model_path, "src_seq", label.alias(name))
+    is_later = F.col("dt_sin_pri") >= dates.literal(start)
+    train_risk_model(cases.where(~is_later), label, model_path)
+    scores = score_risk(cases.where(is_later), model_path, "src_seq", label.alias(name))
     quality = risk_quality(scores, name)
     log.info("Predicting %s from %s on: %s", name, start, quality)
     return Prediction(scores.select("src_seq", "risk", name), quality)
@@ -102,7 +102,7 @@ def infer_diagnosis(cases: DataFrame, test_from: date = SCORED_FROM) -> Predicti
     cause = F.nullifzero(F.array_position(causes, F.col("classi_fin"))) - 1
     split = (
         F.when(cause.isNull(), "unclassified")
-        .when(F.col("dt_sin_pri") >= test_from, "test")
+        .when(F.col("dt_sin_pri") >= dates.literal(test_from), "test")
         .otherwise("train")
     )
     cells = classifier.count_cells(cases.where(split == "train"), WITH_SEASON, cause)

@@ -175,8 +175,8 @@ class Table:
     def _writable(self) -> Version:
         version = self.version()
         if not version.number:
-            own = ("_", ".", "data")
-            if self.location.is_file() or any(not n.startswith(own) for n in self.location.names()):
+            visible = {name for name in self.location.names() if not name.startswith(("_", "."))}
+            if self.location.is_file() or visible - {"data"}:
                 raise UnsafeTargetError(f"{self.location} holds files that are not a stored table")
         return version
 

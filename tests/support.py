@@ -7,8 +7,12 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from caseload.operators.skew import HOT_ROWS_SETTING
 from caseload.sources import folder
 
+# Settings under which small data takes the paths of large data: keys are hot, and joins shuffle.
+AS_IF_LARGE = {HOT_ROWS_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _SPARK_TYPES = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",
