@@ -136,9 +136,10 @@ def report(spark: SparkSession, args: Namespace) -> int:
 
 
 def release(spark: SparkSession, args: Namespace) -> int:
-    """Publish counts by municipality, month and diagnosis, with small counts hidden."""
+    """Publish counts with the small ones hidden, and print the folder to hand out."""
     refuse_overlap(spark, args.output, args.table)
     publish.publish_counts(read_table(spark, args.table), args.output, args.limit)
+    print(*Table(spark, args.output).live_folders(), sep="\n")
     return SUCCESS
 
 

@@ -24,12 +24,12 @@ def _fits(text: str, pattern: str) -> str:
 def to_date(text: str, extra_formats: Sequence[str] = ()) -> str:
     """The day of a zero-padded `yyyy-MM-dd` or `dd/MM/yyyy`, with or without a time of day.
 
-    The day is cut out and cast rather than run through a datetime formatter for each form, since
-    a formatter signals every mismatch with an exception. No time zone is involved.
+    The text is cast, which drops the time, rather than run through a datetime formatter for each
+    form, since a formatter signals every mismatch with an exception. No time zone is involved.
     """
     reordered = f"concat_ws('-', substr({text}, 7, 4), substr({text}, 4, 2), substr({text}, 1, 2))"
     day = (
-        f"try_cast(CASE WHEN {_fits(text, _YEAR_FIRST)} THEN substr({text}, 1, 10)"
+        f"try_cast(CASE WHEN {_fits(text, _YEAR_FIRST)} THEN {text}"
         f" WHEN {_fits(text, _DAY_FIRST)} THEN {reordered} END AS DATE)"
     )
     others = [f"try_to_date({text}, {literal(pattern)})" for pattern in extra_formats]

@@ -4,9 +4,9 @@ from caseload.functions.sqltext import literal
 
 # The characters with the Unicode White_Space property. Spark's `trim` knows only the space.
 WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0 "
-    "           "
-    "    　"
+    "\t\n\v\f\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
 

@@ -92,7 +92,9 @@ def rewrite(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """Replace columns in place by SQL expressions, in one projection."""
     if not expressions:
         return df
-    return df.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
+    return df.selectExpr(
+        *(f"{expressions[n]} AS {quote(n)}" if n in expressions else quote(n) for n in df.columns)
+    )
 
 
 def mark_categorical(df: DataFrame, names: Sequence[str]) -> DataFrame:

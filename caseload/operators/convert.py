@@ -57,8 +57,9 @@ def label_sql(column: StructField, book: Mapping[str, str]) -> str:
 
 
 def _convert(df: DataFrame, names: Sequence[str], sql: Callable[[StructField], str]) -> DataFrame:
-    columns = {c.name.lower(): c for c in require_columns(df, names, "the conversion").schema}
-    return rewrite(df, {name: sql(columns[name.lower()]) for name in names})
+    chosen = {name.lower() for name in names}
+    columns = require_columns(df, names, "the conversion").schema
+    return rewrite(df, {c.name: sql(c) for c in columns if c.name.lower() in chosen})
 
 
 def parse_dates(

@@ -51,7 +51,7 @@ def _best_neighbours(ends: DataFrame, step: int) -> DataFrame:
 
 
 def _renamed(
-    pairs: DataFrame, names: DataFrame, column: str, other: str, hot: list[int]
+    pairs: DataFrame, names: DataFrame, column: str, other: str, hot: skew.HotKeys
 ) -> DataFrame:
     """Pairs with the vertex in `column` replaced by its new name, if it has one."""
     lookup = names.selectExpr(f"vertex AS {column}", "name AS _new")

@@ -1,7 +1,7 @@
 """Statistics for every column of a wide table, and pruning of the mostly empty ones."""
 
 import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,7 @@ log = logging.getLogger(__name__)
 # in slices of this width reads every column once all the same, and runs about twice as fast.
 SCAN_WIDTH = 50
 _MASK_BITS = 63
+_SKETCH_PARTS = 1000
 
 Measure = Callable[[str], str]
 
@@ -39,6 +40,18 @@ def per_column(
     return union_all(_measure_slice(df, part, measures, by) for part in slices)
 
 
+def per_column_in_parts(
+    scan: DataFrame, names: Sequence[str], measures: Mapping[str, Measure]
+) -> DataFrame:
+    """`per_column` for each of up to a thousand parts of a table, for the caller to merge.
+
+    Meant for sketches. An aggregate without groups has one task merge the state of all the others,
+    which is nothing for counts but hundreds of gigabytes for the sketches of a very large scan.
+    """
+    parts = scan.withColumn("_part", F.spark_partition_id() % _SKETCH_PARTS)
+    return per_column(parts, names, measures, ["_part"], SCAN_WIDTH).drop("_part")
+
+
 def _measure_slice(
     df: DataFrame, names: Sequence[str], measures: Mapping[str, Measure], by: Sequence[str]
 ) -> DataFrame:
@@ -62,16 +75,16 @@ def null_profile(df: DataFrame, scan_width: int | None = None) -> DataFrame:
     return _as_null_profile(per_column(df, df.columns, nulls, scan_width=scan_width), ())
 
 
-def null_masks(names: Sequence[str]) -> list[Column]:
-    """Which of a row's columns are null, packed into a few integers.
+def null_masks(values: Sequence[str]) -> list[Column]:
+    """Which of some SQL expressions are null in a row, packed into a few integers.
 
     To profile a wide table after a step that shuffles, send these through the step in place of
     the values and finish with `masked_null_profile`.
     """
     masks = []
-    for start in range(0, len(names), _MASK_BITS):
-        part = enumerate(names[start : start + _MASK_BITS])
-        bits = " | ".join(f"if({quote(name)} IS NULL, {1 << bit}L, 0L)" for bit, name in part)
+    for start in range(0, len(values), _MASK_BITS):
+        part = enumerate(values[start : start + _MASK_BITS])
+        bits = " | ".join(f"if(({value}) IS NULL, {1 << bit}L, 0L)" for bit, value in part)
         masks.append(F.expr(f"{bits} AS _nulls_{start // _MASK_BITS}"))
     return masks
 
@@ -79,7 +92,7 @@ def null_masks(names: Sequence[str]) -> list[Column]:
 def masked_null_profile(
     masks: DataFrame, names: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """The `null_profile`, per group, of rows that carry `null_masks(names)`."""
+    """The `null_profile`, per group, of rows that carry the `null_masks` of these columns."""
     places = {name: divmod(index, _MASK_BITS) for index, name in enumerate(names)}
 
     def nulls(name: str) -> str:
@@ -117,12 +130,6 @@ def dropped_columns(decisions: DataFrame) -> dict[str, float]:
     return dropped
 
 
-def without_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
-    """The other columns, in their order."""
-    unwanted = set(names)
-    return select_columns(df, [name for name in df.columns if name not in unwanted])
-
-
 def drop_sparse_columns(
     df: DataFrame, threshold: float = 70.0, protect: Sequence[str] = ()
 ) -> tuple[DataFrame, dict[str, float]]:
@@ -131,4 +138,4 @@ def drop_sparse_columns(
     The schema of the result depends on the data, so this runs one job over `df`.
     """
     dropped = dropped_columns(sparse_decisions(null_profile(df), threshold, protect))
-    return without_columns(df, dropped), dropped
+    return select_columns(df, [name for name in df.columns if name not in dropped]), dropped

@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from caseload.functions.sqltext import quote
 from caseload.operators.columns import require_columns
@@ -63,7 +64,20 @@ def sort_by_label(df: DataFrame, labels: Sequence[str]) -> DataFrame:
     return df.orderBy(*(F.col(quote(name)).cast("string").asc_nulls_last() for name in labels))
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Mapping[str, object]], schema: str) -> DataFrame:
+def small_frame(
+    spark: SparkSession, rows: Iterable[Mapping[str, object]], schema: str | StructType
+) -> DataFrame:
     """A few rows of Python values as a DataFrame, without starting Python workers to read them."""
-    parsed = F.from_json(F.lit(json.dumps(list(rows), default=str)), f"array<struct<{schema}>>")
+    row_type = f"struct<{schema}>" if isinstance(schema, str) else schema.simpleString()
+    parsed = F.from_json(F.lit(json.dumps(list(rows), default=str)), f"array<{row_type}>")
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
+def evaluated(summary: DataFrame) -> DataFrame:
+    """Compute a result now, so that it can be read again for nothing.
+
+    Its rows pass through the calling process, so their number must not depend on the data: one per
+    column or per check. For anything else there is `caseload.sources.scratch`.
+    """
+    rows = (row.asDict() for row in summary.collect())
+    return small_frame(summary.sparkSession, rows, summary.schema)

@@ -2,7 +2,7 @@
 
 Aggregates and `dedup_by_key` need no help, because each task reduces its own rows first. A join
 back to the rows, or a window over them, would send all rows of a key to one task. The operators
-here look for such keys with a small sketch and split only those.
+here look for such keys first and split only those. The split never changes the result.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,30 +16,42 @@ from caseload.sources import scratch
 HOT_ROWS_SETTING = "spark.caseload.hotKeyRows"
 DEFAULT_HOT_ROWS = 100_000
 _MAX_HOT_KEYS = 1000
+# How often a key at the limit is seen while looking, which gives its size to within a tenth.
+_SIGHTINGS = 100
 
+# The hash of each hot key, and into how many pieces its rows are to be split.
+HotKeys = Mapping[int, int]
 
-def _key_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(map(quote, keys))})"
 
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*map(quote, keys))
 
-def _is_hot(keys: Sequence[str], hot: Sequence[int]) -> Column:
-    return F.expr(f"{_key_hash(keys)} IN ({', '.join(f'{value}L' for value in hot)})")
 
+def _is_hot(keys: Sequence[str], hot: HotKeys) -> Column:
+    return _key_hash(keys).isin(list(hot))
 
-def _pieces(df: DataFrame) -> int:
-    """Into how many pieces a hot key is split: enough to reach every shuffle partition."""
+
+def _most_pieces(df: DataFrame) -> int:
+    """Enough pieces to reach nearly every shuffle partition; more would gain nothing."""
     return 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that have too many rows for one task. Runs one job, without a shuffle.
+def hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The keys that have too many rows for one task, as estimated from a random share of the rows.
 
-    A frequent-items sketch finds them in fixed memory. It reports the largest thousand, so each
-    key that it leaves out holds under a thousandth of the rows, and is handled whole.
+    Of more than a thousand, the largest are given. Each of the others then holds under a thousandth
+    of the rows, and is handled whole.
     """
     limit = int(df.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    largest = f"approx_top_k({_key_hash(keys)}, {_MAX_HOT_KEYS}, {10 * _MAX_HOT_KEYS})"
-    return df.selectExpr(f"filter({largest}, key -> key.count > {limit}).item").first()[0]
+    share = min(1.0, _SIGHTINGS / limit)
+    sizes = (
+        df.select(_key_hash(keys).alias("key"))
+        .sample(share, seed=0)
+        .groupBy("key")
+        .agg(F.ceil(F.count("*") / (share * limit)).alias("pieces"))
+    )
+    largest = sizes.where("pieces > 1").orderBy(F.desc("pieces"), "key").take(_MAX_HOT_KEYS)
+    return {key: min(pieces, _most_pieces(df)) for key, pieces in largest}
 
 
 def join(
@@ -48,7 +60,7 @@ def join(
     keys: Sequence[str],
     how: str,
     spread_by: Sequence[str],
-    hot: Sequence[int] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join of `rows`, in which keys may be hot, to a lookup table.
 
@@ -59,11 +71,11 @@ def join(
     hot = hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(lookup, list(keys), how)
-    is_hot, salts = _is_hot(keys, hot), _pieces(rows)
-    salt = F.when(is_hot, F.pmod(F.hash(*keys, *spread_by), F.lit(salts))).otherwise(0)
-    copies = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted = rows.withColumn("_salt", salt)
-    return salted.join(lookup.withColumn("_salt", copies), [*keys, "_salt"], how).drop("_salt")
+    pieces = F.expr(f"map({', '.join(f'{key}L, {count}' for key, count in hot.items())})")
+    salts = F.when(_is_hot(keys, hot), pieces[_key_hash(keys)]).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*keys, *spread_by), salts))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def same_keys(left: str, right: str, keys: Sequence[str]) -> Column:
@@ -97,7 +109,8 @@ def in_order(
     the ranges around it hold, so the result is that of one window over the whole key.
     """
     running, previous, following = running or {}, previous or {}, following or {}
-    result = [*map(quote, df.columns), *running, *(f"{n}.value AS {n}" for n in previous | following)]
+    unboxed = (f"{name}.value AS {name}" for name in previous | following)
+    result = [*map(quote, df.columns), *running, *unboxed]
 
     def scan(rows: DataFrame, partition: Sequence[str]) -> DataFrame:
         window = Window.partitionBy(*partition).orderBy(*order)
@@ -113,7 +126,8 @@ def in_order(
         return scan(df, keys).selectExpr(*result)
 
     # Range bounds come from a sample, so the ranges are stored to be the same for both readers.
-    cut = df.where(_is_hot(keys, hot)).repartitionByRange(_pieces(df), *keys, *order)
+    pieces = min(sum(hot.values()), _most_pieces(df))
+    cut = df.where(_is_hot(keys, hot)).repartitionByRange(pieces, *keys, *order)
     ranges = scratch.materialize(cut.withColumn("_range", F.spark_partition_id()), "ranges")
     piece = [*keys, "_range"]
     around = _around_ranges(ranges, keys, order, running, previous, following)

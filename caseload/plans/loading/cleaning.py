@@ -6,6 +6,7 @@ both survive, and a key whose first record is not admitted disappears. Null rate
 """
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +20,9 @@ from caseload.operators.columns import (
     mark_categorical,
     require_columns,
     rewrite,
+    select_columns,
 )
-from caseload.operators.rows import dedup_by_key, filter_flag
+from caseload.operators.rows import dedup_by_key, evaluated, filter_flag
 
 
 def conversion_sql(column: StructField, layout: Layout = NOTIFICATIONS) -> str | None:
@@ -52,10 +54,9 @@ def convert_types(raw: DataFrame, layout: Layout = NOTIFICATIONS) -> DataFrame:
     return mark_layout_categoricals(typed, layout)
 
 
-def typed_export(export: DataFrame, layout: Layout = NOTIFICATIONS) -> DataFrame:
-    """A whole export in lower-case names and converted. Fails if it lacks required columns."""
-    raw = require_columns(lowercase_columns(export), layout.required, "the load")
-    return convert_types(raw, layout)
+def checked_export(export: DataFrame, layout: Layout = NOTIFICATIONS) -> DataFrame:
+    """A whole raw export under lower-case names. Fails if it lacks required columns."""
+    return require_columns(lowercase_columns(export), layout.required, "the load")
 
 
 def precedence(df: DataFrame, layout: Layout = NOTIFICATIONS) -> Column:
@@ -65,8 +66,9 @@ def precedence(df: DataFrame, layout: Layout = NOTIFICATIONS) -> Column:
     """
     if layout.sequence in df.columns:
         return F.col(quote(layout.sequence))
+    values = [quote(name) for name in df.columns]
     # A hash skips nulls, so without the null masks it could not tell which column is empty.
-    return F.xxhash64(F.struct(*map(quote, df.columns), *profile.null_masks(df.columns)))
+    return F.xxhash64(F.struct(*values, *profile.null_masks(values)))
 
 
 def first_records(df: DataFrame, layout: Layout = NOTIFICATIONS) -> DataFrame:
@@ -74,45 +76,65 @@ def first_records(df: DataFrame, layout: Layout = NOTIFICATIONS) -> DataFrame:
     return dedup_by_key(df, [layout.key], [precedence(df, layout)])
 
 
+def admitted_records(typed: DataFrame, layout: Layout = NOTIFICATIONS) -> DataFrame:
+    """The admitted cases, with their plain text normalised."""
+    return filter_flag(convert.normalize_strings(typed), layout.admitted)
+
+
 def clean_records(typed: DataFrame, layout: Layout = NOTIFICATIONS) -> DataFrame:
     """Drop repeats, normalise plain text and keep the admitted cases, in one shuffle."""
-    return filter_flag(convert.normalize_strings(first_records(typed, layout)), layout.admitted)
+    return admitted_records(first_records(typed, layout), layout)
 
 
 def cleaned_null_profile(
-    typed: DataFrame, layout: Layout = NOTIFICATIONS, by: Mapping[str, Column] | None = None
+    raw: DataFrame, layout: Layout = NOTIFICATIONS, by: Mapping[str, Column] | None = None
 ) -> DataFrame:
-    """The null profile that `clean_records(typed)` would have, optionally per group.
+    """The null profile of a raw export once it is converted and cleaned, optionally per group.
 
     Normalising never makes or fills a null, and removing repeats needs only the key and the order.
-    So the shuffle carries one bit per column instead of the values, and no text is rewritten.
+    So the shuffle carries one bit per column instead of the values, and nothing is sorted.
     """
     by = by or {}
-    masks = typed.select(
+    values = {c.name: conversion_sql(c, layout) or quote(c.name) for c in raw.schema}
+    facts = raw.select(
         F.col(quote(layout.key)).alias("_key"),
-        precedence(typed, layout).alias("_order"),
-        F.col(quote(layout.admitted)).alias("_admitted"),
+        precedence(raw, layout).alias("_order"),
+        F.expr(values[layout.admitted]).alias("_admitted"),
         *(group.alias(name) for name, group in by.items()),
-        *profile.null_masks(typed.columns),
+        *profile.null_masks(list(values.values())),
     )
-    cleaned = dedup_by_key(masks, ["_key"], ["_order"]).where("_admitted")
-    return profile.masked_null_profile(cleaned, typed.columns, list(by))
+    first = facts.groupBy("_key").agg(*(F.min_by(n, "_order").alias(n) for n in facts.columns[2:]))
+    return profile.masked_null_profile(first.where("_admitted"), list(values), list(by))
+
 
+@dataclass(frozen=True)
+class Prepared:
+    """An export that is ready to be stored.
+
+    Attributes:
+        rows: The cleaned records with only the kept columns, in source order. Still lazy.
+        decisions: Each source column's nulls among those records, and whether it is `kept`.
+        dropped: The null percentage of each column that is not.
+    """
 
-def column_decisions(typed: DataFrame, layout: Layout = NOTIFICATIONS) -> DataFrame:
-    """For each column of the cleaned records: its nulls, and whether the load keeps it."""
-    nulls = cleaned_null_profile(typed, layout)
-    return profile.sparse_decisions(nulls, layout.max_null_pct, layout.protected)
+    rows: DataFrame
+    decisions: DataFrame
+    dropped: Mapping[str, float]
 
 
-def prepare_table(
-    export: DataFrame, layout: Layout = NOTIFICATIONS
-) -> tuple[DataFrame, dict[str, float]]:
-    """The cleaned records without their mostly empty columns, and those columns' null shares.
+def prepare_table(export: DataFrame, layout: Layout = NOTIFICATIONS) -> Prepared:
+    """Convert, clean and prune a raw export. Runs the job that decides which columns stay.
 
-    Runs the profiling job. The rows are still lazy, and nothing is cached in between: reading the
-    kept columns again costs less than holding every column of every row.
+    Nothing is cached in between: reading the kept columns again costs less than holding every
+    column of every row. They are converted before the shuffle, which makes it a fifth smaller.
     """
-    typed = typed_export(export, layout)
-    dropped = profile.dropped_columns(column_decisions(typed, layout))
-    return profile.without_columns(clean_records(typed, layout), dropped), dropped
+    raw = checked_export(export, layout)
+    nulls = cleaned_null_profile(raw, layout)
+    decisions = evaluated(profile.sparse_decisions(nulls, layout.max_null_pct, layout.protected))
+    dropped = profile.dropped_columns(decisions)
+
+    if layout.sequence not in raw.columns:
+        raw = raw.withColumn(layout.sequence, precedence(raw, layout))
+    kept = [name for name in map(str.lower, export.columns) if name not in dropped]
+    cleaned = clean_records(convert_types(raw, layout), layout)
+    return Prepared(select_columns(cleaned, kept), decisions, dropped)

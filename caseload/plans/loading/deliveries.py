@@ -10,7 +10,7 @@ from caseload.functions.sqltext import quote
 from caseload.layout import NOTIFICATIONS, Layout
 from caseload.operators.columns import require_columns
 from caseload.operators.convert import normalize_strings
-from caseload.plans.loading.cleaning import typed_export
+from caseload.plans.loading.cleaning import checked_export, convert_types
 from caseload.sources.table import HIDDEN, INTERNAL, MergeRule, Table
 
 log = logging.getLogger(__name__)
@@ -27,7 +27,8 @@ def merge_records(
     key, and must then block the later ones whenever they arrive. No column is dropped, since null
     rates are not known until the export is complete.
     """
-    typed = require_columns(typed_export(raw, layout), [layout.sequence], "a load in pieces")
+    raw = require_columns(checked_export(raw, layout), [layout.sequence], "a load in pieces")
+    typed = convert_types(raw, layout)
     bookkeeping = {
         _RAW_KEY: F.col(quote(layout.key)),
         HIDDEN: ~F.col(quote(layout.admitted)).eqNullSafe(True),

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from caseload.functions.sqltext import literal, quote
 from caseload.layout import NOTIFICATIONS, Layout
 from caseload.operators.columns import require_columns, rewrite
-from caseload.operators.convert import normalize_strings
-from caseload.operators.rows import dedup_by_key, filter_flag, union_all
+from caseload.operators.rows import dedup_by_key, union_all
 from caseload.plans.loading import cleaning
 from caseload.sources.files import refuse_overlap
 from caseload.sources.parquet import read_export, scan_parquet
@@ -44,9 +43,9 @@ def load_cases(
 
 def store_cases(export: DataFrame, table: Table, layout: Layout = NOTIFICATIONS) -> LoadSummary:
     """`load_cases` for an export that is a DataFrame already."""
-    prepared, dropped = cleaning.prepare_table(export, layout)
-    table.replace(prepared)
-    return _summarize(table, dropped)
+    prepared = cleaning.prepare_table(export, layout)
+    table.replace(prepared.rows)
+    return _summarize(table, prepared.dropped)
 
 
 def _summarize(table: Table, dropped: Mapping[str, float]) -> LoadSummary:
@@ -122,4 +121,4 @@ def combine_years(exports: Mapping[int, DataFrame], layout: Layout = NOTIFICATIO
     )
     combined = cleaning.mark_layout_categoricals(union_all(years, fill_missing=True), layout)
     first = dedup_by_key(combined, [layout.key], [F.desc("export_year"), "_order"]).drop("_order")
-    return filter_flag(normalize_strings(first), layout.admitted)
+    return cleaning.admitted_records(first, layout)

@@ -20,17 +20,19 @@ def revision_history(revisions: DataFrame) -> DataFrame:
     """Every version of each case, with all its fields and the period in which it was valid.
 
     A version lasts from its edit (`valid_from`) until the case's next message (`valid_to`), which
-    may be a withdrawal. Tied edit times give versions of zero length.
+    may be a withdrawal. Tied edit times give versions of zero length. The periods are worked out on
+    four columns, so whole records are shuffled only once, by id, to drop repeats and to meet them.
     """
-    once = dedup_by_key(messages.by_case(revisions), ["rev_id"], ["received_at"])
-    ordered = skew.in_order(
-        once,
+    keyed = messages.by_case(revisions)
+    periods = skew.in_order(
+        keyed.select(KEY, *messages.ORDER, "tp_oper").distinct(),
         [KEY],
         messages.ORDER,
         running={"version": (~messages.is_withdrawal()).cast("int")},
         following={"valid_to": "changed_at"},
-    )
-    return messages.typed(ordered.where(~messages.is_withdrawal())).selectExpr(
+    ).select("rev_id", "version", "valid_to")
+    records = messages.typed(keyed.where(~messages.is_withdrawal()))
+    return dedup_by_key(records, ["rev_id"], ["received_at"]).join(periods, "rev_id").selectExpr(
         KEY,
         "int(version) AS version",
         "rev_id",

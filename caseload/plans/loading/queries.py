@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from caseload.functions import dates
-from caseload.layout import NOTIFICATIONS
 from caseload.operators.columns import conform
 from caseload.operators.rows import small_frame
 from caseload.plans.loading import cleaning, full, history, quarantine, revisions
@@ -65,9 +64,10 @@ def load_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each column's nulls among the cleaned records, and whether the load keeps or drops it."""
-    typed = cleaning.typed_export(folder.export(spark, data_dir))
-    return cleaning.column_decisions(typed, NOTIFICATIONS).drop("total_rows")
+    """Store the cleaned records without their mostly empty columns, and list each decision."""
+    prepared = cleaning.prepare_table(folder.export(spark, data_dir))
+    Table.in_scratch(spark, "pruned").replace(prepared.rows)
+    return prepared.decisions.drop("total_rows")
 
 
 def multi_year_load(spark: SparkSession, data_dir: str) -> DataFrame:

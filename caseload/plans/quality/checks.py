@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from caseload.layout import NOTIFICATIONS, Layout
 from caseload.operators import checks
-from caseload.sources import scratch
+from caseload.operators.rows import evaluated
 from caseload.sources.parquet import read_table
 
 log = logging.getLogger(__name__)
@@ -50,7 +50,7 @@ def quality_report(cases: DataFrame, layout: Layout = NOTIFICATIONS) -> DataFram
 
 def check_cases(cases: DataFrame, layout: Layout = NOTIFICATIONS) -> Verdict:
     """Run every standard check, log what fails and why, and give the overall verdict."""
-    report = scratch.checkpoint(quality_report(cases, layout))
+    report = evaluated(quality_report(cases, layout))
     failed = report.where("NOT passed").collect()
     labels = {}
     for check in failed:

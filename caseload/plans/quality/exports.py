@@ -133,8 +133,9 @@ def null_drift_by_month(export: DataFrame, layout: Layout = NOTIFICATIONS) -> Da
 
     `flips` marks where a load of that month alone would decide otherwise about pruning the column.
     """
-    by_month = {"month": month_start("dt_notific")}
-    monthly = cleaning.cleaned_null_profile(cleaning.typed_export(export, layout), layout, by_month)
+    raw = cleaning.checked_export(export, layout)
+    notified = F.expr(cleaning.conversion_sql(raw.schema["dt_notific"], layout))
+    monthly = cleaning.cleaned_null_profile(raw, layout, {"month": month_start(notified)})
     # The window runs over one row per month, and not over records.
     totals = monthly.selectExpr(
         "*",
@@ -154,29 +155,44 @@ def null_drift_by_month(export: DataFrame, layout: Layout = NOTIFICATIONS) -> Da
 
 
 def column_cardinality(export: DataFrame, precision: int = 13) -> DataFrame:
-    """Each column's exact `non_null` count and an estimate of its distinct values, within about 1%."""
+    """Each column's exact `non_null` count, and its distinct values to within about 1%."""
 
     def sketch(name: str) -> str:
         # Hashing lets one kind of sketch take every type, and empty text, which it would skip.
-        return f"hll_sketch_agg(if({quote(name)} IS NULL, NULL, xxhash64({quote(name)})), {precision})"
+        hashed = f"if({quote(name)} IS NULL, NULL, xxhash64({quote(name)}))"
+        return f"hll_sketch_agg({hashed}, {precision})"
 
     measures = {"non_null": lambda name: f"count({quote(name)})", "sketch": sketch}
-    sketches = profile.per_column(export, export.columns, measures, scan_width=profile.SCAN_WIDTH)
+    merged = (
+        profile.per_column_in_parts(export, export.columns, measures)
+        .groupBy("column_name")
+        .agg(F.sum("non_null").alias("non_null"), F.hll_union_agg("sketch").alias("sketch"))
+    )
     # A sketch that was never merged uses an estimator that depends on row order; a union does not.
     estimate = "hll_sketch_estimate(hll_union(sketch, sketch))"
-    return sketches.selectExpr("column_name", "non_null", f"{estimate} AS approx_distinct")
+    columns = small_frame(
+        export.sparkSession, ({"column_name": n} for n in export.columns), "column_name string"
+    )
+    return columns.join(merged, "column_name", "left").selectExpr(
+        "column_name",
+        "coalesce(non_null, 0) AS non_null",
+        f"coalesce({estimate}, 0) AS approx_distinct",
+    )
 
 
 def frequent_values(export: DataFrame, names: Sequence[str], one_in: int = 500) -> DataFrame:
     """Values that fill an outsized share of a column, such as placeholders and hot keys.
 
     Every value in more than one row in `one_in` is listed, and none in under half that share.
-    Fixed-size sketches overestimate by at most a quarter of the gap, and nothing is shuffled.
+    Fixed-size sketches overestimate by at most a quarter of the gap, and only they are shuffled.
     """
     listed, tracked = 4 * one_in, 32 * one_in
-    measures = {"top": lambda name: f"approx_top_k({quote(name)}, {listed}, {tracked})"}
+    measures = {"sketch": lambda name: f"approx_top_k_accumulate({quote(name)}, {tracked})"}
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {listed})"
     return (
-        profile.per_column(export, names, measures)
+        profile.per_column_in_parts(export, names, measures)
+        .groupBy("column_name")
+        .agg(F.sum("total_rows").alias("total_rows"), F.expr(top).alias("top"))
         .selectExpr("column_name", "inline(top) AS (value, approx_rows)", "total_rows")
         .where(f"value IS NOT NULL AND approx_rows * {one_in} > total_rows")
     )

@@ -28,5 +28,8 @@ def suppressed_counts(cases: DataFrame, limit: int = 5) -> DataFrame:
 
 
 def publish_counts(cases: DataFrame, target: str, limit: int = 5) -> DataFrame:
-    """Replace the release at `target`. Counts are hidden before anything is written."""
+    """Replace the release at `target`. Counts are hidden before anything is written.
+
+    Earlier releases stay in storage, so hand out the table's `live_folders` and not `target`.
+    """
     return replace_table(suppressed_counts(cases, limit), target)

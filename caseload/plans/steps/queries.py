@@ -24,10 +24,8 @@ def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A table that held the register of units, after the stored cases replaced it."""
-    target = scratch.new_path(spark, "replaced")
-    table.replace_table(folder.units(spark, data_dir), target)
-    return table.replace_table(folder.cases(spark, data_dir), target)
+    """The typed cases, published as a stored table in one step and read back."""
+    return table.replace_table(folder.cases(spark, data_dir), scratch.new_path(spark, "cases"))
 
 
 def run_sql(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,12 +111,10 @@ def decode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mark_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
-    """State and vaccine maker, once tagged as categorical and once not, after normalisation."""
-    both = folder.export(spark, data_dir).selectExpr(
-        "src_seq", "sg_uf", "fab_cov_1", "sg_uf AS plain_state", "fab_cov_1 AS plain_maker"
-    )
-    tagged = columns.match_columns(both, prefixes=NOTIFICATIONS.categorical_prefixes)
-    return convert.normalize_strings(columns.mark_categorical(both, tagged))
+    """States and vaccine makers, tagged so that normalisation changes only the place name."""
+    export = folder.export(spark, data_dir).select("src_seq", "sg_uf", "fab_cov_1", "id_mn_resi")
+    tagged = columns.match_columns(export, prefixes=NOTIFICATIONS.categorical_prefixes)
+    return convert.normalize_strings(columns.mark_categorical(export, tagged))
 
 
 def normalize_strings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,8 +158,7 @@ def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysis-ready table with every column that is not mostly empty, before it is stored."""
-    prepared, _ = cleaning.prepare_table(folder.export(spark, data_dir))
-    return prepared
+    return cleaning.prepare_table(folder.export(spark, data_dir)).rows
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:

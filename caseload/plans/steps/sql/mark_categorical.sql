@@ -1,4 +1,4 @@
 SELECT
   src_seq AS src_seq, sg_uf AS sg_uf, fab_cov_1 AS fab_cov_1,
-  {{normalized: sg_uf}} AS plain_state, {{normalized: fab_cov_1}} AS plain_maker
+  {{normalized: id_mn_resi}} AS id_mn_resi
 FROM notifications

@@ -11,6 +11,9 @@ SETTINGS = {
     # The JVM never compiles methods above 8,000 bytes, which is what whole-stage code generation
     # makes of a projection over dozens of columns. Above the limit Spark splits the code instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One job over a wide table generates more classes than the default of 100, so that a stream
+    # would compile its code anew for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.parquet.compression.codec": "zstd",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -102,6 +102,10 @@ class Table:
         """Bytes that the live files take in storage."""
         return sum(self.location.size(folder) for folder in self._existing().folders)
 
+    def live_folders(self) -> list[str]:
+        """The Parquet folders of the newest version, which any tool can read if none was merged."""
+        return [f"{self.location}/{folder}" for folder in self._existing().folders]
+
     def superseded_folders(self) -> list[str]:
         """Written folders of which nothing is live: old versions and stopped writes."""
         live = {folder.split("/")[1] for folder in self.version().folders}

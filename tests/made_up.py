@@ -24,7 +24,7 @@ _BAD_DATES = [
 ]
 _RARE_DATES = ["0001-01-07", "1582-10-10", "9999-12-31", "29/02/2024", "2024-03-05T23:59:59.999999"]
 _TEXTS = [
-    "", " ", "\t ", " São  Paulo\n", "　ASMA ", "asma; Asma,hiv / ,HIV", "Óbito", "o'k",
+    "", " ", "\t ", " São  Paulo\n", "\u3000ASMA ", "asma; Asma,hiv / ,HIV", "Óbito", "o'k",
     "Óbito", "1", " 1 ", "x" * 3000 + " " * 3000 + "Y ",
 ]
 _IDENTIFIER_NOISE = [None, None, "", " ", "0", "000000000000", " 00 "]

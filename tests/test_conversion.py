@@ -98,7 +98,7 @@ def test_white_space_is_exactly_the_unicode_property():
 
 
 @settings(max_examples=5, deadline=None, database=None)
-@given(st.lists(st.text(st.sampled_from(text.WHITE_SPACE + "aZÓç'\\%\x1f​́")), min_size=30))
+@given(st.lists(st.text(st.sampled_from(text.WHITE_SPACE + "aZÓç'\\%\x1f\u200b\u0301")), min_size=30))
 def test_normalising_strips_lowers_and_is_idempotent(spark, values):
     once = converted(spark, convert.normalize_strings, values, ())
     assert once == [value.strip(text.WHITE_SPACE).lower() for value in values]

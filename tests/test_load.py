@@ -137,7 +137,7 @@ def test_a_stopped_load_keeps_the_old_table_and_a_rerun_replaces_it(spark, sourc
 def test_an_export_without_a_sequence_gives_the_same_survivors_every_time(spark, source):
     export = read_export(spark, source).drop("src_seq")
     layout = replace(NOTIFICATIONS, max_null_pct=100)
-    one, other = (cleaning.prepare_table(export.repartition(n), layout)[0] for n in (1, 5))
+    one, other = (cleaning.prepare_table(export.repartition(n), layout).rows for n in (1, 5))
     assert_rows(one, other.collect())
     assert one.where("nu_notific = 'n01'").count() == 1
 
@@ -157,11 +157,11 @@ def test_the_audit_describes_what_the_load_stored(spark, sample_dir):
 
 
 def test_the_prepared_table_has_every_value_that_sql_gives(spark, odd_dir):
-    prepared, dropped = cleaning.prepare_table(folder.export(spark, odd_dir))
-    assert dropped and "renal" not in dropped
+    prepared = cleaning.prepare_table(folder.export(spark, odd_dir))
+    assert prepared.dropped and "renal" not in prepared.dropped
     with duck(odd_dir) as connection:
-        expected = connection.sql(expand(f"SELECT {', '.join(prepared.columns)} FROM {{{{cleaned_export}}}}"))
-        assert_rows(prepared, expected.fetchall())
+        expected = connection.sql(expand("FROM {{cleaned_export}}")).select(*prepared.rows.columns)
+        assert_rows(prepared.rows, expected.fetchall())
 
 
 def test_years_with_other_layouts_are_combined_and_their_gaps_reported(spark, tmp_path, caplog):

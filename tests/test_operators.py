@@ -88,7 +88,7 @@ def test_reports_come_in_the_order_of_their_buckets(spark, sample_dir):
 
 
 def test_cleaning_shuffles_once_and_reduces_repeats_first(spark, tiny_dir):
-    plan = plan_of(cleaning.clean_records(cleaning.typed_export(folder.export(spark, tiny_dir))))
+    plan = plan_of(cleaning.prepare_table(folder.export(spark, tiny_dir)).rows)
     above, below = plan.split("Exchange hashpartitioning")
     assert "WindowGroupLimit" in below and "Partial" in below and "Exchange" not in above
 

@@ -24,8 +24,14 @@ def skewed(spark):
 
 
 def test_only_outsized_keys_are_hot(skewed, as_if_large):
-    assert len(skew.hot_keys(skewed, ["key"])) == 2
-    assert skew.hot_keys(skewed, ["id"]) == []
+    assert sorted(skew.hot_keys(skewed, ["key"]).values()) == [8, 15]
+    assert skew.hot_keys(skewed, ["id"]) == {}
+
+
+def test_a_hot_key_is_found_without_counting_every_row(spark):
+    rows = spark.range(1_500_000).selectExpr("if(id % 3 = 0, -1, id DIV 1000) AS key")
+    (pieces,) = skew.hot_keys(rows, ["key"]).values()
+    assert 4 <= pieces <= 7
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
