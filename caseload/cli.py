@@ -173,9 +173,13 @@ def _numbered_path(text: str) -> tuple[int, str]:
 
 
 def _parser() -> ArgumentParser:
-    parser = ArgumentParser("caseload", description=__doc__, formatter_class=RawDescriptionHelpFormatter)
+    parser = ArgumentParser(
+        "caseload", description=__doc__, formatter_class=RawDescriptionHelpFormatter
+    )
     parser.add_argument("--master", help="Spark master, if spark-submit does not set it")
-    parser.add_argument("--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"])
+    parser.add_argument(
+        "--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"]
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help="Name and describe every query.").set_defaults(run=None)
 
@@ -190,7 +194,9 @@ def _parser() -> ArgumentParser:
     sub = command(load, "source", "table")
     sub.add_argument("--max-null-pct", type=float, default=NOTIFICATIONS.max_null_pct)
     sub.add_argument("--protect", nargs="+", default=[], metavar="COLUMN", help="never drop these")
-    sub.add_argument("--date-format", nargs="+", default=[], metavar="PATTERN", help="also try these")
+    sub.add_argument(
+        "--date-format", nargs="+", default=[], metavar="PATTERN", help="also try these"
+    )
     sub.add_argument("--check", action="store_true", help="then run the quality checks")
     sub.add_argument("--report", action="store_true", help="then show both severity reports")
 
@@ -214,7 +220,9 @@ def _parser() -> ArgumentParser:
 
     sub = command(stream, "source", "table")
     sub.add_argument("job", choices=STREAMS)
-    sub.add_argument("--schema-from", metavar="PATH", help="for load: a file with the export's schema")
+    sub.add_argument(
+        "--schema-from", metavar="PATH", help="for load: a file with the export's schema"
+    )
     sub.add_argument("--max-files", type=int, help="most files per batch")
     sub.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'")
 

@@ -51,7 +51,8 @@ def to_double(text: str) -> str:
 
 def to_flag(text: str, true_code: str, false_code: str) -> str:
     """True or false for exactly these codes, and null for anything else."""
-    return f"CASE {text} WHEN {literal(true_code)} THEN true WHEN {literal(false_code)} THEN false END"
+    yes, no = literal(true_code), literal(false_code)
+    return f"CASE {text} WHEN {yes} THEN true WHEN {no} THEN false END"
 
 
 def to_label(text: str, book: Mapping[str, str]) -> str:

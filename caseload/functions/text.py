@@ -11,7 +11,7 @@ WHITE_SPACE = (
 
 
 def strip(text: str) -> str:
-    """Text without its outer white space. Only the ends are looked at, however long it is."""
+    """Text without its outer white space."""
     return f"btrim({text}, {literal(WHITE_SPACE)})"
 
 

@@ -83,7 +83,9 @@ def same_keys(left: str, right: str, keys: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"{left}.{key} <=> {right}.{key}" for key in map(quote, keys)))
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def attach(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Add the other columns of `lookup` to `rows`, matching null keys too."""
     added = [f"added.{quote(name)}" for name in lookup.columns if name not in keys]
     joined = rows.alias("own").join(lookup.alias("added"), same_keys("own", "added", keys), how)

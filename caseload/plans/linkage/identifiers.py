@@ -38,7 +38,9 @@ def link_duplicate_cases(export: DataFrame) -> DataFrame:
     `cluster_id` is the cluster's lowest `src_seq`, and `numbers` counts its distinct notification
     numbers. Only records that have a link enter the graph; the rest are clusters of one.
     """
-    records = scratch.materialize(export.selectExpr("src_seq", *usable_identifiers()), "identifiers")
+    records = scratch.materialize(
+        export.selectExpr("src_seq", *usable_identifiers()), "identifiers"
+    )
     mentions = stack_columns(records, IDENTIFIERS, keep=["src_seq"]).where("value IS NOT NULL")
     links = link_to_first(mentions, ["column_name", "value"])
     components = connected_components(links.toDF("a", "b")).withColumnRenamed("vertex", "src_seq")

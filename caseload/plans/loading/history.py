@@ -72,5 +72,9 @@ def export_diff(export: DataFrame, revisions: DataFrame) -> DataFrame:
         .otherwise("same")
     )
     return compared.withColumn("change", change).selectExpr(
-        KEY, "rev_id", "src_seq", "change", "if(change = 'changed', differing, NULL) AS changed_fields"
+        KEY,
+        "rev_id",
+        "src_seq",
+        "change",
+        "if(change = 'changed', differing, NULL) AS changed_fields",
     )

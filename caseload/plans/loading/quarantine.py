@@ -50,7 +50,8 @@ def screen_records(export: DataFrame, table: Table) -> dict[str, int]:
     verdict = F.expr("if(reasons IS NULL, 'accepted', 'quarantined')")
     table.replace(with_reasons(export).withColumn("verdict", verdict), partition_by="verdict")
 
-    counts = {"accepted": 0, "quarantined": 0} | dict(table.read().groupBy("verdict").count().collect())
+    stored = table.read().groupBy("verdict").count()
+    counts = {"accepted": 0, "quarantined": 0} | dict(stored.collect())
     expected = export.count()
     if sum(counts.values()) != expected:
         raise ReconciliationError(f"read {expected} records but stored {counts}")

@@ -56,7 +56,9 @@ class _Changes:
         """The rows that stay and the added ones, in the table's columns and with `rev_id`."""
         if "rev_id" not in stored.columns:
             stored = stored.withColumn("rev_id", F.lit(None).cast("bigint"))
-        return union_all(conform(rows, stored.schema) for rows in (self._join(stored, "anti"), added))
+        return union_all(
+            conform(rows, stored.schema) for rows in (self._join(stored, "anti"), added)
+        )
 
     def _join(self, stored: DataFrame, how: str) -> DataFrame:
         spread_by = [name for name in ("src_seq", "rev_id", "dt_nasc") if name in stored.columns]

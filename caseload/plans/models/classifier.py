@@ -76,7 +76,9 @@ def fit(cells: DataFrame, inputs: Inputs, classes: int = 2) -> LogisticRegressio
     return regression.fit(rows.select(inputs.vector().alias("features"), "label", "weight"))
 
 
-def with_probabilities(rows: DataFrame, inputs: Inputs, model: LogisticRegressionModel) -> DataFrame:
-    """Rows that have the columns of `inputs.cell()`, with an array of each label's `probability`."""
+def with_probabilities(
+    rows: DataFrame, inputs: Inputs, model: LogisticRegressionModel
+) -> DataFrame:
+    """Rows with the columns of `inputs.cell()`, and an array of each label's `probability`."""
     scored = model.transform(rows.withColumn("features", inputs.vector()))
     return scored.select(*rows.columns, vector_to_array("probability").alias("probability"))

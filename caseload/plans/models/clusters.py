@@ -29,7 +29,7 @@ class Presentation:
 
 @dataclass(frozen=True)
 class Clustering:
-    """Each case's `cluster` and squared `distance` from its mean, and what the clusters are like."""
+    """Each case's `cluster` and squared `distance` from its mean, and what each cluster is like."""
 
     cases: DataFrame
     presentations: list[Presentation]
@@ -51,17 +51,15 @@ def symptom_clusters(cases: DataFrame, clusters: int = 4, seed: int = 0) -> Clus
         labels = _best_k_means(points, weights, min(clusters, len(points)), seed)
         means = _means(points, weights, labels)
         distances = ((points - means[labels]) ** 2).sum(axis=1)
-        assigned = [
-            {"pattern": pattern, "cluster": label, "distance": distance}
-            for pattern, label, distance in zip(patterns.tolist(), labels.tolist(), distances.tolist())
-        ]
+        found = zip(patterns.tolist(), labels.tolist(), distances.tolist())
+        assigned = [dict(zip(("pattern", "cluster", "distance"), row)) for row in found]
         presentations = [
             Presentation(label, int(weights[labels == label].sum()), dict(zip(SYMPTOMS, mean)))
             for label, mean in enumerate(means.tolist())
         ]
-    for found in presentations:
-        shares = ", ".join(f"{name} {share:.0%}" for name, share in found.shares.items())
-        log.info("Cluster %d has %d cases: %s", found.cluster, found.cases, shares)
+    for group in presentations:
+        shares = ", ".join(f"{name} {share:.0%}" for name, share in group.shares.items())
+        log.info("Cluster %d has %d cases: %s", group.cluster, group.cases, shares)
 
     lookup = small_frame(cases.sparkSession, assigned, "pattern int, cluster int, distance double")
     labelled = patterned.join(F.broadcast(lookup), "pattern").select(

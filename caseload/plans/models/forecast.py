@@ -61,11 +61,11 @@ def forecast_weekly_cases(
         return f"double(sum({name}) OVER (PARTITION BY week))"
 
     # Without cases a year before there is no season to go by, and the level is carried forward.
+    before, after = national("then_before"), national("then_after")
     compared = states.selectExpr(
         "*",
         f"coalesce(try_divide(year * {national('recent')}, {national('year')}), 0) AS usual",
-        f"if({national('then_before')} = 0, 1,"
-        f" ({national('then_after')} + {_LEVEL_PRIOR}) / ({national('then_before')} + {_LEVEL_PRIOR}))"
+        f"if({before} = 0, 1, ({after} + {_LEVEL_PRIOR}) / ({before} + {_LEVEL_PRIOR}))"
         " AS national_change",
     )
     level = f"usual * (recent + {_LEVEL_PRIOR}) / (usual + {_LEVEL_PRIOR}) / {_LEVEL_WEEKS}"

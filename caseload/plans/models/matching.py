@@ -39,7 +39,9 @@ def matched_vaccine_effect(
 
     def arm(name: str, label: int) -> list[Column]:
         figures = {"cases": "weight", "deaths": "deaths", "propensity": "weight * probability[1]"}
-        return [F.expr(f"sum(if(label = {label}, {v}, 0)) AS {name}_{n}") for n, v in figures.items()]
+        return [
+            F.expr(f"sum(if(label = {label}, {v}, 0)) AS {name}_{n}") for n, v in figures.items()
+        ]
 
     interval = F.expr(f"floor(ln(probability[1] / probability[0]) / {caliper}) AS like_odds")
     youngest = F.get(F.lit([0, *AGE_STEPS]), F.col("age_group"))

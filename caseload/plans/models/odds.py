@@ -13,7 +13,9 @@ _BAND_TERMS = (AGE_BANDS[0], AGE_BANDS[-1])
 _NEWTON_STEPS = 200
 
 
-def adjusted_death_odds(cases: DataFrame, diagnosis: str = COVID, penalty: float = 1.0) -> DataFrame:
+def adjusted_death_odds(
+    cases: DataFrame, diagnosis: str = COVID, penalty: float = 1.0
+) -> DataFrame:
     """Odds ratios of death for each comorbidity and age band, with the others held equal.
 
     A logistic model with a ridge `penalty` on all terms but the intercept. Cases with the same

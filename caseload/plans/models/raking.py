@@ -59,7 +59,9 @@ def _counts_by_state(cohort: DataFrame) -> DataFrame:
     )
 
     def per_cell(condition: str) -> Column:
-        return F.expr(f"array({', '.join(f'count_if(cell = {c} AND {condition})' for c in _CELLS)})")
+        return F.expr(
+            f"array({', '.join(f'count_if(cell = {c} AND {condition})' for c in _CELLS)})"
+        )
 
     return placed.groupBy("sg_uf").agg(
         F.count("*").alias("cases"),

@@ -72,7 +72,9 @@ def risk_quality(scores: DataFrame, label: str) -> dict[str, float | None]:
     ).first().asDict()
 
 
-def _predict(cases: DataFrame, label: Column, name: str, model_path: str, start: date) -> Prediction:
+def _predict(
+    cases: DataFrame, label: Column, name: str, model_path: str, start: date
+) -> Prediction:
     is_later = F.col("dt_sin_pri") >= dates.literal(start)
     train_risk_model(cases.where(~is_later), label, model_path)
     scores = score_risk(cases.where(is_later), model_path, "src_seq", label.alias(name))
@@ -115,7 +117,9 @@ def infer_diagnosis(cases: DataFrame, test_from: date = SCORED_FROM) -> Predicti
 
     confidence = F.array_max("probability")
     place = F.array_position("probability", confidence).cast("int")
-    suggested = scored.withColumns({"predicted": F.element_at(causes, place), "confidence": confidence})
+    suggested = scored.withColumns(
+        {"predicted": F.element_at(causes, place), "confidence": confidence}
+    )
     quality = _accuracy(suggested.where("split = 'test'"))
     log.info("Inferring diagnoses, judged from %s on: %s", test_from, quality)
     return Prediction(suggested.select("src_seq", "split", "predicted", "confidence"), quality)

@@ -54,7 +54,7 @@ def check_cases(cases: DataFrame, layout: Layout = NOTIFICATIONS) -> Verdict:
     failed = report.where("NOT passed").collect()
     labels = {}
     for check in failed:
-        finding = "the column is missing" if check.violations is None else f"{check.violations} found"
+        finding = f"{check.violations} found" if check.violations else "the column is missing"
         if check.check_name == "accepted_values" and check.violations:
             labels[check.column_name] = _stray_labels(cases, check.column_name, layout)
             finding += f", such as {labels[check.column_name]!r}"

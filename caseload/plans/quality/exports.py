@@ -29,6 +29,7 @@ def schema_check(
         found = dict(zip(lowercase_names(schema.names), enumerate(schema, start=1)))
         for name in dict.fromkeys([*found, *layout.required]):
             position, column = found.get(name, (None, None))
+            field = StructField(name, column.dataType if column else NullType())
             findings.append(
                 {
                     "source": source,
@@ -36,7 +37,7 @@ def schema_check(
                     "raw_name": column and column.name,
                     "position": position,
                     "required": name in layout.required,
-                    "role": layout.role(StructField(name, column.dataType if column else NullType())),
+                    "role": layout.role(field),
                 }
             )
     return small_frame(
@@ -48,7 +49,7 @@ def schema_check(
 
 
 def conversion_loss(export: DataFrame, layout: Layout = NOTIFICATIONS) -> DataFrame:
-    """For each converted column: how many raw values are null, convert, say unknown, or are lost."""
+    """Per converted column: how many raw values are null, convert, say unknown, or are lost."""
     columns = {c.name: c for c in export.schema if cleaning.conversion_sql(c, layout)}
 
     def unknown(name: str) -> str:
@@ -89,7 +90,10 @@ def _unlisted_in(export: DataFrame, layout: Layout) -> DataFrame:
     coded = {c.name: text_sql(c) for c in export.schema if layout.role(c) in ("flag", "coded")}
     strays = export.selectExpr(
         layout.sequence,
-        *(f"if({is_in(raw, layout.listed_codes(n))}, NULL, {raw}) AS {n}" for n, raw in coded.items()),
+        *(
+            f"if({is_in(raw, layout.listed_codes(n))}, NULL, {raw}) AS {n}"
+            for n, raw in coded.items()
+        ),
     )
     counts = (
         stack_columns(strays, list(coded), keep=[layout.sequence])

@@ -44,7 +44,8 @@ def unusual_units(export: DataFrame, units: DataFrame) -> DataFrame:
     """
     signals = _signals()
     traits = export.selectExpr(
-        f"{text.normalize('co_uni_not')} AS co_uni", *(f"{s} AS {name}" for name, s in signals.items())
+        f"{text.normalize('co_uni_not')} AS co_uni",
+        *(f"{signal} AS {name}" for name, signal in signals.items()),
     )
     counts = per_column(traits, list(signals), {"hits": lambda n: f"count_if({n})"}, by=["co_uni"])
     # From here on there is one row per registered unit and signal, for any number of records.

@@ -45,7 +45,9 @@ def icu_daily_census(cases: DataFrame, units: DataFrame) -> DataFrame:
     """
     stays = cases.where("uti AND co_uni_not IS NOT NULL AND dt_entuti <= dt_saiduti")
     events = (
-        stays.selectExpr("co_uni_not", "stack(2, dt_entuti, true, dt_saiduti, false) AS (since, entry)")
+        stays.selectExpr(
+            "co_uni_not", "stack(2, dt_entuti, true, dt_saiduti, false) AS (since, entry)"
+        )
         .groupBy("co_uni_not", "since")
         .agg(F.expr("count_if(entry) AS entered"), F.expr("count_if(NOT entry) AS left"))
     )
@@ -97,7 +99,9 @@ def unit_mortality_ratios(cases: DataFrame) -> DataFrame:
     Rates are taken by diagnosis, age band and comorbidity bucket (indirect standardisation).
     """
     stratum = ["classi_fin", "band", "bucket"]
-    described = cases.withColumns({"band": cohorts.age_band(), "bucket": cohorts.comorbidity_bucket()})
+    described = cases.withColumns(
+        {"band": cohorts.age_band(), "bucket": cohorts.comorbidity_bucket()}
+    )
     cells = severity_counts(described, ["co_uni_not", *stratum])
     risks = cells.groupBy(*stratum).agg(F.expr("sum(deaths) / sum(cases) AS risk"))
     return (
@@ -131,7 +135,9 @@ def care_quantiles(
         # Spark orders NaN above infinity, so this leaves out both.
         .where(F.abs("value") < float("inf"))
         .groupBy("classi_fin", "measure")
-        .agg(F.count("*").alias("n"), F.map_from_arrays(F.lit(list(percents)), quantiles).alias("at"))
+        .agg(
+            F.count("*").alias("n"), F.map_from_arrays(F.lit(list(percents)), quantiles).alias("at")
+        )
         .selectExpr("classi_fin", "measure", "explode(at) AS (percent, value)", "n")
         .select("classi_fin", "measure", "percent", "n", "value")
     )

@@ -37,7 +37,9 @@ def risk_factor_ratios(
         "exposed_deaths",
         "deaths - exposed_deaths AS unexposed_deaths",
     )
-    estimate = risk_ratio(*map(F.col, ("exposed_deaths", "exposed", "unexposed_deaths", "unexposed")))
+    estimate = risk_ratio(
+        *map(F.col, ("exposed_deaths", "exposed", "unexposed_deaths", "unexposed"))
+    )
     return groups.withColumns(dict(zip(("risk_ratio", "ci_low", "ci_high"), estimate)))
 
 
@@ -62,7 +64,9 @@ def comorbidity_combinations(
         .selectExpr("*", "max(cases) OVER () AS cohort")
     )
     least = Fraction(str(min_support))
-    names = ", ".join(f"if(getbit(subset, {i}) = 1, {literal(f)}, NULL)" for i, f in enumerate(flags))
+    names = ", ".join(
+        f"if(getbit(subset, {i}) = 1, {literal(f)}, NULL)" for i, f in enumerate(flags)
+    )
     return sets.where(
         f"subset > 0 AND cases * {least.denominator} >= cohort * {least.numerator}"
     ).selectExpr(

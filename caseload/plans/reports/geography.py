@@ -13,7 +13,12 @@ from caseload.functions.stats import sum_if
 from caseload.operators.aggregate import group_count
 from caseload.operators.graph import follow_to_cycles
 from caseload.operators.rows import dedup_by_key
-from caseload.plans.reports.severity import diagnosed_with, severity_by, severity_counts
+from caseload.plans.reports.severity import (
+    AGE_FIGURES,
+    diagnosed_with,
+    severity_by,
+    severity_counts,
+)
 from caseload.sources import scratch
 
 PER_RESIDENTS = 100_000
@@ -23,17 +28,16 @@ def severity_by_age_all_towns(
     cases: DataFrame, municipalities: DataFrame, diagnosis: str = COVID
 ) -> DataFrame:
     """The city report for every municipality of residence at once."""
-    figures = ("quantidade", "taxa_uti", "taxa_obito")
     band = cohorts.age_band().alias("grupo_risco")
-    report = severity_by(diagnosed_with(cases, diagnosis), ["co_mun_res", band], figures)
+    report = severity_by(diagnosed_with(cases, diagnosis), ["co_mun_res", band], AGE_FIGURES)
     names = municipalities.selectExpr("co_mun AS co_mun_res", "nm_mun")
     return report.join(names, "co_mun_res", "left").select(
-        "co_mun_res", "grupo_risco", "nm_mun", *figures
+        "co_mun_res", "grupo_risco", "nm_mun", *AGE_FIGURES
     )
 
 
 def age_standardized_rates(cases: DataFrame, municipalities: DataFrame) -> DataFrame:
-    """Cases and deaths per 100,000 residents by state, with deaths adjusted to the national age mix.
+    """Cases and deaths per 100,000 residents by state, and deaths at the national age mix.
 
     Only municipalities with a positive population in every band are used, for cases as well.
     """
@@ -64,7 +68,7 @@ def age_standardized_rates(cases: DataFrame, municipalities: DataFrame) -> DataF
 def top_death_rate_towns(
     cases: DataFrame, municipalities: DataFrame, top: int = 5, min_cases: int = 10
 ) -> DataFrame:
-    """In each state, the municipalities with the highest death rate among those with enough cases."""
+    """Each state's municipalities with the highest death rate, among those with enough cases."""
     towns = (
         severity_counts(cases, [F.col("co_mun_res").alias("co_mun")])
         .where(F.col("cases") >= min_cases)

@@ -29,7 +29,9 @@ def cohort_line_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def bound_cohort_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Severity of influenza and COVID-19 from age 60 by state, from SQL with bound values."""
     diagnoses = (dictionary.INFLUENZA, dictionary.COVID)
-    return runner.cohort_by_state(folder.cases(spark, data_dir), diagnoses, dictionary.AGE_IN_YEARS, 60)
+    return runner.cohort_by_state(
+        folder.cases(spark, data_dir), diagnoses, dictionary.AGE_IN_YEARS, 60
+    )
 
 
 def severity_cube(spark: SparkSession, data_dir: str) -> DataFrame:

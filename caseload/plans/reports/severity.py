@@ -18,6 +18,8 @@ from caseload.operators.rows import filter_cohort, small_frame, sort_by_label, u
 log = logging.getLogger(__name__)
 
 DEMOGRAPHICS = ("cs_sexo", "cs_raca", "cs_escol_n")
+# The city report's names for its cases, ICU rate and death rate.
+AGE_FIGURES = ("quantidade", "taxa_uti", "taxa_obito")
 
 
 def diagnosed_with(cases: DataFrame, diagnosis: str) -> DataFrame:
@@ -60,7 +62,7 @@ def severity_by_age(
     cohort = {"classi_fin": diagnosis, "co_mun_res": municipality}
     require_columns(cases, [*cohort, *AGE_COLUMNS, *SEVERITY_COLUMNS], "the age report")
     band = cohorts.age_band().alias("grupo_risco")
-    return severity_by(filter_cohort(cases, cohort), [band], ("quantidade", "taxa_uti", "taxa_obito"))
+    return severity_by(filter_cohort(cases, cohort), [band], AGE_FIGURES)
 
 
 def severity_by_comorbidity(
@@ -100,7 +102,7 @@ def standard_reports(
 
 
 def cohort_line_list(cases: DataFrame, diagnosis: str = COVID) -> DataFrame:
-    """Each admitted case of a diagnosis, with the groups and outcomes that reports count it under."""
+    """Each admitted case of a diagnosis, with the groups and outcomes that reports give it."""
     total = cohorts.count_true(COMORBIDITIES)
     return filter_cohort(cases, {"hospital": True, "classi_fin": diagnosis}).select(
         "src_seq",
@@ -122,7 +124,9 @@ def severity_cube(cases: DataFrame) -> DataFrame:
     """
     dimensions = ["sg_uf", "classi_fin", "grupo_risco"]
     cells = severity_counts(cases.withColumn("grupo_risco", cohorts.age_band()), dimensions)
-    cube = cells.cube(*dimensions).agg(F.grouping_id().cast("int").alias("level"), *pooled_severity())
+    cube = cells.cube(*dimensions).agg(
+        F.grouping_id().cast("int").alias("level"), *pooled_severity()
+    )
     return cube.select("level", *dimensions, "cases", "icu_rate", "death_rate")
 
 
@@ -140,7 +144,8 @@ def severity_by_demographics(cases: DataFrame, diagnosis: str = COVID) -> DataFr
 def effective_doses(days_to_protect: int = 14) -> Column:
     """How many distinct vaccine doses were taken long enough before the onset to protect."""
     in_time = (
-        f"if(datediff(dt_sin_pri, {dose}) >= {days_to_protect}, {dose}, NULL)" for dose in VACCINE_DOSES
+        f"if(datediff(dt_sin_pri, {dose}) >= {days_to_protect}, {dose}, NULL)"
+        for dose in VACCINE_DOSES
     )
     return F.expr(f"size(array_distinct(array_compact(array({', '.join(in_time)}))))")
 

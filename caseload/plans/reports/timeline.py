@@ -28,7 +28,8 @@ def weekly_cases_by(cases: DataFrame, municipalities: DataFrame, area: str) -> D
     """`cases` per `week_start` and register column of the municipality of residence."""
     towns = group_count(with_onset_week(cases), [F.col("co_mun_res").alias("co_mun"), "week_start"])
     areas = municipalities.where(F.col(area).isNotNull()).select("co_mun", area)
-    return towns.join(areas, "co_mun").groupBy(area, "week_start").agg(F.sum("cases").alias("cases"))
+    placed = towns.join(areas, "co_mun")
+    return placed.groupBy(area, "week_start").agg(F.sum("cases").alias("cases"))
 
 
 def weeks_around(series: list[str], first: int | None, last: int) -> WindowSpec:
@@ -94,7 +95,9 @@ def reporting_delay(cases: DataFrame) -> DataFrame:
     """
     delay = F.datediff("dt_digita", "dt_sin_pri")
     delays = cases.where(delay.isNotNull()).select(
-        "sg_uf", month_start("dt_sin_pri").alias("onset_month"), F.when(delay >= 0, delay).alias("days")
+        "sg_uf",
+        month_start("dt_sin_pri").alias("onset_month"),
+        F.when(delay >= 0, delay).alias("days"),
     )
     days, counted = F.col("days"), F.max("group_rows")
     return (
@@ -128,7 +131,9 @@ def nowcast_recent_weeks(
     def entered(step: int, within: int) -> str:
         return f"sum(if(age_weeks > {step} AND delay <= {within}, cases, 0))"
 
-    growth = (f"coalesce(try_divide({entered(d, d + 1)}, {entered(d, d)}), 1D)" for d in range(horizon))
+    growth = (
+        f"coalesce(try_divide({entered(d, d + 1)}, {entered(d, d)}), 1D)" for d in range(horizon)
+    )
     factors = triangle.selectExpr(f"array({', '.join(growth)})").scalar()
     remaining = f"slice(factors, age_weeks + 1, {horizon})"
     return (

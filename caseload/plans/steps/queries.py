@@ -72,7 +72,9 @@ def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     export = folder.export(spark, data_dir)
     names = columns.match_columns(export, prefixes=NOTIFICATIONS.date_prefixes)
     filled = " + ".join(f"int({name} IS NOT NULL)" for name in names)
-    parsed = convert.parse_dates(export.selectExpr("src_seq", *names, f"{filled} AS written"), names)
+    parsed = convert.parse_dates(
+        export.selectExpr("src_seq", *names, f"{filled} AS written"), names
+    )
     return parsed.selectExpr(
         "src_seq", "dt_notific", "dt_sin_pri", "dt_nasc", "dt_interna", "dt_tomo", "dose_1_cov",
         "dos_re_bi", f"written - ({filled}) AS unreadable",
@@ -129,7 +131,9 @@ def normalize_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 def convert_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The core fields of each raw record, converted and otherwise untouched."""
     export = folder.export(spark, data_dir)
-    return cleaning.convert_types(columns.select_columns(export, ["src_seq", *dictionary.CORE_FIELDS]))
+    return cleaning.convert_types(
+        columns.select_columns(export, ["src_seq", *dictionary.CORE_FIELDS])
+    )
 
 
 def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,7 +90,9 @@ class Table:
         internal = [name for name in rows.columns if name.startswith(INTERNAL)]
         return (rows.where(f"NOT {HIDDEN}") if HIDDEN in internal else rows).drop(*internal)
 
-    def read_state(self, matching: DataFrame | None = None, version: int | None = None) -> DataFrame:
+    def read_state(
+        self, matching: DataFrame | None = None, version: int | None = None
+    ) -> DataFrame:
         """The rows with all that is hidden, optionally only those with the given key values."""
         chosen = self._existing(version)
         rows = self._scan(chosen, chosen.folders)
@@ -159,7 +161,7 @@ class Table:
             self._commit(self._folded(current, 0))
 
     def _fold_start(self, folders: Sequence[str]) -> int:
-        """Fold the last two folders, and each earlier one up to twice the size of those after it."""
+        """Fold the last two folders, and each earlier one up to twice the size of the later."""
         sizes = [self.location.size(folder) for folder in folders]
         start = len(folders) - 2
         while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):

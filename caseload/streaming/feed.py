@@ -77,7 +77,7 @@ class Feed:
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for as long as a query needs to copy them."""
+    """Apply the settings that the session leaves open, until a starting query has copied them."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])

@@ -64,7 +64,8 @@ def _moved_totals(report: Table, known: DataFrame | None, incoming: DataFrame) -
         candidates = candidates.unionByName(known.withColumn("counted", F.lit(1)))
     # At most two rows per case: its stored state and the batch's.
     place = F.row_number().over(Window.partitionBy(KEY).orderBy(*map(F.desc, ORDER)))
-    moves = candidates.withColumn("sign", (place == 1).cast("bigint") - F.col("counted")).selectExpr(
+    sign = (place == 1).cast("bigint") - F.col("counted")
+    moves = candidates.withColumn("sign", sign).selectExpr(
         "n_comorbidades",
         "sign AS total_casos",
         f"if(in_icu, sign, 0) AS {_ICU}",
@@ -101,7 +102,8 @@ def outcome_changes(feed: Feed, target: str) -> StreamingQuery:
         seen = [batch.selectExpr("*", "true AS is_new", "string(NULL) AS stored_outcome")]
         if table.exists():
             stored = table.read_state(batch.select(KEY).distinct())
-            seen.append(stored.selectExpr(*batch.columns, "false AS is_new", "old_outcome AS stored_outcome"))
+            marks = ("false AS is_new", "old_outcome AS stored_outcome")
+            seen.append(stored.selectExpr(*batch.columns, *marks))
         with cached(dedup_by_key(union_all(seen), ["rev_id"], ["is_new"])) as history:
             ordered = skew.in_order(history, [KEY], ORDER, previous={"old_outcome": "new_outcome"})
             death = literal(dictionary.DEATH)

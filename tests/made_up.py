@@ -24,8 +24,8 @@ _BAD_DATES = [
 ]
 _RARE_DATES = ["0001-01-07", "1582-10-10", "9999-12-31", "29/02/2024", "2024-03-05T23:59:59.999999"]
 _TEXTS = [
-    "", " ", "\t ", " São  Paulo\n", "\u3000ASMA ", "asma; Asma,hiv / ,HIV", "Óbito", "o'k",
-    "Óbito", "1", " 1 ", "x" * 3000 + " " * 3000 + "Y ",
+    "", " ", "\t\xa0", " São  Paulo\n", "\u3000ASMA ", "asma; Asma,hiv / ,HIV", "Óbito", "o'k",
+    "O\u0301bito", "1", " 1 ", "x" * 3000 + " " * 3000 + "Y ",
 ]
 _IDENTIFIER_NOISE = [None, None, "", " ", "0", "000000000000", " 00 "]
 
@@ -54,8 +54,12 @@ class _Generator:
         if name in dictionary.IDENTIFIERS:
             return self.number("p") if name == "nu_notific" or self.random.random() < 0.4 else None
         if name.startswith(NOTIFICATIONS.date_prefixes):
-            form = self.random.choice(["%Y-%m-%d", "%d/%m/%Y", "%Y-%m-%dT08:30:00", "%d/%m/%Y 23:59:59"])
-            return self.either([self.day(date(2024, 1, 1), 366).strftime(form)], _BAD_DATES + _RARE_DATES)
+            form = self.random.choice(
+                ["%Y-%m-%d", "%d/%m/%Y", "%Y-%m-%dT08:30:00", "%d/%m/%Y 23:59:59"]
+            )
+            return self.either(
+                [self.day(date(2024, 1, 1), 366).strftime(form)], _BAD_DATES + _RARE_DATES
+            )
         if kind == pa.int32():
             return self.either([16, 17, 59, 60], [-1, 999])
         if kind == pa.float64():
@@ -63,14 +67,20 @@ class _Generator:
         if name in dictionary.FLAGS:
             sparse = name in ("renal", "mae_vac")
             usual = ["1", "1", "1", "2"] if name == "hospital" else ["2", "1"]
-            return self.either(usual, [None] * 30 * sparse + ["9", "01", " 1", "1.0", ""], 0.9 if sparse else 0.2)
+            return self.either(
+                usual, [None] * 30 * sparse + ["9", "01", " 1", "1.0", ""], 0.9 if sparse else 0.2
+            )
         if name in dictionary.CODE_BOOKS:
-            return self.either(list(dictionary.CODE_BOOKS[name])[::-1], ["9", "M", "01", " 1", "", "0"])
+            return self.either(
+                list(dictionary.CODE_BOOKS[name])[::-1], ["9", "M", "01", " 1", "", "0"]
+            )
         if name == "nu_idade_n":
             odd = ["+7", "007", "-1", " 42", "4.5", "1e2", "2147483647", "2147483648", "", "42\n"]
             return self.either(["16", "17", "59", "60"], odd)
         if name == "obes_imc":
-            return self.either(["35", ".5", "41.", "3.2e1"], ["31,5", "1.5d", "NaN", "-nan", "-INF", "."])
+            return self.either(
+                ["35", ".5", "41.", "3.2e1"], ["31,5", "1.5d", "NaN", "-nan", "-INF", "."]
+            )
         if name in ("pcr_resul", *dictionary.VIRUS_MARKERS):
             return self.either(["1", "2"], [" 1", "9", ""], 0.4)
         return self.plain(name, padded=True)
@@ -94,11 +104,13 @@ class _Generator:
         if name in dictionary.VACCINE_DOSES:
             return self.either([date(2023, 5, 1), self.day(date(2023, 5, 1), 200)], [], 0.5)
         if kind == pa.date32():
-            usual = [date(2023, 9, 3), self.day(date(2023, 5, 1), 250), self.day(date(2023, 11, 1), 70)]
+            usual = [
+                date(2023, 9, 3), self.day(date(2023, 5, 1), 250), self.day(date(2023, 11, 1), 70)
+            ]
             return self.either(usual, [date(1, 1, 7), date(1582, 10, 10), date(9999, 12, 31)], 0.1)
         if name in dictionary.CODE_BOOKS:
             labels = list(dictionary.CODE_BOOKS[name].values())[::-1]
-            return self.either(labels, ["cura", "Óbito", "Óbito ", "srag por covid-19", ""])
+            return self.either(labels, ["cura", "O\u0301bito", "Óbito ", "srag por covid-19", ""])
         if name == "nu_notific":
             return (number := self.number("p")) and number.strip().lower()
         return self.plain(name, padded=False) if kind == pa.string() else self.raw(name, kind)
@@ -167,7 +179,9 @@ def frame(spark: SparkSession, schema: str, *rows: tuple) -> DataFrame:
 
 def write_export(path: Path, records: list[dict]) -> str:
     """A raw export with every required column, of which the records fill only some."""
-    names = dict.fromkeys([*(name for record in records for name in record), *NOTIFICATIONS.required])
+    names = dict.fromkeys(
+        [*(name for record in records for name in record), *NOTIFICATIONS.required]
+    )
     schema = pa.schema((n.upper(), pa.int64() if n == "src_seq" else pa.string()) for n in names)
     rows = [{name.upper(): value for name, value in record.items()} for record in records]
     pq.write_table(pa.Table.from_pylist(rows, schema), path)

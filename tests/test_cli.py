@@ -15,47 +15,58 @@ from tests.support import assert_rows
 
 @pytest.fixture
 def run(spark):
-    return lambda *words: cli.main(list(map(str, words)), spark)
+    """Runs a command and checks its exit code."""
+
+    def command(*words: object, exit_code: int = cli.SUCCESS) -> None:
+        assert cli.main(list(map(str, words)), spark) == exit_code
+
+    return command
 
 
 def test_from_export_to_release(spark, run, sample_dir, tmp_path, capsys):
     table, export = tmp_path / "cases", folder.path(sample_dir, folder.EXPORT)
-    assert run("load", "--source", export, "--table", table, "--protect", "pcr_flu", "--report") == cli.SUCCESS
-    assert "comorbidity" in capsys.readouterr().out and "pcr_flu" in read_table(spark, table).columns
+    run("load", "--source", export, "--table", table, "--protect", "pcr_flu", "--report")
+    assert "comorbidity" in capsys.readouterr().out
+    assert "pcr_flu" in read_table(spark, table).columns
     # The export has numbers that collide once they are normalised.
-    assert run("check", "--table", table) == cli.FINDINGS
-    assert run("audit", "--table", table) == cli.SUCCESS
+    run("check", "--table", table, exit_code=cli.FINDINGS)
+    run("audit", "--table", table)
 
-    assert run("revise", "--source", folder.path(sample_dir, folder.REVISIONS), "--table", table, "--by-month") == cli.SUCCESS
-    assert run("report", "--table", table, "--output", tmp_path / "reports") == cli.SUCCESS
+    changes = folder.path(sample_dir, folder.REVISIONS)
+    run("revise", "--source", changes, "--table", table, "--by-month")
+    run("report", "--table", table, "--output", tmp_path / "reports")
     assert read_table(spark, tmp_path / "reports" / "2_comorbidity_report").count() == 4
 
     for limit in (1, 5):
-        assert run("release", "--table", table, "--output", tmp_path / "public", "--limit", limit) == cli.SUCCESS
-    assert read_table(spark, tmp_path / "public").where("cases < 5 OR deaths BETWEEN 1 AND 4").isEmpty()
+        run("release", "--table", table, "--output", tmp_path / "public", "--limit", limit)
+    handed_out = spark.read.parquet(capsys.readouterr().out.splitlines()[-1])
+    assert_rows(handed_out, read_table(spark, tmp_path / "public").collect())
+    assert handed_out.where("cases < 5 OR deaths BETWEEN 1 AND 4").isEmpty()
 
 
 def test_loading_in_pieces(spark, run, tiny_dir, tmp_path, capsys):
     export, legacy = (folder.path(tiny_dir, name) for name in folder.EXPORT_YEARS)
-    assert run("deliver", "--table", tmp_path / "delivered", f"1={export}", f"2={export}") == cli.SUCCESS
-    assert run("compact", "--table", tmp_path / "delivered") == cli.SUCCESS
+    delivered, streamed = tmp_path / "delivered", tmp_path / "streamed"
+    run("deliver", "--table", delivered, f"1={export}", f"2={export}")
+    run("compact", "--table", delivered)
     assert capsys.readouterr().out.count("_write=") == 2
-    assert run("stream", "load", "--source", export, "--table", tmp_path / "streamed") == cli.SUCCESS
-    delivered, streamed = (Table(spark, tmp_path / name).read() for name in ("delivered", "streamed"))
-    assert_rows(delivered.select("src_seq"), streamed.select("src_seq").collect())
-    assert run("load-years", "--table", tmp_path / "years", f"2024={export}", f"2021={legacy}") == cli.SUCCESS
-    assert run("screen", "--source", export, "--table", tmp_path / "screened") == cli.SUCCESS
+    run("stream", "load", "--source", export, "--table", streamed)
+    one, other = (Table(spark, path).read().select("src_seq") for path in (delivered, streamed))
+    assert_rows(one, other.collect())
+    run("load-years", "--table", tmp_path / "years", f"2024={export}", f"2021={legacy}")
+    run("screen", "--source", export, "--table", tmp_path / "screened")
 
 
 def test_queries_are_listed_and_run_by_name(spark, run, tiny_dir, tmp_path, capsys):
-    assert run("list") == cli.SUCCESS and "outbreak_alerts" in capsys.readouterr().out
-    assert run("query", "key_counts", "--data-dir", tiny_dir, "--output", tmp_path) == cli.SUCCESS
+    run("list")
+    assert "outbreak_alerts" in capsys.readouterr().out
+    run("query", "key_counts", "--data-dir", tiny_dir, "--output", tmp_path)
     assert read_table(spark, tmp_path).count() == 4
 
 
 @pytest.mark.parametrize("command", ["check", "audit", "report"])
 def test_a_missing_table_is_a_failure(run, tmp_path, caplog, command):
-    assert run(command, "--table", tmp_path / "none") == cli.FAILURE
+    run(command, "--table", tmp_path / "none", exit_code=cli.FAILURE)
     assert "there is no" in caplog.text
 
 
@@ -67,12 +78,14 @@ def test_bad_files_do_not_stop_the_others(spark, tiny_dir, tmp_path):
         "fails_on_a_row": "SELECT 1 / (src_seq - src_seq) FROM patients",
         "writes": f"INSERT OVERWRITE DIRECTORY '{tmp_path}/written' USING parquet SELECT 1",
         "defines": "DROP VIEW patients",
-        "last": "WITH few AS (SELECT explode(array(1, 3, 2)) AS n) SELECT n FROM few ORDER BY n DESC",
+        "last": "WITH t AS (SELECT explode(array(1, 3, 2)) AS n) SELECT n FROM t ORDER BY n DESC",
     }
     for name, text in texts.items():
         (tmp_path / name).write_text(text)
     files = [tmp_path / "missing", *(tmp_path / name for name in texts)]
-    results = runner.run_report_files(spark, folder.path(tiny_dir, folder.CASES), files, view="patients")
+    results = runner.run_report_files(
+        spark, folder.path(tiny_dir, folder.CASES), files, view="patients"
+    )
 
     assert [result.status for result in results] == ["missing", "ok", *["failed"] * 5, "ok"]
     assert_rows(results[1].rows, [(folder.cases(spark, tiny_dir).count(),)])

@@ -51,7 +51,9 @@ def test_dates_do_not_depend_on_the_time_zone(spark, configure):
 
 
 def test_extra_date_formats_are_tried_last(spark):
-    found = converted(spark, convert.parse_dates, ["20240305", "05/03/2024", "x"], ["value"], ["yyyyMMdd"])
+    found = converted(
+        spark, convert.parse_dates, ["20240305", "05/03/2024", "x"], ["value"], ["yyyyMMdd"]
+    )
     assert found == [MARCH_5, MARCH_5, None]
 
 
@@ -70,7 +72,9 @@ def test_doubles(spark):
         "+inf": math.inf, "-Infinity": -math.inf, "nan": math.nan, "-NAN": math.nan, "31,5": None,
         "1.5d": None, " 1.5": None, ".": None, "e5": None, "0x1p3": None, "": None, None: None,
     }
-    assert_rows(enumerate(converted(spark, convert.cast_double_lenient, cases)), enumerate(cases.values()))
+    assert_rows(
+        enumerate(converted(spark, convert.cast_double_lenient, cases)), enumerate(cases.values())
+    )
 
 
 def test_only_exact_codes_are_flags(spark):
@@ -86,7 +90,11 @@ def test_only_listed_codes_get_a_label(spark, book):
 
 
 def test_values_that_are_typed_already_stay(spark):
-    typed = frame(spark, "day timestamp_ntz, age bigint, bmi float, flag int", ("2024-03-05T23:00:00", 7, 1.5, 2))
+    typed = frame(
+        spark,
+        "day timestamp_ntz, age bigint, bmi float, flag int",
+        ("2024-03-05T23:00:00", 7, 1.5, 2),
+    )
     typed = convert.decode_flags(convert.parse_dates(typed, ["day"]), ["flag"])
     typed = convert.cast_double_lenient(convert.cast_int_lenient(typed, ["age"]), ["bmi"])
     assert_rows(convert.decode_flags(typed, ["flag"]), [(MARCH_5, 7, 1.5, False)])
@@ -98,7 +106,9 @@ def test_white_space_is_exactly_the_unicode_property():
 
 
 @settings(max_examples=5, deadline=None, database=None)
-@given(st.lists(st.text(st.sampled_from(text.WHITE_SPACE + "aZÓç'\\%\x1f\u200b\u0301")), min_size=30))
+@given(
+    st.lists(st.text(st.sampled_from(text.WHITE_SPACE + "aZÓç'\\%\x1f\u200b\u0301")), min_size=30)
+)
 def test_normalising_strips_lowers_and_is_idempotent(spark, values):
     once = converted(spark, convert.normalize_strings, values, ())
     assert once == [value.strip(text.WHITE_SPACE).lower() for value in values]
@@ -107,16 +117,22 @@ def test_normalising_strips_lowers_and_is_idempotent(spark, values):
 
 def test_categoricals_escape_normalisation_even_after_storage(spark, tmp_path):
     raw = frame(spark, "state string, outcome string, note string", (" PE", "2", "\t São  Paulo\n"))
-    tagged = convert.decode_labels(columns.mark_categorical(raw, ["state"]), {"outcome": {"2": "Óbito"}})
+    tagged = convert.decode_labels(
+        columns.mark_categorical(raw, ["state"]), {"outcome": {"2": "Óbito"}}
+    )
     for rows in (tagged, replace_table(tagged, str(tmp_path))):
         assert_rows(convert.normalize_strings(rows), [(" PE", "Óbito", "são  paulo")])
 
 
 def test_names_are_only_lower_cased_and_may_hold_anything(spark):
-    awkward = spark.range(1).selectExpr("' X ' AS `Camel Case`", "'05/03/2024' AS `DT_a.b`", "'Y' AS `t``k`")
+    awkward = spark.range(1).selectExpr(
+        "' X ' AS `Camel Case`", "'05/03/2024' AS `DT_a.b`", "'Y' AS `t``k`"
+    )
     lowered = columns.lowercase_columns(awkward)
     assert lowered.columns == ["camel case", "dt_a.b", "t`k"]
-    assert_rows(convert.normalize_strings(convert.parse_dates(lowered, ["dt_a.b"])), [("x", MARCH_5, "y")])
+    assert_rows(
+        convert.normalize_strings(convert.parse_dates(lowered, ["dt_a.b"])), [("x", MARCH_5, "y")]
+    )
 
 
 def test_names_that_collide_are_refused(spark):
@@ -128,7 +144,9 @@ def test_columns_are_matched_by_prefix_type_or_name(spark):
     rows = frame(spark, "dt_a int, b string, c int, d int", (1, "2", 3, 4))
     assert columns.match_columns(rows, ("dt_", "none_"), StringType, ["d"]) == ["dt_a", "b", "d"]
     assert columns.match_columns(rows, prefixes=("",)) == rows.columns
-    assert_rows(columns.apply_to_columns(rows, lambda c: -c, ("dt_",), names=["d"]), [(-1, "2", 3, -4)])
+    assert_rows(
+        columns.apply_to_columns(rows, lambda c: -c, ("dt_",), names=["d"]), [(-1, "2", 3, -4)]
+    )
     with pytest.raises(MissingColumnsError, match="x, y"):
         columns.match_columns(rows, names=["x", "c", "y"])
 
@@ -136,7 +154,8 @@ def test_columns_are_matched_by_prefix_type_or_name(spark):
 def test_age_bands_at_their_edges(spark):
     expected = [
         (16, "3", "pediatrico"), (-1, "3", "pediatrico"), (17, "3", "adulto"), (59, "3", "adulto"),
-        (60, "3", "idoso"), (70, "2", "pediatrico"), (None, "1", "pediatrico"), (None, "3", "idoso"),
+        (60, "3", "idoso"), (70, "2", "pediatrico"), (None, "1", "pediatrico"),
+        (None, "3", "idoso"),
         (30, None, "idoso"), (30, "03", "idoso"),
     ]
     ages = frame(spark, "nu_idade_n int, tp_idade string", *(row[:2] for row in expected))

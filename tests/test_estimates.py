@@ -27,8 +27,15 @@ def exact(data_dir: str, sql: str) -> list[tuple]:
 
 def test_column_cardinality(spark, data_dir):
     export = folder.export(spark, data_dir)
-    filled = dict(zip(export.columns, exact(data_dir, "SELECT count(COLUMNS(*)) FROM notifications")[0]))
-    distinct = dict(zip(export.columns, exact(data_dir, "SELECT count(DISTINCT COLUMNS(*)) FROM notifications")[0]))
+    filled = dict(
+        zip(export.columns, exact(data_dir, "SELECT count(COLUMNS(*)) FROM notifications")[0])
+    )
+    distinct = dict(
+        zip(
+            export.columns,
+            exact(data_dir, "SELECT count(DISTINCT COLUMNS(*)) FROM notifications")[0],
+        )
+    )
     estimates = exports.column_cardinality(export).collect()
     assert {row.column_name: row.non_null for row in estimates} == filled
     for name, non_null, estimate in estimates:
@@ -38,7 +45,9 @@ def test_column_cardinality(spark, data_dir):
 
 def test_repeating_rows_does_not_move_a_cardinality(spark, large_dir):
     export = folder.export(spark, large_dir).select("nu_notific", "co_uni_not", "dt_nasc", "uti")
-    once, twice = (exports.column_cardinality(t).drop("non_null") for t in (export, export.union(export)))
+    once, twice = (
+        exports.column_cardinality(t).drop("non_null") for t in (export, export.union(export))
+    )
     assert_rows(twice, once.collect())
 
 
@@ -65,7 +74,10 @@ def test_distinct_patients(spark, data_dir):
         FROM records GROUP BY CUBE (state, month)
     """
     patients = {row[:4]: row[4] for row in exact(data_dir, sql)}
-    estimates = {row[:4]: row[4] for row in timeline.distinct_patients(folder.export(spark, data_dir)).collect()}
+    estimates = {
+        row[:4]: row[4]
+        for row in timeline.distinct_patients(folder.export(spark, data_dir)).collect()
+    }
     assert estimates == pytest.approx(patients, rel=0.04, abs=1)
 
 
@@ -73,7 +85,8 @@ def test_care_quantiles(spark, data_dir):
     sql = """
         SELECT classi_fin, measure, list(value ORDER BY value)
         FROM (
-          SELECT classi_fin, if(tp_idade = '3', nu_idade_n, NULL)::DOUBLE AS age_years, obes_imc AS bmi,
+          SELECT classi_fin, if(tp_idade = '3', nu_idade_n, NULL)::DOUBLE AS age_years,
+            obes_imc AS bmi,
             (dt_interna - dt_sin_pri)::DOUBLE AS days_to_admission
           FROM stored_cases
         ) UNPIVOT (value FOR measure IN (age_years, bmi, days_to_admission))
@@ -93,7 +106,9 @@ def test_audit_sample(spark, data_dir):
     cases = folder.cases(spark, data_dir)
     sizes = Counter(map(tuple, cases.select("sg_uf", "classi_fin").collect()))
     sample = stored.audit_sample(cases)
-    drawn = brute_force.grouped(sample.orderBy("src_seq").collect(), lambda r: (r.sg_uf, r.classi_fin))
+    drawn = brute_force.grouped(
+        sample.orderBy("src_seq").collect(), lambda r: (r.sg_uf, r.classi_fin)
+    )
     assert drawn.keys() == sizes.keys()
     for stratum, rows in drawn.items():
         quota = math.ceil(sizes[stratum] / 50)
@@ -104,7 +119,10 @@ def test_audit_sample(spark, data_dir):
 
 def test_a_sample_stands_for_the_table_and_follows_its_seed(spark, large_dir):
     cases = folder.cases(spark, large_dir).select("src_seq", "sg_uf", "classi_fin", "evolucao")
-    first, again, other = (stored.audit_sample(t, seed=s).collect() for t, s in ((cases, 0), (cases.repartition(9), 0), (cases, 1)))
+    first, again, other = (
+        stored.audit_sample(t, seed=s).collect()
+        for t, s in ((cases, 0), (cases.repartition(9), 0), (cases, 1))
+    )
     assert sorted(first) == sorted(again) != sorted(other)
     weighted = sum(row.weight for row in first if row.evolucao == DEATH)
     assert abs(weighted - cases.where(cases.evolucao == DEATH).count()) / cases.count() < 0.06

@@ -17,10 +17,14 @@ from tests.support import assert_rows
 
 
 def expected_clusters(export) -> list[tuple]:
-    records = {row[0]: [*map(brute_force.identifier, row[1:])] for row in export.select("src_seq", *IDENTIFIERS).collect()}
+    records = {
+        row[0]: [*map(brute_force.identifier, row[1:])]
+        for row in export.select("src_seq", *IDENTIFIERS).collect()
+    }
     edges = [(place, place) for place in records]
     for column in range(len(IDENTIFIERS)):
-        for value, places in brute_force.grouped(records, lambda place: records[place][column]).items():
+        groups = brute_force.grouped(records, lambda place: records[place][column])
+        for value, places in groups.items():
             edges += pairwise(places) if value else []
     lowest = brute_force.lowest_connected(edges)
     return [
@@ -43,7 +47,8 @@ def test_clusters_on_awkward_records_with_hot_identifiers(spark, odd_dir, as_if_
 def test_one_error_is_forgiven_but_not_two_and_known_links_are_left_out(spark):
     # A made-up patient, notified again and again with one thing or another changed.
     first = {
-        "nu_notific": "1", "id_pacient": "77", "nu_requis": "000", "dt_nasc": "1950-04-03", "cs_sexo": "1",
+        "nu_notific": "1", "id_pacient": "77", "nu_requis": "000", "dt_nasc": "1950-04-03",
+        "cs_sexo": "1",
         "co_mun_res": "261160", "dt_sin_pri": "2024-02-01", "dt_interna": "2024-02-05",
         "nu_idade_n": "73", "tp_idade": "3", **dict.fromkeys(SYMPTOMS, "2"),
     }
@@ -60,7 +65,9 @@ def test_one_error_is_forgiven_but_not_two_and_known_links_are_left_out(spark):
         (place, *(first | {"nu_notific": str(place), "id_pacient": None} | change).values())
         for place, (change, _) in variants.items()
     ]
-    export = frame(spark, ", ".join(["src_seq bigint", *(f"{name} string" for name in first)]), *records)
+    export = frame(
+        spark, ", ".join(["src_seq bigint", *(f"{name} string" for name in first)]), *records
+    )
     links = similarity.link_cases_without_ids(export).select("src_seq", "matched_seq", "differs_in")
     assert_rows(links, [(place, 1, variants[place][1]) for place in range(2, 7)])
 
@@ -76,7 +83,9 @@ def test_similarity_finds_the_transfers_whose_cards_are_hidden_from_it(spark, la
     cards = {row.src_seq: brute_force.identifier(row.id_pacient) for row in records}
     numbers = {row.src_seq: brute_force.identifier(row.nu_notific) for row in records}
     holders = brute_force.grouped(sorted(filter(cards.get, cards)), cards.get).values()
-    transfers = [(a, b) for first in holders for a, b in pairwise(first) if numbers[a] != numbers[b]]
+    transfers = [
+        (a, b) for first in holders for a, b in pairwise(first) if numbers[a] != numbers[b]
+    ]
     found = [a in group and group[a] == group.get(b) for a, b in transfers]
     assert len(transfers) > 500 and sum(found) / len(found) > 0.9
 
@@ -97,14 +106,18 @@ def test_catchments(spark, request, tables):
     catchment = Counter()
     for town, (hub, _) in ends.items():
         catchment[hub] += admitted_in[town].total()
-    expected = [(town, refers_to[town], hub, hops, catchment[hub]) for town, (hub, hops) in ends.items()]
+    expected = [
+        (town, refers_to[town], hub, hops, catchment[hub]) for town, (hub, hops) in ends.items()
+    ]
     assert_rows(geography.referral_catchments(cases, towns), expected)
 
 
 def test_units_with_planted_habits_rank_first(spark, large_dir):
     export, units = folder.export(spark, large_dir), folder.units(spark, large_dir)
     sizes = export.groupBy("co_uni_not").count().join(units, F.col("co_uni") == F.col("co_uni_not"))
-    careless, slow = (row.co_uni for row in sizes.where("count BETWEEN 40 AND 60").orderBy("co_uni").take(2))
+    careless, slow = (
+        row.co_uni for row in sizes.where("count BETWEEN 40 AND 60").orderBy("co_uni").take(2)
+    )
     unit = F.col("co_uni_not")
     planted = export.withColumns(
         {
@@ -113,5 +126,7 @@ def test_units_with_planted_habits_rank_first(spark, large_dir):
         }
     )
     ranked = outliers.unusual_units(planted, units).orderBy("rank").collect()
-    assert {(row.co_uni, row.main_signal) for row in ranked[:2]} == {(careless, "blank_outcome"), (slow, "late_entry")}
+    assert {(row.co_uni, row.main_signal) for row in ranked[:2]} == {
+        (careless, "blank_outcome"), (slow, "late_entry")
+    }
     assert [row.rank for row in ranked] == list(range(1, len(ranked) + 1))

@@ -20,7 +20,16 @@ from caseload.twins import expand
 from tests import made_up
 from tests.support import assert_rows, duck
 
-FIELDS = ("nu_notific", "hospital", "uti", "classi_fin", "evolucao", "co_mun_res", "tp_idade", "nu_idade_n")
+FIELDS = (
+    "nu_notific",
+    "hospital",
+    "uti",
+    "classi_fin",
+    "evolucao",
+    "co_mun_res",
+    "tp_idade",
+    "nu_idade_n",
+)
 # The fields above, then how many comorbidities the case has.
 EDGE_RECORDS = [
     ("n01", "1", "1", "5", "1", "261160", "3", "16", 0),
@@ -29,7 +38,7 @@ EDGE_RECORDS = [
     ("n04", "1", "1", "5", "2", "261160", "3", "60", 3),
     ("n05", "1", "9", "5", "9", "261160", "2", "70", 0),  # the unit beats the number
     ("n06", "1", None, "5", "1", "261160", "1", None, 0),
-    ("n07", "1", "2", "5", "3", "261160", "3", "abc", 10),  # no age: elderly; death of another cause
+    ("n07", "1", "2", "5", "3", "261160", "3", "abc", 10),  # no age: elderly; not a death
     ("n08", "1", "2", "5", "2", " 261160 ", None, "30", 1),  # matches the city once trimmed
     ("n09", "1", "1", "5", "2", "999999", "3", "80", 2),
     ("n10", "1", "1", "1", "2", "261160", "3", "80", 4),
@@ -54,7 +63,9 @@ def edge_records() -> list[dict]:
 
 @pytest.fixture(scope="module")
 def source(tmp_path_factory) -> str:
-    return made_up.write_export(tmp_path_factory.mktemp("edge") / "export.parquet", edge_records()[::-1])
+    return made_up.write_export(
+        tmp_path_factory.mktemp("edge") / "export.parquet", edge_records()[::-1]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -86,7 +97,10 @@ def test_both_reports_on_the_edge_records(loaded):
 def test_key_checks_can_fail_after_a_correct_load(loaded):
     verdict = checks.check_cases(loaded[1])
     assert not verdict.passed
-    assert_rows(verdict.report.where("NOT passed").select("check_name", "violations"), [("unique", 1), ("not_null", 1)])
+    assert_rows(
+        verdict.report.where("NOT passed").select("check_name", "violations"),
+        [("unique", 1), ("not_null", 1)],
+    )
     assert checks.check_cases(loaded[1].where("src_seq < 15")).passed
 
 
@@ -94,7 +108,10 @@ def test_a_failed_check_names_the_stray_labels(loaded):
     patched = loaded[1].withColumn("evolucao", F.lower("evolucao")).drop("classi_fin")
     verdict = checks.check_cases(patched)
     assert verdict.offending_labels == {"evolucao": ["cura", "óbito", "óbito por outras causas"]}
-    assert_rows(verdict.report.where("column_name = 'classi_fin'"), [("accepted_values", "classi_fin", None, False)])
+    assert_rows(
+        verdict.report.where("column_name = 'classi_fin'"),
+        [("accepted_values", "classi_fin", None, False)],
+    )
 
 
 def test_a_report_without_its_columns_names_them_and_spares_the_other(loaded, caplog):
@@ -119,7 +136,9 @@ def test_the_load_refuses_what_it_cannot_do(spark, source, tmp_path):
         checks.check_table(spark, str(tmp_path / "cases"))
 
 
-def test_a_stopped_load_keeps_the_old_table_and_a_rerun_replaces_it(spark, source, tmp_path, monkeypatch):
+def test_a_stopped_load_keeps_the_old_table_and_a_rerun_replaces_it(
+    spark, source, tmp_path, monkeypatch
+):
     table = Table(spark, str(tmp_path))
     table.replace(spark.range(100, 103).toDF("src_seq").withColumn("old", F.lit(1)))
 
@@ -143,7 +162,9 @@ def test_an_export_without_a_sequence_gives_the_same_survivors_every_time(spark,
 
 
 def test_the_audit_describes_what_the_load_stored(spark, sample_dir):
-    audit = sorted(queries.etl_load_audit(spark, sample_dir).collect(), key=lambda row: row.position)
+    audit = sorted(
+        queries.etl_load_audit(spark, sample_dir).collect(), key=lambda row: row.position
+    )
     with duck(sample_dir) as connection:
         cleaned = connection.sql(expand("FROM {{cleaned_export}}"))
         types = {name.lower(): str(kind) for name, kind in zip(cleaned.columns, cleaned.types)}
@@ -151,7 +172,10 @@ def test_the_audit_describes_what_the_load_stored(spark, sample_dir):
         rows = len(cleaned.fetchall())
     kept = [name for name in folder.export(spark, sample_dir).columns if name not in dropped]
     spelled = {"VARCHAR": "string", "INTEGER": "int"}
-    expected = [(n, i, spelled.get(types[n], types[n].lower()), rows, len(kept)) for i, n in enumerate(kept, 1)]
+    expected = [
+        (n, i, spelled.get(types[n], types[n].lower()), rows, len(kept))
+        for i, n in enumerate(kept, 1)
+    ]
     assert [row[:5] for row in audit] == expected
     assert audit[0].table_bytes > 0
 
@@ -165,22 +189,36 @@ def test_the_prepared_table_has_every_value_that_sql_gives(spark, odd_dir):
 
 
 def test_years_with_other_layouts_are_combined_and_their_gaps_reported(spark, tmp_path, caplog):
-    old = made_up.frame(spark, "nu_notific string, hospital int, beds int, sg_old string", ("a", 1, 3, " X"), ("b", 1, 4, " Y"))
-    new = made_up.frame(spark, "nu_notific string, hospital string, beds string", ("a", "1", " Many"))
+    old = made_up.frame(
+        spark,
+        "nu_notific string, hospital int, beds int, sg_old string",
+        ("a", 1, 3, " X"),
+        ("b", 1, 4, " Y"),
+    )
+    new = made_up.frame(
+        spark, "nu_notific string, hospital string, beds string", ("a", "1", " Many")
+    )
     sources = {2021: str(tmp_path / "old"), 2024: str(tmp_path / "new")}
     old.write.parquet(sources[2021])
     new.write.parquet(sources[2024])
     for _ in range(2):
         full.load_years(spark, sources, str(tmp_path / "cases"))
     table = Table(spark, str(tmp_path / "cases"))
-    assert_rows(table.read().select("export_year", "nu_notific", "beds", "sg_old"), [(2024, "a", "many", None), (2021, "b", "4", " Y")])
+    assert_rows(
+        table.read().select("export_year", "nu_notific", "beds", "sg_old"),
+        [(2024, "a", "many", None), (2021, "b", "4", " Y")],
+    )
     assert "2024 export lacks 1 columns: sg_old" in caplog.text
     assert len(table.version().folders) == 2
 
 
 def test_deliveries_resume_and_end_as_one_load_does(spark, source, tmp_path):
     export, table = read_export(spark, source), Table(spark, str(tmp_path))
-    parts = {1: export.where("src_seq > 12"), 2: export.where("src_seq BETWEEN 6 AND 12"), 3: export.where("src_seq < 6")}
+    parts = {
+        1: export.where("src_seq > 12"),
+        2: export.where("src_seq BETWEEN 6 AND 12"),
+        3: export.where("src_seq < 6"),
+    }
     broken = parts[2].where("raise_error('lost') IS NULL")
     with pytest.raises(Exception, match="lost"):
         deliveries.load_deliveries(table, parts | {2: broken})
@@ -192,7 +230,9 @@ def test_deliveries_resume_and_end_as_one_load_does(spark, source, tmp_path):
 
 
 def test_screening_splits_records_without_changing_them(spark, odd_dir, tmp_path):
-    export = folder.as_written(spark, odd_dir, folder.EXPORT).select("SRC_SEQ", *map(str.upper, FIELDS), "DT_SIN_PRI")
+    export = folder.as_written(spark, odd_dir, folder.EXPORT).select(
+        "SRC_SEQ", *map(str.upper, FIELDS), "DT_SIN_PRI"
+    )
     table = Table(spark, str(tmp_path))
     counts = quarantine.screen_records(export, table)
     accepted, set_aside = quarantine.accepted_records(table), quarantine.quarantined_records(table)
@@ -202,12 +242,23 @@ def test_screening_splits_records_without_changing_them(spark, odd_dir, tmp_path
 
 
 def changes(spark, *rows):
-    schema = "rev_id bigint, changed_at timestamp_ntz, tp_oper string, nu_notific string, hospital string, dt_sin_pri string"
-    return made_up.frame(spark, schema, *((n, f"2025-01-{day:02d}T00:00:00", *rest) for n, day, *rest in rows))
+    schema = (
+        "rev_id bigint, changed_at timestamp_ntz, tp_oper string, nu_notific string, "
+        "hospital string, dt_sin_pri string"
+    )
+    return made_up.frame(
+        spark, schema, *((n, f"2025-01-{day:02d}T00:00:00", *rest) for n, day, *rest in rows)
+    )
 
 
 def stored(spark):
-    rows = [(1, "a", "2023-01-09"), (2, "a", "2023-02-09"), (3, "b", "2023-03-09"), (4, None, None), (5, "c", "2023-04-09")]
+    rows = [
+        (1, "a", "2023-01-09"),
+        (2, "a", "2023-02-09"),
+        (3, "b", "2023-03-09"),
+        (4, None, None),
+        (5, "c", "2023-04-09"),
+    ]
     return made_up.frame(spark, "src_seq bigint, nu_notific string, dt_sin_pri date", *rows)
 
 
@@ -217,8 +268,12 @@ def test_upserts_count_their_work_and_can_be_repeated(spark, tmp_path, caplog):
     table.replace(stored(spark))
     batch = changes(
         spark,
-        (1, 2, "U", " A", "1", "09/05/2023"), (2, 1, "D", "a", None, None), (3, 1, "D", "b", None, None),
-        (4, 1, "U", "c", "2", None), (5, 1, "I", "d", "1", None), (6, 1, "I", " ", "1", None),
+        (1, 2, "U", " A", "1", "09/05/2023"),
+        (2, 1, "D", "a", None, None),
+        (3, 1, "D", "b", None, None),
+        (4, 1, "U", "c", "2", None),
+        (5, 1, "I", "d", "1", None),
+        (6, 1, "I", " ", "1", None),
     )
     expected = [(4, None, None, None), (None, "a", date(2023, 5, 9), 1), (None, "d", None, 5)]
     for counts in (revisions.MergeCounts(4, 2, 1), revisions.MergeCounts(2, 2, 1)):
@@ -231,7 +286,9 @@ def test_only_touched_months_are_rewritten(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     revisions.store_by_month(stored(spark), table)
     before = set(table.read().inputFiles())
-    report = revisions.replace_touched_months(table, changes(spark, (1, 1, "U", "a", "1", "2023-03-20")))
+    report = revisions.replace_touched_months(
+        table, changes(spark, (1, 1, "U", "a", "1", "2023-03-20"))
+    )
 
     january, february, march, april = (date(2023, month, 1) for month in (1, 2, 3, 4))
     assert_rows(

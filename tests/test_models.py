@@ -38,11 +38,14 @@ def test_odds_are_at_the_optimum_of_the_penalised_likelihood(odd_cases, separate
     rows = cohort(odd_cases)
 
     def value(row, term: str) -> bool:
-        return bool(row[term]) if term in COMORBIDITIES else term in ("intercept", brute_force.age_band(row))
+        if term in COMORBIDITIES:
+            return bool(row[term])
+        return term in ("intercept", brute_force.age_band(row))
 
     design = np.array([[value(row, found.term) for found in terms] for row in rows], dtype=float)
     coefficients = np.log([found.odds_ratio for found in terms])
-    residuals = np.array([row.evolucao == DEATH for row in rows]) - 1 / (1 + np.exp(-design @ coefficients))
+    chances = 1 / (1 + np.exp(-design @ coefficients))
+    residuals = np.array([row.evolucao == DEATH for row in rows]) - chances
     penalty = coefficients * [found.term != "intercept" for found in terms]
     assert len(terms) == 13 and np.abs(design.T @ residuals - penalty).max() < 1e-8
     assert [found.cases for found in terms] == design.sum(axis=0).tolist()
@@ -60,7 +63,8 @@ def test_raking_equals_reweighting_row_by_row(odd_cases):
     weights = {place: 1.0 for place, row in enumerate(rows) if row.evolucao in OUTCOMES}
     for margin in [lambda row: row.sg_uf, lambda row: row.uti, brute_force.age_band] * 20:
         sizes = Counter(map(margin, rows))
-        for group, members in brute_force.grouped(weights, lambda place: margin(rows[place])).items():
+        groups = brute_force.grouped(weights, lambda place: margin(rows[place]))
+        for group, members in groups.items():
             scale = sizes[group] / sum(weights[place] for place in members)
             weights |= {place: weights[place] * scale for place in members}
 
@@ -83,7 +87,9 @@ def test_bootstrap_intervals_agree_with_the_normal_approximation(cases):
     for name, size, gap, low, high in gaps:
         error = math.sqrt(variance[name] + variance["0"])
         assert (size, gap) == (len(groups[name]), pytest.approx(rate[name] - rate["0"]))
-        assert (low, high) == pytest.approx((gap - 1.96 * error, gap + 1.96 * error), abs=0.3 * error)
+        assert (low, high) == pytest.approx(
+            (gap - 1.96 * error, gap + 1.96 * error), abs=0.3 * error
+        )
     assert odds.bootstrap_death_rate_gaps(cases.repartition(3)).collect() == gaps
     assert odds.bootstrap_death_rate_gaps(cases.where("diabetes")).collect() == []
 
@@ -92,7 +98,9 @@ def test_bootstrap_intervals_agree_with_the_normal_approximation(cases):
     ("predict", "least_auc", "calibration"),
     [(risk.predict_death_risk, 0.75, 0.03), (risk.predict_icu_need, 0.64, 0.04)],
 )
-def test_risk_is_ranked_and_calibrated_on_later_cases(cases, tmp_path, predict, least_auc, calibration):
+def test_risk_is_ranked_and_calibrated_on_later_cases(
+    cases, tmp_path, predict, least_auc, calibration
+):
     prediction = predict(cases, str(tmp_path / "model"))
     scored = prediction.scores.collect()
     assert len(scored) == cases.where(F.col("dt_sin_pri") >= risk.SCORED_FROM).count()
@@ -129,7 +137,8 @@ def test_inferred_diagnoses_beat_the_commonest_one(cases):
     tested = [row for row in rows if row.split == "test"]
     accuracy = np.mean([row.predicted == row.classi_fin for row in tested])
     commonest = max(Counter(row.classi_fin for row in tested).values()) / len(tested)
-    assert accuracy >= commonest + 0.04 and prediction.quality["accuracy"] == pytest.approx(accuracy)
+    assert accuracy >= commonest + 0.04
+    assert prediction.quality["accuracy"] == pytest.approx(accuracy)
 
 
 def test_clusters_are_tight_repeatable_and_described(cases):
@@ -159,14 +168,21 @@ def test_forecasts_beat_the_last_week_and_ignore_the_future(spark, cases, large_
     towns = folder.municipalities(spark, large_dir)
     rows = forecast.forecast_weekly_cases(cases, towns).collect()
     placed = cases.join(towns, cases.co_mun_res == towns.co_mun).select(towns.sg_uf, "dt_sin_pri")
-    counts = Counter((state, day - timedelta(day.isoweekday() % 7)) for state, day in placed.collect() if day)
+    counts = Counter(
+        (state, day - timedelta(day.isoweekday() % 7)) for state, day in placed.collect() if day
+    )
 
     assert len(rows) == 4 * towns.select("sg_uf").distinct().count()
     for row in rows:
-        assert (row.actual, row.naive) == (counts[row.sg_uf, row.week_start], counts[row.sg_uf, date(2023, 9, 24)])
-    assert sum(abs(r.forecast - r.actual) for r in rows) < sum(abs(r.naive - r.actual) for r in rows)
+        assert (row.actual, row.naive) == (
+            counts[row.sg_uf, row.week_start], counts[row.sg_uf, date(2023, 9, 24)]
+        )
+    errors = {name: sum(abs(r[name] - r.actual) for r in rows) for name in ("forecast", "naive")}
+    assert errors["forecast"] < errors["naive"]
     past = cases.where(F.col("dt_sin_pri") < forecast.FORECAST_FROM)
-    assert_rows(forecast.forecast_weekly_cases(past, towns).drop("actual"), [(*r[:2], *r[3:]) for r in rows])
+    assert_rows(
+        forecast.forecast_weekly_cases(past, towns).drop("actual"), [(*r[:2], *r[3:]) for r in rows]
+    )
 
 
 def test_matching_recovers_an_effect_that_age_hides(spark):
@@ -176,7 +192,9 @@ def test_matching_recovers_an_effect_that_age_hides(spark):
 
     simulated = spark.range(60_000).selectExpr(
         "id", "if(id % 2 = 0, 75, 25) AS nu_idade_n", f"{draw(1)} < 0.3 AS diabetes"
-    ).selectExpr("*", f"{draw(2)} < 0.1 + (nu_idade_n - 25) / 80 + if(diabetes, 0.2, 0) AS vacina_cov")
+    ).selectExpr(
+        "*", f"{draw(2)} < 0.1 + (nu_idade_n - 25) / 80 + if(diabetes, 0.2, 0) AS vacina_cov"
+    )
     chance = "(if(nu_idade_n > 60, 0.4, 0.02) + if(diabetes, 0.1, 0)) * if(vacina_cov, 0.5, 1)"
     simulated = simulated.selectExpr(
         "*", f"'{COVID}' AS classi_fin", "'3' AS tp_idade", "string(NULL) AS cs_sexo",

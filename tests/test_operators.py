@@ -12,7 +12,9 @@ from caseload.sources import folder
 from tests.made_up import frame
 from tests.support import assert_rows, plan_of
 
-KEYED = st.lists(st.tuples(st.sampled_from([None, "", "a", "A", " a"]), st.none() | st.integers(0, 3)))
+KEYED = st.lists(
+    st.tuples(st.sampled_from([None, "", "a", "A", " a"]), st.none() | st.integers(0, 3))
+)
 
 
 @settings(max_examples=5, deadline=None, database=None)
@@ -48,7 +50,9 @@ def test_a_threshold_is_not_missed_by_rounding(spark):
 def test_masks_profile_as_the_values_do(spark, odd_dir):
     export = folder.export(spark, odd_dir)
     masks = export.select(*profile.null_masks(export.columns))
-    assert_rows(profile.masked_null_profile(masks, export.columns), profile.null_profile(export).collect())
+    assert_rows(
+        profile.masked_null_profile(masks, export.columns), profile.null_profile(export).collect()
+    )
 
 
 def test_each_check_passes_and_fails(spark):
@@ -75,11 +79,15 @@ def test_each_check_passes_and_fails(spark):
     assert_rows(checks.offending_values(table, "label", ["Cura", None]), [("cura", 2), ("", 1)])
 
 
-@pytest.mark.parametrize(("count", "median", "p90"), [(1, 1, 1), (10, 5, 9), (11, 6, 10), (70, 35, 63)])
+@pytest.mark.parametrize(
+    ("count", "median", "p90"), [(1, 1, 1), (10, 5, 9), (11, 6, 10), (70, 35, 63)]
+)
 def test_exact_percentiles_take_the_value_at_the_rank(spark, count, median, p90):
     values = spark.range(count + 1).selectExpr("1 AS key", "nullif(id, 0) AS value")
     histogram = aggregate.cumulative_histogram(values, ["key"], "value")
-    assert_rows(histogram.agg(*(aggregate.exact_percentile("value", p) for p in (50, 90))), [(median, p90)])
+    assert_rows(
+        histogram.agg(*(aggregate.exact_percentile("value", p) for p in (50, 90))), [(median, p90)]
+    )
 
 
 def test_reports_come_in_the_order_of_their_buckets(spark, sample_dir):

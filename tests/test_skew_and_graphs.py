@@ -50,8 +50,12 @@ def test_a_salted_join_spreads_the_hot_key(spark, skewed, as_if_large, configure
 def test_split_windows_equal_one_window(skewed, as_if_large):
     window = Window.partitionBy("key").orderBy("time", "id")
     step = F.col("value").isNotNull().cast("int")
-    plain = skewed.select("*", F.sum(step).over(window), F.lag("value").over(window), F.lead("value").over(window))
-    split = skew.in_order(skewed, ["key"], ["time", "id"], {"n": step}, {"before": "value"}, {"after": "value"})
+    plain = skewed.select(
+        "*", F.sum(step).over(window), F.lag("value").over(window), F.lead("value").over(window)
+    )
+    split = skew.in_order(
+        skewed, ["key"], ["time", "id"], {"n": step}, {"before": "value"}, {"after": "value"}
+    )
     assert_rows(split, plain.collect())
 
 
@@ -59,7 +63,9 @@ def test_components_of_chains_stars_and_random_edges(spark, as_if_large):
     chance = random.Random(1)
     edges = [(n, n + 1) for n in range(400)] + [(1100, n) for n in range(1000, 1200)]
     edges += [(chance.randrange(2000, 2300), chance.randrange(2000, 2300)) for _ in range(150)]
-    found = graph.connected_components(frame(spark, "a bigint, b bigint", *edges, (-5, -7), (-7, -5)))
+    found = graph.connected_components(
+        frame(spark, "a bigint, b bigint", *edges, (-5, -7), (-7, -5))
+    )
     lowest = found.select("vertex", F.min("vertex").over(Window.partitionBy("component")))
     linked = [edge for edge in [*edges, (-5, -7)] if edge[0] != edge[1]]
     assert_rows(lowest, brute_force.lowest_connected(linked).items())
@@ -71,16 +77,25 @@ def test_walks_end_at_the_lowest_node_of_their_cycle(spark):
     successor |= {n: 100 + (n + 1) % 16 for n in range(100, 116)} | {200: 200}
     successor |= {n: chance.randrange(300, 400) for n in range(300, 400)}
     links = frame(spark, "node int, successor int", *successor.items())
-    assert_rows(graph.follow_to_cycles(links), [(n, *brute_force.hub_and_hops(successor, n)) for n in successor])
+    assert_rows(
+        graph.follow_to_cycles(links),
+        [(n, *brute_force.hub_and_hops(successor, n)) for n in successor],
+    )
 
 
 def test_a_sample_takes_the_lowest_tickets_of_each_stratum(skewed, as_if_large):
     stratum = Window.partitionBy("key")
     plain = skewed.withColumns(
-        {"place": F.row_number().over(stratum.orderBy(F.xxhash64(F.lit(3), "id"))), "n": F.count("*").over(stratum)}
+        {
+            "place": F.row_number().over(stratum.orderBy(F.xxhash64(F.lit(3), "id"))),
+            "n": F.count("*").over(stratum),
+        }
     ).where("place <= ceil(n / 4)")
     expected = plain.select(
-        "id", "n", F.expr("n / ceil(n / 4)").cast("double"), F.row_number().over(stratum.orderBy("id"))
+        "id",
+        "n",
+        F.expr("n / ceil(n / 4)").cast("double"),
+        F.row_number().over(stratum.orderBy("id")),
     )
     drawn = sampling.stratified_sample(skewed.repartition(7), ["key"], "id", one_in=4, seed=3)
     assert_rows(drawn.select("id", "stratum_rows", "weight", "draw"), expected.collect())

@@ -34,7 +34,9 @@ class Arrivals:
     """A copy of a data folder in which one table's rows arrive shuffled, a file at a time."""
 
     def __init__(self, source: str, copy: Path, table: str, files: int):
-        self.data_dir = shutil.copytree(source, copy, ignore=shutil.ignore_patterns(f"{table}.parquet"))
+        self.data_dir = shutil.copytree(
+            source, copy, ignore=shutil.ignore_patterns(f"{table}.parquet")
+        )
         self.path = Path(folder.path(copy, table))
         self.path.mkdir()
         rows = pq.read_table(folder.path(source, table))
@@ -65,7 +67,9 @@ def test_stream_survives_stops_and_replays(spark, odd_dir, tmp_path, as_if_large
     job, target = JOBS[query], tmp_path / "target"
     table = folder.EXPORT if job is cases.load_cases else folder.REVISIONS
     arrivals = Arrivals(odd_dir, tmp_path / "feed", table, files=4)
-    feed = Feed(spark, str(arrivals.path), folder.as_written(spark, odd_dir, table).schema, max_files=1)
+    feed = Feed(
+        spark, str(arrivals.path), folder.as_written(spark, odd_dir, table).schema, max_files=1
+    )
 
     def run_and_compare():
         job(feed, str(target)).awaitTermination()
@@ -92,10 +96,12 @@ def test_stream_survives_stops_and_replays(spark, odd_dir, tmp_path, as_if_large
 
 
 def test_messages_without_a_number_are_quarantined(spark, odd_dir, tmp_path):
-    cases.ingest_revisions(Feed(spark, folder.path(odd_dir, folder.REVISIONS)), str(tmp_path)).awaitTermination()
+    feed = Feed(spark, folder.path(odd_dir, folder.REVISIONS))
+    cases.ingest_revisions(feed, str(tmp_path)).awaitTermination()
     logged, set_aside = (cases.read_log(spark, str(tmp_path), v) for v in ("logged", "quarantined"))
     assert {row.nu_notific for row in set_aside.collect()} == {None, ""}
-    assert logged.count() + set_aside.count() == folder.revisions(spark, odd_dir).select("rev_id").distinct().count()
+    messages = folder.revisions(spark, odd_dir).select("rev_id").distinct()
+    assert logged.count() + set_aside.count() == messages.count()
 
 
 def test_a_stream_does_not_write_into_its_feed(spark, tmp_path):

@@ -106,7 +106,9 @@ def test_merging_in_any_order_keeps_the_winners_in_few_folders(spark, table):
     newest = {}
     for time in (5, 1, 9, 3, 11, 0, 7, 2, 10, 4, 8, 6):
         batch = [(key, time, time == 11) for key in (None, time % 4, 10 + time)]
-        table.merge(frame(spark, f"key int, time int, {HIDDEN} boolean", *batch), NEWEST, {"at": time})
+        table.merge(
+            frame(spark, f"key int, time int, {HIDDEN} boolean", *batch), NEWEST, {"at": time}
+        )
         newest |= {key: max(time, newest.get(key, 0)) for key, _, _ in batch}
         assert len(table.version().folders) <= 8
     visible = [row for row in newest.items() if row[1] != 11]
