@@ -24,10 +24,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
             edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(),
             "edges",
         )
-        if edges.isEmpty():
+        remaining = edges.count()
+        if not remaining:
             break
         ends = edges.selectExpr("stack(2, a, b, b, a) AS (vertex, neighbour)")
-        hot = skew.hot_keys(ends, ["vertex"])
+        hot = skew.hot_keys(ends, ["vertex"], rows=2 * remaining)
         names = scratch.materialize(_best_neighbours(ends, step), "names")
         edges = _renamed(_renamed(edges, names, "a", "b", hot), names, "b", "a", hot)
         renamings.append((names, hot))

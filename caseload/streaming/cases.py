@@ -10,7 +10,7 @@ from caseload.plans.loading import messages
 from caseload.plans.loading.deliveries import merge_records
 from caseload.plans.loading.messages import KEY
 from caseload.sources.table import HIDDEN, Table
-from caseload.streaming.feed import Feed, Progress
+from caseload.streaming.feed import Feed, Progress, once_each
 
 
 def load_cases(feed: Feed, target: str, layout: Layout = NOTIFICATIONS) -> StreamingQuery:
@@ -55,7 +55,7 @@ def ingest_revisions(feed: Feed, target: str) -> StreamingQuery:
     Only message ids are held as state. The log and the quarantine are two divisions of one file
     sink, which publishes both in one step and ignores a replayed batch.
     """
-    rows = _log_rows(feed.read().dropDuplicates(["rev_id"]))
+    rows = _log_rows(once_each(feed.read()))
     writer = rows.writeStream.format("parquet").partitionBy("verdict").option("path", target)
     return feed.start(writer, target)
 

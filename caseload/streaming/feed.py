@@ -4,6 +4,8 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -88,6 +90,22 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
             spark.conf.unset(key)
 
 
+def once_each(delivered: DataFrame) -> DataFrame:
+    """A stream of messages without their repeats, however late those come. The state is the ids.
+
+    Unlike an aggregate, `dropDuplicates` on a stream shuffles every row, so a message that a stuck
+    sender repeats would swamp one task. Each task therefore first drops the copies within each of
+    its Arrow batches, for which Spark has no operator of its own.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["rev_id"].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return delivered.mapInArrow(thinned, delivered.schema).dropDuplicates(["rev_id"])
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Rows that one batch uses several times. Unlike stored files, they leave nothing behind."""

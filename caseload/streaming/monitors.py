@@ -10,7 +10,7 @@ from caseload.operators.profile import exceeds_pct
 from caseload.plans.loading import messages
 from caseload.plans.loading.quarantine import FAULTS
 from caseload.sources.table import Table
-from caseload.streaming.feed import Feed, Progress
+from caseload.streaming.feed import Feed, Progress, once_each
 
 
 def _replace(figures: DataFrame, table: Table, progress: Progress) -> None:
@@ -30,7 +30,7 @@ def daily_new_cases(feed: Feed, target: str, late_after_hours: int = 72) -> Stre
         F.expr(f"received_at > changed_at + INTERVAL {late_after_hours} HOURS").alias("is_late"),
         (F.col("uti") == dictionary.YES).alias("in_icu"),
     )
-    counts = admissions.dropDuplicates(["rev_id"]).groupBy("day", "sg_uf").agg(
+    counts = once_each(admissions).groupBy("day", "sg_uf").agg(
         F.expr("count_if(NOT is_late) AS on_time"),
         F.expr("count_if(is_late) AS late"),
         F.expr("count_if(in_icu) AS icu"),
@@ -57,9 +57,7 @@ def quality_monitor(feed: Feed, target: str, alert_pct: float = 1.0) -> Streamin
         *(fault.alias(name) for name, fault in faults.items()),
     )
     # One aggregate sees every delivery, for its day alone, and every message once, with its faults.
-    seen = delivered.select("day").unionByName(
-        delivered.dropDuplicates(["rev_id"]), allowMissingColumns=True
-    )
+    seen = delivered.select("day").unionByName(once_each(delivered), allowMissingColumns=True)
     figures = seen.groupBy("day").agg(
         F.expr("count_if(rev_id IS NULL) AS deliveries"),
         F.expr("count(rev_id) AS messages"),

@@ -14,7 +14,7 @@ from caseload.errors import UnsafeTargetError
 from caseload.sources import folder
 from caseload.sources.table import Table
 from caseload.streaming import cases, monitors, outcomes, queries
-from caseload.streaming.feed import Feed
+from caseload.streaming.feed import Feed, once_each
 from caseload.twins import twin_of
 from tests.support import assert_rows, duck
 
@@ -104,6 +104,17 @@ def test_messages_without_a_number_are_quarantined(spark, odd_dir, tmp_path):
     assert logged.count() + set_aside.count() == messages.count()
 
 
+def test_a_storm_of_repeats_is_thinned_before_the_shuffle(spark, tmp_path):
+    storm = spark.range(0, 90_000, numPartitions=3).selectExpr("if(id % 3 = 0, -1, id) AS rev_id")
+    storm.write.parquet(str(tmp_path / "feed"))
+    feed = Feed(spark, str(tmp_path / "feed"), storm.schema)
+    query = feed.start(once_each(feed.read()).writeStream.format("noop"), str(tmp_path / "target"))
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsTotal == 60_001
+    assert state.customMetrics["numDroppedDuplicateRows"] < 20
+
+
 def test_a_stream_does_not_write_into_its_feed(spark, tmp_path):
     with pytest.raises(UnsafeTargetError):
         cases.current_cases(Feed(spark, str(tmp_path)), str(tmp_path / "cases"))
