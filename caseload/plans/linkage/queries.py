@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseload.plans.linkage import identifiers, similarity
+from caseload.plans.linkage import episodes, identifiers, similarity
 from caseload.sources import folder
 
 
@@ -11,6 +11,11 @@ def link_duplicate_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return identifiers.link_duplicate_cases(folder.export(spark, data_dir))
 
 
+def patient_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each admitted patient of the export once, merged from all their linked records."""
+    return episodes.patient_episodes(folder.export(spark, data_dir))
+
+
 def link_cases_without_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export records that look like an earlier patient's although no identifier says so."""
     return similarity.link_cases_without_ids(folder.export(spark, data_dir))

@@ -78,3 +78,32 @@ def export_diff(export: DataFrame, revisions: DataFrame) -> DataFrame:
         "change",
         "if(change = 'changed', differing, NULL) AS changed_fields",
     )
+
+
+def field_corrections(history: DataFrame) -> DataFrame:
+    """How often each field is `filled`, `changed` or `cleared` from one version to the next.
+
+    With `mean_days` between the two versions, this tells which fields are still moving in a recent
+    report, and for how long. Versions meet by case and number, which no two rows share, so a case
+    with very many of them is spread like any other.
+    """
+    earlier = history.withColumn("version", F.col("version") + 1)
+    pairs = history.alias("new").join(earlier.alias("old"), [KEY, "version"])
+    edits = ", ".join(
+        f"if(old.{name} <=> new.{name}, NULL, ({literal(name)} AS field,"
+        f" old.{name} IS NULL AS was_null, new.{name} IS NULL AS is_null))"
+        for name in _FIELDS
+    )
+    edited = pairs.selectExpr(
+        "datediff(new.valid_from, old.valid_from) AS days", f"inline(array({edits}))"
+    )
+    return (
+        edited.where("field IS NOT NULL")
+        .groupBy("field")
+        .agg(
+            F.count_if("was_null").alias("filled"),
+            F.expr("count_if(NOT was_null AND NOT is_null) AS changed"),
+            F.count_if("is_null").alias("cleared"),
+            F.avg("days").alias("mean_days"),
+        )
+    )

@@ -118,6 +118,12 @@ def severity_as_of(
     return report.select(dates.literal(moment).alias("as_of"), "*")
 
 
+def field_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields later messages fill in, change or clear, and after how many days."""
+    versions = history.revision_history(folder.revisions(spark, data_dir))
+    return history.field_corrections(scratch.materialize(versions, "history"))
+
+
 def export_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which cases in the change feed are new, withdrawn or changed since the export."""
     return history.export_diff(folder.export(spark, data_dir), folder.revisions(spark, data_dir))

@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from caseload import dictionary
-from caseload.plans.reports import care, factors, geography, publish, runner, severity, timeline
+from caseload.plans.reports import (
+    care,
+    factors,
+    geography,
+    publish,
+    runner,
+    severity,
+    timeline,
+    transmission,
+)
 from caseload.sources import folder, scratch
 
 
@@ -109,6 +118,11 @@ def outbreak_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.outbreak_alerts(*_cases_and_towns(spark, data_dir))
 
 
+def reproduction_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many new COVID-19 cases each earlier one leads to, by state and week."""
+    return transmission.reproduction_number(*_cases_and_towns(spark, data_dir))
+
+
 def reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from onset to data entry by state and month."""
     return timeline.reporting_delay(folder.cases(spark, data_dir))

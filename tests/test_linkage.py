@@ -6,8 +6,9 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from caseload.dictionary import IDENTIFIERS, SYMPTOMS
-from caseload.plans.linkage import identifiers, similarity
+from caseload.dictionary import DEATH, IDENTIFIERS, SYMPTOMS
+from caseload.plans.linkage import episodes, identifiers, similarity
+from caseload.plans.loading import cleaning
 from caseload.plans.quality import outliers
 from caseload.plans.reports import geography
 from caseload.sources import folder
@@ -44,6 +45,30 @@ def test_clusters_on_awkward_records_with_hot_identifiers(spark, odd_dir, as_if_
     assert_rows(identifiers.link_duplicate_cases(export), expected_clusters(export))
 
 
+def test_episodes_merge_the_admissions_of_each_patient(spark, odd_dir):
+    export = folder.export(spark, odd_dir)
+    patient = {place: cluster for place, cluster, _, _ in expected_clusters(export)}
+    admissions = cleaning.convert_types(export).where("hospital").orderBy("src_seq").collect()
+
+    expected = []
+    for cluster, records in brute_force.grouped(admissions, lambda r: patient[r.src_seq]).items():
+        known = {n: [r[n] for r in records if r[n] is not None] or [None] for n in export.columns}
+        expected.append(
+            (
+                cluster,
+                len(records),
+                len(set(map(brute_force.identifier, known["co_uni_not"])) - {None}),
+                min(known["dt_sin_pri"]),
+                min(known["dt_interna"]),
+                max(known["dt_evoluca"]),
+                known["classi_fin"][-1],
+                DEATH if DEATH in known["evolucao"] else known["evolucao"][-1],
+                max(known["uti"]),
+            )
+        )
+    assert_rows(episodes.patient_episodes(export), expected)
+
+
 def test_one_error_is_forgiven_but_not_two_and_known_links_are_left_out(spark):
     # A made-up patient, notified again and again with one thing or another changed.
     first = {

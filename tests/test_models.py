@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from caseload.dictionary import COMORBIDITIES, COVID, DEATH, OUTCOMES, SYMPTOMS
 from caseload.plans.models import clusters, forecast, matching, odds, raking, risk
+from caseload.plans.reports import transmission
 from caseload.sources import folder
 from tests import brute_force
+from tests.made_up import frame
 from tests.support import assert_rows
 
 
@@ -185,6 +187,21 @@ def test_forecasts_beat_the_last_week_and_ignore_the_future(spark, cases, large_
     )
 
 
+def test_the_reproduction_number_of_a_known_epidemic_is_recovered(spark):
+    # A made-up epidemic in which each case leads to 1.3 more.
+    shares, onsets = transmission.serial_interval(), [200]
+    for _ in range(41):
+        onsets.append(round(1.3 * sum(n * share for n, share in zip(reversed(onsets), shares))))
+    days = [(date(2023, 1, 1) + timedelta(day), count) for day, count in enumerate(onsets)]
+    cases = frame(spark, "dt_sin_pri date, onsets int", *days).selectExpr(
+        "dt_sin_pri", "explode(array_repeat('1', onsets)) AS co_mun_res", f"'{COVID}' AS classi_fin"
+    )
+    towns = frame(spark, "co_mun string, sg_uf string", ("1", "AA"))
+    _, *weeks = transmission.reproduction_number(cases, towns).orderBy("week_start").collect()
+    assert [week.r for week in weeks] == pytest.approx([1.3] * 5, abs=0.01)
+    assert all(week.growing and week.r_low < 1.3 < week.r_high for week in weeks)
+
+
 def test_matching_recovers_an_effect_that_age_hides(spark):
     # Made-up cases: the old are vaccinated more and die more, and a dose halves the death rate.
     def draw(salt: int) -> str:
