@@ -101,6 +101,7 @@ def in_order(
     running: Mapping[str, Column] | None = None,
     previous: Mapping[str, str] | None = None,
     following: Mapping[str, str] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Running sums, `lag` and `lead` within each key, along columns that order its rows totally.
 
@@ -108,6 +109,7 @@ def in_order(
         running: New column -> non-null integer to add up, this row included.
         previous: New column -> column to take from the row before.
         following: New column -> column to take from the row after.
+        hot: The `hot_keys`, if they are cheaper to find in the input that `df` was made from.
 
     A hot key is cut into consecutive ranges. Each range gets its own window and is then told what
     the ranges around it hold, so the result is that of one window over the whole key.
@@ -125,7 +127,7 @@ def in_order(
             | {name: F.lead(_boxed(source)).over(window) for name, source in following.items()}
         )
 
-    hot = hot_keys(df, keys)
+    hot = hot_keys(df, keys) if hot is None else hot
     if not hot:
         return scan(df, keys).selectExpr(*result)
 

@@ -30,6 +30,7 @@ def revision_history(revisions: DataFrame) -> DataFrame:
         messages.ORDER,
         running={"version": (~messages.is_withdrawal()).cast("int")},
         following={"valid_to": "changed_at"},
+        hot=skew.hot_keys(keyed, [KEY]),
     ).select("rev_id", "version", "valid_to")
     records = messages.typed(keyed.where(~messages.is_withdrawal()))
     return dedup_by_key(records, ["rev_id"], ["received_at"]).join(periods, "rev_id").selectExpr(

@@ -18,8 +18,8 @@ def _any(conditions: Iterable[str]) -> str:
     return " OR ".join(conditions)
 
 
-def _signals() -> dict[str, str]:
-    """Yes-or-no traits of a raw record that say more about its unit than about its patient."""
+def signals() -> dict[str, str]:
+    """SQL for the traits of a raw record that say more about its unit than about its patient."""
     coded = ("hospital", "uti", *dictionary.CODE_BOOKS)
     delay = f"datediff({parsing.to_date('dt_digita')}, {parsing.to_date('dt_sin_pri')})"
     return {
@@ -42,12 +42,13 @@ def unusual_units(export: DataFrame, units: DataFrame) -> DataFrame:
     with one bad record nor a huge one with a slight difference comes first. `score` is the root of
     the summed squares; `main_signal` is the largest, with the unit's and the peers' rate of it.
     """
-    signals = _signals()
+    conditions = signals()
     traits = export.selectExpr(
         f"{text.normalize('co_uni_not')} AS co_uni",
-        *(f"{signal} AS {name}" for name, signal in signals.items()),
+        *(f"{condition} AS {name}" for name, condition in conditions.items()),
     )
-    counts = per_column(traits, list(signals), {"hits": lambda n: f"count_if({n})"}, by=["co_uni"])
+    hits = {"hits": lambda name: f"count_if({name})"}
+    counts = per_column(traits, list(conditions), hits, by=["co_uni"])
     # From here on there is one row per registered unit and signal, for any number of records.
     rates = counts.join(units.select("co_uni", "nm_uni", "tp_uni"), "co_uni")
 

@@ -14,6 +14,8 @@ SETTINGS = {
     # One job over a wide table generates more classes than the default of 100, so that a stream
     # would compile its code anew for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Halves the shuffle of whole records, which is what bounds a large load, for a tenth more CPU.
+    "spark.io.compression.codec": "zstd",
     "spark.sql.parquet.compression.codec": "zstd",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -1,8 +1,10 @@
 """Linking records, following referrals and ranking units, against brute force and planted cases."""
 
+import random
 from collections import Counter
-from itertools import pairwise
+from itertools import pairwise, product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,9 +75,10 @@ def test_one_error_is_forgiven_but_not_two_and_known_links_are_left_out(spark):
     # A made-up patient, notified again and again with one thing or another changed.
     first = {
         "nu_notific": "1", "id_pacient": "77", "nu_requis": "000", "dt_nasc": "1950-04-03",
-        "cs_sexo": "1",
-        "co_mun_res": "261160", "dt_sin_pri": "2024-02-01", "dt_interna": "2024-02-05",
-        "nu_idade_n": "73", "tp_idade": "3", **dict.fromkeys(SYMPTOMS, "2"),
+        "cs_sexo": "1", "co_mun_res": "261160", "dt_sin_pri": "2024-02-01",
+        "dt_interna": "2024-02-05", "nu_idade_n": "73", "tp_idade": "3", **dict.fromkeys(
+            SYMPTOMS, "2"
+        ),
     }
     variants = {
         2: ({"dt_nasc": "03/04/1950", "co_mun_res": " 261160 "}, None),
@@ -97,6 +100,42 @@ def test_one_error_is_forgiven_but_not_two_and_known_links_are_left_out(spark):
     assert_rows(links, [(place, 1, variants[place][1]) for place in range(2, 7)])
 
 
+def test_match_keys_link_what_comparing_every_pair_links(spark, as_if_large):
+    # Made-up records from few values, each given as written and as it should be read.
+    choices = {
+        "dt_nasc": {"1950-04-03": 1, "03/04/1950": 1, "1950-04-04": 2, "1950": None},
+        "cs_sexo": {"1": 1, "2": 2, "M": None},
+        "co_mun_res": {"261160": 1, " 261160": 1, "000": None},
+        "dt_sin_pri": {"2024-02-01": 1, "2024-02-01T08:00:00": 1, "2024-02-02": 2, None: None},
+        "dt_interna": {"2024-02-05": 1, "": None},
+        "febre": {"1": 1, "2": 2, "9": None},
+        "nu_idade_n": {"73": 1, "+73": 1, "74": 2, "abc": None},
+        "id_pacient": {"77": 1, "0": None, " ": None, None: None},
+    }
+    chance = random.Random(3)
+    written = [[chance.choice(list(values)) for values in choices.values()] for _ in range(250)]
+    read = [[values[v] for values, v in zip(choices.values(), record)] for record in written]
+
+    def agree(one: list, other: list, left_out: int) -> bool:
+        personal = left_out < len(similarity.PERSONAL)
+        compared = {0, 1, 2, 3, 4, 5, *[6] * (left_out == 0)} - {left_out}
+        may_be_blank = {4} if personal else {4, 5}
+        return all(one[t] == other[t] and (one[t] or t in may_be_blank) for t in compared)
+
+    expected = set()
+    for (place, record), left_out in product(enumerate(read), range(len(similarity.TRAITS))):
+        first = next((p for p in range(place) if agree(read[p], record, left_out)), None)
+        if first is not None and not (record[-1] and read[first][-1]):
+            expected.add((place, first))
+
+    schema = ", ".join(["src_seq bigint", *(f"{name} string" for name in choices)])
+    blank = {n: F.lit("") for n in (*IDENTIFIERS, *SYMPTOMS) if n not in choices}
+    export = frame(spark, schema, *((place, *record) for place, record in enumerate(written)))
+    links = similarity.link_cases_without_ids(export.withColumns(blank | {"tp_idade": F.lit("3")}))
+    assert len(expected) > 100
+    assert_rows(links.select("src_seq", "matched_seq"), expected)
+
+
 def test_similarity_finds_the_transfers_whose_cards_are_hidden_from_it(spark, large_dir):
     export = folder.export(spark, large_dir)
     nothing = F.lit(None).cast("string")
@@ -137,6 +176,27 @@ def test_catchments(spark, request, tables):
     assert_rows(geography.referral_catchments(cases, towns), expected)
 
 
+def test_unit_scores_on_awkward_records(spark, odd_dir):
+    export, units = folder.export(spark, odd_dir), folder.units(spark, odd_dir)
+    kinds = dict(units.select("co_uni", "tp_uni").collect())
+    signals = export.selectExpr("co_uni_not", *outliers.signals().values()).collect()
+    records = brute_force.grouped(signals, lambda row: (row[0] or "").strip())
+
+    expected = []
+    for peers in brute_force.grouped(kinds, kinds.get).values():
+        sizes = np.array([len(records[unit]) for unit in peers])
+        hits = np.array([np.equal([r[1:] for r in records[u]], True).sum(axis=0) for u in peers])
+        weights, usual = 4.0 * sizes[:, None], hits.sum(axis=0) / sizes.sum()
+        gaps = np.arcsin(np.sqrt(hits / sizes[:, None])) - np.arcsin(np.sqrt(usual))
+        excess = (weights * gaps**2).sum(axis=0) - (len(peers) - 1)
+        spread = np.maximum(excess / (weights.sum() - (weights**2).sum() / weights.sum()), 0)
+        scores = np.linalg.norm(gaps / np.sqrt(1 / weights + spread), axis=1)
+        expected += zip(peers, sizes.tolist(), scores.tolist())
+    ranked = outliers.unusual_units(export, units).orderBy("rank").collect()
+    assert [row.score for row in ranked] == sorted((row.score for row in ranked), reverse=True)
+    assert_rows([(row.co_uni, row.records, row.score) for row in ranked], expected)
+
+
 def test_units_with_planted_habits_rank_first(spark, large_dir):
     export, units = folder.export(spark, large_dir), folder.units(spark, large_dir)
     sizes = export.groupBy("co_uni_not").count().join(units, F.col("co_uni") == F.col("co_uni_not"))

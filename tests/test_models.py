@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from caseload.dictionary import COMORBIDITIES, COVID, DEATH, OUTCOMES, SYMPTOMS
+from caseload.dictionary import COMORBIDITIES, COVID, DEATH, OUTCOMES, SYMPTOMS, VACCINE_DOSES
 from caseload.plans.models import clusters, forecast, matching, odds, raking, risk
 from caseload.plans.reports import transmission
 from caseload.sources import folder
@@ -80,6 +80,20 @@ def test_raking_equals_reweighting_row_by_row(odd_cases):
     assert_rows(raking.raked_death_rates(odd_cases), expected)
 
 
+def test_bootstrap_intervals_agree_with_resampling_the_rows(odd_cases):
+    random = np.random.default_rng(1)
+    resampled = {
+        name: random.choice([row.evolucao == DEATH for row in rows], (4000, len(rows))).mean(axis=1)
+        for name, rows in brute_force.grouped(cohort(odd_cases), brute_force.bucket).items()
+    }
+    gaps = odds.bootstrap_death_rate_gaps(odd_cases).collect()
+    assert {gap.n_comorbidades for gap in gaps} == resampled.keys() - {"0"}
+    for gap in gaps:
+        draws = resampled[gap.n_comorbidades] - resampled["0"]
+        bounds = np.percentile(draws, [2.5, 97.5])
+        assert (gap.ci_low, gap.ci_high) == pytest.approx(bounds, abs=0.5 * draws.std())
+
+
 def test_bootstrap_intervals_agree_with_the_normal_approximation(cases):
     groups = brute_force.grouped(cohort(cases), brute_force.bucket)
     rate = {name: np.mean([row.evolucao == DEATH for row in rows]) for name, rows in groups.items()}
@@ -143,6 +157,17 @@ def test_inferred_diagnoses_beat_the_commonest_one(cases):
     assert prediction.quality["accuracy"] == pytest.approx(accuracy)
 
 
+def test_every_awkward_case_gets_a_diagnosis_and_the_right_split(odd_cases):
+    def split(case) -> str:
+        if case.classi_fin not in risk.CAUSES:
+            return "unclassified"
+        return "test" if case.dt_sin_pri and case.dt_sin_pri >= risk.SCORED_FROM else "train"
+
+    rows = risk.infer_diagnosis(odd_cases).scores.collect()
+    assert_rows([row[:2] for row in rows], [(c.src_seq, split(c)) for c in odd_cases.collect()])
+    assert all(row.predicted in risk.CAUSES and 0.25 <= row.confidence <= 1 for row in rows)
+
+
 def test_clusters_are_tight_repeatable_and_described(cases):
     found = clusters.symptom_clusters(cases)
     rows = found.cases.join(cases.select("src_seq", *SYMPTOMS), "src_seq").collect()
@@ -166,25 +191,30 @@ def test_few_patterns_each_get_a_cluster(odd_cases, kept, used):
     assert_rows(found, [(label, 0.0) for label in range(used)])
 
 
-def test_forecasts_beat_the_last_week_and_ignore_the_future(spark, cases, large_dir):
-    towns = folder.municipalities(spark, large_dir)
-    rows = forecast.forecast_weekly_cases(cases, towns).collect()
-    placed = cases.join(towns, cases.co_mun_res == towns.co_mun).select(towns.sg_uf, "dt_sin_pri")
+@pytest.mark.parametrize("tables", ["large_dir", "odd_dir"])
+def test_forecasts_beat_the_last_week_and_ignore_the_future(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    cases, towns = folder.cases(spark, data_dir), folder.municipalities(spark, data_dir)
+    states = dict(towns.select("co_mun", "sg_uf").collect())
     counts = Counter(
-        (state, day - timedelta(day.isoweekday() % 7)) for state, day in placed.collect() if day
+        (states.get(town), day - timedelta(day.isoweekday() % 7))
+        for town, day in cases.select("co_mun_res", "dt_sin_pri").dropna().collect()
     )
 
-    assert len(rows) == 4 * towns.select("sg_uf").distinct().count()
+    rows = forecast.forecast_weekly_cases(cases, towns).collect()
+    assert len(rows) == 4 * len(set(states.values()))
     for row in rows:
-        assert (row.actual, row.naive) == (
-            counts[row.sg_uf, row.week_start], counts[row.sg_uf, date(2023, 9, 24)]
-        )
-    errors = {name: sum(abs(r[name] - r.actual) for r in rows) for name in ("forecast", "naive")}
-    assert errors["forecast"] < errors["naive"]
+        assert row.actual == counts[row.sg_uf, row.week_start]
+        assert row.naive == counts[row.sg_uf, date(2023, 9, 24)]
+        assert 0 <= row.forecast < math.inf
     past = cases.where(F.col("dt_sin_pri") < forecast.FORECAST_FROM)
     assert_rows(
         forecast.forecast_weekly_cases(past, towns).drop("actual"), [(*r[:2], *r[3:]) for r in rows]
     )
+    # The awkward dates are drawn at random, so there is nothing in them to forecast.
+    if tables == "large_dir":
+        errors = {n: sum(abs(row[n] - row.actual) for row in rows) for n in ("forecast", "naive")}
+        assert errors["forecast"] < errors["naive"]
 
 
 def test_the_reproduction_number_of_a_known_epidemic_is_recovered(spark):
@@ -202,6 +232,22 @@ def test_the_reproduction_number_of_a_known_epidemic_is_recovered(spark):
     assert all(week.growing and week.r_low < 1.3 < week.r_high for week in weeks)
 
 
+def test_matching_sorts_awkward_cases_into_the_right_arms(odd_cases):
+    closed = odd_cases.where((F.col("classi_fin") == COVID) & F.col("evolucao").isin(*OUTCOMES))
+    vaccinated, unvaccinated = [], []
+    for case in closed.collect():
+        doses = [case[name] for name in VACCINE_DOSES if case[name]]
+        if case.dt_sin_pri and any((case.dt_sin_pri - dose).days >= 14 for dose in doses):
+            vaccinated.append(case.evolucao == DEATH)
+        elif case.vacina_cov is False and not doses:
+            unvaccinated.append(case.evolucao == DEATH)
+
+    (overall,) = matching.matched_vaccine_effect(odd_cases).where("grupo_risco = 'all'").collect()
+    assert overall.matched <= overall.vaccinated == len(vaccinated)
+    assert overall.controls <= len(unvaccinated)
+    assert overall.crude_difference == pytest.approx(np.mean(vaccinated) - np.mean(unvaccinated))
+
+
 def test_matching_recovers_an_effect_that_age_hides(spark):
     # Made-up cases: the old are vaccinated more and die more, and a dose halves the death rate.
     def draw(salt: int) -> str:
