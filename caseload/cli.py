@@ -126,7 +126,7 @@ def check(spark: SparkSession, args: Namespace) -> int:
 def report(spark: SparkSession, args: Namespace) -> int:
     """Run SQL files on the case table, by default the city and the national report."""
     files = args.files or runner.STANDARD_FILES
-    results = runner.run_report_files(spark, args.table, files, args.view)
+    results = runner.run_report_files(spark, args.table, files, args.view, args.double_literals)
     for result in results:
         print(f"{result.position}. {result.path}: {result.error or result.status}")
         if result.rows is not None:
@@ -214,6 +214,7 @@ def _parser() -> ArgumentParser:
     sub = command(report, "table")
     sub.add_argument("files", nargs="*", metavar="FILE")
     sub.add_argument("--view", default=runner.VIEW, help="the table's name in the SQL")
+    sub.add_argument("--double-literals", action="store_true", help="read 1.0 as a double")
     sub.add_argument("--output", metavar="PATH", help="store each result in this folder")
     sub = command(release, "table", "output")
     sub.add_argument("--limit", type=int, default=5, help="hide counts under this")

@@ -19,13 +19,17 @@ STANDARD_FILES = (f"file:{AGE_REPORT}", f"file:{COMORBIDITY_REPORT}")
 
 
 def run_report_files(
-    spark: SparkSession, table: str, files: Sequence[str] = STANDARD_FILES, view: str = VIEW
+    spark: SparkSession,
+    table: str,
+    files: Sequence[str] = STANDARD_FILES,
+    view: str = VIEW,
+    double_literals: bool = False,
 ) -> list[FileResult]:
     """One result per SQL file, in order. A bad file is reported and does not stop the others.
 
     A missing table is an error before any file is read, and no file can change the table.
     """
-    return run_sql_files(spark, files, {view: read_table(spark, table)})
+    return run_sql_files(spark, files, {view: read_table(spark, table)}, double_literals)
 
 
 def cohort_by_state(

@@ -17,6 +17,8 @@ SETTINGS = {
     # Halves the shuffle of whole records, which is what bounds a large load, for a tenth more CPU.
     "spark.io.compression.codec": "zstd",
     "spark.sql.parquet.compression.codec": "zstd",
+    # A table with few divisions, such as years or verdicts, is then written without a sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -1,6 +1,7 @@
 """Running analysts' SQL over named tables, without letting it change anything."""
 
 import logging
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -15,6 +16,22 @@ log = logging.getLogger(__name__)
 
 Arguments = Sequence[object] | Mapping[str, object] | None
 
+# A string, a quoted name or a comment, all of which stay as they are, or else a decimal number.
+_SKIPPED_OR_DECIMAL = re.compile(
+    r"""'(?:\\.|[^'\\])*' | "(?:\\.|[^"\\])*" | `[^`]*` | --[^\n]* | /\*.*?\*/
+    | (?P<decimal> (?<![\w.]) (?:\d+\.\d* | \.\d+) (?![\w.] | \s+(?:second|percent)) )""",
+    re.VERBOSE | re.DOTALL | re.IGNORECASE,
+)
+
+
+def with_double_literals(sql: str) -> str:
+    """SQL in which numbers such as `1.0` are doubles.
+
+    Spark takes them for decimals, and gives their average to only four more places. Reports that
+    were written for other engines often compute a rate as the average of `1.0` and `0.0`.
+    """
+    return _SKIPPED_OR_DECIMAL.sub(lambda found: found[0] + ("D" if found["decimal"] else ""), sql)
+
 
 def run_sql(
     spark: SparkSession, sql: str, views: Mapping[str, DataFrame], args: Arguments = None
@@ -44,7 +61,10 @@ class FileResult:
 
 
 def run_sql_files(
-    spark: SparkSession, paths: Sequence[str], views: Mapping[str, DataFrame]
+    spark: SparkSession,
+    paths: Sequence[str],
+    views: Mapping[str, DataFrame],
+    double_literals: bool = False,
 ) -> list[FileResult]:
     """Run the query in each file, in list order, and carry on past a missing or broken one.
 
@@ -59,7 +79,8 @@ def run_sql_files(
             results.append(FileResult(position, path, "missing"))
             continue
         try:
-            rows = scratch.checkpoint(run_sql(spark, file.read_text(), views))
+            sql = with_double_literals(file.read_text()) if double_literals else file.read_text()
+            rows = scratch.checkpoint(run_sql(spark, sql, views))
         except (PySparkException, Py4JJavaError, UnicodeDecodeError) as error:
             reason = str(error).strip().partition("\n")[0]
             log.error("Report %d (%s) failed: %s", position, path, reason)

@@ -23,7 +23,8 @@ def spark() -> Iterator[SparkSession]:
         "spark.log.level": "FATAL",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("caseload-tests", "local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("caseload-tests", "local[*, 2]", settings)
     yield session
     session.stop()
 

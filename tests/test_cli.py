@@ -8,7 +8,7 @@ from caseload.errors import TableNotFoundError
 from caseload.plans.reports import runner
 from caseload.sources import folder
 from caseload.sources.parquet import read_table
-from caseload.sources.sql import run_sql
+from caseload.sources.sql import run_sql, with_double_literals
 from caseload.sources.table import Table
 from tests.support import assert_rows
 
@@ -95,6 +95,24 @@ def test_bad_files_do_not_stop_the_others(spark, tiny_dir, tmp_path):
         runner.run_report_files(spark, str(tmp_path / "none"), files)
 
 
+def test_rates_from_decimal_literals_can_have_full_precision(spark, run, tiny_dir, tmp_path):
+    (tmp_path / "rate.sql").write_text("SELECT avg(if(uti, 1.0, 0.0)) AS rate FROM cases")
+    table, output = folder.path(tiny_dir, folder.CASES), tmp_path / "results"
+    run("report", "--table", table, tmp_path / "rate.sql", "--double-literals", "--output", output)
+    cases = folder.cases(spark, tiny_dir)
+    rate = cases.where("uti").count() / cases.count()
+    assert_rows(read_table(spark, output / "1_rate"), [(rate,)])
+
+
+def test_only_decimal_numbers_become_doubles():
+    assert with_double_literals("f(1.0, .5,2.) - 30.25") == "f(1.0D, .5D,2.D) - 30.25D"
+    untouched = (
+        r"SELECT '1.0', 'it\'s 1.0', `v 1.0`, t1.c2, 7, 1.5e3, 1.0BD, INTERVAL 1.5 SECONDS"
+        " /* 1.0 */ FROM t TABLESAMPLE (0.5 PERCENT) -- it's 1.0"
+    )
+    assert with_double_literals(untouched) == untouched
+
+
 def test_a_bound_value_is_only_ever_a_value(spark, tiny_dir):
     cases = folder.cases(spark, tiny_dir)
     # A made-up injection attempt.

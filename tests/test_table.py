@@ -1,12 +1,18 @@
 """Stored tables change in one step, resume after a stop, and touch nothing that is not theirs."""
 
 from datetime import date
-from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from caseload.errors import ConcurrentWriteError, TableNotFoundError, UnsafeTargetError
+from caseload.errors import (
+    CaseloadError,
+    ConcurrentWriteError,
+    TableNotFoundError,
+    UnsafeTargetError,
+)
 from caseload.sources import scratch
 from caseload.sources.files import Location, refuse_overlap
 from caseload.sources.parquet import read_table
@@ -48,6 +54,18 @@ def test_a_stopped_write_leaves_the_table_as_it_was(spark, table):
     assert_rows(table.read(), [(0,), (1,), (2,)])
 
 
+@pytest.mark.parametrize("partition_by", [None, "part"])
+def test_tasks_that_die_midway_and_are_retried_store_each_row_once(spark, table, partition_by):
+    def dying(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost")
+
+    rows = spark.range(0, 50_000, numPartitions=2).withColumn("part", F.col("id") % 7)
+    table.replace(rows.mapInArrow(dying, rows.schema), partition_by)
+    assert_rows(table.read().selectExpr("count(id)", "count(DISTINCT id)"), [(50_000, 50_000)])
+
+
 def test_a_stopped_first_write_leaves_no_table(spark, table, monkeypatch):
     with monkeypatch.context() as patch:
         patch.setattr(Table, "_commit", lambda self, version: None)
@@ -137,10 +155,15 @@ def test_paths_may_hold_spaces_and_accents(spark, tmp_path):
     assert table.size() > 0
 
 
-def test_working_space_lies_in_the_shared_folder(spark, tmp_path):
-    shared = spark.conf.get(scratch.CHECKPOINT_SETTING, None)
-    if shared is None:
+def test_working_space_lies_in_the_shared_folder(spark):
+    if spark.conf.get(scratch.CHECKPOINT_SETTING, None) is None:
         pytest.skip("this session names no shared folder")
+    shared = Location(spark, spark.conf.get(scratch.CHECKPOINT_SETTING))
     files = scratch.materialize(spark.range(3), "rows").inputFiles()
-    root = Path(Location(spark, shared).uri.removeprefix("file:"))
-    assert all(root in Path(file.removeprefix("file://")).parents for file in files)
+    assert files and all(Location(spark, file).uri.startswith(f"{shared}/") for file in files)
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", applicationId="other", getCheckpointDir=lambda: None)
+    with pytest.raises(CaseloadError, match=scratch.CHECKPOINT_SETTING):
+        scratch.new_path(SimpleNamespace(sparkContext=context, conf={}), "rows")
