@@ -60,7 +60,10 @@ def _layout(args: Namespace) -> Layout:
 
 def load(spark: SparkSession, args: Namespace) -> int:
     """Replace the case table with a cleaned export; optionally check it and report on it."""
-    full.load_cases(spark, args.source, args.table, _layout(args))
+    if args.quarantine:
+        full.load_screened(spark, args.source, args.table, args.quarantine, _layout(args))
+    else:
+        full.load_cases(spark, args.source, args.table, _layout(args))
     if args.report:
         _deliver(severity.standard_reports(read_table(spark, args.table)))
     return check(spark, args) if args.check else SUCCESS
@@ -197,6 +200,7 @@ def _parser() -> ArgumentParser:
     sub.add_argument(
         "--date-format", nargs="+", default=[], metavar="PATTERN", help="also try these"
     )
+    sub.add_argument("--quarantine", metavar="PATH", help="first set faulty records aside here")
     sub.add_argument("--check", action="store_true", help="then run the quality checks")
     sub.add_argument("--report", action="store_true", help="then show both severity reports")
 

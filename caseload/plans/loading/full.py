@@ -12,7 +12,7 @@ from caseload.functions.sqltext import literal, quote
 from caseload.layout import NOTIFICATIONS, Layout
 from caseload.operators.columns import require_columns, rewrite
 from caseload.operators.rows import dedup_by_key, union_all
-from caseload.plans.loading import cleaning
+from caseload.plans.loading import cleaning, quarantine
 from caseload.sources.files import refuse_overlap
 from caseload.sources.parquet import read_export, scan_parquet
 from caseload.sources.table import Table
@@ -41,6 +41,17 @@ def load_cases(
     return store_cases(scan_parquet(spark, source), Table(spark, target), layout)
 
 
+def load_screened(
+    spark: SparkSession, source: str, target: str, screened: str, layout: Layout = NOTIFICATIONS
+) -> LoadSummary:
+    """`load_cases` without the records that screening sets aside in the table at `screened`."""
+    refuse_overlap(spark, target, source, screened)
+    refuse_overlap(spark, screened, source)
+    verdicts = Table(spark, screened)
+    quarantine.screen_records(scan_parquet(spark, source), verdicts)
+    return store_cases(quarantine.accepted_records(verdicts), Table(spark, target), layout)
+
+
 def store_cases(export: DataFrame, table: Table, layout: Layout = NOTIFICATIONS) -> LoadSummary:
     """`load_cases` for an export that is a DataFrame already."""
     prepared = cleaning.prepare_table(export, layout)

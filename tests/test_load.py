@@ -241,6 +241,18 @@ def test_screening_splits_records_without_changing_them(spark, odd_dir, tmp_path
     assert_rows(accepted.union(set_aside.drop("reasons")), export.collect())
 
 
+def test_a_screened_load_leaves_out_the_faulty_records(spark, tmp_path):
+    records = [record | {"dt_sin_pri": "2024-03-05"} for record in edge_records()]
+    source = made_up.write_export(tmp_path / "export.parquet", records)
+    cases, screened = str(tmp_path / "cases"), str(tmp_path / "screened")
+    full.load_screened(spark, source, cases, screened)
+    assert places(Table(spark, cases)) == [1, 2, 3, 4, 5, 6, 8, 9, 10, 15]
+    assert_rows(
+        quarantine.quarantined_records(Table(spark, screened)).select("src_seq", "reasons"),
+        [(7, "bad_age"), (12, "bad_hospital"), (16, "no_key,bad_diagnosis"), (17, "no_key")],
+    )
+
+
 def changes(spark, *rows):
     schema = (
         "rev_id bigint, changed_at timestamp_ntz, tp_oper string, nu_notific string, "
