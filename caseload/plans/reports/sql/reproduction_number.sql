@@ -13,7 +13,7 @@ observed AS (
 ),
 caused AS (
   SELECT sg_uf, {{week: (dt_sin_pri + lag)}} AS week_start, sum(share) AS expected
-  FROM onsets, shares
+  FROM (SELECT *, unnest(range(1, 22))::INTEGER AS lag FROM onsets) JOIN shares USING (lag)
   GROUP BY ALL
 )
 SELECT
