@@ -16,7 +16,8 @@ log = logging.getLogger(__name__)
 # Spark gives up columnar batches and whole-stage code beyond 100 fields. Profiling a stored table
 # in slices of this width reads every column once all the same, and runs about twice as fast.
 SCAN_WIDTH = 50
-_MASK_BITS = 63
+# Whole bytes, and clear of the sign.
+_MASK_BITS = 56
 _SKETCH_PARTS = 1000
 
 Measure = Callable[[str], str]
@@ -92,14 +93,32 @@ def null_masks(values: Sequence[str]) -> list[Column]:
 def masked_null_profile(
     masks: DataFrame, names: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """The `null_profile`, per group, of rows that carry the `null_masks` of these columns."""
-    places = {name: divmod(index, _MASK_BITS) for index, name in enumerate(names)}
+    """The `null_profile`, per group, of rows that carry the `null_masks` of these columns.
 
-    def nulls(name: str) -> str:
-        mask, bit = places[name]
-        return f"coalesce(sum(shiftright(_nulls_{mask}, {bit}) & 1), 0)"
-
-    return _as_null_profile(per_column(masks, names, {"null_count": nulls}, by), by)
+    Rows are counted by the value of each byte of the masks, which covers eight columns at once.
+    Only those counts, at most 256 for a byte, are then taken apart by column.
+    """
+    places = [divmod(first, _MASK_BITS) for first in range(0, len(names), 8)]
+    values = ", ".join(f"shiftright(_nulls_{mask}, {shift}) & 255" for mask, shift in places)
+    patterns = (
+        masks.selectExpr(*by, f"posexplode(array({values})) AS (byte, bits)")
+        .groupBy(*by, "byte", "bits")
+        .count()
+    )
+    if not by:
+        # A table without rows still has its columns.
+        every_byte = masks.sparkSession.range(len(places), numPartitions=1)
+        patterns = patterns.union(every_byte.selectExpr("int(id)", "0L", "0L"))
+    covered = f"slice(array({', '.join(map(literal, names))}), 8 * byte + 1, 8)"
+    counts = (
+        patterns.selectExpr("*", f"posexplode({covered}) AS (bit, column_name)")
+        .groupBy(*by, "column_name")
+        .agg(
+            F.expr("sum(count * getbit(bits, bit)) AS null_count"),
+            F.expr("sum(count) AS total_rows"),
+        )
+    )
+    return _as_null_profile(counts, by)
 
 
 def exceeds_pct(part: str, whole: str, percent: float) -> Column:
