@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseload.operators import skew
@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         ends = edges.selectExpr("stack(2, a, b, b, a) AS (vertex, neighbour)")
         hot = skew.hot_keys(ends, ["vertex"], rows=2 * remaining)
-        names = scratch.materialize(_best_neighbours(ends, step), "names")
+        names = scratch.materialize(_best_neighbours(ends, step, hot), "names")
         edges = _renamed(_renamed(edges, names, "a", "b", hot), names, "b", "a", hot)
         renamings.append((names, hot))
 
@@ -41,14 +41,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return final.selectExpr("vertex", "name AS component")
 
 
-def _best_neighbours(ends: DataFrame, step: int) -> DataFrame:
-    """For each `vertex`, the `name` of the best-ranked among itself and its neighbours."""
+def _best_neighbours(ends: DataFrame, step: int, hot: skew.HotKeys) -> DataFrame:
+    """For each `vertex`, the `name` of the best-ranked among itself and its neighbours.
 
-    def rank(vertex: str) -> str:
-        return f"xxhash64({vertex}, {step})" if step else vertex
+    Hot vertices outrank the rest, so that each takes in all its neighbours in one step and not a
+    random share of them.
+    """
+
+    def rank(vertex: str) -> Column:
+        if not step:
+            return F.col(vertex)
+        chance = F.shiftrightunsigned(F.xxhash64(vertex, F.lit(step)), 1)
+        return F.when(skew.is_hot([vertex], hot), -chance).otherwise(chance)
 
-    best = ends.groupBy("vertex").agg(F.expr(f"min_by(neighbour, {rank('neighbour')}) AS best"))
-    return best.selectExpr("vertex", f"if({rank('best')} < {rank('vertex')}, best, vertex) AS name")
+    best = ends.groupBy("vertex").agg(F.min_by("neighbour", rank("neighbour")).alias("best"))
+    name = F.when(rank("best") < rank("vertex"), F.col("best")).otherwise(F.col("vertex"))
+    return best.select("vertex", name.alias("name"))
 
 
 def _renamed(

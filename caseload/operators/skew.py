@@ -27,7 +27,8 @@ def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*map(quote, keys))
 
 
-def _is_hot(keys: Sequence[str], hot: HotKeys) -> Column:
+def is_hot(keys: Sequence[str], hot: HotKeys) -> Column:
+    """Whether a row's key is one of those that `hot_keys` found."""
     return _key_hash(keys).isin(list(hot))
 
 
@@ -74,7 +75,7 @@ def join(
     if not hot:
         return rows.join(lookup, list(keys), how)
     pieces = F.expr(f"map({', '.join(f'{key}L, {count}' for key, count in hot.items())})")
-    salts = F.when(_is_hot(keys, hot), pieces[_key_hash(keys)]).otherwise(1)
+    salts = F.when(is_hot(keys, hot), pieces[_key_hash(keys)]).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*keys, *spread_by), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
@@ -133,7 +134,7 @@ def in_order(
 
     # Range bounds come from a sample, so the ranges are stored to be the same for both readers.
     pieces = min(sum(hot.values()), _most_pieces(df))
-    cut = df.where(_is_hot(keys, hot)).repartitionByRange(pieces, *keys, *order)
+    cut = df.where(is_hot(keys, hot)).repartitionByRange(pieces, *keys, *order)
     ranges = scratch.materialize(cut.withColumn("_range", F.spark_partition_id()), "ranges")
     piece = [*keys, "_range"]
     around = _around_ranges(ranges, keys, order, running, previous, following)
@@ -142,7 +143,7 @@ def in_order(
         {name: F.col(name) + F.col(f"_{name}") for name in running}
         | {name: F.coalesce(name, f"_{name}") for name in previous | following}
     )
-    others = scan(df.where(~_is_hot(keys, hot)), keys)
+    others = scan(df.where(~is_hot(keys, hot)), keys)
     return others.selectExpr(*result).unionByName(stitched.selectExpr(*result))
 
 

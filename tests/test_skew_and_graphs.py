@@ -71,6 +71,20 @@ def test_components_of_chains_stars_and_random_edges(spark, as_if_large):
     assert_rows(lowest, brute_force.lowest_connected(linked).items())
 
 
+def test_a_hot_star_collapses_at_once(spark, as_if_large, monkeypatch):
+    steps, best_neighbours = [], graph._best_neighbours
+
+    def counted(ends, step, hot):
+        steps.append(step)
+        return best_neighbours(ends, step, hot)
+
+    monkeypatch.setattr(graph, "_best_neighbours", counted)
+    # The centre has the highest id, so ranking by id does not help.
+    found = graph.connected_components(spark.range(20_000).selectExpr("id AS a", "20000L AS b"))
+    assert_rows(found.groupBy("component").count().select("count"), [(20_001,)])
+    assert steps == [0, 1]
+
+
 def test_walks_end_at_the_lowest_node_of_their_cycle(spark):
     chance = random.Random(2)
     successor = {n: n + 1 for n in range(40)} | {40: 22}
