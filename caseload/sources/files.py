@@ -72,6 +72,10 @@ class Location:
         self._fs.deleteOnExit(folder)
         return folder.toString()
 
+    def discard_own(self) -> None:
+        """Remove a folder of the working space that this application made under a new name."""
+        self._fs.delete(self._path, True)
+
 
 def refuse_overlap(spark: SparkSession, target: str, *sources: str) -> None:
     """Raise if a target is one of the sources, lies inside one, or contains one."""

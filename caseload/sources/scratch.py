@@ -6,15 +6,22 @@ Each application works in a folder that it creates itself and that is removed wh
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from caseload.errors import CaseloadError
 from caseload.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _workspaces: dict[str, str] = {}
+_scoped_paths: ContextVar[list[str] | None] = ContextVar("scoped_paths", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -36,7 +43,34 @@ def _workspace(spark: SparkSession) -> str:
 
 def new_path(spark: SparkSession, label: str) -> str:
     """A path in the working space that nothing has used yet."""
-    return f"{_workspace(spark)}/{label}-{uuid.uuid4().hex}"
+    path = f"{_workspace(spark)}/{label}-{uuid.uuid4().hex}"
+    if (scoped := _scoped_paths.get()) is not None:
+        scoped.append(path)
+    return path
+
+
+@contextmanager
+def scope(spark: SparkSession) -> Iterator[None]:
+    """Free the working space that a block takes when the block ends, as after a micro-batch."""
+    made: list[str] = []
+    token = _scoped_paths.set(made)
+    try:
+        yield
+    finally:
+        _scoped_paths.reset(token)
+        for path in made:
+            Location(spark, path).discard_own()
+
+
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files at its end, and not at some later collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -46,10 +80,21 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_path(spark, label)
-    df.write.parquet(path)
+    # Parquet first looks at its buffer after 100 rows, which is too late for very large ones.
+    options = {"compression": "zstd", "parquet.page.size.row.check.min": "1"}
+    with _shuffles_freed(spark):
+        df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def materialize_counted(df: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """`materialize`, and the number of rows, which the write counts on its way."""
+    written = Observation()
+    stored = materialize(df.observe(written, F.count("*").alias("rows")), label)
+    # Where Spark finds the result empty before it writes, it reports no figures.
+    return stored, written.get.get("rows", 0)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Evaluate a result now and keep it, in its order. Cheaper than `materialize` when small."""
     context = df.sparkSession.sparkContext
