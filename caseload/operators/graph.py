@@ -20,11 +20,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     renamings = []
     for step in count():
-        edges = scratch.materialize(
+        edges, remaining = scratch.materialize_counted(
             edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(),
             "edges",
         )
-        remaining = edges.count()
         if not remaining:
             break
         ends = edges.selectExpr("stack(2, a, b, b, a) AS (vertex, neighbour)")
