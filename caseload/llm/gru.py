@@ -65,13 +65,19 @@ def forward(weights: Weights, inputs: np.ndarray) -> np.ndarray:
 
 
 def gradients(
-    weights: Weights, inputs: np.ndarray, labels: np.ndarray
+    weights: Weights, inputs: np.ndarray, labels: np.ndarray, noise: float = 1e-12
 ) -> tuple[Weights, np.ndarray]:
-    """The gradient of the mean logistic loss by each weight, and by each input."""
+    """The gradient of the mean logistic loss by each weight, and by each input.
+
+    Any window has the chance `noise` of being labelled 1 for a reason that it does not show, so
+    the network is not forced to find one in it.
+    """
     tape: list[tuple[np.ndarray, ...]] = []
     states = _states(weights, inputs, tape)
     attention, votes, pooled = _pool(weights, states)
-    error = ((sigmoid(pooled + weights["offset"]) - labels) / len(labels)).astype(inputs.dtype)
+    chance = sigmoid(pooled + weights["offset"])
+    deserved = labels * chance / (chance + noise * (1 - chance))
+    error = ((chance - deserved) / len(labels)).astype(inputs.dtype)
     by_vote = attention * error
     by_energy = by_vote * (votes - pooled)
     found = {name: np.zeros_like(weights[name]) for name in ("input", "recurrent", "bias")}
@@ -108,7 +114,7 @@ def gradients(
 class Adam:
     """Updates weights in place. Those named in `slow` move less, as they could memorise examples."""
 
-    RATE, SLOW_RATE = 0.03, 0.001
+    RATE, SLOW_RATE = 0.03, 0.0003
 
     def __init__(self, weights: Weights, slow: Collection[str] = ()):
         self.weights, self.slow, self.steps = weights, slow, 0

@@ -41,7 +41,8 @@ _ODDS_STEPS = np.arange(0.0, 5.0, 1.0, dtype=np.float32)
 _SMOOTHING = 3.0
 _LEAST_EXAMPLES_TO_EMBED = 5
 _WINDOWS_AT_ONCE = 1024
-_BATCH, _TOXIC_IN_BATCH, _WORD_DROPOUT = 96, 32, 0.5
+_BATCH, _TOXIC_IN_BATCH = 96, 24
+_WORD_DROPOUT, _LABEL_NOISE = 0.5, 0.1
 
 
 class _Texts(NamedTuple):
@@ -186,7 +187,8 @@ class _Trainer:
 
     def _gradients(self, windows: np.ndarray) -> gru.Weights:
         inputs, rows, inverse, grams, counts = self._inputs(windows)
-        gradients, by_input = gru.gradients(self.weights, inputs, self.toxic[self.text_of[windows]])
+        labels = self.toxic[self.text_of[windows]]
+        gradients, by_input = gru.gradients(self.weights, inputs, labels, _LABEL_NOISE)
         by_word, by_spelling = np.split(by_input[..., : 2 * _EMBEDDING], 2, axis=2)
         by_gram = _sum_rows(inverse, by_spelling, len(counts)) / counts[:, None]
         return gradients | {
