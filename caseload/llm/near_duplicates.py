@@ -10,12 +10,14 @@ No bucket is capped, and none is expanded into all its pairs:
 1. Documents with equal sets are collapsed into one.
 2. Each member of a bucket is tried against the bucket's first. That joins up a group of near
    copies of any size with a number of comparisons that is linear in it.
-3. Members that are still in different classes are compared in tiles of bounded size.
+3. Members that are still in different classes are compared in tiles of bounded size. Only those
+   with a surviving partner fetch their text, and a tile gives just the links that join its classes.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,16 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseload.llm.batches import bytes_of, hash_grams, hash_strings, scramble, slices, split_words
+from caseload.llm.batches import (
+    bytes_of,
+    hash_grams,
+    hash_strings,
+    offsets_of,
+    runs,
+    scramble,
+    slices,
+    split_words,
+)
 from caseload.llm.columns import text_or_empty, unused_name
 from caseload.operators import skew
 from caseload.operators.graph import connected_components
@@ -31,6 +42,7 @@ from caseload.sources import scratch
 
 _SHINGLES_AT_ONCE = 512
 _PAIRS_AT_ONCE = 1 << 16
+_TILE = ("bucket", "i", "j")
 
 
 @dataclass(frozen=True)
@@ -45,7 +57,8 @@ class Similarity:
         band_rows: The hashes in a band.
         batches: Into how many batches a signature is divided.
         batch_hashes: The hashes that are compared before the posterior is consulted again.
-        tile: About how many members of a bucket one task holds against as many others.
+        tile: About how many members of a bucket one task holds against as many others. A member
+            counts once more for each thousand shingles.
     """
 
     percent: int = 75
@@ -54,7 +67,7 @@ class Similarity:
     band_rows: int = 4
     batches: int = 6
     batch_hashes: int = 32
-    tile: int = 512
+    tile: int = 1024
 
     @property
     def bands(self) -> int:
@@ -65,6 +78,10 @@ class Similarity:
     def hashes(self) -> int:
         return max(self.batches * self.batch_hashes, self.bands * self.band_rows)
 
+    def links(self, shared: int | np.ndarray, size: int, other_size: int | np.ndarray):
+        """Whether sets of these sizes, with so many shingles in common, are linked."""
+        return (shared > 0) & (100 * shared >= self.percent * (size + other_size - shared))
+
     def least_matches(self) -> list[int]:
         """After each batch, the fewest matching hashes with which a pair is kept.
 
@@ -127,16 +144,29 @@ def without_near_duplicates(
     return alone.union(first.join(repeated, "doc_id", "semi").select(*docs))
 
 
+def _hashed_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+    """For each text, the sorted 64-bit hashes of its distinct shingles."""
+    for rows in slices(texts):
+        words = split_words(texts[rows])
+        hashes = hash_strings(words.distinct)[words.index]
+        shingles = hash_grams(hashes, width)
+        for start, end in pairwise(words.offsets.tolist()):
+            if end - start < width:
+                yield hash_grams(hashes[start:end], max(end - start, 1))
+            else:
+                own = np.sort(shingles[start : end - width + 1])
+                yield own[np.append(True, own[1:] != own[:-1])]
+
+
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each text's set size, a `digest` of its set, and its `signature` of 16-bit minima."""
-    multipliers = scramble(np.arange(1, similarity.hashes + 1, dtype=np.uint64)).astype(np.uint32) | 1
+    seeds = np.arange(1, similarity.hashes + 1, dtype=np.uint64)
+    # An odd multiplier permutes the 32-bit numbers, and those of the shingles are uniform already.
+    multipliers = scramble(seeds).astype(np.uint32) | 1
 
     def sketch(shingles: np.ndarray) -> tuple[int, bytes | None, bytes | None]:
         if not len(shingles):
             return 0, None, None
-        shingles = np.sort(shingles)
-        shingles = shingles[np.append(True, shingles[1:] != shingles[:-1])]
-        # An odd multiplier permutes the 32-bit numbers, and these are uniform already.
         short = scramble(shingles).astype(np.uint32)[:, None]
         minima = [
             (short[at : at + _SHINGLES_AT_ONCE] * multipliers).min(axis=0)
@@ -146,28 +176,17 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
         return len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), signature
 
     def sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width = similarity.shingle_words
-        for batch in batches:
-            for rows in slices(batch["text"]):
-                words = split_words(batch["text"][rows])
-                hashes = hash_strings(words.distinct)[words.index]
-                shingles, bounds = hash_grams(hashes, width), words.offsets.tolist()
-                sizes, digests, signatures = zip(
-                    *(
-                        sketch(shingles[start : end - width + 1])
-                        if end - start >= width
-                        else sketch(hash_grams(hashes[start:end], max(end - start, 1)))
-                        for start, end in zip(bounds, bounds[1:])
-                    )
-                )
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"][rows],
-                        "n_shingles": pa.array(sizes, pa.int64()),
-                        "digest": pa.array(digests, pa.binary()),
-                        "signature": pa.array(signatures, pa.binary()),
-                    }
-                )
+        for batch in filter(len, batches):
+            sets = _hashed_sets(batch["text"], similarity.shingle_words)
+            sizes, digests, signatures = zip(*map(sketch, sets))
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"],
+                    "n_shingles": pa.array(sizes, pa.int64()),
+                    "digest": pa.array(digests, pa.binary()),
+                    "signature": pa.array(signatures, pa.binary()),
+                }
+            )
 
     schema = "doc_id long, n_shingles long, digest binary, signature binary"
     return texts.mapInArrow(sketch_batches, schema)
@@ -176,15 +195,16 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _components(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """The `component_id` of each `doc_id` that has a link."""
     sketches = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-    sets = sketches.groupBy("digest").agg(
+    sets = sketches.groupBy("digest", "n_shingles").agg(
         F.min("doc_id").alias("first"),
         F.count("*").alias("copies"),
         F.any_value("signature").alias("signature"),
     )
     sets = scratch.materialize(sets, "sets")
     repeated = sets.where("copies > 1").select("digest", "first")
-    copies = skew.join(sketches.select("digest", "doc_id"), repeated, ["digest"], "inner", ["doc_id"])
-    signatures = sets.selectExpr("first AS doc_id", "signature")
+    copies = sketches.select("digest", "doc_id")
+    copies = skew.join(copies, repeated, ["digest"], "inner", ["doc_id"]).select("first", "doc_id")
+    signatures = sets.selectExpr("first AS doc_id", "signature", "1 + n_shingles div 1000 AS weight")
 
     members = scratch.materialize(_shared_buckets(signatures, similarity), "members")
     contested = members.select("doc_id").distinct()
@@ -192,16 +212,18 @@ def _components(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -
     followers = members.where("doc_id != first")
     stars = followers.selectExpr("first AS a", "doc_id AS b").distinct()
     links = _verified(_plausible(stars, signatures, similarity), texts, similarity)
-    classes = connected_components(links.union(copies.select("first", "doc_id")))
-    classes = scratch.materialize(classes.selectExpr("vertex AS doc_id", "component"), "classes")
+    classes = connected_components(links.union(copies)).selectExpr("vertex AS doc_id", "component")
+    classes, count = scratch.materialize_counted(classes, "classes")
 
-    rest = _plausible_across_classes(_classified(followers, classes), signatures, similarity)
-    bridges, count = scratch.materialize_counted(_verified(rest, texts, similarity), "bridges")
-    if count:
+    tiles = _tiles(_classified(followers, classes), signatures, similarity.tile)
+    bridges, bridged = scratch.materialize_counted(_bridges(tiles, texts, similarity), "bridges")
+    if bridged:
         merged = connected_components(bridges.union(classes.select("component", "doc_id")))
-        classes = scratch.materialize(merged.selectExpr("vertex AS doc_id", "component"), "classes")
+        merged = merged.selectExpr("vertex AS doc_id", "component")
+        classes, count = scratch.materialize_counted(merged, "classes")
     smallest = classes.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return skew.join(classes, smallest, ["component"], "inner", ["doc_id"]).drop("component")
+    hot = skew.hot_keys(classes, ["component"], count)
+    return skew.join(classes, smallest, ["component"], "inner", ["doc_id"], hot).drop("component")
 
 
 def _shared_buckets(signatures: DataFrame, similarity: Similarity) -> DataFrame:
@@ -209,7 +231,7 @@ def _shared_buckets(signatures: DataFrame, similarity: Similarity) -> DataFrame:
     width = 2 * similarity.band_rows
     band = F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1)))
     key = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width))
-    banded = signatures.withColumn("band", band).select("doc_id", "band", key.alias("bucket"))
+    banded = signatures.withColumn("band", band).select("doc_id", "weight", "band", key.alias("bucket"))
     shared = (
         banded.groupBy("bucket")
         .agg(F.min("doc_id").alias("first"), F.count("*").alias("members"))
@@ -220,17 +242,19 @@ def _shared_buckets(signatures: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _classified(members: DataFrame, classes: DataFrame) -> DataFrame:
-    joined = members.join(classes, "doc_id", "left")
-    return joined.selectExpr("band", "bucket", "doc_id", "coalesce(component, doc_id) AS component")
+    joined = members.drop("first").join(classes, "doc_id", "left")
+    return joined.withColumn("component", F.coalesce("component", "doc_id"))
 
 
 def _with_both(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
-    """Pairs (`a`, `b`) with a column of both documents, as `of_a` and `of_b`. Either may be hot."""
-    hot = {end: skew.hot_keys(pairs, [end]) for end in "ab"}
-    for end, other in ("ba", "ab"):
-        lookup = values.selectExpr(f"doc_id AS {end}", f"{column} AS of_{end}")
-        pairs = skew.join(pairs, lookup, [end], "inner", [other], hot[end])
-    return pairs
+    """Pairs with a column of both documents, as `of_a` and `of_b`.
+
+    `a` leads a bucket and may be hot, while `b` has at most one leader in each band.
+    """
+    pairs, count = scratch.materialize_counted(pairs, "pairs")
+    leaders, followers = (values.selectExpr(f"doc_id AS {n}", f"{column} AS of_{n}") for n in "ab")
+    hot = skew.hot_keys(pairs, ["a"], count)
+    return skew.join(pairs.join(followers, "b"), leaders, ["a"], "inner", ["b"], hot)
 
 
 def _matrix(signatures: pa.Array, similarity: Similarity) -> np.ndarray:
@@ -260,40 +284,88 @@ def _plausible(pairs: DataFrame, signatures: DataFrame, similarity: Similarity)
             kept = surviving(left, right, rows, least, similarity.batch_hashes)[0]
             yield batch.select(["a", "b"]).take(kept)
 
-    pairs = scratch.materialize(pairs, "candidates")
     return _with_both(pairs, signatures, "signature").mapInArrow(prune, "a long, b long")
 
 
-def _plausible_across_classes(
-    members: DataFrame, signatures: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """The surviving pairs (`a`, `b`) of members that share a bucket but not yet a class."""
-    least, banded = similarity.least_matches(), similarity.bands * similarity.band_rows
-
-    def compare(band: int, left: pa.StructArray, right: pa.StructArray, same: bool):
-        ids, classes = (
-            [side.field(name).to_numpy() for side in (left, right)]
-            for name in ("doc_id", "component")
-        )
-        hashes = [_matrix(side.field("signature"), similarity) for side in (left, right)]
-        open_ = classes[0][:, None] != classes[1]
-        pairs = np.array(np.nonzero(open_ & (ids[0][:, None] < ids[1]) if same else open_))
-        for at in range(0, pairs.shape[1], _PAIRS_AT_ONCE):
-            some = pairs[:, at : at + _PAIRS_AT_ONCE]
-            i, j = surviving(*hashes, some, least, similarity.batch_hashes)
-            # A pair that shares several buckets is reported by the first of them alone.
-            equal = hashes[0][i, :banded] == hashes[1][j, :banded]
-            agree = equal.reshape(len(i), similarity.bands, similarity.band_rows).all(axis=2)
-            if (first := agree.argmax(axis=1) == band).any():
-                yield pa.record_batch({"a": ids[0][i[first]], "b": ids[1][j[first]]})
-
-    def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for band, left, right, same in zip(*batch.columns):
-                yield from compare(band.as_py(), left.values, right.values, same.as_py())
+def _open_pairs(
+    band: int, members: pa.Table, left: int, same: bool, similarity: Similarity, least: list[int]
+) -> np.ndarray:
+    """Of a tile's pairs from different classes, those that survive, as two rows of indices.
 
-    tiles = _tiles(members, signatures, similarity.tile)
-    return tiles.select("band", "left", "right", "same").mapInArrow(compare_tiles, "a long, b long")
+    The first `left` members are held against the others or, in a tile of one block, each other. A
+    pair that shares several buckets is left to the first of them.
+    """
+    classes, start = members["component"].to_numpy(), 0 if same else left
+    hashes = _matrix(members["signature"].combine_chunks(), similarity)
+    open_ = classes[:left, None] != classes[start:]
+    pairs = np.array(np.nonzero(np.triu(open_) if same else open_)) + [[0], [start]]
+    found = [pairs[:, :0]]
+    for at in range(0, pairs.shape[1], _PAIRS_AT_ONCE):
+        some = pairs[:, at : at + _PAIRS_AT_ONCE]
+        some = surviving(hashes, hashes, some, least, similarity.batch_hashes)
+        earlier = band * similarity.band_rows
+        equal = hashes[some[0], :earlier] == hashes[some[1], :earlier]
+        met = equal.reshape(some.shape[1], band, similarity.band_rows).all(axis=2).any(axis=1)
+        found.append(some[:, ~met])
+    return np.concatenate(found, axis=1)
+
+
+def _bridges(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Verified links (`a`, `b`) between members of tiles, enough to join all that are linked."""
+    least = similarity.least_matches()
+
+    def shortlist(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, (band, i, j) in enumerate(zip(*batch.select(["band", "i", "j"]).to_pydict().values())):
+                sides = [batch[side][row].values for side in ("left", "right")[: 1 + (i != j)]]
+                members = pa.Table.from_struct_array(pa.concat_arrays(sides))
+                pairs = _open_pairs(band, members, len(sides[0]), i == j, similarity, least)
+                if len(used := np.unique(pairs)):
+                    tile = batch.select([*_TILE, "band"]).take(np.full(len(used), row))
+                    member = members.take(used).combine_chunks().to_batches()[0]
+                    columns = [*tile.columns, *member.columns, pa.array(used >= len(sides[0]))]
+                    yield pa.record_batch(columns, [*tile.column_names, *member.column_names, "right"])
+
+    def verify_tile(members: pa.Table) -> pa.Table:
+        members = members.sort_by("right")
+        band, i, j = (members[name][0].as_py() for name in ("band", "i", "j"))
+        left = len(members) - np.count_nonzero(members["right"].to_numpy())
+        return _spanning_links(members, _open_pairs(band, members, left, i == j, similarity, least), similarity)
+
+    schema = "bucket long, i long, j long, band int, doc_id long, component long, signature binary, right boolean"
+    shortlisted = tiles.mapInArrow(shortlist, schema).join(texts, "doc_id")
+    return shortlisted.groupBy(*_TILE).applyInArrow(verify_tile, "a long, b long")
+
+
+def _spanning_links(members: pa.Table, pairs: np.ndarray, similarity: Similarity) -> pa.Table:
+    """Of pairs sorted by their first member, the links that each join two classes for the first time.
+
+    A member's hashed set is intersected with those of all its partners at once. What reaches the
+    threshold is then confirmed on the shingles themselves.
+    """
+    texts, width = members["text"].combine_chunks().cast(pa.binary()), similarity.shingle_words
+    sets = list(_hashed_sets(texts, width))
+    sizes = np.array([len(own) for own in sets])
+    distinct, shingles = np.unique(np.concatenate(sets), return_inverse=True)
+    starts, classes = offsets_of(sizes), members["component"].to_numpy().copy()
+    held, links = np.zeros(len(distinct), np.int32), []
+
+    firsts, borders = np.unique(pairs[0], return_index=True)
+    for first, partners in zip(firsts.tolist(), np.split(pairs[1], borders[1:])):
+        partners = partners[classes[partners] != classes[first]]
+        own = shingles[starts[first] : starts[first + 1]]
+        held[own] = 1
+        hits = offsets_of(held[shingles[runs(starts[partners], sizes[partners])]])
+        held[own] = 0
+        shared = np.diff(hits[offsets_of(sizes[partners])])
+        for other in partners[similarity.links(shared, sizes[first], sizes[partners])].tolist():
+            if classes[other] != classes[first]:
+                a, b = (shingle_set(texts[n].as_py(), width) for n in (first, other))
+                if similarity.links(len(a & b), len(a), len(b)):
+                    classes[classes == classes[other]] = classes[first]
+                    links.append((first, other))
+    ends = members["doc_id"].to_numpy()[np.array(links, np.int64).reshape(-1, 2)]
+    return pa.table({"a": ends[:, 0].copy(), "b": ends[:, 1].copy()})
 
 
 def _tiles(members: DataFrame, signatures: DataFrame, size: int) -> DataFrame:
@@ -301,8 +373,8 @@ def _tiles(members: DataFrame, signatures: DataFrame, size: int) -> DataFrame:
 
     A bucket's largest class gets blocks of its own, which are never held against each other.
     """
-    members = scratch.materialize(members, "members")
-    sizes = members.groupBy("bucket", "component").count()
+    members, rows = scratch.materialize_counted(members, "members")
+    sizes = members.groupBy("bucket", "component").agg(F.sum("weight").alias("count"))
     buckets = sizes.groupBy("bucket").agg(
         F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("total")
     )
@@ -312,7 +384,8 @@ def _tiles(members: DataFrame, signatures: DataFrame, size: int) -> DataFrame:
         f"ceil((total - if(largest.count > {size}, largest.count, 0)) / {size}) AS mixed",
         f"if(largest.count > {size}, ceil(largest.count / {size}), 0) AS pure",
     )
-    placed = skew.join(members, buckets, ["bucket"], "inner", ["doc_id"]).withColumn(
+    hot = skew.hot_keys(members, ["bucket"], rows)
+    placed = skew.join(members, buckets, ["bucket"], "inner", ["doc_id"], hot).withColumn(
         "block",
         F.expr(
             "if(component <=> major, mixed + pmod(xxhash64(doc_id), pure),"
@@ -320,7 +393,7 @@ def _tiles(members: DataFrame, signatures: DataFrame, size: int) -> DataFrame:
         ),
     )
     blocks = (
-        placed.join(signatures, "doc_id")
+        placed.join(signatures.select("doc_id", "signature"), "doc_id")
         .groupBy("bucket", "band", "block", "mixed", "pure")
         .agg(F.collect_list(F.struct("doc_id", "component", "signature")).alias("members"))
     )
@@ -337,7 +410,7 @@ def _tiles(members: DataFrame, signatures: DataFrame, size: int) -> DataFrame:
         "block AS j",
         "members AS right",
     )
-    return left.join(right, ["bucket", "i", "j"]).withColumn("same", F.expr("i = j"))
+    return left.join(right, list(_TILE))
 
 
 def shingle_set(text: bytes, width: int) -> set[tuple[bytes, ...]]:
@@ -358,10 +431,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
                 if (text := of_a.as_py()) != last_text:
                     last_text, first = text, shingle_set(text, similarity.shingle_words)
                 second = shingle_set(of_b.as_py(), similarity.shingle_words)
-                shared = len(first & second)
-                union = len(first) + len(second) - shared
-                linked.append(shared > 0 and 100 * shared >= similarity.percent * union)
+                linked.append(similarity.links(len(first & second), len(first), len(second)))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    pairs, count = scratch.materialize_counted(pairs, "survivors")
-    return _with_both(pairs, texts, "text").mapInArrow(verify, "a long, b long") if count else pairs
+    return _with_both(pairs, texts, "text").mapInArrow(verify, "a long, b long")
