@@ -95,7 +95,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more each document is like those labelled good than like the corpus."""
     good = labels(spark, data_dir).where("quality = 1 AND toxic = 0").select("doc_id").distinct()
     docs = documents(spark, data_dir).select("doc_id", "text")
-    marked = docs.join(good.withColumn("good", F.lit(True)), "doc_id", "left")
+    # Labels grow with the corpus, so they are never broadcast, and a hash join sorts no text.
+    marked = docs.join(good.withColumn("good", F.lit(True)).hint("shuffle_hash"), "doc_id", "left")
     return lm_scoring.cross_entropy_difference(marked, F.col("good"))
 
 
