@@ -33,3 +33,7 @@ class ConcurrentWriteError(CaseloadError):
 
 class ReconciliationError(CaseloadError):
     """The rows that a job wrote do not add up to the rows that it read."""
+
+
+class ConvergenceError(CaseloadError):
+    """A fit ran out of steps before it had settled, so that its figures would be wrong."""

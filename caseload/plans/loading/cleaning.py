@@ -136,5 +136,19 @@ def prepare_table(export: DataFrame, layout: Layout = NOTIFICATIONS) -> Prepared
     if layout.sequence not in raw.columns:
         raw = raw.withColumn(layout.sequence, precedence(raw, layout))
     kept = [name for name in map(str.lower, export.columns) if name not in dropped]
-    cleaned = clean_records(convert_types(raw, layout), layout)
+    cleaned = clean_records(_convert_admitted(raw, layout), layout)
     return Prepared(select_columns(cleaned, kept), decisions, dropped)
+
+
+def _convert_admitted(raw: DataFrame, layout: Layout) -> DataFrame:
+    """`convert_types`, but a record that is not admitted keeps only its key and its place.
+
+    Such a record is there to block later ones of its key, and is then dropped.
+    """
+    values = {c.name: conversion_sql(c, layout) or quote(c.name) for c in raw.schema}
+    slim = {
+        name: sql if name in (layout.key, layout.sequence) else f"if(_admitted, {sql}, NULL)"
+        for name, sql in values.items()
+    }
+    marked = raw.withColumn("_admitted", F.expr(values[layout.admitted]))
+    return mark_layout_categoricals(rewrite(marked, slim).drop("_admitted"), layout)

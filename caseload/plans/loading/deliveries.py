@@ -11,7 +11,8 @@ from caseload.layout import NOTIFICATIONS, Layout
 from caseload.operators.columns import require_columns
 from caseload.operators.convert import normalize_strings
 from caseload.plans.loading.cleaning import checked_export, convert_types
-from caseload.sources.table import HIDDEN, INTERNAL, MergeRule, Table
+from caseload.sources.merged import HIDDEN, MergedTable, MergeRule
+from caseload.sources.table import INTERNAL
 
 log = logging.getLogger(__name__)
 
@@ -19,7 +20,10 @@ _RAW_KEY = f"{INTERNAL}raw_key"
 
 
 def merge_records(
-    table: Table, raw: DataFrame, progress: Mapping[str, object], layout: Layout = NOTIFICATIONS
+    table: MergedTable,
+    raw: DataFrame,
+    progress: Mapping[str, object],
+    layout: Layout = NOTIFICATIONS,
 ) -> None:
     """Merge raw records into a case table, so that it holds the first record of every key so far.
 
@@ -37,13 +41,13 @@ def merge_records(
     table.merge(rows, MergeRule([_RAW_KEY], [layout.sequence]), progress)
 
 
-def finished_deliveries(table: Table) -> list[int]:
+def finished_deliveries(table: MergedTable) -> list[int]:
     """Numbers of the deliveries that the table holds."""
     return list(table.version().progress.get("deliveries", []))
 
 
 def load_deliveries(
-    table: Table, deliveries: Mapping[int, DataFrame], layout: Layout = NOTIFICATIONS
+    table: MergedTable, deliveries: Mapping[int, DataFrame], layout: Layout = NOTIFICATIONS
 ) -> list[int]:
     """Merge the numbered deliveries that the table does not hold yet, and return their numbers.
 

@@ -14,6 +14,7 @@ from caseload.operators.columns import require_columns, rewrite
 from caseload.operators.rows import dedup_by_key, union_all
 from caseload.plans.loading import cleaning, quarantine
 from caseload.sources.files import refuse_overlap
+from caseload.sources.merged import MergedTable
 from caseload.sources.parquet import read_export, scan_parquet
 from caseload.sources.table import Table
 
@@ -35,7 +36,8 @@ def load_cases(
 ) -> LoadSummary:
     """Read a raw export, prepare it, and replace the case table at `target` with the result.
 
-    Any failure is raised. The earlier table then stays as it was, and a rerun needs no clean-up.
+    The target may hold any Parquet table, and is plain Parquet afterwards. Any failure is raised.
+    The earlier table stays until the new rows are finished, and a rerun needs no clean-up.
     """
     refuse_overlap(spark, target, source)
     return store_cases(scan_parquet(spark, source), Table(spark, target), layout)
@@ -69,7 +71,7 @@ def _summarize(table: Table, dropped: Mapping[str, float]) -> LoadSummary:
     return summary
 
 
-def audit_table(table: Table) -> DataFrame:
+def audit_table(table: Table | MergedTable) -> DataFrame:
     """Each stored column with its position and type, next to the table's rows, columns and size."""
     stored = table.read()
     columns = ", ".join(

@@ -13,7 +13,7 @@ from caseload.functions import text
 from caseload.layout import NOTIFICATIONS
 from caseload.operators.convert import normalize_strings
 from caseload.plans.loading.cleaning import convert_types
-from caseload.sources.table import MergeRule
+from caseload.sources.merged import MergeRule
 
 KEY = NOTIFICATIONS.key
 ORDER = ("changed_at", "rev_id")

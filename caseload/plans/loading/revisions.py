@@ -7,7 +7,7 @@ applied in the order of their edits. For a feed without that order, see `caseloa
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from caseload.errors import UnsafeTargetError
@@ -20,12 +20,18 @@ from caseload.operators.rows import union_all
 from caseload.plans.loading import messages
 from caseload.plans.loading.messages import KEY
 from caseload.sources import scratch
-from caseload.sources.table import Table
+from caseload.sources.table import INTERNAL, Table
 
 log = logging.getLogger(__name__)
 
 MONTH = "onset_month"
 
+_BUCKET = f"{INTERNAL}bucket"
+_BUCKET_BYTES = 256 << 20
+_FEWEST_BUCKETS, _MOST_BUCKETS = 8, 1 << 16
+# A batch with no more numbers than this is broadcast, and the table is not searched for hot ones.
+_MOST_BROADCAST_NUMBERS = 100_000
+
 
 @dataclass(frozen=True)
 class MergeCounts:
@@ -41,48 +47,76 @@ class _Changes:
 
     def __init__(self, stored: DataFrame, revisions: DataFrame):
         require_columns(stored, [KEY], "applying revisions")
+        seen = Observation()
+        counted = revisions.observe(seen, F.expr(f"count_if({text.is_blank(KEY)}) AS blank"))
         # Stored, so that Spark knows its size: a small batch is then broadcast and the table is
         # not shuffled at all, while a large one falls back to a shuffle join.
-        self._latest = scratch.materialize(messages.latest(revisions), "latest")
-        self._hot = skew.hot_keys(stored, [KEY])
+        self.latest, self._numbers = scratch.materialize_counted(messages.latest(counted), "latest")
+        self.ignored = seen.get["blank"] if self._numbers else revisions.count()
 
     def removed(self, stored: DataFrame) -> DataFrame:
         return self._join(stored, "semi")
 
     def added(self) -> DataFrame:
-        return self._latest.where(messages.leaves_admitted_case())
+        return self.latest.where(messages.leaves_admitted_case())
 
     def applied(self, stored: DataFrame, added: DataFrame) -> DataFrame:
-        """The rows that stay and the added ones, in the table's columns and with `rev_id`."""
-        if "rev_id" not in stored.columns:
-            stored = stored.withColumn("rev_id", F.lit(None).cast("bigint"))
+        """The rows that stay and the added ones, in the table's columns."""
         return union_all(
             conform(rows, stored.schema) for rows in (self._join(stored, "anti"), added)
         )
 
     def _join(self, stored: DataFrame, how: str) -> DataFrame:
+        numbers = self.latest.select(KEY)
+        if self._numbers <= _MOST_BROADCAST_NUMBERS:
+            return stored.join(F.broadcast(numbers), KEY, how)
         spread_by = [name for name in ("src_seq", "rev_id", "dt_nasc") if name in stored.columns]
-        return skew.join(stored, self._latest.select(KEY), [KEY], how, spread_by, self._hot)
+        return skew.join(stored, numbers, [KEY], how, spread_by)
+
+
+def _with_rev_id(cases: DataFrame) -> DataFrame:
+    if "rev_id" in cases.columns:
+        return cases
+    return cases.withColumn("rev_id", F.lit(None).cast("bigint"))
+
+
+def _with_bucket(cases: DataFrame, buckets: int) -> DataFrame:
+    return cases.withColumn(_BUCKET, F.pmod(F.xxhash64(KEY), F.lit(buckets)).cast("int"))
+
+
+def store_by_number(cases: DataFrame, table: Table, size_bytes: int = 0) -> None:
+    """Replace a table with these cases, hashed by number into buckets that suit their size."""
+    require_columns(cases, [KEY], "applying revisions")
+    buckets = min(max(size_bytes // _BUCKET_BYTES, _FEWEST_BUCKETS), _MOST_BUCKETS)
+    rows = _with_bucket(_with_rev_id(cases), buckets).hint("rebalance", _BUCKET)
+    table.replace(rows, _BUCKET, buckets)
 
 
 def upsert_revisions(table: Table, revisions: DataFrame) -> MergeCounts:
     """Insert, replace and delete cases by number. Merging the same messages again changes nothing.
 
-    The table is rewritten whole; `replace_touched_months` rewrites only what changes.
+    Only the buckets that hold a number of the batch are read and rewritten. A table that is not
+    yet divided by `store_by_number` is divided first, which rewrites it this once.
     """
-    if table.version().partition_by:
+    if table.division() is None:
+        store_by_number(table.read(), table, table.size())
+    division = table.division()
+    if division.column != _BUCKET:
         raise UnsafeTargetError(f"{table.location} is divided; use replace_touched_months")
-    stored = table.read()
-    changes = _Changes(stored, revisions)
-    table.replace(changes.applied(stored, changes.added()))
-
-    added = changes.added().count()
-    counts = MergeCounts(
-        removed=stored.count() + added - table.read().count(),
-        added=added,
-        ignored=revisions.where(text.is_blank(KEY)).count(),
+    changes = _Changes(table.read(), revisions)
+    additions = F.count_if(messages.leaves_admitted_case())
+    touched = dict(
+        _with_bucket(changes.latest, division.buckets).groupBy(_BUCKET).agg(additions).collect()
     )
-    log.info("Merged revisions into %s: %s", table.location, counts)
+
+    removed = 0
+    if touched:
+        stored = table.read_state().where(F.col(_BUCKET).isin(list(touched)))
+        removed = changes.removed(stored).count()
+        rows = changes.applied(stored, _with_bucket(changes.added(), division.buckets))
+        table.replace_partitions(rows.hint("rebalance", _BUCKET), touched)
+    counts = MergeCounts(removed, sum(touched.values()), changes.ignored)
+    log.info("Merged revisions into %d buckets of %s: %s", len(touched), table.location, counts)
     return counts
 
 
@@ -97,31 +131,37 @@ def _clustered(cases: DataFrame) -> DataFrame:
 
 def store_by_month(cases: DataFrame, table: Table) -> None:
     """Replace a table with these cases, divided by month of onset. Null dates form one month."""
-    if "rev_id" not in cases.columns:
-        cases = cases.withColumn("rev_id", F.lit(None).cast("bigint"))
-    table.replace(_clustered(_with_month(cases)), partition_by=MONTH)
+    table.replace(_clustered(_with_month(_with_rev_id(cases))), partition_by=MONTH)
+
+
+def is_by_month(table: Table) -> bool:
+    """Whether `store_by_month` made the table."""
+    return (division := table.division()) is not None and division.column == MONTH
 
 
 def replace_touched_months(table: Table, revisions: DataFrame) -> DataFrame:
     """Apply revisions to a table made by `store_by_month`, rewriting only months that change.
 
     Returns for each month its `rows_before`, the rows `removed` and `added`, its `rows_after` as
-    read back, and whether it was `rewritten`. All months change in one step.
+    read back, and whether it was `rewritten`. After a stop, apply the same revisions again.
     """
     stored = table.read()
-    if table.version().partition_by != MONTH:
+    if not is_by_month(table):
         raise UnsafeTargetError(f"{table.location} is not divided by {MONTH}")
     changes = _Changes(stored, revisions)
     added = _with_month(changes.added())
-    moves = scratch.checkpoint(_count_by_month(removed=changes.removed(stored), added=added))
+    moves = scratch.checkpoint(
+        _count_by_month(rows_before=stored, removed=changes.removed(stored), added=added)
+    )
 
-    months = [row[0] for row in moves.selectExpr(f"string({MONTH})").collect()]
+    changed = moves.where("removed + added > 0")
+    months = [row[0] for row in changed.selectExpr(f"string({MONTH})").collect()]
     if months:
         touched = is_in(f"coalesce(string({MONTH}), '')", [month or "" for month in months])
         table.replace_partitions(_clustered(changes.applied(stored.where(touched), added)), months)
     log.info("Rewrote %d months of %s", len(months), table.location)
 
-    sizes = _count_by_month(rows_before=stored, rows_after=table.read())
+    sizes = _count_by_month(rows_after=table.read())
     figures = ("rows_before", "removed", "added", "rows_after")
     return (
         union_all([sizes, moves], fill_missing=True)

@@ -11,20 +11,14 @@ from caseload.plans.loading import cleaning, messages
 from caseload.plans.reports import runner, severity
 from caseload.sources import folder, scratch, sql, table
 
-_CLEANED = (
-    "src_seq", "nu_notific", "dt_sin_pri", "sg_uf", "co_mun_res", "id_mn_resi", "nu_idade_n",
-    "obes_imc", "classi_fin", "evolucao", "hospital", "uti",
-)
-
 
 def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A few columns of the raw export, exactly as the file has them."""
-    export = folder.as_written(spark, data_dir, folder.EXPORT)
-    return export.select("SRC_SEQ", "NU_NOTIFIC", "DT_SIN_PRI", "CO_MUN_RES", "QT_EXAMES")
+    """The raw export, exactly as its file has it."""
+    return folder.as_written(spark, data_dir, folder.EXPORT)
 
 
 def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed cases, published as a stored table in one step and read back."""
+    """The typed cases, stored as a table and read back."""
     return table.replace_table(folder.cases(spark, data_dir), scratch.new_path(spark, "cases"))
 
 
@@ -155,9 +149,8 @@ def dedup_keep_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main columns of the export without repeats, normalised, and admitted only."""
-    export = folder.export(spark, data_dir).select(*_CLEANED)
-    return cleaning.clean_records(cleaning.convert_types(export))
+    """The whole records of the export without repeats, normalised, and admitted only."""
+    return cleaning.clean_records(cleaning.convert_types(folder.export(spark, data_dir)))
 
 
 def prepare_table(spark: SparkSession, data_dir: str) -> DataFrame:

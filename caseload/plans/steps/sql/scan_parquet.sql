@@ -1 +1 @@
-SELECT SRC_SEQ, NU_NOTIFIC, DT_SIN_PRI, CO_MUN_RES, QT_EXAMES FROM notifications
+FROM notifications

@@ -2,9 +2,10 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
-from caseload.errors import UnsafeTargetError
+from caseload.errors import ColumnCollisionError, TableNotFoundError, UnsafeTargetError
 
 
 class Location:
@@ -31,6 +32,28 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def has(self, relative: str) -> bool:
+        """Whether this is a folder with an entry of that name."""
+        return self._fs.exists(self._child(relative))
+
+    def count(self, pattern: str) -> int:
+        """How many entries below this folder match a pattern, without fetching them."""
+        return len(self._matches(pattern))
+
+    def scan(self) -> DataFrame:
+        """The Parquet here with the schema that it carries. No row is read yet."""
+        try:
+            return self._spark.read.parquet(self.uri)
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise TableNotFoundError(f"there is no Parquet data at {self}") from None
+            if error.getCondition() == "COLUMN_ALREADY_EXISTS":
+                name = error.getMessageParameters()["columnName"]
+                raise ColumnCollisionError(
+                    f"names in {self} collide in lower case: {name}"
+                ) from None
+            raise
+
     def names(self, pattern: str = "*") -> list[str]:
         """Names of the entries that match a pattern below this folder, sorted."""
         return [entry.getPath().getName() for entry in self._matches(pattern)]
@@ -54,16 +77,12 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, relative: str, text: str) -> bool:
-        """Make a file appear whole or not at all. False if it exists already."""
-        final = self._child(relative)
-        draft = self._as_path(final.getParent(), f".draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+    def write_text(self, relative: str, text: str) -> None:
+        stream = self._fs.create(self._child(relative), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self._fs.exists(final) and self._fs.rename(draft, final)
 
     def make_transient(self, name: str) -> str:
         """Create a sub-folder with a new name, to be removed when this application ends."""
@@ -73,7 +92,7 @@ class Location:
         return folder.toString()
 
     def discard_own(self) -> None:
-        """Remove a folder of the working space that this application made under a new name."""
+        """Remove a folder that this run made itself under a new name. Never use it on another."""
         self._fs.delete(self._path, True)
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseload.sources.parquet import read_export, scan_parquet
+from caseload.sources.parquet import read_export, read_table, scan_parquet
 
 EXPORT = "notifications"
 LEGACY_EXPORT = "legacy_notifications"
@@ -41,7 +41,7 @@ def revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed case table that reports and checks read."""
-    return as_written(spark, data_dir, CASES)
+    return read_table(spark, path(data_dir, CASES))
 
 
 def municipalities(spark: SparkSession, data_dir: str) -> DataFrame:

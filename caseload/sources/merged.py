@@ -1,0 +1,300 @@
+"""Tables that streams and deliveries keep current at the cost of each batch, not of the table.
+
+The rows are a base and a few small deltas, each with unique keys, in numbered Parquet folders:
+
+    <table>/_merged/<slot>/part-*.parquet
+    <table>/_merged/{even,odd}.json
+
+A batch is written to a free slot, and counts once the newer of the two version files names it,
+together with the writer's progress. Slots that neither file names are written over, so storage does
+not grow with the number of batches, and a reader has until the next batch but one to finish.
+
+The folder names hide the parts from a plain read of the table's path, which fails rather than see
+superseded rows. Use `read_table`. A table has one writer at a time.
+"""
+
+import json
+from collections.abc import Mapping, Sequence
+from contextlib import suppress
+from dataclasses import asdict, dataclass, field, replace
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from caseload.errors import ConcurrentWriteError, TableNotFoundError, UnsafeTargetError
+from caseload.functions.sqltext import quote
+from caseload.operators import skew
+from caseload.operators.rows import dedup_by_key, union_all
+from caseload.sources import scratch
+from caseload.sources.files import Location
+from caseload.sources.table import INTERNAL
+
+# Readers do not see rows in which this column is true. Such rows are kept for the writer's sake, as
+# a withdrawal is kept to outrank older messages of its case that may still arrive.
+HIDDEN = f"{INTERNAL}hidden"
+BUCKET_BYTES_SETTING = "spark.caseload.bucketBytes"
+
+_FOLDER = "_merged"
+_VERSION_FILES = (f"{_FOLDER}/even.json", f"{_FOLDER}/odd.json")
+_BUCKET = f"{INTERNAL}bucket"
+_DEFAULT_BUCKET_BYTES = 16 << 20
+_MOST_BUCKETS = 1 << 16
+_MOST_PARTS = 8
+# The base is rewritten when the deltas reach this share of it, so a row is rewritten a few times.
+_DELTA_SHARE = 0.25
+
+
+@dataclass(frozen=True)
+class MergeRule:
+    """Of the rows that share `keys`, the first by the `order` columns counts.
+
+    Attributes:
+        looked_up_by: A column by which `lookup` fetches rows. Large parts are divided by its hash.
+        in_order: Whether a later batch always outranks an earlier one. Hidden rows then only have
+            to be kept until the rows that they outrank are gone.
+    """
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    descending: bool = False
+    looked_up_by: str | None = None
+    in_order: bool = False
+
+    def winners(self, rows: DataFrame) -> DataFrame:
+        direction = F.desc if self.descending else F.asc
+        return dedup_by_key(rows, self.keys, [direction(name) for name in self.order])
+
+    def unbeaten(self, rows: DataFrame, rivals: DataFrame, wins_ties: bool) -> DataFrame:
+        """The rows that no rival with the same key outranks."""
+        own, other = (
+            F.struct(*(f"{side}.{quote(name)}" for name in self.order)) for side in ("own", "rival")
+        )
+        better, worse = (other, own) if self.descending else (own, other)
+        beaten = better > worse if wins_ties else better >= worse
+        meets = skew.same_keys("own", "rival", self.keys)
+        return rows.alias("own").join(self.ranks(rivals).alias("rival"), meets & beaten, "anti")
+
+    def ranks(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*map(quote, (*self.keys, *self.order)))
+
+
+@dataclass(frozen=True)
+class Part:
+    """The base or a delta: where it lies, its bytes, and into how many buckets it is divided."""
+
+    slot: int
+    size: int
+    buckets: int = 1
+
+
+@dataclass(frozen=True)
+class Version:
+    """The content of a version file.
+
+    Attributes:
+        progress: What the writer needs in order to resume.
+        visible: An SQL condition that a row must meet for readers to see it.
+    """
+
+    number: int = 0
+    schema: dict = field(default_factory=dict)
+    parts: Sequence[Part] = ()
+    rule: MergeRule | None = None
+    progress: Mapping[str, object] = field(default_factory=dict)
+    visible: str = "true"
+
+
+class MergedTable:
+    """A table that grows by merging, at a path."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.location = Location(spark, path)
+
+    @classmethod
+    def in_scratch(cls, spark: SparkSession, label: str) -> "MergedTable":
+        """A new table in the working space, which lasts until the application ends."""
+        return cls(spark, scratch.new_path(spark, label))
+
+    def is_begun(self) -> bool:
+        """Whether a writer has started on such a table here, even if it published nothing."""
+        return self.location.has(_FOLDER)
+
+    def version(self) -> Version:
+        """The newest version. Its number is 0 if there is none."""
+        return max(self._versions(), key=lambda version: version.number, default=Version())
+
+    def exists(self) -> bool:
+        return self.version().number > 0
+
+    def read(self) -> DataFrame:
+        """The rows as they are now.
+
+        Filters reach the scan of the base, which is not shuffled as long as the keys of the deltas
+        are few enough for Spark to broadcast.
+        """
+        version = self._existing()
+        rows = self._state(version).where(version.visible)
+        internal = [name for name in rows.columns if name.startswith(INTERNAL)]
+        return (rows.where(f"NOT {HIDDEN}") if HIDDEN in internal else rows).drop(*internal)
+
+    def read_state(self) -> DataFrame:
+        """The rows with all that is hidden."""
+        return self._state(self._existing())
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """Of `read_state`, the rows with these values of the rule's `looked_up_by`.
+
+        Only the buckets that hold them are read. `keys` is read twice.
+        """
+        version = self._existing()
+        column = version.rule.looked_up_by
+        keys = keys.select(column).distinct()
+        touched = []
+        if (most := max(part.buckets for part in version.parts)) > 1:
+            touched = [row[0] for row in keys.select(_bucket(column, most)).distinct().collect()]
+        rows = union_all(self._scan(version, part, touched) for part in version.parts)
+        if list(version.rule.keys) == [column]:
+            return version.rule.winners(rows.join(keys, column, "semi"))
+        return version.rule.winners(skew.join(rows, keys, [column], "semi", version.rule.keys))
+
+    def size(self) -> int:
+        """Bytes that the live parts take in storage."""
+        return sum(part.size for part in self._existing().parts)
+
+    def replace(self, rows: DataFrame, progress: Mapping[str, object]) -> None:
+        """Replace the rows whole, in the same step as the progress."""
+        current = self._writable()
+        parts = [self._write(rows, Version())]
+        self._commit(Version(current.number, rows.schema.jsonValue(), parts, None, progress))
+
+    def merge(
+        self,
+        rows: DataFrame,
+        rule: MergeRule,
+        progress: Mapping[str, object],
+        visible: str = "true",
+    ) -> None:
+        """Insert rows, or let them replace the stored rows of their keys that they outrank."""
+        current = self._writable()
+        if current.number and current.rule is None:
+            raise UnsafeTargetError(f"{self.location} was not built by merging; use a new target")
+        schema = _widened(current.schema, rows.schema).jsonValue()
+        parts = [*current.parts, self._write(rule.winners(rows), current)]
+        merged = Version(current.number, schema, parts, rule, progress, visible)
+        start = self._fold_start(merged)
+        self._commit(merged if start is None else self._folded(merged, start))
+
+    def compact(self) -> None:
+        """Fold the deltas into the base now, after which reading is a plain scan."""
+        current = self._existing()
+        if len(current.parts) > 1:
+            self._commit(self._folded(current, 0))
+
+    def _state(self, version: Version) -> DataFrame:
+        base, *deltas = (self._scan(version, part) for part in version.parts)
+        if not deltas:
+            return base
+        rule, recent = version.rule, union_all(deltas)
+        meets = skew.same_keys("base", "recent", rule.keys)
+        met = rule.ranks(base).alias("base").join(rule.ranks(recent).alias("recent"), meets, "semi")
+        newest = rule.winners(recent) if len(deltas) > 1 else recent
+        return rule.unbeaten(base, recent, True).unionByName(rule.unbeaten(newest, met, False))
+
+    def _fold_start(self, version: Version) -> int | None:
+        """From which part on to fold, if at all: all parts, the small deltas, or the last."""
+        sizes = [part.size for part in version.parts]
+        if sum(sizes[1:]) > _DELTA_SHARE * sizes[0]:
+            return 0
+        if len(sizes) > _MOST_PARTS:
+            start = len(sizes) - 2
+            while start > 1 and sizes[start - 1] <= 2 * sum(sizes[start:]):
+                start -= 1
+            return start
+        return len(sizes) - 1 if self._buckets(version.rule, sizes[-1]) > 1 else None
+
+    def _buckets(self, rule: MergeRule, size: int) -> int:
+        """A power of two, so that a key's bucket in a small part follows from that in a large."""
+        wanted = int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(_DEFAULT_BUCKET_BYTES)))
+        buckets = min(1 << (size // (2 * wanted)).bit_length(), _MOST_BUCKETS)
+        return buckets if rule.looked_up_by else 1
+
+    def _folded(self, version: Version, start: int) -> Version:
+        rule, folded = version.rule, version.parts[start:]
+        rows = rule.winners(union_all(self._scan(version, part) for part in folded))
+        if start == 0 and rule.in_order:
+            rows = rows.where(f"NOT {HIDDEN}")
+        buckets = self._buckets(rule, sum(part.size for part in folded))
+        return replace(version, parts=[*version.parts[:start], self._write(rows, version, buckets)])
+
+    def _versions(self) -> list[Version]:
+        versions = []
+        for file in filter(self.location.has, _VERSION_FILES):
+            # A file that does not parse was being written when its writer stopped.
+            with suppress(json.JSONDecodeError):
+                stored = json.loads(self.location.read_text(file))
+                stored["parts"] = [Part(**part) for part in stored["parts"]]
+                stored["rule"] = stored["rule"] and MergeRule(**stored["rule"])
+                versions.append(Version(**stored))
+        return versions
+
+    def _existing(self) -> Version:
+        version = self.version()
+        if not version.number:
+            raise TableNotFoundError(f"there is no table at {self.location}; run the load first")
+        return version
+
+    def _writable(self) -> Version:
+        if self.location.is_file() or self.location.count("[^_.]*"):
+            raise UnsafeTargetError(f"{self.location} holds files that are not a merged table")
+        return self.version()
+
+    def _scan(self, version: Version, part: Part, touched: Sequence[int] = ()) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        folders = [f"{_FOLDER}/{part.slot}"]
+        if touched and part.buckets > 1:
+            buckets = sorted({bucket % part.buckets for bucket in touched})
+            folders = list(
+                filter(self.location.has, (f"{folders[0]}/{_BUCKET}={n}" for n in buckets))
+            )
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        paths = (f"{self.location}/{folder}" for folder in folders)
+        return self.spark.read.schema(schema).parquet(*paths).drop(_BUCKET)
+
+    def _write(self, rows: DataFrame, pending: Version, buckets: int = 1) -> Part:
+        used = {part.slot for version in (pending, *self._versions()) for part in version.parts}
+        slot = next(slot for slot in count() if slot not in used)
+        if buckets > 1:
+            bucket = _bucket(pending.rule.looked_up_by, buckets)
+            rows = rows.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(f"{self.location}/{_FOLDER}/{slot}", partitionBy=[_BUCKET] * (buckets > 1))
+        return Part(slot, self.location.size(f"{_FOLDER}/{slot}"), buckets)
+
+    def _commit(self, changed: Version) -> None:
+        """Publish a change that was made on top of version `changed.number`.
+
+        A second writer is noticed unless both commit at the same moment; there is no lock.
+        """
+        if self.version().number != changed.number:
+            raise ConcurrentWriteError(f"another job has written to {self.location} meanwhile")
+        version = replace(changed, number=changed.number + 1)
+        self.location.write_text(_VERSION_FILES[version.number % 2], json.dumps(asdict(version)))
+
+
+def _bucket(column: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(quote(column)), F.lit(buckets))
+
+
+def _widened(stored: dict, incoming: StructType) -> StructType:
+    """The stored columns, then those that only the incoming rows have."""
+    schema = StructType.fromJson(stored) if stored else StructType()
+    for column in incoming:
+        if column.name not in schema.names:
+            schema.add(column)
+        elif column.dataType != schema[column.name].dataType:
+            raise UnsafeTargetError(f"column {column.name} is stored with another type")
+    return schema

@@ -1,35 +1,28 @@
 """Parquet sources: exports, feeds of arriving files, and tables."""
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from caseload.errors import ColumnCollisionError, TableNotFoundError
 from caseload.operators.columns import lowercase_columns
 from caseload.sources.files import Location
+from caseload.sources.merged import MergedTable
 from caseload.sources.table import Table
 
 
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet file, folder or pattern with the schema that it carries. No row is read yet."""
-    try:
-        return spark.read.parquet(str(path))
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise TableNotFoundError(f"there is no Parquet data at {path}") from None
-        if error.getCondition() == "COLUMN_ALREADY_EXISTS":
-            name = error.getMessageParameters()["columnName"]
-            raise ColumnCollisionError(f"names in {path} collide in lower case: {name}") from None
-        raise
+    return Location(spark, path).scan()
+
+
+def open_table(spark: SparkSession, path: str) -> Table | MergedTable:
+    """The table at a path, whether it is plain Parquet or grows by merging."""
+    merged = MergedTable(spark, path)
+    return merged if merged.is_begun() else Table(spark, path)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """A table that this library stored, or plain Parquet that something else did."""
-    table = Table(spark, path)
-    # A first write that was stopped leaves data but no version, and must not be read as Parquet.
-    if table.exists() or table.location.last_name("data/_write=*"):
-        return table.read()
-    return scan_parquet(spark, path)
+    """The rows of the table at a path. One that is half written is an error."""
+    return open_table(spark, path).read()
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:

@@ -1,67 +1,51 @@
-"""Stored tables that change in one step, so that a stopped job never leaves half a table.
+"""Stored tables as plain Parquet, which any tool can read at the table's own path.
 
-Spark's own overwrite deletes the old files before it writes the new ones. Here every write goes
-to a new Parquet folder, and a small version file that lists the live folders is added last:
-
-    <table>/data/_write=<id>/[<column>=<value>/]part-*.parquet
-    <table>/_versions/<number>.json
-
-Readers follow the newest version file. Nothing is ever deleted: `superseded_folders` tells a
-retention job what can go. A table has one writer at a time.
+Replacing is left to Spark's overwrite mode, which clears a folder before it writes. So that a job
+that fails or is stopped does not cost the old table, the new rows are first written whole beside
+it, and only that finished copy is then written over it. Nothing of an earlier version remains. A
+table has one writer at a time, and cannot be read during that last step.
 """
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from caseload.errors import ConcurrentWriteError, TableNotFoundError, UnsafeTargetError
+from caseload.errors import TableNotFoundError, UnsafeTargetError
 from caseload.operators.columns import select_columns
-from caseload.operators.rows import dedup_by_key
 from caseload.sources import scratch
 from caseload.sources.files import Location
 
-# Columns whose names start like this are a writer's bookkeeping, which readers do not see.
-INTERNAL = "_caseload_"
-# Nor do they see rows in which this column is true. Such rows are kept for the writer's sake, as a
-# withdrawal is kept to outrank older messages of its case that may still arrive.
-HIDDEN = f"{INTERNAL}hidden"
+# Columns whose names start like this are a writer's bookkeeping, which `read` leaves out.
+INTERNAL = "caseload_"
 
+_DIVISION_FILE = "_division.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_MAX_MERGE_FOLDERS = 8
+# All that the folder of a Parquet table holds. A folder with anything else is never overwritten.
+_TABLE_ENTRIES = (
+    "*[0-9]*.parquet", "part-*", "*=*", "_SUCCESS", "_metadata", "_common_metadata", "_temporary",
+    ".spark-staging-*", ".*.crc", _DIVISION_FILE,
+)
 
 
 @dataclass(frozen=True)
-class MergeRule:
-    """Of the rows that share `keys`, the first by the `order` columns counts."""
-
-    keys: Sequence[str]
-    order: Sequence[str]
-    descending: bool = False
+class Division:
+    """The column by which a table is divided into folders, and what folder names cannot tell.
 
-    def winners(self, rows: DataFrame) -> DataFrame:
-        direction = F.desc if self.descending else F.asc
-        return dedup_by_key(rows, self.keys, [direction(name) for name in self.order])
-
-
-@dataclass(frozen=True)
-class Version:
-    """The content of a version file. `progress` is what the writer needs in order to resume."""
+    Attributes:
+        buckets: Into how many the rows are hashed, if the column is a hash.
+    """
 
-    number: int = 0
-    schema: dict = field(default_factory=dict)
-    folders: Sequence[str] = ()
-    partition_by: str | None = None
-    rule: MergeRule | None = None
-    progress: Mapping[str, object] = field(default_factory=dict)
+    column: str
+    schema: dict
+    buckets: int | None = None
 
 
 class Table:
-    """A stored table at a path."""
+    """A stored table at a path: a Parquet file, or a folder of them, whoever wrote it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -72,158 +56,90 @@ class Table:
         """A new table in the working space, which lasts until the application ends."""
         return cls(spark, scratch.new_path(spark, label))
 
-    def version(self, number: int | None = None) -> Version:
-        """The newest version, or the one asked for. Its number is 0 if there is none."""
-        name = self.location.last_name("_versions/*.json" if number is None else _file_of(number))
-        if name is None:
-            return Version()
-        stored = json.loads(self.location.read_text(f"_versions/{name}"))
-        rule = stored.pop("rule")
-        return Version(**stored, rule=rule and MergeRule(**rule))
-
-    def exists(self) -> bool:
-        return self.version().number > 0
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as they are now, or were in some version. Later writes do not affect them."""
-        rows = self.read_state(version=version)
-        internal = [name for name in rows.columns if name.startswith(INTERNAL)]
-        return (rows.where(f"NOT {HIDDEN}") if HIDDEN in internal else rows).drop(*internal)
-
-    def read_state(
-        self, matching: DataFrame | None = None, version: int | None = None
-    ) -> DataFrame:
-        """The rows with all that is hidden, optionally only those with the given key values."""
-        chosen = self._existing(version)
-        rows = self._scan(chosen, chosen.folders)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "semi")
-        return chosen.rule.winners(rows) if chosen.rule and len(chosen.folders) > 1 else rows
+    def division(self) -> Division | None:
+        """How this library divided the table, if it did."""
+        if not self.location.has(_DIVISION_FILE):
+            return None
+        return Division(**json.loads(self.location.read_text(_DIVISION_FILE)))
+
+    def read(self) -> DataFrame:
+        """The rows as they are now."""
+        rows = self.read_state()
+        return rows.drop(*(name for name in rows.columns if name.startswith(INTERNAL)))
+
+    def read_state(self) -> DataFrame:
+        """The rows with their bookkeeping columns."""
+        if self.location.has("_temporary"):
+            raise TableNotFoundError(
+                f"there is no whole table at {self.location}: a job is writing it, or was stopped"
+                " and must be run again"
+            )
+        if division := self.division():
+            schema = StructType.fromJson(division.schema)
+            return select_columns(
+                self.spark.read.schema(schema).parquet(self.location.uri), schema.names
+            )
+        return self.location.scan()
 
     def size(self) -> int:
-        """Bytes that the live files take in storage."""
-        return sum(self.location.size(folder) for folder in self._existing().folders)
-
-    def live_folders(self) -> list[str]:
-        """The Parquet folders of the newest version, which any tool can read if none was merged."""
-        return [f"{self.location}/{folder}" for folder in self._existing().folders]
-
-    def superseded_folders(self) -> list[str]:
-        """Written folders of which nothing is live: old versions and stopped writes."""
-        live = {folder.split("/")[1] for folder in self.version().folders}
-        names = self.location.names("data/*")
-        return [f"{self.location}/data/{name}" for name in names if name not in live]
+        """Bytes that the table takes in storage."""
+        return self.location.size()
 
     def replace(
-        self,
-        rows: DataFrame,
-        partition_by: str | None = None,
-        progress: Mapping[str, object] | None = None,
+        self, rows: DataFrame, partition_by: str | None = None, buckets: int | None = None
     ) -> None:
-        """Create the table, or replace its rows and its schema whole."""
-        current = self._writable()
-        folders = self._write(rows, partition_by)
-        schema = rows.schema.jsonValue()
-        self._commit(Version(current.number, schema, folders, partition_by, None, progress or {}))
+        """Create the table, or replace its rows and its schema whole. `rows` may read the table.
+
+        If the job is stopped during the last step, the finished copy stays beside the table, as
+        `_<name>.staged-<id>`.
+        """
+        division = partition_by and Division(partition_by, rows.schema.jsonValue(), buckets)
+        if not self._holds_table():
+            return self._write(rows, division)
+        folder, _, name = self.location.uri.rpartition("/")
+        staged = Table(self.spark, f"{folder}/_{name}.staged-{uuid.uuid4().hex}")
+        try:
+            staged._write(rows, division)
+            finished = staged.read_state()
+        except BaseException:
+            staged.location.discard_own()
+            raise
+        self._write(finished, division)
+        staged.location.discard_own()
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[object]) -> None:
         """Replace the partitions with these dates or numbers by `rows`, which lie in them.
 
-        A partition that gets no row disappears, and the files of all others stay as they are.
-        """
-        current = self._existing()
-        column = current.partition_by
-        stale = {f"{column}={_NULL_PARTITION if value is None else value}" for value in values}
-        kept = [folder for folder in current.folders if folder.rpartition("/")[2] not in stale]
-        self._commit(replace(current, folders=[*kept, *self._write(rows, column)]))
-
-    def merge(self, rows: DataFrame, rule: MergeRule, progress: Mapping[str, object]) -> None:
-        """Insert rows, or let them replace the stored rows of their keys where they outrank them.
-
-        The cost is that of the batch and not of the table: its winners are added as a folder, and
-        readers apply the rule across folders. Folders of like size are folded together when there
-        are too many, so a row is rewritten only a logarithmic number of times.
+        The files of all other partitions stay as they are. Spark writes the new files aside and
+        swaps them in when all are finished, so `rows` may read the table. A partition that gets no
+        row is left with one empty file.
         """
-        current = self._writable()
-        if current.number and current.rule is None:
-            raise UnsafeTargetError(f"{self.location} was not built by merging; use a new target")
-        folders = [*current.folders, *self._write(rule.winners(rows))]
-        schema = _widened(current.schema, rows.schema).jsonValue()
-        merged = Version(current.number, schema, folders, None, rule, progress)
-        if len(folders) > _MAX_MERGE_FOLDERS:
-            merged = self._folded(merged, self._fold_start(folders))
-        self._commit(merged)
-
-    def compact(self) -> None:
-        """Fold a merged table into one folder, after which reading it needs no shuffle."""
-        current = self._existing()
-        if current.rule and len(current.folders) > 1:
-            self._commit(self._folded(current, 0))
-
-    def _fold_start(self, folders: Sequence[str]) -> int:
-        """Fold the last two folders, and each earlier one up to twice the size of the later."""
-        sizes = [self.location.size(folder) for folder in folders]
-        start = len(folders) - 2
-        while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
-            start -= 1
-        return start
-
-    def _folded(self, version: Version, start: int) -> Version:
-        rows = version.rule.winners(self._scan(version, version.folders[start:]))
-        return replace(version, folders=[*version.folders[:start], *self._write(rows)])
-
-    def _existing(self, number: int | None = None) -> Version:
-        version = self.version(number)
-        if not version.number:
-            raise TableNotFoundError(f"there is no table at {self.location}; run the load first")
-        return version
-
-    def _writable(self) -> Version:
-        version = self.version()
-        if not version.number:
-            visible = {name for name in self.location.names() if not name.startswith(("_", "."))}
-            if self.location.is_file() or visible - {"data"}:
-                raise UnsafeTargetError(f"{self.location} holds files that are not a stored table")
-        return version
-
-    def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
-        if not folders:
-            return self.spark.createDataFrame([], schema)
-        reader = self.spark.read.schema(schema)
-        paths = [f"{self.location}/{folder}" for folder in folders]
-        if version.partition_by is None:
-            return reader.parquet(*paths)
-        rows = reader.option("basePath", f"{self.location}/data").parquet(*paths)
-        return select_columns(rows, schema.names)
-
-    def _write(self, rows: DataFrame, partition_by: str | None = None) -> list[str]:
-        folder = f"data/_write={uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.location}/{folder}", partitionBy=partition_by)
-        if partition_by is None:
-            return [folder]
-        return [f"{folder}/{name}" for name in self.location.names(f"{folder}/{partition_by}=*")]
-
-    def _commit(self, changed: Version) -> None:
-        """Publish a change that was made on top of version `changed.number`."""
-        version = replace(changed, number=changed.number + 1)
-        if not self.location.create_text(_file_of(version.number), json.dumps(asdict(version))):
-            raise ConcurrentWriteError(f"another job has written to {self.location} meanwhile")
-
-
-def _file_of(version: int) -> str:
-    return f"_versions/{version:012d}.json"
-
-
-def _widened(stored: dict, incoming: StructType) -> StructType:
-    """The stored columns, then those that only the incoming rows have."""
-    schema = StructType.fromJson(stored) if stored else StructType()
-    for column in incoming:
-        if column.name not in schema.names:
-            schema.add(column)
-        elif column.dataType != schema[column.name].dataType:
-            raise UnsafeTargetError(f"column {column.name} is stored with another type")
-    return schema
+        column = self.division().column
+        folders = [f"{column}={_NULL_PARTITION if value is None else value}" for value in values]
+        before = {folder: self.location.last_name(f"{folder}/part-*") for folder in folders}
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.location.uri, partitionBy=column)
+        nothing = self.spark.createDataFrame([], rows.drop(column).schema).limit(0)
+        for folder, file in before.items():
+            if file and self.location.has(f"{folder}/{file}"):
+                nothing.write.mode("overwrite").parquet(f"{self.location}/{folder}")
+
+    def _holds_table(self) -> bool:
+        """Whether there is a table to replace. Raises if there is something else."""
+        if self.location.is_file():
+            foreign, entries = not self.location.uri.endswith(".parquet"), 1
+        else:
+            entries = self.location.count("*")
+            foreign = entries > self.location.count(f"{{{','.join(_TABLE_ENTRIES)}}}")
+        if foreign:
+            raise UnsafeTargetError(f"{self.location} holds files that are not a Parquet table")
+        return entries > 0
+
+    def _write(self, rows: DataFrame, division: Division | None) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(self.location.uri, partitionBy=division and division.column)
+        if division:
+            self.location.write_text(_DIVISION_FILE, json.dumps(asdict(division)))
 
 
 def replace_table(rows: DataFrame, target: str, partition_by: str | None = None) -> DataFrame:

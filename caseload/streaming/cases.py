@@ -9,7 +9,7 @@ from caseload.layout import NOTIFICATIONS, Layout
 from caseload.plans.loading import messages
 from caseload.plans.loading.deliveries import merge_records
 from caseload.plans.loading.messages import KEY
-from caseload.sources.table import HIDDEN, Table
+from caseload.sources.merged import HIDDEN, MergedTable
 from caseload.streaming.feed import Feed, Progress, once_each
 
 
@@ -19,7 +19,7 @@ def load_cases(feed: Feed, target: str, layout: Layout = NOTIFICATIONS) -> Strea
     The table is the only state, and a batch costs what it brings. No column is dropped.
     """
 
-    def apply(batch: DataFrame, table: Table, progress: Progress) -> None:
+    def apply(batch: DataFrame, table: MergedTable, progress: Progress) -> None:
         merge_records(table, batch, progress, layout)
 
     return feed.keep_current(feed.read(), target, apply)
@@ -32,7 +32,7 @@ def current_cases(feed: Feed, target: str) -> StreamingQuery:
     cannot bring the case back.
     """
 
-    def apply(batch: DataFrame, table: Table, progress: Progress) -> None:
+    def apply(batch: DataFrame, table: MergedTable, progress: Progress) -> None:
         records = messages.typed(messages.by_case(batch))
         hidden = ~messages.leaves_admitted_case()
         table.merge(records.withColumn(HIDDEN, hidden).drop("tp_oper"), messages.LATEST, progress)

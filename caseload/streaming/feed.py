@@ -11,9 +11,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from caseload.plans.loading import messages
+from caseload.sources import scratch
 from caseload.sources.files import refuse_overlap
+from caseload.sources.merged import MergedTable
 from caseload.sources.parquet import stream_files
-from caseload.sources.table import Table
 
 Progress = Mapping[str, object]
 
@@ -57,19 +58,23 @@ class Feed:
         self,
         rows: DataFrame,
         target: str,
-        apply: Callable[[DataFrame, Table, Progress], None],
+        apply: Callable[[DataFrame, MergedTable, Progress], None],
         output_mode: str = "append",
+        written_last: MergedTable | None = None,
     ) -> StreamingQuery:
         """Call `apply` for each batch of `rows` that the table at `target` does not hold yet.
 
         `apply` must pass the progress on to its last write to the table. The batch number is then
         published together with the batch's effect, and a batch that Spark replays is recognised.
+        If `apply` ends by writing to another table, name that as `written_last`. The working space
+        that a batch takes is freed after it.
         """
-        table = Table(self.spark, target)
+        table = MergedTable(self.spark, target)
 
         def apply_once(batch: DataFrame, number: int) -> None:
-            if number > table.version().progress.get("batch", -1):
-                apply(batch, table, {"batch": number})
+            if number > (written_last or table).version().progress.get("batch", -1):
+                with scratch.scope(self.spark):
+                    apply(batch, table, {"batch": number})
             else:
                 # Stateful operators save their state only if the batch is read to its end.
                 batch.write.format("noop").mode("append").save()

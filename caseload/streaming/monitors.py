@@ -9,13 +9,13 @@ from caseload.functions.sqltext import literal
 from caseload.operators.profile import exceeds_pct
 from caseload.plans.loading import messages
 from caseload.plans.loading.quarantine import FAULTS
-from caseload.sources.table import Table
+from caseload.sources.merged import MergedTable
 from caseload.streaming.feed import Feed, Progress, once_each
 
 
-def _replace(figures: DataFrame, table: Table, progress: Progress) -> None:
+def _replace(figures: DataFrame, table: MergedTable, progress: Progress) -> None:
     """The figures grow with the calendar and not with the feed, so each batch stores them whole."""
-    table.replace(figures, progress=progress)
+    table.replace(figures, progress)
 
 
 def daily_new_cases(feed: Feed, target: str, late_after_hours: int = 72) -> StreamingQuery:

@@ -1,5 +1,7 @@
 """Streams that follow how cases end, and take back what a late or correcting message overturns."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +13,8 @@ from caseload.operators import skew
 from caseload.operators.rows import dedup_by_key, union_all
 from caseload.plans.loading import messages
 from caseload.plans.loading.messages import KEY, LATEST, ORDER
-from caseload.sources.table import HIDDEN, INTERNAL, MergeRule, Table
+from caseload.sources.merged import HIDDEN, MergedTable, MergeRule
+from caseload.sources.table import INTERNAL
 from caseload.streaming.feed import Feed, Progress, cached
 
 _BATCH = f"{INTERNAL}batch"
@@ -28,10 +31,11 @@ def severity_by_comorbidity(
 ) -> StreamingQuery:
     """Keep the national report current, counting each case once by its latest message.
 
-    A narrow table inside the target remembers what each case counts for. A batch looks up only its
-    own cases there, and moves the report by what they count now less what they counted before.
+    A narrow table inside the target remembers what each case counts for, divided by the hash of its
+    number. A batch reads only the buckets of its own cases, and moves the report by what they count
+    now less what they counted before.
     """
-    states = Table(feed.spark, f"{target}/_cases")
+    states = MergedTable(feed.spark, f"{target}/_cases")
     counts = messages.leaves_admitted_case() & F.col("classi_fin").eqNullSafe(diagnosis)
     stream = _fields(
         feed.read(), "hospital", "classi_fin", *cohorts.SEVERITY_COLUMNS, *dictionary.COMORBIDITIES
@@ -43,21 +47,19 @@ def severity_by_comorbidity(
         cohorts.died().alias("died"),
     )
 
-    def apply(batch: DataFrame, report: Table, progress: Progress) -> None:
+    def apply(batch: DataFrame, report: MergedTable, progress: Progress) -> None:
         with cached(LATEST.winners(batch)) as incoming:
-            # The report is published last and needs the states from before this batch. If a stop
-            # fell between the two writes, they are read from the version that the report names.
-            basis = report.version().progress.get("states", 0)
-            known = states.read_state(incoming.select(KEY), version=basis) if basis else None
-            if states.version().progress != progress:
-                states.merge(incoming, LATEST, progress)
-            totals = _moved_totals(report, known, incoming)
-            report.replace(totals, progress={**progress, "states": states.version().number})
+            # The report needs the states from before this batch, so it is written first. If a stop
+            # falls between the two writes, the replay finds it done and goes on to the states.
+            if report.version().progress != progress:
+                known = states.lookup(incoming) if states.exists() else None
+                report.replace(_moved_totals(report, known, incoming), progress)
+            states.merge(incoming, replace(LATEST, looked_up_by=KEY), progress)
 
-    return feed.keep_current(stream, target, apply)
+    return feed.keep_current(stream, target, apply, written_last=states)
 
 
-def _moved_totals(report: Table, known: DataFrame | None, incoming: DataFrame) -> DataFrame:
+def _moved_totals(report: MergedTable, known: DataFrame | None, incoming: DataFrame) -> DataFrame:
     """The stored report, plus the cases' newest states, less those that they had before."""
     candidates = incoming.withColumn("counted", F.lit(0))
     if known is not None:
@@ -88,8 +90,8 @@ def outcome_changes(feed: Feed, target: str) -> StreamingQuery:
     """Keep the list of messages that set, correct or clear a case's outcome.
 
     Messages that change nothing are stored as hidden rows, since a late one may land before them
-    and make them a change after all. A batch reorders only the cases that it touches, and writes
-    only the messages that are new or that have a different predecessor now.
+    and make them a change after all. A batch reads only the buckets of the cases that it touches,
+    and writes only the messages that are new or that have a different predecessor now.
     """
     stream = _fields(feed.read(), "evolucao").select(
         "rev_id",
@@ -98,10 +100,10 @@ def outcome_changes(feed: Feed, target: str) -> StreamingQuery:
         F.when(~messages.is_withdrawal(), F.col("evolucao")).alias("new_outcome"),
     )
 
-    def apply(batch: DataFrame, table: Table, progress: Progress) -> None:
+    def apply(batch: DataFrame, table: MergedTable, progress: Progress) -> None:
         seen = [batch.selectExpr("*", "true AS is_new", "string(NULL) AS stored_outcome")]
         if table.exists():
-            stored = table.read_state(batch.select(KEY).distinct())
+            stored = table.lookup(batch)
             marks = ("false AS is_new", "old_outcome AS stored_outcome")
             seen.append(stored.selectExpr(*batch.columns, *marks))
         with cached(dedup_by_key(union_all(seen), ["rev_id"], ["is_new"])) as history:
@@ -117,7 +119,8 @@ def outcome_changes(feed: Feed, target: str) -> StreamingQuery:
                 f"old_outcome <=> new_outcome AS {HIDDEN}",
                 f"{progress['batch']}L AS {_BATCH}",
             )
-            table.merge(rows, MergeRule(["rev_id"], [_BATCH], descending=True), progress)
+            rule = MergeRule(["rev_id"], [_BATCH], descending=True, looked_up_by=KEY)
+            table.merge(rows, rule, progress)
 
     return feed.keep_current(stream, target, apply)
 
@@ -126,8 +129,8 @@ def overdue_cases(feed: Feed, target: str, days: int = 60) -> StreamingQuery:
     """Keep the list of admitted cases that have no outcome `days` after they were opened.
 
     The clock is the latest edit in the feed. Spark's state holds each case's first edit and latest
-    message and passes on the cases that a batch touches. The table holds only the open cases, with
-    those that are not yet due hidden, so advancing the clock costs the backlog and not the history.
+    message and passes on the cases that a batch touches. Only those are merged into the table of
+    open cases. The clock is applied when the table is read, so advancing it rewrites nothing.
     """
     typed = messages.typed(
         feed.read().select(KEY, *ORDER, "tp_oper", "hospital", "evolucao", "co_uni_not")
@@ -139,18 +142,20 @@ def overdue_cases(feed: Feed, target: str, days: int = 60) -> StreamingQuery:
         F.max(F.struct(*ORDER, is_open.alias("is_open"), "co_uni_not")).alias("latest"),
     )
 
-    def apply(batch: DataFrame, table: Table, progress: Progress) -> None:
+    def apply(batch: DataFrame, table: MergedTable, progress: Progress) -> None:
         with cached(batch) as cases:
             clock = F.lit(table.version().progress.get("clock")).cast("timestamp_ntz")
             now = cases.agg(F.greatest(F.max("latest.changed_at"), clock).cast("string")).first()[0]
-            backlog = cases.where(F.col("latest.is_open") & (F.col(KEY) != "")).select(
-                KEY, "opened_at", "latest.rev_id", "latest.co_uni_not"
+            rows = cases.where(F.col(KEY) != "").selectExpr(
+                KEY,
+                "opened_at",
+                "latest.rev_id",
+                "latest.co_uni_not",
+                f"NOT latest.is_open AS {HIDDEN}",
+                f"{progress['batch']}L AS {_BATCH}",
             )
-            if table.exists():
-                others = table.read_state().join(cases, KEY, "anti").select(*backlog.columns)
-                backlog = others.unionByName(backlog)
-            due_before = F.lit(now).cast("timestamp_ntz") - F.expr(f"INTERVAL {days} DAYS")
-            waiting = F.col("opened_at") >= due_before
-            table.replace(backlog.withColumn(HIDDEN, waiting), progress={**progress, "clock": now})
+            due = f"opened_at < TIMESTAMP_NTZ '{now}' - INTERVAL {days} DAYS" if now else "false"
+            rule = MergeRule([KEY], [_BATCH], descending=True, in_order=True)
+            table.merge(rows, rule, {**progress, "clock": now}, visible=due)
 
     return feed.keep_current(touched, target, apply, "update")

@@ -13,7 +13,9 @@ from caseload.layout import NOTIFICATIONS
 from caseload.plans.loading import cleaning, deliveries, full, quarantine, queries, revisions
 from caseload.plans.quality import checks
 from caseload.plans.reports import severity
+from caseload.plans.steps import queries as steps
 from caseload.sources import folder
+from caseload.sources.merged import MergedTable
 from caseload.sources.parquet import read_export
 from caseload.sources.table import Table
 from caseload.twins import expand
@@ -74,7 +76,7 @@ def loaded(spark, source, tmp_path_factory):
     return full.load_cases(spark, source, target), Table(spark, target).read()
 
 
-def places(table: Table) -> list[int]:
+def places(table: Table | MergedTable) -> list[int]:
     return sorted(row.src_seq for row in table.read().select("src_seq").collect())
 
 
@@ -107,7 +109,14 @@ def test_key_checks_can_fail_after_a_correct_load(loaded):
 def test_a_failed_check_names_the_stray_labels(loaded):
     patched = loaded[1].withColumn("evolucao", F.lower("evolucao")).drop("classi_fin")
     verdict = checks.check_cases(patched)
-    assert verdict.offending_labels == {"evolucao": ["cura", "óbito", "óbito por outras causas"]}
+    assert_rows(
+        verdict.offending_labels,
+        [
+            ("evolucao", "cura", 5),
+            ("evolucao", "óbito", 5),
+            ("evolucao", "óbito por outras causas", 1),
+        ],
+    )
     assert_rows(
         verdict.report.where("column_name = 'classi_fin'"),
         [("accepted_values", "classi_fin", None, False)],
@@ -137,20 +146,27 @@ def test_the_load_refuses_what_it_cannot_do(spark, source, tmp_path):
 
 
 def test_a_stopped_load_keeps_the_old_table_and_a_rerun_replaces_it(
-    spark, source, tmp_path, monkeypatch
+    spark, source, loaded, tmp_path, monkeypatch
 ):
-    table = Table(spark, str(tmp_path))
-    table.replace(spark.range(100, 103).toDF("src_seq").withColumn("old", F.lit(1)))
+    target = folder.path(tmp_path, folder.CASES)
+    table = Table(spark, target)
+    spark.range(100, 103).toDF("src_seq").withColumn("old", F.lit(1)).write.parquet(target)
 
-    def stop(self, version):
+    def stop(self, rows, division):
+        write(self, rows, division)
         raise KeyboardInterrupt
 
+    write = Table._write
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Table, "_commit", stop)
-        full.load_cases(spark, source, str(tmp_path))
+        patch.setattr(Table, "_write", stop)
+        full.load_cases(spark, source, target)
     assert places(table) == [100, 101, 102]
-    full.load_cases(spark, source, str(tmp_path))
+    for _ in range(2):
+        full.load_cases(spark, source, target)
     assert places(table) == LOADED and "old" not in table.read().columns
+    assert spark.read.parquet(target).count() == len(LOADED)
+    report = severity.severity_by_comorbidity(folder.cases(spark, str(tmp_path)))
+    assert_rows(report, severity.severity_by_comorbidity(loaded[1]).collect())
 
 
 def test_an_export_without_a_sequence_gives_the_same_survivors_every_time(spark, source):
@@ -188,6 +204,14 @@ def test_the_prepared_table_has_every_value_that_sql_gives(spark, odd_dir):
         assert_rows(prepared.rows, expected.fetchall())
 
 
+def test_cleaned_records_have_every_column_that_sql_gives(spark, odd_dir):
+    cleaned = steps.clean_records(spark, odd_dir)
+    assert cleaned.columns == folder.export(spark, odd_dir).columns
+    with duck(odd_dir) as connection:
+        expected = connection.sql(expand("FROM {{cleaned_export}}")).select(*cleaned.columns)
+        assert_rows(cleaned, expected.fetchall())
+
+
 def test_years_with_other_layouts_are_combined_and_their_gaps_reported(spark, tmp_path, caplog):
     old = made_up.frame(
         spark,
@@ -209,11 +233,11 @@ def test_years_with_other_layouts_are_combined_and_their_gaps_reported(spark, tm
         [(2024, "a", "many", None), (2021, "b", "4", " Y")],
     )
     assert "2024 export lacks 1 columns: sg_old" in caplog.text
-    assert len(table.version().folders) == 2
+    assert len(list((tmp_path / "cases").glob("export_year=*"))) == 2
 
 
 def test_deliveries_resume_and_end_as_one_load_does(spark, source, tmp_path):
-    export, table = read_export(spark, source), Table(spark, str(tmp_path))
+    export, table = read_export(spark, source), MergedTable(spark, str(tmp_path))
     parts = {
         1: export.where("src_seq > 12"),
         2: export.where("src_seq BETWEEN 6 AND 12"),
@@ -294,6 +318,18 @@ def test_upserts_count_their_work_and_can_be_repeated(spark, tmp_path, caplog):
     assert "removed=4" in caplog.text
 
 
+def test_one_message_leaves_most_files_as_they_are(spark, sample_dir, tmp_path):
+    table, cases = Table(spark, str(tmp_path)), folder.cases(spark, sample_dir)
+    revisions.store_by_number(cases, table)
+    before = set(table.read().inputFiles())
+    counts = revisions.upsert_revisions(table, changes(spark, (1, 1, "I", "new", "1", None)))
+    assert counts == revisions.MergeCounts(removed=0, added=1, ignored=0)
+    assert len(before - set(table.read().inputFiles())) == 1 < len(before) / 4
+    assert spark.read.parquet(str(tmp_path)).count() == cases.count() + 1
+    nameless = changes(spark, (2, 1, "I", None, "1", None))
+    assert revisions.upsert_revisions(table, nameless) == revisions.MergeCounts(0, 0, 1)
+
+
 def test_only_touched_months_are_rewritten(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     revisions.store_by_month(stored(spark), table)
@@ -309,4 +345,4 @@ def test_only_touched_months_are_rewritten(spark, tmp_path):
          (april, 1, 0, 0, 1, False), (None, 1, 0, 0, 1, False)],
     )
     assert len(before & set(table.read().inputFiles())) == 2
-    assert len(table.version().folders) == 3
+    assert spark.read.parquet(str(tmp_path)).count() == 4

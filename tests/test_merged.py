@@ -1,0 +1,156 @@
+"""Merged tables keep each key's winner, and a batch or a report costs little on a large one."""
+
+from pathlib import Path
+
+import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
+
+from caseload.errors import ConcurrentWriteError, TableNotFoundError, UnsafeTargetError
+from caseload.plans.reports.severity import severity_by_age
+from caseload.sources import folder
+from caseload.sources.merged import BUCKET_BYTES_SETTING, HIDDEN, MergedTable, MergeRule
+from caseload.sources.parquet import read_table
+from caseload.sources.table import Table
+from tests.made_up import frame
+from tests.support import assert_rows, plan_of
+
+NEWEST = MergeRule(["key"], ["time"], descending=True)
+
+
+@pytest.fixture
+def table(spark, tmp_path) -> MergedTable:
+    return MergedTable(spark, str(tmp_path / "table"))
+
+
+def history(spark, rows: int = 40_000):
+    return spark.range(100, rows + 100).selectExpr(
+        "int(id) AS key", "0 AS time", f"false AS {HIDDEN}", "md5(string(id)) AS note"
+    )
+
+
+def stored_bytes(path: Path) -> int:
+    return sum(file.stat().st_size for file in path.rglob("*") if file.is_file())
+
+
+@pytest.mark.parametrize("large_base", [False, True])
+def test_merging_in_any_order_keeps_the_winners_in_few_parts(spark, table, large_base):
+    schema, newest = f"key int, time int, {HIDDEN} boolean", {0: 8, 1: 3, None: 9}
+    first = frame(spark, schema, *((key, time, False) for key, time in newest.items()))
+    table.merge(first.unionByName(history(spark, 40_000 * large_base), True), NEWEST, {})
+    for time in (5, 1, 9, 3, 11, 0, 7, 2, 10, 4, 8, 6):
+        batch = [(key, time, time == 11) for key in (None, time % 4, 10 + time)]
+        table.merge(frame(spark, schema, *batch), NEWEST, {"at": time})
+        newest |= {key: max(time, newest.get(key, 0)) for key, _, _ in batch}
+        assert len(table.version().parts) <= 8
+    visible = [(*row, None) for row in newest.items() if row[1] != 11]
+    assert (len(table.version().parts) > 1) == large_base
+    assert_rows(table.read().where("note IS NULL"), visible)
+
+    table.compact()
+    assert (len(table.version().parts), table.version().progress) == (1, {"at": 6})
+    assert_rows(read_table(spark, table.location.uri).where("note IS NULL"), visible)
+
+
+def test_merging_adds_new_columns_but_refuses_other_types_and_other_tables(spark, table, tmp_path):
+    table.merge(frame(spark, "key int, time int", (1, 1)), NEWEST, {})
+    table.merge(frame(spark, "key int, time int, note string", (2, 1, "x")), NEWEST, {})
+    assert_rows(table.read(), [(1, 1, None), (2, 1, "x")])
+    with pytest.raises(UnsafeTargetError, match="time"):
+        table.merge(frame(spark, "key int, time string", (3, "1")), NEWEST, {})
+    with pytest.raises(UnsafeTargetError):
+        Table(spark, table.location.uri).replace(spark.range(1))
+    table.replace(table.read(), {})
+    Table(spark, str(tmp_path / "plain")).replace(table.read())
+    for other in (table, MergedTable(spark, str(tmp_path / "plain"))):
+        with pytest.raises(UnsafeTargetError):
+            other.merge(frame(spark, "key int, time int", (3, 1)), NEWEST, {})
+
+
+def test_a_plain_read_fails_rather_than_see_superseded_rows(spark, table):
+    for time in (1, 2):
+        table.merge(frame(spark, "key int, time int", (1, time)), NEWEST, {})
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(table.location.uri)
+
+
+def test_a_stopped_write_or_a_torn_version_file_leaves_the_last_version(
+    spark, table, tmp_path, monkeypatch
+):
+    with monkeypatch.context() as patch:
+        patch.setattr(MergedTable, "_commit", lambda self, version: None)
+        table.replace(spark.range(3), {})
+    with pytest.raises(TableNotFoundError):
+        read_table(spark, table.location.uri)
+    table.replace(spark.range(1), {})
+    (tmp_path / "table" / "_merged" / "even.json").write_text('{"number": 2, "sch')
+    assert table.read().count() == 1
+
+
+def test_the_slower_of_two_writers_fails(spark, table, monkeypatch):
+    write = MergedTable._write
+
+    def overtaken(self, *arguments):
+        monkeypatch.undo()
+        MergedTable(spark, table.location.uri).replace(spark.range(7), {})
+        return write(self, *arguments)
+
+    monkeypatch.setattr(MergedTable, "_write", overtaken)
+    with pytest.raises(ConcurrentWriteError):
+        table.replace(spark.range(1), {})
+    assert table.read().count() == 7
+
+
+def test_a_report_filters_in_the_scan_and_does_not_shuffle_the_base(
+    spark, table, large_dir, configure
+):
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    cases = folder.cases(spark, large_dir).withColumn("batch", F.lit(0))
+    rule = MergeRule(["src_seq"], ["batch"], descending=True)
+    table.merge(cases, rule, {})
+    corrected = cases.withColumn("uti", F.lit(True))
+    for batch in range(1, 5):
+        own = corrected.where(f"src_seq % 500 = {batch}").withColumn("batch", F.lit(batch))
+        table.merge(own, rule, {})
+    assert len(table.version().parts) == 5
+
+    report = severity_by_age(table.read())
+    touched = F.expr("src_seq % 500 BETWEEN 1 AND 4")
+    expected = severity_by_age(cases.withColumn("uti", touched | F.col("uti")))
+    lines = plan_of(report).splitlines()
+    assert_rows(report, expected.collect())
+    base = f"_merged/{table.version().parts[0].slot}]"
+    scan = next(n for n, line in enumerate(lines) if base in line)
+    assert "EqualTo(co_mun_res,261160)" in lines[scan]
+    below_aggregate = "".join(lines[:scan]).rpartition("HashAggregate")[2]
+    assert "BroadcastHashJoin" in below_aggregate and "Exchange" not in below_aggregate
+
+
+def test_a_small_batch_reads_and_writes_little_and_storage_does_not_grow(
+    spark, table, tmp_path, configure
+):
+    configure(BUCKET_BYTES_SETTING, 20_000)
+    rule = MergeRule(["key"], ["time"], descending=True, looked_up_by="key")
+    table.merge(history(spark), rule, {})
+    base, sizes = set(table.read().inputFiles()), []
+    assert len(base) >= 16
+    for time in range(1, 21):
+        batch = history(spark, 1).withColumn("time", F.lit(time))
+        if time in (1, 20):
+            known = table.lookup(batch)
+            assert len(base & set(known.inputFiles())) == 1
+            assert_rows(known.select("key", "time"), [(100, time - 1)])
+        table.merge(batch, rule, {})
+        sizes.append(stored_bytes(tmp_path))
+    assert base <= set(table.read().inputFiles())
+    assert sizes[-1] <= 1.02 * max(sizes[:10])
+
+
+def test_hidden_rows_of_ordered_batches_go_when_the_base_is_rewritten(spark, table):
+    rule = MergeRule(["key"], ["time"], descending=True, in_order=True)
+    schema = f"key int, time int, {HIDDEN} boolean"
+    table.merge(frame(spark, schema, (1, 1, False), (2, 1, False), (3, 1, False)), rule, {})
+    table.merge(frame(spark, schema, (1, 2, True)), rule, {}, visible="key < 3")
+    table.compact()
+    assert_rows(table.read_state().select("key"), [(2,), (3,)])
+    assert_rows(table.read(), [(2, 1)])

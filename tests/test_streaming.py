@@ -12,7 +12,8 @@ from pyspark.errors import StreamingQueryException
 
 from caseload.errors import UnsafeTargetError
 from caseload.sources import folder
-from caseload.sources.table import Table
+from caseload.sources.merged import BUCKET_BYTES_SETTING, MergedTable
+from caseload.sources.parquet import read_table
 from caseload.streaming import cases, monitors, outcomes, queries
 from caseload.streaming.feed import Feed, once_each
 from caseload.twins import twin_of
@@ -50,7 +51,7 @@ class Arrivals:
 
 def stop_at_commit(monkeypatch: pytest.MonkeyPatch, target: Path, after_commit: bool) -> None:
     """Fail the next write to the target, just before or just after it is published."""
-    commit = Table._commit
+    commit = MergedTable._commit
 
     def dying(self, version):
         is_target = self.location.uri.endswith(target.name)
@@ -59,11 +60,14 @@ def stop_at_commit(monkeypatch: pytest.MonkeyPatch, target: Path, after_commit:
         if is_target:
             raise RuntimeError("stopped")
 
-    monkeypatch.setattr(Table, "_commit", dying)
+    monkeypatch.setattr(MergedTable, "_commit", dying)
 
 
 @pytest.mark.parametrize("query", JOBS, ids=lambda query: query.__name__)
-def test_stream_survives_stops_and_replays(spark, odd_dir, tmp_path, as_if_large, query: Callable):
+def test_stream_survives_stops_and_replays(
+    spark, odd_dir, tmp_path, as_if_large, configure, query: Callable
+):
+    configure(BUCKET_BYTES_SETTING, 1000)
     job, target = JOBS[query], tmp_path / "target"
     table = folder.EXPORT if job is cases.load_cases else folder.REVISIONS
     arrivals = Arrivals(odd_dir, tmp_path / "feed", table, files=4)
@@ -74,7 +78,7 @@ def test_stream_survives_stops_and_replays(spark, odd_dir, tmp_path, as_if_large
     def run_and_compare():
         job(feed, str(target)).awaitTermination()
         is_log = job is cases.ingest_revisions
-        result = cases.read_log(spark, str(target)) if is_log else Table(spark, str(target)).read()
+        result = (cases.read_log if is_log else read_table)(spark, str(target))
         with duck(arrivals.data_dir) as connection:
             expected = connection.sql(twin_of(query))
             assert_rows(result.select(*expected.columns), expected.fetchall())
@@ -95,6 +99,22 @@ def test_stream_survives_stops_and_replays(spark, odd_dir, tmp_path, as_if_large
     run_and_compare()
 
 
+@pytest.mark.parametrize(
+    "job", [outcomes.severity_by_comorbidity, outcomes.outcome_changes, outcomes.overdue_cases]
+)
+def test_one_message_after_a_long_history_writes_little(spark, large_dir, tmp_path, configure, job):
+    configure(BUCKET_BYTES_SETTING, 20_000)
+    messages = pq.read_table(folder.path(large_dir, folder.REVISIONS))
+    (feed := tmp_path / "feed").mkdir()
+    target, written = tmp_path / "target", []
+    for number, rows in enumerate([messages[1:], messages[:1]]):
+        pq.write_table(rows, feed / f"{number}.parquet")
+        before = set(target.rglob("part-*"))
+        job(Feed(spark, str(feed)), str(target)).awaitTermination()
+        written.append(sum(file.stat().st_size for file in set(target.rglob("part-*")) - before))
+    assert written[1] < written[0] / 10
+
+
 def test_messages_without_a_number_are_quarantined(spark, odd_dir, tmp_path):
     feed = Feed(spark, folder.path(odd_dir, folder.REVISIONS))
     cases.ingest_revisions(feed, str(tmp_path)).awaitTermination()

@@ -1,27 +1,23 @@
-"""Stored tables change in one step, resume after a stop, and touch nothing that is not theirs."""
+"""Stored tables are plain Parquet, are replaced whole, and touch nothing that is not a table."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from caseload.errors import (
-    CaseloadError,
-    ConcurrentWriteError,
-    TableNotFoundError,
-    UnsafeTargetError,
-)
+from caseload.errors import CaseloadError, TableNotFoundError, UnsafeTargetError
 from caseload.sources import scratch
 from caseload.sources.files import Location, refuse_overlap
 from caseload.sources.parquet import read_table
-from caseload.sources.table import HIDDEN, MergeRule, Table
+from caseload.sources.table import Table
 from tests.made_up import frame
 from tests.support import assert_rows
 
-NEWEST = MergeRule(["key"], ["time"], descending=True)
-
 
 @pytest.fixture
 def table(spark, tmp_path) -> Table:
@@ -32,13 +28,21 @@ def failing_rows(spark):
     return spark.range(0, 1000, numPartitions=4).where("id < 900 OR raise_error('stop') IS NULL")
 
 
-def test_replacing_changes_rows_and_schema_and_keeps_the_past_readable(spark, table):
-    table.replace(spark.range(3))
+def test_replacing_changes_rows_and_schema_and_leaves_nothing_behind(spark, table, tmp_path):
+    table.replace(spark.range(3).withColumn("part", F.col("id")), partition_by="part")
     table.replace(frame(spark, "name string", ("a",), ("b",)))
-    assert table.read().columns == ["name"]
-    assert_rows(table.read(), [("a",), ("b",)])
-    assert table.read(version=1).count() == 3
-    assert len(table.superseded_folders()) == 1
+    for rows in (table.read(), spark.read.parquet(table.location.uri)):
+        assert rows.columns == ["name"]
+        assert_rows(rows, [("a",), ("b",)])
+    assert len(list(tmp_path.rglob("*.parquet"))) == 1
+
+
+@pytest.mark.parametrize("file", ["cases.parquet", "cases.parquet/data_0.parquet"])
+def test_parquet_that_another_tool_wrote_is_taken_over(spark, tmp_path, file):
+    (tmp_path / file).parent.mkdir(exist_ok=True)
+    pq.write_table(pa.table({"old": [1, 2]}), tmp_path / file)
+    Table(spark, str(tmp_path / "cases.parquet")).replace(spark.range(1))
+    assert pq.read_table(tmp_path / "cases.parquet").to_pydict() == {"id": [0]}
 
 
 def test_a_table_can_be_replaced_by_a_query_on_itself(spark, table):
@@ -47,11 +51,12 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(spark, table):
     assert_rows(table.read(), [(3,), (4,)])
 
 
-def test_a_stopped_write_leaves_the_table_as_it_was(spark, table):
+def test_a_stopped_write_leaves_the_table_as_it_was(spark, table, tmp_path):
     table.replace(spark.range(3))
     with pytest.raises(Exception, match="stop"):
         table.replace(failing_rows(spark))
     assert_rows(table.read(), [(0,), (1,), (2,)])
+    assert [path.name for path in tmp_path.iterdir()] == ["table"]
 
 
 @pytest.mark.parametrize("partition_by", [None, "part"])
@@ -66,28 +71,31 @@ def test_tasks_that_die_midway_and_are_retried_store_each_row_once(spark, table,
     assert_rows(table.read().selectExpr("count(id)", "count(DISTINCT id)"), [(50_000, 50_000)])
 
 
-def test_a_stopped_first_write_leaves_no_table(spark, table, monkeypatch):
-    with monkeypatch.context() as patch:
-        patch.setattr(Table, "_commit", lambda self, version: None)
-        table.replace(spark.range(3))
-    with pytest.raises(TableNotFoundError):
+def test_a_half_written_table_is_not_read_and_can_be_written_again(spark, table, tmp_path):
+    table.replace(spark.range(3))
+    (tmp_path / "table" / "_temporary").mkdir()
+    with pytest.raises(TableNotFoundError, match="stopped"):
         read_table(spark, table.location.uri)
     table.replace(spark.range(1))
     assert table.read().count() == 1
 
 
-def test_the_slower_of_two_writers_fails(spark, table, monkeypatch):
-    write = Table._write
+def test_a_stop_in_the_last_step_keeps_the_finished_copy(spark, table, tmp_path):
+    class Stopping(Table):
+        def _write(self, rows, division):
+            raise KeyboardInterrupt
 
-    def overtaken(self, rows, partition_by=None):
-        monkeypatch.undo()
-        Table(spark, table.location.uri).replace(spark.range(7))
-        return write(self, rows, partition_by)
+    table.replace(spark.range(3))
+    with pytest.raises(KeyboardInterrupt):
+        Stopping(spark, table.location.uri).replace(spark.range(7))
+    (staged,) = tmp_path.glob("_table.staged-*")
+    assert read_table(spark, str(staged)).count() == 7
 
-    monkeypatch.setattr(Table, "_write", overtaken)
-    with pytest.raises(ConcurrentWriteError):
-        table.replace(spark.range(1))
-    assert table.read().count() == 7
+
+def test_a_folder_of_several_tables_is_refused(spark, tmp_path):
+    pq.write_table(pa.table({"code": [1]}), tmp_path / "municipalities.parquet")
+    with pytest.raises(UnsafeTargetError):
+        Table(spark, str(tmp_path)).replace(spark.range(1))
 
 
 @pytest.mark.parametrize("name", ["notes.txt", "data.csv"])
@@ -115,39 +123,12 @@ def test_partitions_are_replaced_and_cleared_without_touching_others(spark, tabl
     table.replace_partitions(frame(spark, schema, (february, 5)), [february, march, None])
     assert_rows(table.read(), [(january, 1), (february, 5)])
     assert untouched in table.read().inputFiles()
+    assert_rows(spark.read.parquet(table.location.uri).select("value"), [(1,), (5,)])
 
     table.replace_partitions(frame(spark, schema), [january, february])
     assert (table.read().count(), table.read().columns) == (0, ["month", "value"])
 
 
-def test_merging_in_any_order_keeps_the_winners_in_few_folders(spark, table):
-    newest = {}
-    for time in (5, 1, 9, 3, 11, 0, 7, 2, 10, 4, 8, 6):
-        batch = [(key, time, time == 11) for key in (None, time % 4, 10 + time)]
-        table.merge(
-            frame(spark, f"key int, time int, {HIDDEN} boolean", *batch), NEWEST, {"at": time}
-        )
-        newest |= {key: max(time, newest.get(key, 0)) for key, _, _ in batch}
-        assert len(table.version().folders) <= 8
-    visible = [row for row in newest.items() if row[1] != 11]
-    assert_rows(table.read(), visible)
-
-    table.compact()
-    assert (len(table.version().folders), table.version().progress) == (1, {"at": 6})
-    assert_rows(table.read(), visible)
-
-
-def test_merging_adds_new_columns_but_refuses_other_types_and_other_tables(spark, table):
-    table.merge(frame(spark, "key int, time int", (1, 1)), NEWEST, {})
-    table.merge(frame(spark, "key int, time int, note string", (2, 1, "x")), NEWEST, {})
-    assert_rows(table.read(), [(1, 1, None), (2, 1, "x")])
-    with pytest.raises(UnsafeTargetError, match="time"):
-        table.merge(frame(spark, "key int, time string", (3, "1")), NEWEST, {})
-    table.replace(table.read())
-    with pytest.raises(UnsafeTargetError):
-        table.merge(frame(spark, "key int, time int", (3, 1)), NEWEST, {})
-
-
 def test_paths_may_hold_spaces_and_accents(spark, tmp_path):
     table = Table(spark, str(tmp_path / "casos de São Paulo"))
     table.replace(frame(spark, "year int, value int", (2024, 1)), partition_by="year")
@@ -163,6 +144,16 @@ def test_working_space_lies_in_the_shared_folder(spark):
     assert files and all(Location(spark, file).uri.startswith(f"{shared}/") for file in files)
 
 
+def test_a_scope_frees_its_own_working_space_and_no_other(spark):
+    kept = scratch.materialize(spark.range(3), "rows")
+    with scratch.scope(spark):
+        freed, count = scratch.materialize_counted(spark.range(5), "rows")
+        files = [Path(file.removeprefix("file:")) for file in freed.inputFiles()]
+    assert count == 5 and files and not any(file.exists() for file in files)
+    assert kept.count() == 3
+    assert scratch.materialize_counted(kept.where("id < 0").distinct(), "rows")[1] == 0
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", applicationId="other", getCheckpointDir=lambda: None)
     with pytest.raises(CaseloadError, match=scratch.CHECKPOINT_SETTING):
