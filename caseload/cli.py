@@ -19,8 +19,10 @@ from caseload.plans.loading import deliveries, full, messages, quarantine, revis
 from caseload.plans.quality import checks
 from caseload.plans.reports import publish, runner, severity
 from caseload.session import build_session
+from caseload.sources import folder
 from caseload.sources.files import refuse_overlap
-from caseload.sources.parquet import read_export, read_table, scan_parquet
+from caseload.sources.merged import MergedTable
+from caseload.sources.parquet import open_table, read_export, read_table, scan_parquet
 from caseload.sources.table import Table
 from caseload.streaming import cases, monitors, outcomes
 from caseload.streaming.feed import Feed
@@ -42,9 +44,10 @@ STREAMS = {
 }
 
 
-def _deliver(rows: DataFrame, output: str | None = None) -> None:
+def _deliver(rows: DataFrame, output: str | None = None, name: str | None = None) -> None:
+    """Store a whole result at `output`, or under a name in it; or else print its first rows."""
     if output:
-        Table(rows.sparkSession, output).replace(rows)
+        Table(rows.sparkSession, f"{output}/{name}" if name else output).replace(rows)
     else:
         rows.show(_ROWS_SHOWN, truncate=False)
 
@@ -65,7 +68,7 @@ def load(spark: SparkSession, args: Namespace) -> int:
     else:
         full.load_cases(spark, args.source, args.table, _layout(args))
     if args.report:
-        _deliver(severity.standard_reports(read_table(spark, args.table)))
+        _deliver(severity.standard_reports(read_table(spark, args.table)), args.output, "reports")
     return check(spark, args) if args.check else SUCCESS
 
 
@@ -78,7 +81,7 @@ def load_years(spark: SparkSession, args: Namespace) -> int:
 def deliver(spark: SparkSession, args: Namespace) -> int:
     """Merge the numbered deliveries of an export that the case table does not hold yet."""
     refuse_overlap(spark, args.table, *(path for _, path in args.deliveries))
-    table = Table(spark, args.table)
+    table = MergedTable(spark, args.table)
     done = deliveries.finished_deliveries(table)
     pending = {n: read_export(spark, path) for n, path in args.deliveries if n not in done}
     deliveries.load_deliveries(table, pending)
@@ -95,11 +98,12 @@ def screen(spark: SparkSession, args: Namespace) -> int:
 def revise(spark: SparkSession, args: Namespace) -> int:
     """Apply change messages to the case table; by month, only the months that change."""
     table, changes = Table(spark, args.table), read_export(spark, args.source)
-    divided = table.version().partition_by == revisions.MONTH
+    divided = revisions.is_by_month(table)
     if args.by_month and not divided:
         revisions.store_by_month(table.read(), table)
     if args.by_month or divided:
-        _deliver(revisions.replace_touched_months(table, changes).orderBy(revisions.MONTH))
+        months = revisions.replace_touched_months(table, changes)
+        _deliver(months.orderBy(revisions.MONTH), args.output)
     else:
         revisions.upsert_revisions(table, changes)
     return SUCCESS
@@ -107,22 +111,23 @@ def revise(spark: SparkSession, args: Namespace) -> int:
 
 def audit(spark: SparkSession, args: Namespace) -> int:
     """Show the columns, rows and size of a stored table."""
-    _deliver(full.audit_table(Table(spark, args.table)))
+    _deliver(full.audit_table(open_table(spark, args.table)), args.output)
     return SUCCESS
 
 
 def compact(spark: SparkSession, args: Namespace) -> int:
-    """Fold a table that grew by merging, and print the folders that it no longer needs."""
-    table = Table(spark, args.table)
-    table.compact()
-    print(*table.superseded_folders(), sep="\n")
+    """Fold a table that grew by merging, after which reading it is a plain scan."""
+    MergedTable(spark, args.table).compact()
     return SUCCESS
 
 
 def check(spark: SparkSession, args: Namespace) -> int:
-    """Run the quality checks on the case table."""
+    """Run the quality checks on the case table, and name what fails them."""
     verdict = checks.check_table(spark, args.table)
-    _deliver(verdict.report)
+    _deliver(verdict.report, args.output, "checks")
+    _deliver(verdict.offending_labels, args.output, "offending_labels")
+    if args.failures:
+        _deliver(checks.failing_records(read_table(spark, args.table)), args.failures)
     return SUCCESS if verdict.passed else FINDINGS
 
 
@@ -134,15 +139,14 @@ def report(spark: SparkSession, args: Namespace) -> int:
         print(f"{result.position}. {result.path}: {result.error or result.status}")
         if result.rows is not None:
             name = f"{result.position}_{PurePosixPath(result.path).stem}"
-            _deliver(result.rows, args.output and f"{args.output}/{name}")
+            _deliver(result.rows, args.output, name)
     return SUCCESS if all(result.status == "ok" for result in results) else FINDINGS
 
 
 def release(spark: SparkSession, args: Namespace) -> int:
-    """Publish counts with the small ones hidden, and print the folder to hand out."""
-    refuse_overlap(spark, args.output, args.table)
-    publish.publish_counts(read_table(spark, args.table), args.output, args.limit)
-    print(*Table(spark, args.output).live_folders(), sep="\n")
+    """Publish counts with the small ones hidden, or records coarsened until none stands out."""
+    job = publish.publish_cases if args.records else publish.publish_counts
+    job(read_table(spark, args.table), args.output, args.limit)
     return SUCCESS
 
 
@@ -194,7 +198,15 @@ def _parser() -> ArgumentParser:
             sub.add_argument(f"--{path}", required=True, metavar="PATH")
         return sub
 
-    sub = command(load, "source", "table")
+    def with_results(sub: ArgumentParser, findings: bool = False) -> ArgumentParser:
+        sub.add_argument(
+            "--output", metavar="PATH", help="store whole results here, not print them"
+        )
+        if findings:
+            sub.add_argument("--failures", metavar="PATH", help="store the failing records here")
+        return sub
+
+    sub = with_results(command(load, "source", "table"), findings=True)
     sub.add_argument("--max-null-pct", type=float, default=NOTIFICATIONS.max_null_pct)
     sub.add_argument("--protect", nargs="+", default=[], metavar="COLUMN", help="never drop these")
     sub.add_argument(
@@ -209,19 +221,19 @@ def _parser() -> ArgumentParser:
     sub = command(deliver, "table")
     sub.add_argument("deliveries", nargs="+", type=_numbered_path, metavar="NUMBER=PATH")
     command(screen, "source", "table")
-    sub = command(revise, "source", "table")
+    sub = with_results(command(revise, "source", "table"))
     sub.add_argument("--by-month", action="store_true", help="first divide the table by month")
-    command(audit, "table")
+    with_results(command(audit, "table"))
     command(compact, "table")
-    command(check, "table")
+    with_results(command(check, "table"), findings=True)
 
-    sub = command(report, "table")
+    sub = with_results(command(report, "table"))
     sub.add_argument("files", nargs="*", metavar="FILE")
     sub.add_argument("--view", default=runner.VIEW, help="the table's name in the SQL")
     sub.add_argument("--double-literals", action="store_true", help="read 1.0 as a double")
-    sub.add_argument("--output", metavar="PATH", help="store each result in this folder")
     sub = command(release, "table", "output")
-    sub.add_argument("--limit", type=int, default=5, help="hide counts under this")
+    sub.add_argument("--limit", type=int, default=5, help="hide groups smaller than this")
+    sub.add_argument("--records", action="store_true", help="release records instead of counts")
 
     sub = command(stream, "source", "table")
     sub.add_argument("job", choices=STREAMS)
@@ -231,12 +243,21 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--max-files", type=int, help="most files per batch")
     sub.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'")
 
-    sub = command(query, "data-dir")
+    sub = with_results(command(query, "data-dir"))
     sub.add_argument("name", choices=all_queries(), metavar="NAME")
-    sub.add_argument("--output", metavar="PATH", help="store the result instead of showing it")
     return parser
 
 
+def _refuse_results_on_inputs(spark: SparkSession, args: Namespace) -> None:
+    """A result replaces what is at its path, so that must be none that the job reads."""
+    given = {name: path for name, path in vars(args).items() if path}
+    inputs = [given[name] for name in ("source", "table") if name in given]
+    if "data_dir" in given:
+        inputs += [folder.path(args.data_dir, table) for table in folder.TABLES]
+    for name in given.keys() & {"output", "failures"}:
+        refuse_overlap(spark, given[name], *inputs)
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command, in the given session or in a new one, and return its exit code."""
     args = _parser().parse_args(argv)
@@ -245,7 +266,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("caseload").setLevel(args.log_level)
     try:
-        return args.run(spark or build_session(master=args.master), args)
+        spark = spark or build_session(master=args.master)
+        _refuse_results_on_inputs(spark, args)
+        return args.run(spark, args)
     except CaseloadError as error:
         log.error("%s", error)
     except Exception:

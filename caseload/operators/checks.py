@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseload.functions.sqltext import quote
+from caseload.operators import skew
 from caseload.operators.columns import require_columns
+from caseload.sources import scratch
 
 
 @dataclass(frozen=True)
@@ -94,6 +96,35 @@ def run_checks(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return verdicts.select(F.inline("all")).withColumn("passed", F.expr("violations <=> 0"))
 
 
+def failing_rows(df: DataFrame, checks: Sequence[Check], keep: Sequence[str]) -> DataFrame:
+    """Each row and check that it fails: `check_name`, `column_name`, the `keep` columns, the row's
+    `value` as text, and `value_rows`, the rows that fail the same check with that value.
+
+    Of a repeated key, every copy fails. The first of `keep` must tell such copies apart.
+    """
+    require_columns(df, [*keep, *(check.column for check in checks)], "listing failures")
+
+    def finding(index: int, check: Check) -> Column:
+        found = F.struct(F.lit(index).alias("check"), _text(check.column).alias("value"))
+        return F.when(check.evidence.isNotNull(), found)
+
+    findings = F.array_compact(F.array(*(finding(i, check) for i, check in enumerate(checks))))
+    rows = df.select(*keep, F.explode(findings).alias("finding"))
+    check = F.col("finding.check")
+    counts = rows.groupBy("finding").agg(F.count("*").alias("copies"))
+    counts = counts.where(F.array(*(c.violations.cast("bigint") for c in checks))[check] > 0)
+    failed = skew.join(
+        rows, scratch.materialize(counts, "findings"), ["finding"], "inner", keep[:1]
+    )
+    return failed.select(
+        F.lit([c.name for c in checks])[check].alias("check_name"),
+        F.lit([c.column for c in checks])[check].alias("column_name"),
+        *keep,
+        "finding.value",
+        F.col("copies").alias("value_rows"),
+    )
+
+
 def tally_rules(df: DataFrame, rules: Mapping[str, Column], row_id: str) -> DataFrame:
     """For each row rule, how many rows it `holds` for, is `broken` by or leaves `undecided`.
 

@@ -18,32 +18,35 @@ def stratified_sample(
 
     Adds `draw`, which numbers a stratum's sample by the unique `row_id`, `stratum_rows`, and the
     `weight` of each drawn row. The rows with the lowest seeded hash of their id are drawn, so the
-    sample does not depend on how the input is split. No stratum is sorted as a whole: the hash
-    range is cut into slots, counts tell which slots the quota reaches, and only those are ranked.
+    sample does not depend on how the input is split.
+
+    No stratum is sorted. The hash range is cut into slots, counts tell in which slot the quota is
+    reached, and only that slot is ranked, to find the stratum's last ticket. The rows then meet a
+    table of one row per stratum, which Spark broadcasts if it is small, so that none but the drawn
+    rows are shuffled.
     """
     ticket = F.xxhash64(F.lit(seed), F.col(row_id))
-    rows = df.withColumns({"_ticket": ticket, "_slot": F.shiftright(ticket, 64 - _SLOT_BITS)})
+    tickets = df.select(*strata, F.struct(ticket.alias("hash"), row_id).alias("_ticket"))
+    tickets = tickets.withColumn("_slot", F.shiftright("_ticket.hash", 64 - _SLOT_BITS))
     slot = [*strata, "_slot"]
 
     stratum = Window.partitionBy(*strata)
-    slots = (
-        rows.groupBy(*slot)
+    last_slots = (
+        tickets.groupBy(*slot)
         .count()
-        .select(
-            *slot,
-            (F.sum("count").over(stratum.orderBy("_slot")) - F.col("count")).alias("_before"),
-            F.sum("count").over(stratum).alias("stratum_rows"),
-        )
+        .withColumn("_before", F.sum("count").over(stratum.orderBy("_slot")) - F.col("count"))
+        .withColumn("stratum_rows", F.sum("count").over(stratum))
         .withColumn("_quota", F.expr(f"(stratum_rows + {one_in - 1}) DIV {one_in}"))
-        .where("_before < _quota")
+        .where("_before < _quota AND _quota <= _before + count")
     )
-    place = F.row_number().over(Window.partitionBy(*slot).orderBy("_ticket", row_id))
-    drawn = (
-        skew.attach(rows, slots, slot)
+    place = F.row_number().over(stratum.orderBy("_ticket"))
+    cut_offs = (
+        skew.attach(tickets, scratch.materialize(last_slots, "slots"), slot)
         .withColumn("_place", F.col("_before") + place)
-        .where("_place <= _quota")
-        .withColumn("weight", F.col("stratum_rows") / F.col("_quota"))
-        .drop("_ticket", "_slot", "_before", "_quota", "_place")
+        .where("_place = _quota")
+        .selectExpr(*strata, "_ticket AS _last", "stratum_rows", "stratum_rows / _quota AS weight")
     )
+    rows = skew.attach(df, scratch.materialize(cut_offs, "cut-offs"), strata)
+    drawn = rows.where(F.struct(ticket.alias("hash"), row_id) <= F.col("_last")).drop("_last")
     drawn = scratch.materialize(drawn, "drawn")
     return skew.in_order(drawn, strata, [row_id], running={"draw": F.lit(1)})

@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from caseload.layout import NOTIFICATIONS, Layout
 from caseload.operators import checks
-from caseload.operators.rows import evaluated
+from caseload.operators.rows import evaluated, small_frame, union_all
 from caseload.sources.parquet import read_table
 
 log = logging.getLogger(__name__)
 
 # Coded columns that reports filter and count on, so that a stray label changes their figures.
 CHECKED_LABELS = ("evolucao", "classi_fin")
-_LABELS_NAMED = 20
 
 # Row rules as SQL conditions. Each is null, and so undecided, if a value that it reads is null.
 CONSISTENCY_RULES = {
@@ -32,41 +31,50 @@ CONSISTENCY_RULES = {
 
 @dataclass(frozen=True)
 class Verdict:
-    """The row of every check, whether all passed, and the commonest stray labels by column."""
+    """What the standard checks found.
+
+    Attributes:
+        report: The row of every check.
+        offending_labels: Every stray `value` of each `column_name`, with its `row_count`.
+    """
 
     report: DataFrame
     passed: bool
-    offending_labels: Mapping[str, list[str]]
+    offending_labels: DataFrame
 
 
-def quality_report(cases: DataFrame, layout: Layout = NOTIFICATIONS) -> DataFrame:
-    """The standard checks: a unique and filled key, only admitted cases, only known labels."""
+def standard_checks(layout: Layout = NOTIFICATIONS) -> list[checks.Check]:
+    """A unique and filled key, only admitted cases, and only known labels."""
     labels = (checks.accepted_values(n, layout.code_books[n].values()) for n in CHECKED_LABELS)
     admitted = checks.rule(layout.admitted, F.col(layout.admitted))
-    return checks.run_checks(
-        cases, [checks.unique(layout.key), checks.not_null(layout.key), admitted, *labels]
-    )
+    return [checks.unique(layout.key), checks.not_null(layout.key), admitted, *labels]
+
+
+def quality_report(cases: DataFrame, layout: Layout = NOTIFICATIONS) -> DataFrame:
+    """The count and the verdict of each standard check."""
+    return checks.run_checks(cases, standard_checks(layout))
+
+
+def failing_records(cases: DataFrame, layout: Layout = NOTIFICATIONS) -> DataFrame:
+    """Every record and standard check that it fails, with the offending value, to be corrected."""
+    return checks.failing_rows(cases, standard_checks(layout), [layout.sequence, layout.key])
 
 
 def check_cases(cases: DataFrame, layout: Layout = NOTIFICATIONS) -> Verdict:
-    """Run every standard check, log what fails and why, and give the overall verdict."""
+    """Run every standard check, log what fails, and give the overall verdict."""
     report = evaluated(quality_report(cases, layout))
     failed = report.where("NOT passed").collect()
-    labels = {}
-    for check in failed:
-        finding = f"{check.violations} found" if check.violations else "the column is missing"
-        if check.check_name == "accepted_values" and check.violations:
-            labels[check.column_name] = _stray_labels(cases, check.column_name, layout)
-            finding += f", such as {labels[check.column_name]!r}"
-        log.warning("Check %s failed on %s: %s", check.check_name, check.column_name, finding)
+    strays = [
+        small_frame(cases.sparkSession, [], "column_name string, value string, row_count bigint")
+    ]
+    for name, column, violations, _ in failed:
+        if name == "accepted_values" and violations:
+            values = checks.offending_values(cases, column, layout.code_books[column].values())
+            strays.append(values.withColumn("column_name", F.lit(column)))
+        finding = f"{violations} found" if violations else "the column is missing"
+        log.warning("Check %s failed on %s: %s", name, column, finding)
     log.info("Overall verdict: %s", "failed" if failed else "passed")
-    return Verdict(report, not failed, labels)
-
-
-def _stray_labels(cases: DataFrame, column: str, layout: Layout) -> list[str]:
-    """The commonest offenders, for the log. `offending_values` has all of them."""
-    strays = checks.offending_values(cases, column, layout.code_books[column].values())
-    return [row.value for row in strays.orderBy(F.desc("row_count"), "value").take(_LABELS_NAMED)]
+    return Verdict(report, not failed, union_all(strays))
 
 
 def check_table(spark: SparkSession, path: str, layout: Layout = NOTIFICATIONS) -> Verdict:

@@ -2,14 +2,16 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseload import dictionary
 from caseload.functions import parsing, text
 from caseload.functions.sqltext import is_in, literal
 from caseload.layout import NOTIFICATIONS
+from caseload.operators import skew
 from caseload.operators.profile import per_column
+from caseload.sources import scratch
 
 LATE_AFTER_DAYS = 21
 
@@ -34,13 +36,15 @@ def signals() -> dict[str, str]:
 
 
 def unusual_units(export: DataFrame, units: DataFrame) -> DataFrame:
-    """Registered units, ranked by how far their blanks, codes and delays are from their peers'.
+    """All notifying units, ranked by how far their blanks, codes and delays are from their peers'.
 
-    Peers are the units of the same kind. For each signal, a unit's rate becomes a z-score as in a
-    funnel plot (Spiegelhalter, 2005): its distance from the peers' rate on the arcsine scale, over
-    the noise of its own sample size plus the usual spread between units. So neither a tiny unit
-    with one bad record nor a huge one with a slight difference comes first. `score` is the root of
-    the summed squares; `main_signal` is the largest, with the unit's and the peers' rate of it.
+    Peers are the units of the same kind. Codes that the register lacks, a missing one included, are
+    not `registered` and are each other's peers. For each signal, a unit's rate becomes a z-score as
+    in a funnel plot (Spiegelhalter, 2005): its distance from the peers' rate on the arcsine scale,
+    over the noise of its own sample size plus the usual spread between units. So neither a tiny
+    unit with one bad record nor a huge one with a slight difference comes first. `score` is the
+    root of the summed squares; `main_signal` is the largest, with the unit's and the peers' rate of
+    it.
     """
     conditions = signals()
     traits = export.selectExpr(
@@ -49,32 +53,36 @@ def unusual_units(export: DataFrame, units: DataFrame) -> DataFrame:
     )
     hits = {"hits": lambda name: f"count_if({name})"}
     counts = per_column(traits, list(conditions), hits, by=["co_uni"])
-    # From here on there is one row per registered unit and signal, for any number of records.
-    rates = counts.join(units.select("co_uni", "nm_uni", "tp_uni"), "co_uni")
+    register = units.select("co_uni", "nm_uni", "tp_uni", F.lit(True).alias("registered"))
+    rates = counts.join(register, "co_uni", "left").fillna({"registered": False})
+    rates = rates.withColumn("peers", F.struct("registered", "tp_uni", "column_name"))
+    rates = scratch.materialize(rates, "rates")
 
-    peers = Window.partitionBy("tp_uni", "column_name")
-    weight = 4.0 * F.col("total_rows")
-    gaps = rates.withColumns(
-        {
-            "unit_rate": F.col("hits") / F.col("total_rows"),
-            "peer_rate": F.sum("hits").over(peers) / F.sum("total_rows").over(peers),
-        }
-    ).withColumn("gap", F.expr("asin(sqrt(unit_rate)) - asin(sqrt(peer_rate))"))
+    # There is one row per kind of unit and signal on the other side of both joins.
+    pooled = rates.groupBy("peers").agg(F.expr("sum(hits) / sum(total_rows) AS peer_rate"))
+    gaps = rates.join(pooled, "peers").withColumn("unit_rate", F.col("hits") / F.col("total_rows"))
+    gaps = gaps.withColumn("gap", F.expr("asin(sqrt(unit_rate)) - asin(sqrt(peer_rate))"))
     # Method-of-moments estimate of the variance between units that sampling does not explain.
-    excess = F.sum(weight * F.col("gap") ** 2).over(peers) - (F.count("*").over(peers) - 1)
-    scale = F.sum(weight).over(peers) - F.sum(weight**2).over(peers) / F.sum(weight).over(peers)
-    spread = F.greatest(F.try_divide(excess, scale), F.lit(0.0))
-    scores = gaps.withColumn("z", F.col("gap") / F.sqrt(1 / weight + spread))
+    weight = 4.0 * F.col("total_rows")
+    excess = F.sum(weight * F.col("gap") ** 2) - (F.count("*") - 1)
+    scale = F.sum(weight) - F.sum(weight**2) / F.sum(weight)
+    spread = F.greatest(F.try_divide(excess, scale), F.lit(0.0)).alias("spread")
+    scores = gaps.join(gaps.groupBy("peers").agg(spread), "peers")
+    scores = scores.withColumn("z", F.col("gap") / F.sqrt(1 / weight + F.col("spread")))
 
     main = "max(struct(abs(z) AS size, column_name, z, unit_rate, peer_rate)) AS main"
-    scored = scores.groupBy("co_uni", "nm_uni", "tp_uni", "total_rows").agg(
+    scored = scores.groupBy("co_uni", "nm_uni", "tp_uni", "registered", "total_rows").agg(
         F.expr("bround(sqrt(sum(z * z)), 9) AS score"), F.expr(main)
     )
-    return scored.selectExpr(
-        "row_number() OVER (ORDER BY score DESC, co_uni) AS rank",
+    scored = scored.withColumns({"_all": F.lit(0), "_lowest_first": -F.col("score")})
+    scored = scratch.materialize(scored, "scores")
+    ranked = skew.in_order(scored, ["_all"], ["_lowest_first", "co_uni"], {"rank": F.lit(1)})
+    return ranked.selectExpr(
+        "rank",
         "co_uni",
         "nm_uni",
         "tp_uni",
+        "registered",
         "total_rows AS records",
         "score",
         "main.column_name AS main_signal",

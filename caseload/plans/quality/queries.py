@@ -1,16 +1,31 @@
 """The checks and audits, run on a data folder."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from caseload import dictionary
 from caseload.plans.quality import checks, exports, keys, outliers, stored
-from caseload.sources import folder
-from caseload.sources.table import Table
+from caseload.sources import folder, scratch
+from caseload.sources.table import Table, replace_table
+
+log = logging.getLogger(__name__)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five standard checks on the stored cases, each with a count and a verdict."""
-    return checks.check_table(spark, folder.path(data_dir, folder.CASES)).report
+    verdict = checks.check_table(spark, folder.path(data_dir, folder.CASES))
+    if not verdict.passed:
+        target = scratch.new_path(spark, "offending-labels")
+        replace_table(verdict.offending_labels, target)
+        log.warning("All offending labels are in %s", target)
+    return verdict.report
+
+
+def quality_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored case that fails a standard check, with the offending value, as read back."""
+    failures = checks.failing_records(folder.cases(spark, data_dir))
+    return replace_table(failures, scratch.new_path(spark, "failures"))
 
 
 def consistency_rules(spark: SparkSession, data_dir: str) -> DataFrame:

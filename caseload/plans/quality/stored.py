@@ -71,10 +71,5 @@ def completeness_by_unit(cases: DataFrame, units: DataFrame) -> DataFrame:
 
 
 def audit_sample(cases: DataFrame, one_in: int = 50, seed: int = 0) -> DataFrame:
-    """Whole records for manual review: one in `one_in` of every state and diagnosis, at least one.
-
-    The draw runs on three narrow columns, and only the drawn records are fetched whole.
-    """
-    strata = ["sg_uf", "classi_fin"]
-    drawn = stratified_sample(cases.select("src_seq", *strata), strata, "src_seq", one_in, seed)
-    return cases.join(drawn.drop(*strata), "src_seq")
+    """Whole records to review: one in `one_in` of each state and diagnosis, at least one."""
+    return stratified_sample(cases, ["sg_uf", "classi_fin"], "src_seq", one_in, seed)

@@ -2,14 +2,14 @@
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from caseload import cli, dictionary
 from caseload.errors import TableNotFoundError
-from caseload.plans.reports import runner
+from caseload.plans.reports import publish, runner
 from caseload.sources import folder
 from caseload.sources.parquet import read_table
 from caseload.sources.sql import run_sql, with_double_literals
-from caseload.sources.table import Table
 from tests.support import assert_rows
 
 
@@ -39,19 +39,34 @@ def test_from_export_to_release(spark, run, sample_dir, tmp_path, capsys):
 
     for limit in (1, 5):
         run("release", "--table", table, "--output", tmp_path / "public", "--limit", limit)
-    handed_out = spark.read.parquet(capsys.readouterr().out.splitlines()[-1])
-    assert_rows(handed_out, read_table(spark, tmp_path / "public").collect())
-    assert handed_out.where("cases < 5 OR deaths BETWEEN 1 AND 4").isEmpty()
+    last_release = publish.suppressed_counts(read_table(spark, table), 5)
+    assert_rows(spark.read.parquet(str(tmp_path / "public")), last_release.collect())
+    every_file = spark.read.parquet(*map(str, tmp_path.glob("*public*/**/*.parquet")))
+    assert every_file.where("cases < 5 OR deaths BETWEEN 1 AND 4").isEmpty()
 
+    run("release", "--table", table, "--output", tmp_path / "public", "--records")
+    assert spark.read.parquet(str(tmp_path / "public")).agg(F.min("group_size")).first()[0] >= 5
+    run("release", "--table", table, "--output", table, exit_code=cli.FAILURE)
 
-def test_loading_in_pieces(spark, run, tiny_dir, tmp_path, capsys):
+
+def test_every_stray_label_and_failing_record_is_delivered(spark, run, tiny_dir, tmp_path):
+    cases = folder.cases(spark, tiny_dir)
+    cases.withColumn("evolucao", F.expr("'stray ' || src_seq")).write.parquet(str(tmp_path / "t"))
+    outputs = ("--output", tmp_path / "out", "--failures", tmp_path / "failures")
+    run("check", "--table", tmp_path / "t", *outputs, exit_code=cli.FINDINGS)
+    labels = read_table(spark, tmp_path / "out" / "offending_labels")
+    for found in (labels, read_table(spark, tmp_path / "failures")):
+        assert found.where("column_name = 'evolucao'").count() == cases.count() > 250
+
+
+def test_loading_in_pieces(spark, run, tiny_dir, tmp_path):
     export, legacy = (folder.path(tiny_dir, name) for name in folder.EXPORT_YEARS)
     delivered, streamed = tmp_path / "delivered", tmp_path / "streamed"
     run("deliver", "--table", delivered, f"1={export}", f"2={export}")
     run("compact", "--table", delivered)
-    assert capsys.readouterr().out.count("_write=") == 2
+    run("audit", "--table", delivered)
     run("stream", "load", "--source", export, "--table", streamed)
-    one, other = (Table(spark, path).read().select("src_seq") for path in (delivered, streamed))
+    one, other = (read_table(spark, path).select("src_seq") for path in (delivered, streamed))
     assert_rows(one, other.collect())
     run("load-years", "--table", tmp_path / "years", f"2024={export}", f"2021={legacy}")
     run("screen", "--source", export, "--table", tmp_path / "screened")
