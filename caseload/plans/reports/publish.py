@@ -1,12 +1,25 @@
-"""Counts for publication, in which no small group can be singled out."""
+"""Counts and records for publication, in which no small group can be singled out."""
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseload.functions import cohorts
 from caseload.functions.dates import month_start
+from caseload.operators import skew
+from caseload.operators.rows import union_all
 from caseload.plans.reports.severity import severity_counts
+from caseload.sources import scratch
 from caseload.sources.table import replace_table
 
+log = logging.getLogger(__name__)
+
+# The traits by which a released record could be recognised, and those that each level still shows.
+TRAITS = ("sg_uf", "co_mun_res", "onset_month", "grupo_risco", "cs_sexo")
+LEVELS = (TRAITS, ("sg_uf", "onset_month", "grupo_risco", "cs_sexo"), ("grupo_risco", "cs_sexo"))
+FINDINGS = ("classi_fin", "uti", "evolucao")
+
 
 def suppressed_counts(cases: DataFrame, limit: int = 5) -> DataFrame:
     """Cases and deaths by municipality, month and diagnosis, with counts under `limit` hidden.
@@ -28,8 +41,50 @@ def suppressed_counts(cases: DataFrame, limit: int = 5) -> DataFrame:
 
 
 def publish_counts(cases: DataFrame, target: str, limit: int = 5) -> DataFrame:
-    """Replace the release at `target`. Counts are hidden before anything is written.
+    """Replace the release at `target`, leaving nothing of the last. No hidden count is written."""
+    return replace_table(suppressed_counts(cases, limit), target)
+
+
+def deidentified_cases(cases: DataFrame, limit: int = 5) -> DataFrame:
+    """Case records without identifiers, each sharing all that it shows with `limit` - 1 others.
 
-    Earlier releases stay in storage, so hand out the table's `live_folders` and not `target`.
+    A record is released at the first `level` at which its group, among the records still
+    unreleased, has `limit` rows: with its municipality, with its state and month, or with only age
+    band and sex. Traits that its level leaves out are null, and records that reach none are
+    withheld. The levels are worked out on counts, so the records are joined only once.
     """
-    return replace_table(suppressed_counts(cases, limit), target)
+    traits = cases.withColumns(
+        {"onset_month": month_start("dt_sin_pri"), "grupo_risco": cohorts.age_band()}
+    )
+    # Structs are equal when their nulls are, so null is a value like any other.
+    records = traits.select(F.struct(*TRAITS).alias("cell"), *FINDINGS, "src_seq")
+    waiting = scratch.materialize(records.groupBy("cell").count(), "cells")
+    placed = []
+    for level, shown in enumerate(LEVELS):
+        cells = waiting.select(
+            "cell", "count", F.struct(*(f"cell.{n}" for n in shown)).alias("group")
+        )
+        sizes = cells.groupBy("group").agg(F.sum("count").alias("group_size"))
+        sized = cells.join(sizes, "group")
+        released = sized.where(F.col("group_size") >= limit)
+        placed.append(released.select("cell", F.lit(level).alias("level"), "group_size"))
+        waiting = sized.where(F.col("group_size") < limit)
+
+    def shown_at_level(trait: str) -> Column:
+        levels = [level for level, shown in enumerate(LEVELS) if trait in shown]
+        return F.when(F.col("level").isin(levels), F.col(f"cell.{trait}")).alias(trait)
+
+    placed = scratch.materialize(union_all(placed), "levels")
+    joined = skew.join(records, placed, ["cell"], "inner", ["src_seq"])
+    return joined.select("level", *map(shown_at_level, TRAITS), "group_size", *FINDINGS)
+
+
+def publish_cases(cases: DataFrame, target: str, limit: int = 5) -> DataFrame:
+    """Replace the release of records at `target`, and log how many each level holds."""
+    records = deidentified_cases(cases, limit)
+    # Left in the order of the source, a record could be told by its neighbours.
+    release = replace_table(records.sortWithinPartitions(*records.columns), target)
+    released = dict(sorted(release.groupBy("level").count().collect()))
+    withheld = cases.count() - sum(released.values())
+    log.info("Released records by level: %s; withheld: %d", released, withheld)
+    return release

@@ -166,3 +166,8 @@ def approx_care_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_suppressed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The public release of counts by municipality, month and diagnosis, as read back."""
     return publish.publish_counts(folder.cases(spark, data_dir), scratch.new_path(spark, "release"))
+
+
+def publish_deidentified_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The public release of case records, coarsened until none stands out, as read back."""
+    return publish.publish_cases(folder.cases(spark, data_dir), scratch.new_path(spark, "release"))
