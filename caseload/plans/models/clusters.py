@@ -102,6 +102,7 @@ def _k_means(
     for _ in range(_MAX_STEPS):
         moved = _squared_distances(points, _means(points, weights, labels)).argmin(axis=1)
         if np.array_equal(moved, labels) or len(np.unique(moved)) < k:
-            break
+            return labels
         labels = moved
+    log.warning("A start of the clustering had not settled after %d steps", _MAX_STEPS)
     return labels

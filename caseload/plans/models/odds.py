@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from caseload.dictionary import AGE_BANDS, COMORBIDITIES, COVID
+from caseload.errors import ConvergenceError
 from caseload.functions import cohorts
 from caseload.operators.rows import small_frame
 from caseload.plans.reports.severity import diagnosed_with, severity_counts
@@ -60,8 +61,8 @@ def _ridge_logit(
         moved = np.abs(design @ step).max()
         coefficients += step / max(moved, 1.0)
         if moved < 1e-10:
-            break
-    return coefficients
+            return coefficients
+    raise ConvergenceError(f"the odds still moved after {_NEWTON_STEPS} steps; raise the penalty")
 
 
 def bootstrap_death_rate_gaps(

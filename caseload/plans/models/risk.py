@@ -38,7 +38,7 @@ class Prediction:
 def train_risk_model(cases: DataFrame, label: Column, model_path: str) -> None:
     """Learn a yes/no label from the cases in which it is not null, and save the model."""
     cells = classifier.count_cells(cases.where(label.isNotNull()), AT_ADMISSION, label)
-    classifier.fit(cells, AT_ADMISSION).save(model_path)
+    classifier.fit(cells, AT_ADMISSION).write().overwrite().save(model_path)
 
 
 def score_risk(cases: DataFrame, model_path: str, *kept: Column | str) -> DataFrame:
@@ -50,9 +50,10 @@ def score_risk(cases: DataFrame, model_path: str, *kept: Column | str) -> DataFr
 
 
 def risk_quality(scores: DataFrame, label: str) -> dict[str, float | None]:
-    """Area under the ROC curve, and mean risk against the observed share, where `label` is known.
+    """Approximate area under the ROC curve, and mean risk against the observed share of `label`.
 
-    The curve is drawn through a fixed number of risk bins, so the cases are never sorted.
+    The curve is drawn through a fixed number of risk bins, so the cases are never sorted, and risks
+    within one bin count as tied. Cases whose label is unknown are left out.
     """
     bins = (
         scores.where(F.col(label).isNotNull())
