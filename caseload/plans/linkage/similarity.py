@@ -2,10 +2,11 @@
 
 Birth date, sex, residence and onset alone are too weak: in a large city many infants agree on all
 four. So the admission date and the pattern of symptoms count as well, and two records match if they
-agree on all but one of these six traits. That forgives one typo or gap per pair.
+agree on five of these six traits and are near, or blank, on the sixth. That forgives one typo or
+gap per pair.
 
-No pairs are enumerated. Each record gets six match keys, each with one trait left out, and records
-match exactly when they share a key.
+No pairs are enumerated. Each record gets a key of all its traits and six with one left out, and is
+held against the first record under each key.
 """
 
 from pyspark.sql import DataFrame
@@ -15,13 +16,26 @@ from caseload.dictionary import IDENTIFIERS, SYMPTOMS
 from caseload.functions import parsing, text
 from caseload.functions.sqltext import literal
 from caseload.operators import skew
-from caseload.plans.linkage.identifiers import link_to_first, usable_identifiers
+from caseload.plans.linkage.identifiers import (
+    link_duplicate_cases,
+    link_to_first,
+    usable_identifiers,
+)
 from caseload.sources import scratch
 
 # Traits that must be known to count as agreeing, and those for which two blanks agree too.
 PERSONAL = ("birth", "sex", "residence", "onset")
 CLINICAL = ("admission", "symptoms")
 TRAITS = PERSONAL + CLINICAL
+# When two known values of a trait that differ may still be one patient's.
+NEAR = {
+    "birth": "levenshtein(birth, earlier.birth) <= 2",
+    "sex": "false",
+    "residence": "left(residence, 2) = left(earlier.residence, 2)",
+    "onset": "abs(datediff(onset, earlier.onset)) <= 7",
+    "admission": "abs(datediff(admission, earlier.admission)) <= 30",
+    "symptoms": "levenshtein(symptoms, earlier.symptoms) <= 3",
+}
 
 
 def _profiles(export: DataFrame) -> DataFrame:
@@ -40,7 +54,7 @@ def _profiles(export: DataFrame) -> DataFrame:
 
 
 def _match_key(left_out: str) -> str:
-    """SQL for the key that ignores one trait, null if what remains is too little to go by."""
+    """SQL for the key that ignores one trait or none; null if the rest is too little to go by."""
     parts = [literal(left_out)]
     for trait in TRAITS:
         # With a personal trait gone, the symptoms must really agree and not merely be blank.
@@ -56,10 +70,12 @@ def link_cases_without_ids(export: DataFrame) -> DataFrame:
     """Records that match an earlier record with which they share no identifier.
 
     Each is paired with the first record of its match group (`matched_seq`). `differs_in` names the
-    one trait on which the two disagree, and is null if they agree on all six.
+    one trait on which the two disagree, and is null if they agree on all six. `already_linked` says
+    that a chain of identifiers through other records joins them anyway.
     """
-    profiles = scratch.materialize(_profiles(export), "profiles")
-    keys = ", ".join(map(_match_key, TRAITS))
+    clusters = link_duplicate_cases(export).select("src_seq", "cluster_id")
+    profiles = scratch.materialize(_profiles(export).join(clusters, "src_seq"), "profiles")
+    keys = ", ".join(map(_match_key, ("none", *TRAITS)))
     mentions = profiles.selectExpr("src_seq", f"explode(array_compact(array({keys}))) AS match_key")
     links = link_to_first(mentions, ["match_key"]).distinct()
     links = scratch.materialize(links, "links")
@@ -68,10 +84,12 @@ def link_cases_without_ids(export: DataFrame) -> DataFrame:
     pairs = skew.join(links, earlier, ["first_seq"], "inner", ["src_seq"]).join(profiles, "src_seq")
     shares_identifier = " OR ".join(f"{name} = earlier.{name}" for name in IDENTIFIERS)
     differences = ", ".join(f"if({t} <=> earlier.{t}, NULL, {literal(t)})" for t in TRAITS)
-    return pairs.where(f"({shares_identifier}) IS NOT TRUE").selectExpr(
+    near = " AND ".join(f"(coalesce({t} = earlier.{t}, true) OR {NEAR[t]})" for t in TRAITS)
+    return pairs.where(f"({shares_identifier}) IS NOT TRUE AND {near}").selectExpr(
         "src_seq",
         "first_seq AS matched_seq",
         "nu_notific",
         "earlier.nu_notific AS matched_nu_notific",
         f"coalesce({differences}) AS differs_in",
+        "cluster_id = earlier.cluster_id AS already_linked",
     )

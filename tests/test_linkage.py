@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from datetime import date, timedelta
 from itertools import pairwise, product
 
 import numpy as np
@@ -88,6 +89,9 @@ def test_one_error_is_forgiven_but_not_two_and_known_links_are_left_out(spark):
         6: ({"febre": "1"}, "symptoms"),
         7: ({"id_pacient": " 77"}, "shares a card"),
         8: ({"dt_interna": "2024-02-09", "tosse": "1"}, "another patient"),
+        9: ({"co_mun_res": "355030"}, "another state"),
+        10: ({"dt_sin_pri": "2024-01-01"}, "a month earlier"),
+        11: ({"cs_sexo": "2"}, "a twin"),
     }
     records = [(1, *first.values())] + [
         (place, *(first | {"nu_notific": str(place), "id_pacient": None} | change).values())
@@ -117,16 +121,18 @@ def test_match_keys_link_what_comparing_every_pair_links(spark, as_if_large):
     read = [[values[v] for values, v in zip(choices.values(), record)] for record in written]
 
     def agree(one: list, other: list, left_out: int) -> bool:
-        personal = left_out < len(similarity.PERSONAL)
+        personal = 0 <= left_out < len(similarity.PERSONAL)
         compared = {0, 1, 2, 3, 4, 5, *[6] * (left_out == 0)} - {left_out}
         may_be_blank = {4} if personal else {4, 5}
         return all(one[t] == other[t] and (one[t] or t in may_be_blank) for t in compared)
 
     expected = set()
-    for (place, record), left_out in product(enumerate(read), range(len(similarity.TRAITS))):
+    for (place, record), left_out in product(enumerate(read), range(-1, len(similarity.TRAITS))):
         first = next((p for p in range(place) if agree(read[p], record, left_out)), None)
-        if first is not None and not (record[-1] and read[first][-1]):
-            expected.add((place, first))
+        # Of the values above, only the two sexes are too far apart to be one patient's.
+        if first is not None and {record[1], read[first][1]} != {1, 2}:
+            if not (record[-1] and read[first][-1]):
+                expected.add((place, first))
 
     schema = ", ".join(["src_seq bigint", *(f"{name} string" for name in choices)])
     blank = {n: F.lit("") for n in (*IDENTIFIERS, *SYMPTOMS) if n not in choices}
@@ -136,6 +142,57 @@ def test_match_keys_link_what_comparing_every_pair_links(spark, as_if_large):
     assert_rows(links.select("src_seq", "matched_seq"), expected)
 
 
+def test_precision_and_recall_in_a_dense_population(spark):
+    # Made-up infants of one season in few towns, with few symptom patterns; some are sent on.
+    chance, records, patient_of = random.Random(11), [], {}
+
+    def day(offset: int) -> str:
+        return str(date(2024, 3, 1) + timedelta(offset))
+
+    for patient in range(3000):
+        onset = chance.randrange(60)
+        first = {
+            "dt_nasc": day(-chance.randrange(1, 300)),
+            "cs_sexo": chance.choice("12"),
+            "co_mun_res": chance.choice(["261160", "355030", "330455", "292740"]),
+            "dt_sin_pri": day(onset),
+            "dt_interna": day(onset + chance.randrange(4)),
+            "febre": chance.choice("12"),
+            "tosse": chance.choice("12"),
+            "nu_idade_n": str(chance.randrange(12)),
+            "id_pacient": None,
+        }
+        changes = [
+            {"dt_interna": day(onset + 9)}, {"dt_sin_pri": day(onset + 2)}, {"cs_sexo": None}
+        ]
+        for record in [first] + [first | chance.choice(changes)] * (patient % 5 == 0):
+            patient_of[len(records)] = patient
+            records.append((len(records), *record.values()))
+
+    export = frame(spark, ", ".join(["src_seq bigint", *(f"{n} string" for n in first)]), *records)
+    blank = {n: F.lit("") for n in (*IDENTIFIERS, *SYMPTOMS) if n not in first}
+    links = similarity.link_cases_without_ids(export.withColumns(blank | {"tp_idade": F.lit("2")}))
+    right = [patient_of[row.src_seq] == patient_of[row.matched_seq] for row in links.collect()]
+    precision, recall = sum(right) / len(right), sum(right) / 600
+    assert precision > 0.95 and recall > 0.98
+
+
+def test_pairs_that_identifiers_chain_are_marked(spark):
+    # Made-up records: 1 and 3 share nothing, but 2 has the card of 1 and the request of 3.
+    patient = ("1950-04-03", "1", "261160", "2024-02-01", "2024-02-05", "1")
+    schema = (
+        "src_seq bigint, id_pacient string, nu_requis string, dt_nasc string, cs_sexo string, "
+        "co_mun_res string, dt_sin_pri string, dt_interna string, febre string"
+    )
+    identifiers = [(1, "7", None), (2, "7", "8"), (3, None, "8"), (4, None, None)]
+    export = frame(spark, schema, *((*own, *patient) for own in identifiers))
+    missing = ("nu_notific", "nu_idade_n", "tp_idade", *SYMPTOMS[1:])
+    links = similarity.link_cases_without_ids(export.withColumns(dict.fromkeys(missing, F.lit(""))))
+    assert_rows(
+        links.select("src_seq", "matched_seq", "already_linked"), [(3, 1, True), (4, 1, False)]
+    )
+
+
 def test_similarity_finds_the_transfers_whose_cards_are_hidden_from_it(spark, large_dir):
     export = folder.export(spark, large_dir)
     nothing = F.lit(None).cast("string")
@@ -180,10 +237,10 @@ def test_unit_scores_on_awkward_records(spark, odd_dir):
     export, units = folder.export(spark, odd_dir), folder.units(spark, odd_dir)
     kinds = dict(units.select("co_uni", "tp_uni").collect())
     signals = export.selectExpr("co_uni_not", *outliers.signals().values()).collect()
-    records = brute_force.grouped(signals, lambda row: (row[0] or "").strip())
+    records = brute_force.grouped(signals, lambda row: row[0] and row[0].strip().lower())
 
     expected = []
-    for peers in brute_force.grouped(kinds, kinds.get).values():
+    for peers in brute_force.grouped(records, lambda unit: kinds.get(unit, "unknown")).values():
         sizes = np.array([len(records[unit]) for unit in peers])
         hits = np.array([np.equal([r[1:] for r in records[u]], True).sum(axis=0) for u in peers])
         weights, usual = 4.0 * sizes[:, None], hits.sum(axis=0) / sizes.sum()
@@ -215,3 +272,13 @@ def test_units_with_planted_habits_rank_first(spark, large_dir):
         (careless, "blank_outcome"), (slow, "late_entry")
     }
     assert [row.rank for row in ranked] == list(range(1, len(ranked) + 1))
+
+
+def test_a_unit_that_the_register_lacks_is_ranked(spark, sample_dir):
+    export, units = folder.export(spark, sample_dir), folder.units(spark, sample_dir)
+    ghost = F.col("src_seq") % 50 == 0
+    planted = export.withColumn("co_uni_not", F.when(ghost, "ghost").otherwise(F.col("co_uni_not")))
+    ranked = outliers.unusual_units(planted, units).collect()
+    assert sum(row.records for row in ranked) == export.count()
+    (found,) = (row for row in ranked if row.co_uni == "ghost")
+    assert not found.registered and found.records == export.where(ghost).count()
