@@ -38,7 +38,8 @@ from caseload.llm.columns import shuffle_partitions, text_or_empty
 from caseload.sources import scratch
 
 _RESULT = (
-    "doc_id long, n_tokens long, target_entropy double, background_entropy double, difference double"
+    "doc_id long, n_tokens long, target_entropy double, background_entropy double,"
+    " difference double"
 )
 # An n-gram's key is its hash, with the lowest bit set for a bigram and cleared for a word.
 _BIGRAM = np.uint64(1)
@@ -47,14 +48,17 @@ _SHARD_BITS = 32
 
 @dataclass(frozen=True)
 class Smoothing:
-    """P(w) = (c(w) + `word`) / (N + `word` V), and P(w | v) = (c(v w) + `pair` P(w)) / (c(v) + `pair`)."""
+    """The weights of the Dirichlet priors, for N tokens of V distinct words.
+
+    P(w) = (c(w) + word) / (N + word * V), and P(w | v) = (c(v w) + pair * P(w)) / (c(v) + pair).
+    """
 
     word: float = 0.5
     pair: float = 100.0
 
 
 class _Grams(NamedTuple):
-    """A slice's sorted distinct `keys`, and for each token its place in them as a word and as a pair."""
+    """A slice's sorted distinct `keys`, and the places of each token's n-grams in them."""
 
     keys: np.ndarray
     previous: np.ndarray
@@ -81,7 +85,9 @@ def _stored_slices(docs: DataFrame, slice_bytes: int) -> DataFrame:
                         "slice": [number],
                         "tokens": [int(lengths.sum())],
                         "target_tokens": [int(lengths[in_target].sum())],
-                        "doc_ids": pa.ListArray.from_arrays([0, len(lengths)], batch["doc_id"][rows]),
+                        "doc_ids": pa.ListArray.from_arrays(
+                            [0, len(lengths)], batch["doc_id"][rows]
+                        ),
                         "lengths": [pack(lengths)],
                         "in_target": [pack(in_target)],
                         "words": [pack(np.append(boundary, hash_strings(words.distinct)))],
@@ -120,7 +126,7 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _questions(stored: DataFrame, shards: int) -> DataFrame:
-    """For each slice and `shard`: the gaps between the sorted keys, and their counts in the slice."""
+    """For each slice and `shard`: the gaps between the sorted keys, and their counts there."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
@@ -132,7 +138,9 @@ def _questions(stored: DataFrame, shards: int) -> DataFrame:
             }
             shard = ((grams.keys >> _SHARD_BITS) * np.uint64(shards)) >> _SHARD_BITS
             used, starts = np.unique(shard, return_index=True)
-            gaps = [np.diff(part, prepend=np.uint64(0)) for part in np.split(grams.keys, starts[1:])]
+            gaps = [
+                np.diff(part, prepend=np.uint64(0)) for part in np.split(grams.keys, starts[1:])
+            ]
             yield pa.record_batch(
                 {
                     "shard": used.astype(np.int64),
@@ -152,20 +160,21 @@ def _answer(questions: pa.Table) -> pa.Table:
     ends = offsets_of([len(part) for part in parts])[1:-1]
     keys, places = np.unique(np.concatenate(parts), return_inverse=True)
     answers = questions.select(["shard", "slice"])
+    totals = {}
     for name in ("background", "target"):
         counts = np.concatenate([unpack(blob.as_py()) for blob in questions[name]])
-        totals = np.bincount(places, counts.astype(np.float64))[places]
-        answers = answers.append_column(name, [[pack(part) for part in np.split(totals, ends)]])
+        totals[name] = np.bincount(places, counts.astype(np.float64))
+        packed = [pack(part) for part in np.split(totals[name][places], ends)]
+        answers = answers.append_column(name, [packed])
     words = np.zeros(len(answers), np.int64)
-    words[0] = np.count_nonzero((keys & _BIGRAM) == 0)
+    words[0] = np.count_nonzero(totals["background"][(keys & _BIGRAM) == 0])
     return answers.append_column("vocabulary", [words])
 
 
 def _own_counts(grams: _Grams, places: np.ndarray) -> np.ndarray:
     """How often each token's n-gram occurs in the token's own document."""
-    _, inverse, counts = np.unique(
-        grams.document.astype(np.int64) * len(grams.keys) + places, return_inverse=True, return_counts=True
-    )
+    own = grams.document.astype(np.int64) * len(grams.keys) + places
+    _, inverse, counts = np.unique(own, return_inverse=True, return_counts=True)
     return counts[inverse]
 
 
@@ -177,7 +186,7 @@ def cross_entropy_difference(
     slice_bytes: int = SLICE_BYTES,
     shard_tokens: int = 1_500_000,
 ) -> DataFrame:
-    """For each row: `doc_id`, `n_tokens`, both cross-entropies in bits a token, and their `difference`.
+    """Each row's `doc_id`, `n_tokens`, cross-entropies in bits a token, and their `difference`.
 
     The difference is the target's minus the background's, so lower is more like the target. Tokens
     are the words between ASCII white space, with A to Z in lower case, and one that ends the text.
@@ -201,7 +210,9 @@ def cross_entropy_difference(
         return docs.sparkSession.createDataFrame([], _RESULT)
     questions = _questions(stored, max(-(-tokens // shard_tokens), shuffle_partitions(docs)))
     schema = "shard long, slice long, background binary, target binary, vocabulary long"
-    answers = scratch.materialize(questions.groupBy("shard").applyInArrow(_answer, schema), "counts")
+    answers = scratch.materialize(
+        questions.groupBy("shard").applyInArrow(_answer, schema), "counts"
+    )
     vocabulary = answers.agg(F.sum("vocabulary")).first()[0]
 
     def score_slice(row: pa.Table, totals: pa.Table) -> pa.Table:

@@ -2,26 +2,22 @@
 
 A corpus is counted once. After that each batch brings only its changes: an insert adds a count, a
 delete takes it back, and a revision does both. Totals are sums, so a batch is reduced to one signed
-row per group and committed as a folder of its own, and the totals are the sum of the folders.
+row per group and added to the stored totals, without a look at any other document.
 
-    <ledger>/deltas/<random name>/part-*.parquet
-    <ledger>/commits/<batch id>
-
-A batch exists from the moment that its commit file names its folder. Committing an id again does
-nothing, so a job that is retried or replayed never counts twice, in whatever order batches come.
+The new totals and the batch's id are published in one step. Committing an id again does nothing, so
+a job that is retried or replayed never counts twice, in whatever order batches come.
 """
 
-import uuid
 from collections.abc import Mapping
 from functools import reduce
-from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload.llm import bpe
 from caseload.llm.columns import word_count
-from caseload.sources.files import Location
+from caseload.operators.rows import small_frame
+from caseload.sources.merged import MergedTable
 
 GROUP = ("source", "lang", "tokenizer")
 WORDS = "words@ascii-space"
@@ -41,7 +37,9 @@ def count_tokens(docs: DataFrame, tokenizers: list[bpe.Tokenizer], text: str = "
     }
     by_version = F.create_map(*(part for v, count in counts.items() for part in (F.lit(v), count)))
     counted = docs.select("doc_id", "source", "lang", by_version.alias("counts"))
-    return counted.select("doc_id", "source", "lang", F.explode("counts").alias("tokenizer", "n_tokens"))
+    return counted.select(
+        "doc_id", "source", "lang", F.explode("counts").alias("tokenizer", "n_tokens")
+    )
 
 
 def _signed(counts: DataFrame, sign: int, kind: str) -> DataFrame:
@@ -57,19 +55,15 @@ def _signed(counts: DataFrame, sign: int, kind: str) -> DataFrame:
     )
 
 
-def _summed(changes: DataFrame) -> DataFrame:
-    return changes.groupBy(*GROUP).agg(*(F.sum(name).alias(name) for name in _MEASURES))
-
-
 class Ledger:
-    """The totals at a path."""
+    """The totals at a path. It has one writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.location = spark, Location(spark, path)
+        self._table = MergedTable(spark, path)
 
     def batches(self) -> list[str]:
-        """The ids of the committed batches."""
-        return [unquote(name.removeprefix("id=")) for name in self.location.names("commits/id=*")]
+        """The ids of the committed batches, in the order of their commits."""
+        return list(self._table.version().progress.get("batches", []))
 
     def commit(
         self,
@@ -78,7 +72,7 @@ class Ledger:
         deleted: DataFrame | None = None,
         revised: tuple[DataFrame, DataFrame] | None = None,
     ) -> bool:
-        """Apply a batch of changes, unless its id has been committed. Returns whether it was applied.
+        """Apply a batch of changes unless its id has been committed, and say whether it was.
 
         Each part has rows as from `count_tokens`. Null is a source, a language and a version like
         any other, a null count is 0, and repeated rows each count. A batch may be empty.
@@ -88,8 +82,8 @@ class Ledger:
             deleted: The counts with which documents were inserted that are now removed.
             revised: The counts of changed documents before and after. They may change groups.
         """
-        file = f"commits/id={quote(str(batch_id), safe='')}"
-        if self.location.names(file):
+        committed = self.batches()
+        if str(batch_id) in committed:
             return False
         before, after = revised or (None, None)
         parts = (
@@ -99,19 +93,16 @@ class Ledger:
             (after, 1, "revised_tokens"),
         )
         changes = [_signed(*part) for part in parts if part[0] is not None]
-        folder = f"deltas/{uuid.uuid4().hex}"
-        delta = _summed(reduce(DataFrame.union, changes or [self._nothing()]))
-        delta.write.parquet(f"{self.location}/{folder}")
-        return self.location.create_text(file, folder)
+        totals = reduce(DataFrame.unionByName, changes, self.totals()).groupBy(*GROUP)
+        totals = totals.agg(*(F.sum(name).alias(name) for name in _MEASURES))
+        self._table.replace(totals, {"batches": [*committed, str(batch_id)]})
+        return True
 
     def totals(self) -> DataFrame:
         """For each group: its `documents` and `tokens`, and what each kind of change contributed.
 
         A group whose documents were all deleted stays, with zeros. A new ledger has no rows.
         """
-        commits = self.location.names("commits/id=*")
-        folders = [f"{self.location}/{self.location.read_text(f'commits/{n}')}" for n in commits]
-        return _summed(self.spark.read.schema(_SCHEMA).parquet(*folders) if folders else self._nothing())
-
-    def _nothing(self) -> DataFrame:
-        return self.spark.createDataFrame([], _SCHEMA)
+        if self._table.exists():
+            return self._table.read()
+        return small_frame(self._table.spark, [], _SCHEMA)
