@@ -44,7 +44,9 @@ def fit(
     for _ in range(trees):
         drawn = np.flatnonzero(random.random(len(rows)) < row_share)
         chance = 1 / (1 + np.exp(-logits[drawn]))
-        features, bins, leaves = _grow(binned[drawn], labels[drawn] - chance, chance * (1 - chance), depth)
+        features, bins, leaves = _grow(
+            binned[drawn], labels[drawn] - chance, chance * (1 - chance), depth
+        )
         grown.append((features, edges[features, bins], rate * leaves))
         logits += Forest(*(part[None] for part in grown[-1])).logits(rows)
     return Forest(*map(np.stack, zip(*grown)))

@@ -279,7 +279,7 @@ def encode(
 
     Args:
         keep: Columns to carry along. The operator's own columns replace those of their names.
-        packed: Give `ids` as binary, in little-endian unsigned 32-bit integers, and not as an array.
+        packed: Give `ids` as little-endian unsigned 32-bit integers in a binary, not as an array.
         decoded: Also give `decoded`, the text that the ids decode to, in the same pass.
     """
     own = {"n_tokens": "long", "ids": "binary" if packed else "array<int>"}

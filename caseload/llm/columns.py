@@ -17,7 +17,7 @@ def word_count(name: str) -> Column:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with the value computed once per row, even if a lambda in `body` refers to it."""
+    """`body(value)`, with the value computed once per row even if a lambda refers to it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 

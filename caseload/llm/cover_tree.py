@@ -78,7 +78,7 @@ def build(points: np.ndarray, leaf_size: int) -> tuple[Node, np.ndarray]:
 def highest_score(
     product: np.ndarray, norm: np.ndarray, radius: np.ndarray, other_norm: np.ndarray, other_radius
 ) -> np.ndarray:
-    """The most that points of two balls can score, given the product and the norms of the centres."""
+    """The most that points of two balls can score, from the product and norms of the centres."""
     reach = radius * other_norm + other_radius * norm + radius * other_radius
     return product + reach + _ROUNDING * (reach + norm * other_norm)
 

@@ -56,7 +56,7 @@ def _sections(leaves: Column) -> Column:
 
 
 def merkle_tree(text: str) -> Column:
-    """The tree of a whole text column. A null text counts as empty, which is one blank paragraph."""
+    """The tree of each whole text. Null counts as empty, which is one blank paragraph."""
 
     def rooted(sections: Column) -> Column:
         root = _hash("root", F.array_join(sections.hash, ""))

@@ -112,7 +112,7 @@ def gradients(
 
 
 class Adam:
-    """Updates weights in place. Those named in `slow` move less, as they could memorise examples."""
+    """Updates weights in place. Those in `slow` move less, as they could memorise examples."""
 
     RATE, SLOW_RATE = 0.03, 0.0003
 

@@ -27,7 +27,7 @@ _SLICE_BYTES = 1 << 20
 
 
 def fit(examples: Iterable[tuple[str, str]]) -> Forest:
-    """Fit trees to pairs of HTML and main text. A block is main text if it is a line of that text."""
+    """Fit trees to pairs of HTML and main text, each line of which is a wanted block."""
     examples = list(examples)
     if not examples:
         raise CaseloadError("an extractor needs at least one labelled page to learn from")
@@ -54,7 +54,8 @@ def decode(nodes: Nodes, logits: np.ndarray) -> np.ndarray:
     """Which nodes to keep: the consistent choice with the highest sum of log-odds.
 
     Going up, each node learns the most that its subtree can gain if it is kept, for which at least
-    one child must be kept too. Going down, a kept node keeps its gaining children, or else its best.
+    one child must be kept too. Going down, a kept node keeps its gaining children, or else its
+    best.
     """
     parents, gains = nodes.parent.tolist(), logits.tolist()
     best_child = [-1] * len(gains)

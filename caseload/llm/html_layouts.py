@@ -1,8 +1,8 @@
 """Invented pages whose main text is known, from which the default extractor learns.
 
 Each page draws its regions, their order and nesting, and how plainly they are marked: by semantic
-tags, by telling class names, or not at all. Words are random letters, so that nothing can be learned
-from them, and clutter is often longer and more prose-like than the article.
+tags, by telling class names, or not at all. Words are random letters, so that nothing can be
+learned from them, and clutter is often longer and more prose-like than the article.
 """
 
 import random
@@ -10,7 +10,9 @@ from collections.abc import Iterator
 
 from caseload.llm.html_nodes import STEMS
 
-_SEMANTIC_TAGS = {"header": "header", "footer": "footer", "menu": "nav", "sidebar": "aside", "form": "form"}
+_SEMANTIC_TAGS = {
+    "header": "header", "footer": "footer", "menu": "nav", "sidebar": "aside", "form": "form"
+}
 
 
 class _Page:
@@ -28,7 +30,9 @@ class _Page:
         return range(self.random.randint(least, most))
 
     def words(self, least: int, most: int) -> str:
-        letters = "".join(self.random.choices("bdeiklmnorstu   ", k=6 * len(self.some(least, most))))
+        letters = "".join(
+            self.random.choices("bdeiklmnorstu   ", k=6 * len(self.some(least, most)))
+        )
         return " ".join(letters.split()) or "k"
 
     def prose(self, most: int = 8) -> str:
@@ -62,7 +66,8 @@ class _Page:
             inner = f"<{site}>{self.random.choice([self.link(), self.words(1, 4)])}</{site}>"
             inner += self.blurb(1) * self.chance(0.4) + self.clutter("menu") * self.chance(0.6)
         elif kind in ("menu", "sharing"):
-            inner = self.links() if kind == "menu" or not marked or self.chance(0.7) else self.words(2, 6)
+            linked = kind == "menu" or not marked or self.chance(0.7)
+            inner = self.links() if linked else self.words(2, 6)
         elif kind == "sidebar":
             parts = [self.links(9), self.blurb(5), self.teasers(), self.clutter("advert")]
             inner = heading + "".join(self.random.sample(parts, len(self.some(1, 3))))
@@ -74,12 +79,15 @@ class _Page:
         else:
             inner = self.blurb(4) + self.blurb() * self.chance(0.2)
             inner += self.links() * self.chance(0.5) if kind == "footer" else ""
-            inner += f"<button>{self.words(1, 2)}</button>" * (kind == "notice" and self.chance(0.5))
+            button = f"<button>{self.words(1, 2)}</button>"
+            inner += button * (kind == "notice" and self.chance(0.5))
         return self.region(kind, inner, marked)
 
     def teasers(self) -> str:
         tag = "article" if self.chance(0.3 * self.semantic) else "div"
-        return "".join(f"<{tag}><h4>{self.link(8)}</h4>{self.blurb(2)}</{tag}>" for _ in self.some(2, 4))
+        return "".join(
+            f"<{tag}><h4>{self.link(8)}</h4>{self.blurb(2)}</{tag}>" for _ in self.some(2, 4)
+        )
 
     def comments(self) -> str:
         tag = "article" if self.chance(0.3 * self.semantic) else self.random.choice(["div", "li"])
@@ -87,7 +95,8 @@ class _Page:
         own, body = (own, body) if self.chance(self.named) else ("", "")
         author = self.random.choice([self.link, lambda: self.words(1, 3)])
         return "".join(
-            f'<{tag} class="{own}"><div>{author()}</div><p class="{body}">{self.prose(7)}</p></{tag}>'
+            f'<{tag} class="{own}"><div>{author()}</div>'
+            f'<p class="{body}">{self.prose(7)}</p></{tag}>'
             for _ in self.some(1, 6)
         )
 
@@ -108,7 +117,8 @@ class _Page:
         if draw < 0.77:
             return self.kept(self.random.choice(["h2", "h3"]), self.words(1, 8))
         if draw < 0.82:
-            return f"<ul>{''.join(self.kept('li', self.words(2, 14), 0.1) for _ in self.some(2, 5))}</ul>"
+            items = (self.kept("li", self.words(2, 14), 0.1) for _ in self.some(2, 5))
+            return f"<ul>{''.join(items)}</ul>"
         if draw < 0.85:
             return f"<blockquote>{self.kept('p', self.prose(3))}</blockquote>"
         if draw < 0.87:
@@ -119,21 +129,27 @@ class _Page:
         if draw < 0.92:
             self.main_text += (lines := [self.prose(4) for _ in self.some(1, 4)])
             return f"<div>{'<br>'.join(lines)}</div>"
-        kinds = ["advert", "advert", "sidebar", "sharing", "form", "notice"] if marked else ["sharing"]
-        return self.clutter(self.random.choice(kinds), marked)
+        kinds = ["advert", "advert", "sidebar", "sharing", "form", "notice"]
+        return self.clutter(self.random.choice(kinds if marked else ["sharing"]), marked)
 
     def article(self) -> str:
-        tag = self.random.choice(["article", "article", "main"]) if self.chance(self.semantic) else "div"
+        tags = ["article", "article", "main"]
+        tag = self.random.choice(tags) if self.chance(self.semantic) else "div"
         name = self.random.choice(STEMS["article"].split()) if self.chance(self.named * 0.8) else ""
         marked = bool(self.semantic or self.named)
-        title = self.kept(self.random.choice(["h1"] * 9 + ["h2"]), self.words(1, 12)) if self.chance(0.9) else ""
+        title = ""
+        if self.chance(0.9):
+            title = self.kept(self.random.choice(["h1"] * 9 + ["h2"]), self.words(1, 12))
         if title and (tag != "div" or name) and self.chance(0.15):
             title = self.region("header", title)
         most = self.random.choice([1, 4, 12, 12, 40] if tag != "div" or name else [6, 12, 25])
         blocks = [self.kept(self.paragraph, self.prose(10))]
         blocks += [self.article_block(marked) for _ in self.some(0 if marked else 2, most)]
         if self.chance(0.15):
-            blocks = [f"<section>{''.join(blocks[at : at + 3])}</section>" for at in range(0, len(blocks), 3)]
+            blocks = [
+                f"<section>{''.join(blocks[at : at + 3])}</section>"
+                for at in range(0, len(blocks), 3)
+            ]
         body = "".join(blocks)
         body = self.region("article", body) if self.chance(0.3) else body
         closing = [k for k in ("sharing", "footer", "comments") if marked and self.chance(0.15)]
@@ -141,7 +157,9 @@ class _Page:
         return f'<{tag} class="{name}">{title}{body}</{tag}>'
 
     def optional(self, **chances: float) -> str:
-        return "".join(self.clutter(kind) for kind, chance in chances.items() if self.chance(chance))
+        return "".join(
+            self.clutter(kind) for kind, chance in chances.items() if self.chance(chance)
+        )
 
     def html(self) -> str:
         middle = self.optional(menu=0.15, advert=0.2) + self.article()

@@ -41,7 +41,10 @@ STEMS = {
 }
 _WHOLE_WORDS = {"ad", "ads", "form", "tags", "rail"}
 _NAMING = {"class", "id", "role", "itemprop", "aria-label"}
-_UNSEEN = set("script style title template noscript iframe svg object select textarea video audio".split())
+_UNSEEN = {
+    "audio", "iframe", "noscript", "object", "script", "select", "style", "svg", "template",
+    "textarea", "title", "video",
+}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # An element that is left open ends where one of these starts.
 _ENDED_BY = {
@@ -165,7 +168,9 @@ class _TreeBuilder(HTMLParser):
 
     def _add(self, marks: int, link_chars: int = 0, text: str = "") -> int:
         parent = self.stack[(self.unseen_depth or len(self.stack)) - 1][1]
-        self.rows.append([parent, len(self.rows) + 1, self.rows[parent][2] + 1, marks, link_chars, text])
+        self.rows.append(
+            [parent, len(self.rows) + 1, self.rows[parent][2] + 1, marks, link_chars, text]
+        )
         return len(self.rows) - 1
 
     def _push(self, tag: str, node: int) -> None:
@@ -203,14 +208,14 @@ def parse(pages: Iterable[str]) -> Nodes:
     """The nodes of one or more pages. What a browser would not show has none."""
     builder = _TreeBuilder()
     for html in pages:
-        builder.add_page(html.removeprefix("﻿"))
+        builder.add_page(html.removeprefix("\ufeff"))
     *numbers, text = zip(*builder.rows)
     parent, *others = (np.array(column, np.int64) for column in numbers)
     return Nodes(np.flatnonzero(parent == np.arange(len(parent))), parent, *others, list(text))
 
 
 def features(nodes: Nodes) -> np.ndarray:
-    """One row per node: its tag and names, its subtree, its ancestors, its siblings and its page."""
+    """One row per node: its tag and names, and its subtree, ancestors, siblings and page."""
     count, parent = len(nodes.parent), nodes.parent
     place, page = np.arange(count), np.cumsum(nodes.depth == 0) - 1
     root, grandparent = nodes.roots[page], parent[parent]
@@ -221,7 +226,8 @@ def features(nodes: Nodes) -> np.ndarray:
 
     own_chars = np.fromiter(map(len, nodes.text), np.int64, count)
     stops = np.fromiter((text.count(".") + text.count(",") for text in nodes.text), np.int64, count)
-    chars, blocks, plain = below(own_chars), below(own_chars > 0), below(own_chars - nodes.link_chars)
+    chars, blocks = below(own_chars), below(own_chars > 0)
+    plain = below(own_chars - nodes.link_chars)
     link_share = 1 - (plain + 1) / (chars + 1)
     block_chars = chars / np.maximum(blocks, 1)
     page_share = plain / np.maximum(plain[root], 1)
@@ -237,7 +243,8 @@ def features(nodes: Nodes) -> np.ndarray:
     named_article = marked(_BITS["named article"]) & clear
 
     # The core is the element whose own paragraphs hold the most text.
-    holder = np.where(marked(_BITS["paragraph"] | _BITS["box"])[parent] & (blocks[parent] == 1), grandparent, parent)
+    is_paragraph = marked(_BITS["paragraph"] | _BITS["box"]) & (blocks == 1)
+    holder = np.where(is_paragraph[parent], grandparent, parent)
     held = np.bincount(holder, (own_chars - nodes.link_chars) * clear, count)
     core = np.zeros(count, bool)
     core[np.lexsort((-held, page))[nodes.roots]] = True
@@ -248,7 +255,8 @@ def features(nodes: Nodes) -> np.ndarray:
     order = order[nodes.depth[order] > 0]
     siblings = parent[order[1:]] == parent[order[:-1]]
     previous, following = place.copy(), place.copy()
-    previous[order[1:][siblings]], following[order[:-1][siblings]] = order[:-1][siblings], order[1:][siblings]
+    elder, younger = order[:-1][siblings], order[1:][siblings]
+    previous[younger], following[elder] = elder, younger
     _, kind, alike = np.unique(parent << 32 | nodes.marks, return_inverse=True, return_counts=True)
     children = np.bincount(parent[order], minlength=count)
 

@@ -25,7 +25,7 @@ class Recipe:
     """How to mix.
 
     Attributes:
-        weights: Positive whole weights, dealt in turn to the sources in code point order, null last.
+        weights: Positive integers, dealt in turn to the sources by code point, null last.
         budget: The words to take, as a multiple of all words.
         epochs: The most times that a document is taken.
         seed: Decides the shuffle, and with it which documents a source gives.
@@ -43,14 +43,16 @@ class Recipe:
 
 @dataclass(frozen=True)
 class Mix:
-    """A planned mix. An entry stands for the `rows` that are equal in id, source and text.
+    """A planned mix. An entry stands for all rows that are equal in id, source and text.
 
     Attributes:
-        entries: `entry`, `doc_id`, `source`, `rows`, `size`, `source_size` and `target`.
+        rows: The `entry`, `doc_id`, `source` and `size` of each row.
+        entries: The `source_size` and `target` of each `entry`.
         schedule: Each taken copy of an `entry`, with its `epoch`, its `finish` time, and `words`,
             the size of the mix up to and including it, by which a reader can order the mix.
     """
 
+    rows: DataFrame
     entries: DataFrame
     schedule: DataFrame
 
@@ -61,8 +63,7 @@ class Mix:
     def report(self) -> DataFrame:
         """For each row: `doc_id`, `size`, `source_size`, `target`, words `taken`, and `source`."""
         taken = (F.coalesce("copies", F.lit(0)) * F.col("size")).alias("taken")
-        each_row = F.explode(F.sequence(F.lit(1), "rows"))
-        joined = self.entries.join(self.copies(), "entry", "left").withColumn("row", each_row)
+        joined = self.rows.join(self.entries.join(self.copies(), "entry", "left"), "entry")
         return joined.select("doc_id", "size", "source_size", "target", taken, "source")
 
 
@@ -86,14 +87,15 @@ def plan(docs: DataFrame, recipe: Recipe = Recipe(), text: str = "text") -> Mix:
     sized = docs.select(
         _entry(text).alias("entry"), "doc_id", "source", word_count(text).alias("size")
     )
-    entries = sized.groupBy(*sized.columns).agg(F.count("*").alias("rows"))
-    entries = entries.withColumns({"words": F.expr("rows * size"), "queue": _queue("source")})
-    entries = scratch.materialize(entries, "entries")
-    sources, budget = _sources(entries, recipe)
+    sized = scratch.materialize(sized, "sizes")
+    entries = sized.groupBy(
+        "entry", _queue("source").alias("queue")
+    ).agg(F.sum("size").alias("words"))
+    sources, budget = _sources(sized, recipe)
 
     shuffled = entries.withColumn("ticket", F.xxhash64("entry", F.lit(recipe.seed)))
     lined_up = running_sums(shuffled, ["queue", "ticket", "entry"], {"place": F.col("words")})
-    hot = skew.hot_keys(entries, ["queue"])
+    hot = skew.hot_keys(sized.select(_queue("source").alias("queue")), ["queue"])
     queued = skew.join(lined_up, sources, ["queue"], "inner", ["entry"], hot)
     queued = scratch.materialize(queued, "queued")
 
@@ -106,8 +108,11 @@ def plan(docs: DataFrame, recipe: Recipe = Recipe(), text: str = "text") -> Mix:
     )
     ordered = running_sums(copies, ["finish", "ticket", "entry", "epoch"], {"mix": F.col("words")})
     return Mix(
-        queued.select("entry", "doc_id", "source", "rows", "size", "source_size", "target"),
-        ordered.where(F.col("mix") <= budget).selectExpr("entry", "epoch", "finish", "mix AS words"),
+        sized,
+        queued.select("entry", "source_size", "target"),
+        ordered.where(F.col("mix") <= budget).selectExpr(
+            "entry", "epoch", "finish", "mix AS words"
+        ),
     )
 
 
@@ -116,9 +121,9 @@ def _queue(source: str) -> Column:
     return F.coalesce(F.concat(F.lit("+"), F.col(source).cast("string")), F.lit("-"))
 
 
-def _sources(entries: DataFrame, recipe: Recipe) -> tuple[DataFrame, float]:
-    """Each `queue` with its `weight`, `source_size`, `source_start` and `target`, and the budget."""
-    sizes = entries.groupBy("queue").agg(F.sum("words").alias("source_size"))
+def _sources(rows: DataFrame, recipe: Recipe) -> tuple[DataFrame, float]:
+    """Each `queue` with its `weight`, `source_size`, `source_start` and `target`; the budget."""
+    sizes = rows.groupBy(_queue("source").alias("queue")).agg(F.sum("size").alias("source_size"))
     ranked = running_sums(sizes, ["queue"], {"rank": F.lit(1), "end": F.col("source_size")})
     weight = F.lit(list(recipe.weights))[(F.col("rank") - 1) % len(recipe.weights)]
     weighted = ranked.select(

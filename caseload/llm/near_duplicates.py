@@ -129,10 +129,13 @@ def without_near_duplicates(
 ) -> DataFrame:
     """One row of each class of `near_duplicates`, with all its columns.
 
-    Of kept rows that share an id, the one with the greatest text stays. Rows without an id all stay.
+    Of kept rows that share an id, the one with the greatest text stays. Rows without an id all
+    stay.
     """
     classes = near_duplicates(docs, similarity, text).where(F.col("doc_id").isNotNull())
-    counted = classes.groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n"))
+    counted = classes.groupBy("doc_id").agg(
+        F.bool_and("kept").alias("kept"), F.count("*").alias("n")
+    )
     marked = scratch.materialize(counted.where("NOT kept OR n > 1"), "dropped")
     repeated = marked.where("kept").select("doc_id")
     alone = docs.join(marked.select("doc_id"), "doc_id", "anti").select(*docs)
@@ -204,7 +207,9 @@ def _components(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -
     repeated = sets.where("copies > 1").select("digest", "first")
     copies = sketches.select("digest", "doc_id")
     copies = skew.join(copies, repeated, ["digest"], "inner", ["doc_id"]).select("first", "doc_id")
-    signatures = sets.selectExpr("first AS doc_id", "signature", "1 + n_shingles div 1000 AS weight")
+    signatures = sets.selectExpr(
+        "first AS doc_id", "signature", "1 + n_shingles div 1000 AS weight"
+    )
 
     members = scratch.materialize(_shared_buckets(signatures, similarity), "members")
     contested = members.select("doc_id").distinct()
@@ -231,7 +236,9 @@ def _shared_buckets(signatures: DataFrame, similarity: Similarity) -> DataFrame:
     width = 2 * similarity.band_rows
     band = F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1)))
     key = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width))
-    banded = signatures.withColumn("band", band).select("doc_id", "weight", "band", key.alias("bucket"))
+    banded = signatures.withColumn("band", band).select(
+        "doc_id", "weight", "band", key.alias("bucket")
+    )
     shared = (
         banded.groupBy("bucket")
         .agg(F.min("doc_id").alias("first"), F.count("*").alias("members"))
@@ -316,7 +323,8 @@ def _bridges(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
 
     def shortlist(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, (band, i, j) in enumerate(zip(*batch.select(["band", "i", "j"]).to_pydict().values())):
+            places = zip(*(batch[name].to_pylist() for name in ("band", "i", "j")))
+            for row, (band, i, j) in enumerate(places):
                 sides = [batch[side][row].values for side in ("left", "right")[: 1 + (i != j)]]
                 members = pa.Table.from_struct_array(pa.concat_arrays(sides))
                 pairs = _open_pairs(band, members, len(sides[0]), i == j, similarity, least)
@@ -324,21 +332,27 @@ def _bridges(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
                     tile = batch.select([*_TILE, "band"]).take(np.full(len(used), row))
                     member = members.take(used).combine_chunks().to_batches()[0]
                     columns = [*tile.columns, *member.columns, pa.array(used >= len(sides[0]))]
-                    yield pa.record_batch(columns, [*tile.column_names, *member.column_names, "right"])
+                    yield pa.record_batch(
+                        columns, [*tile.column_names, *member.column_names, "right"]
+                    )
 
     def verify_tile(members: pa.Table) -> pa.Table:
         members = members.sort_by("right")
         band, i, j = (members[name][0].as_py() for name in ("band", "i", "j"))
         left = len(members) - np.count_nonzero(members["right"].to_numpy())
-        return _spanning_links(members, _open_pairs(band, members, left, i == j, similarity, least), similarity)
+        pairs = _open_pairs(band, members, left, i == j, similarity, least)
+        return _spanning_links(members, pairs, similarity)
 
-    schema = "bucket long, i long, j long, band int, doc_id long, component long, signature binary, right boolean"
+    schema = (
+        "bucket long, i long, j long, band int, doc_id long, component long, signature binary,"
+        " right boolean"
+    )
     shortlisted = tiles.mapInArrow(shortlist, schema).join(texts, "doc_id")
     return shortlisted.groupBy(*_TILE).applyInArrow(verify_tile, "a long, b long")
 
 
 def _spanning_links(members: pa.Table, pairs: np.ndarray, similarity: Similarity) -> pa.Table:
-    """Of pairs sorted by their first member, the links that each join two classes for the first time.
+    """Of pairs sorted by their first member, the links that join classes not yet joined.
 
     A member's hashed set is intersected with those of all its partners at once. What reaches the
     threshold is then confirmed on the shingles themselves.

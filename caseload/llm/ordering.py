@@ -13,7 +13,8 @@ def running_sums(df: DataFrame, order: Sequence[str], sums: Mapping[str, Column]
     """Add running sums of integers, each row included, along columns that order the rows totally.
 
     The rows are range-sorted and summed within each range, and every range is then told the total
-    of those before it. Ranges come from a sample, so they are stored, to be the same for all readers.
+    of those before it. Ranges come from a sample, so they are stored, to be the same for all
+    readers.
     """
     ranges = df.repartitionByRange(shuffle_partitions(df), *order)
     ranges = scratch.materialize(ranges.withColumn("_range", F.spark_partition_id()), "ranges")

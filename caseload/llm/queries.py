@@ -74,7 +74,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pages = folder.as_written(spark, data_dir, "pages")
     number = F.regexp_extract("url", r"://[^?#]*/([0-9]+)(\.\w+|/)?([?#]|\z)", 1).try_cast("long")
-    marks = labels(spark, data_dir).select("doc_id", F.expr("toxic = 1 OR quality = 0").alias("bad"))
+    marks = labels(spark, data_dir).select(
+        "doc_id", F.expr("toxic = 1 OR quality = 0").alias("bad")
+    )
     outcomes = pages.select("url", number.alias("doc_id")).join(marks, "doc_id")
     return url_filter.judge(pages, url_filter.reputation(outcomes, URL_POLICY), URL_POLICY)
 

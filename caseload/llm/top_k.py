@@ -86,7 +86,9 @@ def search(
     queries, query_count, query_width = _usable(queries, "queries")
     data, count, width = _usable(data, "vectors")
     if not count or not query_count:
-        return data.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+        return data.sparkSession.createDataFrame(
+            [], "query_id long, rank int, vec_id long, score long"
+        )
     width = max(width, query_width)
     sample = data.orderBy(F.xxhash64("id"), "id").limit(blocking.sample_rows).toArrow()
     sample = _matrix(sample["vector"], width)

@@ -225,7 +225,7 @@ def train(
     most_toxic: int = 1500,
     most_bytes: int = 16 << 20,
 ) -> ToxicityModel:
-    """Fit a model to the `text` of a bounded sample of the `docs` that `labels` marks `toxic` 0 or 1.
+    """Fit a model to the `text` of a bounded sample of the `docs` that `labels` marks `toxic`.
 
     Both tables are matched by `doc_id`. Null ids and labels are ignored, an id with both labels is
     toxic, and a text that is repeated counts once. Without examples of both kinds, as for empty

@@ -90,8 +90,8 @@ def _located(pages: DataFrame, policy: Policy, *others: str | Column) -> DataFra
 def _prior_strength(groups: DataFrame) -> float:
     """The beta prior's weight in pages, by the moments of the groups around their `prior` rates.
 
-    With n pages and an intra-class correlation rho, a group's count of bad pages has 1 + (n - 1) rho
-    times the binomial variance, and the prior is worth 1 / rho - 1 pages.
+    With n pages and an intra-class correlation rho, a group's count of bad pages has 1 + (n - 1)
+    rho times the binomial variance, and the prior is worth 1 / rho - 1 pages.
     """
     spread = F.expr("pow(bad - pages * prior, 2) / (pages * prior * (1 - prior)) - 1")
     excess, room = groups.where("pages > 1").agg(F.sum(spread), F.sum(F.col("pages") - 1)).first()
@@ -112,17 +112,18 @@ def reputation(outcomes: DataFrame, policy: Policy = Policy()) -> DataFrame:
     sites = labelled.groupBy(*_LEVELS).agg(
         F.count("*").alias("pages"), F.count_if(F.col("bad").cast("boolean")).alias("bad")
     )
-    sites = scratch.materialize(sites.withColumn("all", F.lit("")), "sites")
-    counts = F.coalesce(F.sum("pages"), F.lit(0)).alias("pages"), F.coalesce(F.sum("bad"), F.lit(0))
-    counts = counts[0], counts[1].alias("bad")
+    sites, count = scratch.materialize_counted(sites.withColumn("all", F.lit("")), "sites")
+    counts = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("pages", "bad")]
     above = sites.agg(*counts).selectExpr(
         "'all' AS level", "'' AS name", "pages", "bad + 1D AS alpha", "pages - bad + 1D AS beta"
     )
     levels = []
     for parent, level in zip(("all", *_LEVELS), _LEVELS):
-        groups = sites.groupBy(F.col(parent).alias("parent"), F.col(level).alias("name")).agg(*counts)
+        groups = sites.groupBy(
+            F.col(parent).alias("parent"), F.col(level).alias("name")
+        ).agg(*counts)
         priors = above.selectExpr("name AS parent", "alpha / (alpha + beta) AS prior")
-        hot = skew.hot_keys(groups, ["parent"])
+        hot = skew.hot_keys(groups, ["parent"], count)
         groups = skew.join(groups, priors, ["parent"], "inner", ["name"], hot)
         groups = scratch.materialize(groups, level)
         strength = _prior_strength(groups)
@@ -156,11 +157,15 @@ def _fitting_rule(rules: Sequence[Rule]) -> Column:
         by_host.setdefault(rule.host.lower(), []).append(entry)
     if not by_host:
         return F.lit(None).cast("struct<name: string, verdict: string>")
-    table = F.create_map(*(part for h, found in by_host.items() for part in (F.lit(h), F.array(*found))))
+    table = F.create_map(
+        *(part for h, found in by_host.items() for part in (F.lit(h), F.array(*found)))
+    )
     deepest = max(host.count(".") for host in by_host) + 1
     endings = F.array(*(F.substring_index("host", ".", -n) for n in range(1, deepest + 1)))
     on_host = F.flatten(F.array_compact(F.transform(endings, lambda e: F.try_element_at(table, e))))
-    return let(F.col("path"), lambda p: F.array_max(F.filter(on_host, lambda r: p.startswith(r.path))))
+    return let(
+        F.col("path"), lambda p: F.array_max(F.filter(on_host, lambda r: p.startswith(r.path)))
+    )
 
 
 def judge(
@@ -176,7 +181,7 @@ def judge(
     Repeated rows are each judged, an empty table gives no rows, and other columns are ignored.
     """
     located = _located(pages, policy, F.col(key).alias("key"))
-    names = scratch.materialize(located.select(*_LEVELS).distinct(), "hosts")
+    names, hosts = scratch.materialize_counted(located.select(*_LEVELS).distinct(), "hosts")
     mean = F.col("alpha") / (F.col("alpha") + F.col("beta"))
     # A name that has no labels gets the prior that the nearest known level above hands down.
     handed_down = F.struct(
@@ -184,15 +189,18 @@ def judge(
         F.coalesce(mean * F.col("strength"), "alpha").alias("alpha"),
         F.coalesce((1 - mean) * F.col("strength"), "beta").alias("beta"),
     )
-    known = names.withColumn("all", F.lit(""))
-    for level in ("all", *_LEVELS):
+    known = names
+    for level in _LEVELS:
         lookup = scores.where(F.col("level") == level).select(
             F.col("name").alias(level), handed_down.alias(f"of_{level}")
         )
-        hot = {} if level == "site" else skew.hot_keys(names.withColumn("all", F.lit("")), [level])
-        known = skew.join(known, lookup, [level], "left", ["site"], hot)
-    nearest = F.coalesce(*(f"of_{level}" for level in (*reversed(_LEVELS), "all")))
-    known = scratch.materialize(known.select("site", nearest.alias("of")).select("site", "of.*"), "of")
+        known = skew.join(
+            known, lookup, [level], "left", ["site"], skew.hot_keys(names, [level], hosts)
+        )
+    overall = scores.where("level = 'all'").select(handed_down).scalar()
+    nearest = F.coalesce(*(f"of_{level}" for level in reversed(_LEVELS)), overall)
+    known = known.select("site", nearest.alias("nearest")).select("site", "nearest.*")
+    known = scratch.materialize(known, "standing")
 
     judged = skew.join(located, known, ["site"], "inner", ["key", "path"]).withColumns(
         {

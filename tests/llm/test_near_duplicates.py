@@ -61,11 +61,14 @@ def test_large_groups_and_links_that_only_tiles_can_find(spark, as_if_large):
     texts += [span(0, 30, "copy")] * 100
     rows = list(enumerate(texts))
     similarity = Similarity(band_rows=2, tile=8)
-    assert_rows(near_duplicates.near_duplicates(table(spark, TEXTS, rows), similarity), brute_force(rows))
+    assert_rows(
+        near_duplicates.near_duplicates(table(spark, TEXTS, rows), similarity), brute_force(rows)
+    )
 
 
 def test_tiles_cover_each_pair_from_different_classes_once(spark):
-    members = [(0, 7, n, 0 if n < 40 else n // 2) for n in range(60)] + [(1, 8, n, 0) for n in range(9)]
+    members = [(0, 7, n, 0 if n < 40 else n // 2) for n in range(60)]
+    members += [(1, 8, n, 0) for n in range(9)]
     members = table(spark, "band int, bucket long, doc_id long, component long", members)
     members = members.withColumn("weight", F.lit(1))
     signatures = spark.range(60).select(F.col("id").alias("doc_id"), F.lit(b"").alias("signature"))
