@@ -1,8 +1,8 @@
 """From raw documents to token ids: drop toxic ones, drop near copies, mix the sources, and encode.
 
 Each stage takes all that the one before it kept. The first three return the columns of `documents`.
-Null and empty texts pass the two filters and have no words for the mix to take, an empty table stays
-empty, and further columns are carried along up to the last stage.
+Null and empty texts pass the two filters and have no words for the mix to take, an empty table
+stays empty, and further columns are carried along up to the last stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +28,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's `doc_id`, `source` and token `ids`, and a digest of the text that they decode to."""
+    """Each row's `doc_id`, `source` and token `ids`, and a digest of what they decode to."""
     encoded = bpe.encode(docs, bpe.load(), keep=("doc_id", "source"), decoded=True)
     return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
