@@ -12,6 +12,9 @@ Neither model is ever whole in one place, and neither has a cap:
    the commonest word arrives only once per slice.
 3. A shard adds up the counts, and answers each slice with the totals of its n-grams.
 4. Each slice is scored from its answers.
+
+With very many shards a slice would send each only a key or two. Questions then pass through relays,
+which add up those of some senders and divide them further, and the answers come back the same way.
 """
 
 from collections.abc import Iterator
@@ -43,7 +46,10 @@ _RESULT = (
 )
 # An n-gram's key is its hash, with the lowest bit set for a bigram and cleared for a word.
 _BIGRAM = np.uint64(1)
-_SHARD_BITS = 32
+_COUNTS = ("background", "target")
+# A shard is the first bits of a key. Keys are sent sorted, as the gaps between them.
+_QUESTIONS = "shard long, sender long, gaps binary, background binary, target binary"
+_ANSWERS = "shard long, sender long, background binary, target binary, vocabulary long"
 
 
 @dataclass(frozen=True)
@@ -125,50 +131,84 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[at : at + 1] for batch in batches for at in range(len(batch)))
 
 
-def _questions(stored: DataFrame, shards: int) -> DataFrame:
-    """For each slice and `shard`: the gaps between the sorted keys, and their counts there."""
+def _divided(sender: int, keys: np.ndarray, counts: list[np.ndarray], bits: int) -> pa.RecordBatch:
+    """Sorted keys and their counts, as one question for each shard of so many bits."""
+    shards, starts = np.unique(keys >> (64 - bits), return_index=True)
+    gaps = [np.diff(part, prepend=np.uint64(0)) for part in np.split(keys, starts[1:])]
+    parts = zip(("gaps", *_COUNTS), (gaps, *(np.split(values, starts[1:]) for values in counts)))
+    return pa.record_batch(
+        {"shard": shards.astype(np.int64), "sender": np.full(len(shards), sender)}
+        | {name: [pack(part) for part in own] for name, own in parts}
+    )
+
+
+def _questions(stored: DataFrame, bits: int) -> DataFrame:
+    """Each slice's n-grams, with how often they occur in it."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             grams = _grams(row)
             seen = np.stack([grams.word, grams.pair])
-            columns = {
-                "background": np.bincount(seen.ravel(), minlength=len(grams.keys)),
-                "target": np.bincount(seen[:, grams.in_target].ravel(), minlength=len(grams.keys)),
-            }
-            shard = ((grams.keys >> _SHARD_BITS) * np.uint64(shards)) >> _SHARD_BITS
-            used, starts = np.unique(shard, return_index=True)
-            gaps = [
-                np.diff(part, prepend=np.uint64(0)) for part in np.split(grams.keys, starts[1:])
+            counts = [
+                np.bincount(places.ravel(), minlength=len(grams.keys))
+                for places in (seen, seen[:, grams.in_target])
             ]
-            yield pa.record_batch(
-                {
-                    "shard": used.astype(np.int64),
-                    "slice": np.full(len(used), row["slice"][0].as_py()),
-                    "gaps": [pack(part) for part in gaps],
-                }
-                | {n: [pack(p) for p in np.split(v, starts[1:])] for n, v in columns.items()}
-            )
-
-    schema = "shard long, slice long, gaps binary, background binary, target binary"
-    return stored.drop("doc_ids").mapInArrow(ask, schema)
-
-
-def _answer(questions: pa.Table) -> pa.Table:
-    """The totals of each question's keys. The first answer also has the shard's distinct words."""
-    parts = [np.cumsum(unpack(gaps.as_py())) for gaps in questions["gaps"]]
-    ends = offsets_of([len(part) for part in parts])[1:-1]
-    keys, places = np.unique(np.concatenate(parts), return_inverse=True)
-    answers = questions.select(["shard", "slice"])
-    totals = {}
-    for name in ("background", "target"):
-        counts = np.concatenate([unpack(blob.as_py()) for blob in questions[name]])
-        totals[name] = np.bincount(places, counts.astype(np.float64))
-        packed = [pack(part) for part in np.split(totals[name][places], ends)]
-        answers = answers.append_column(name, [packed])
-    words = np.zeros(len(answers), np.int64)
-    words[0] = np.count_nonzero(totals["background"][(keys & _BIGRAM) == 0])
-    return answers.append_column("vocabulary", [words])
+            yield _divided(row["slice"][0].as_py(), grams.keys, counts, bits)
+
+    return stored.drop("doc_ids").mapInArrow(ask, _QUESTIONS)
+
+
+def _joined(rows: pa.Table, name: str) -> np.ndarray:
+    return np.concatenate([unpack(blob.as_py()) for blob in rows[name]]).astype(np.float64)
+
+
+class _Tally:
+    """The distinct `keys` of some questions, and the sums of their `counts`."""
+
+    def __init__(self, questions: pa.Table):
+        parts = [np.cumsum(unpack(gaps.as_py())) for gaps in questions["gaps"]]
+        self.askers = questions.select(["shard", "sender"])
+        self.ends = offsets_of([len(part) for part in parts])[1:-1]
+        self.keys, self.places = np.unique(np.concatenate(parts), return_inverse=True)
+        self.counts = [np.bincount(self.places, _joined(questions, name)) for name in _COUNTS]
+
+    def answers(self, totals: list[np.ndarray], vocabulary: int) -> pa.Table:
+        """The totals of each question's keys. The first answer also carries a count of words."""
+        answers = self.askers
+        for name, values in zip(_COUNTS, totals):
+            packed = [pack(part) for part in np.split(values[self.places], self.ends)]
+            answers = answers.append_column(name, [packed])
+        return answers.append_column("vocabulary", [[vocabulary] + [0] * (len(answers) - 1)])
+
+
+def _answers(questions: DataFrame, bits: int, final_bits: int, relay_bits: int) -> DataFrame:
+    """The stored answers to questions that are divided by `bits`, from shards of `final_bits`."""
+    finer = min(bits + relay_bits, final_bits)
+
+    def answer(asked: pa.Table) -> pa.Table:
+        tally = _Tally(asked)
+        words = np.count_nonzero(tally.counts[0][(tally.keys & _BIGRAM) == 0])
+        return tally.answers(tally.counts, words)
+
+    def pass_up(asked: pa.Table) -> pa.Table:
+        tally = _Tally(asked)
+        return pa.table(_divided(asked["relay"][0].as_py(), tally.keys, tally.counts, finer))
+
+    def pass_down(asked: pa.Table, answered: pa.Table) -> pa.Table:
+        totals = [_joined(answered.sort_by("shard"), name) for name in _COUNTS]
+        return _Tally(asked).answers(totals, sum(answered["vocabulary"].to_pylist()))
+
+    if bits == final_bits:
+        return scratch.materialize(
+            questions.groupBy("shard").applyInArrow(answer, _ANSWERS), "sums"
+        )
+    relay = F.pmod(F.xxhash64("sender"), F.lit(1 << (final_bits - bits)))
+    asked = scratch.materialize(questions.withColumn("relay", relay), "questions")
+    asked = asked.groupBy("shard", "relay")
+    answered = _answers(asked.applyInArrow(pass_up, _QUESTIONS), finer, final_bits, relay_bits)
+    answered = answered.withColumn("coarse", F.shiftright("shard", finer - bits))
+    both = asked.cogroup(answered.groupBy("coarse", "sender"))
+    return scratch.materialize(both.applyInArrow(pass_down, _ANSWERS), "sums")
 
 
 def _own_counts(grams: _Grams, places: np.ndarray) -> np.ndarray:
@@ -185,6 +225,7 @@ def cross_entropy_difference(
     smoothing: Smoothing = Smoothing(),
     slice_bytes: int = SLICE_BYTES,
     shard_tokens: int = 1_500_000,
+    relay_bits: int = 9,
 ) -> DataFrame:
     """Each row's `doc_id`, `n_tokens`, cross-entropies in bits a token, and their `difference`.
 
@@ -197,7 +238,8 @@ def cross_entropy_difference(
 
     Args:
         slice_bytes: About how much text a task handles at once.
-        shard_tokens: About how many tokens' n-grams a task adds up. Neither changes the result.
+        shard_tokens: About how many tokens' n-grams a task adds up.
+        relay_bits: A task sends to at most 2 to this power others. No size changes the result.
     """
     marked = docs.select(
         F.col("doc_id").cast("long"),
@@ -208,11 +250,9 @@ def cross_entropy_difference(
     tokens, target_tokens = stored.agg(F.sum("tokens"), F.sum("target_tokens")).first()
     if not tokens:
         return docs.sparkSession.createDataFrame([], _RESULT)
-    questions = _questions(stored, max(-(-tokens // shard_tokens), shuffle_partitions(docs)))
-    schema = "shard long, slice long, background binary, target binary, vocabulary long"
-    answers = scratch.materialize(
-        questions.groupBy("shard").applyInArrow(_answer, schema), "counts"
-    )
+    final_bits = max(tokens // shard_tokens, shuffle_partitions(docs) - 1, 1).bit_length()
+    bits = min(final_bits, relay_bits)
+    answers = _answers(_questions(stored, bits), bits, final_bits, relay_bits)
     vocabulary = answers.agg(F.sum("vocabulary")).first()[0]
 
     def score_slice(row: pa.Table, totals: pa.Table) -> pa.Table:
@@ -225,7 +265,7 @@ def cross_entropy_difference(
         background_mass = tokens - lengths[grams.document]
 
         def entropy(name: str, counted: np.ndarray | int, scale: np.ndarray | int) -> np.ndarray:
-            counts = np.concatenate([unpack(b.as_py()) for b in totals[name]]).astype(np.float64)
+            counts = _joined(totals, name)
             word = scale * (counts[grams.word] - counted * own_word) + smoothing.word
             word /= target_mass + smoothing.word * vocabulary
             pair = scale * (counts[grams.pair] - counted * own_pair) + smoothing.pair * word
@@ -244,5 +284,5 @@ def cross_entropy_difference(
             }
         )
 
-    both = stored.groupBy("slice").cogroup(answers.drop("vocabulary").groupBy("slice"))
+    both = stored.groupBy("slice").cogroup(answers.drop("vocabulary").groupBy("sender"))
     return both.applyInArrow(score_slice, _RESULT)

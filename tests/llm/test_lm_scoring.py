@@ -57,6 +57,7 @@ def test_unmarked_documents_like_the_target_score_lowest_however_the_work_is_cut
         F.col("source") == "marked",
         slice_bytes=2000,
         shard_tokens=300,
+        relay_bits=2,
     ).collect()
     assert_rows(scores, brute_force(rows, "marked"))
     alike, other = ([row.difference for row in scores if row.doc_id % 3 == n] for n in (1, 2))
