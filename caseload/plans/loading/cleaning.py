@@ -133,9 +133,11 @@ def prepare_table(export: DataFrame, layout: Layout = NOTIFICATIONS) -> Prepared
     decisions = evaluated(profile.sparse_decisions(nulls, layout.max_null_pct, layout.protected))
     dropped = profile.dropped_columns(decisions)
 
+    kept = [name for name in raw.columns if name not in dropped]
     if layout.sequence not in raw.columns:
+        # Audits and models name a stored row by this column, for which its hash serves too.
         raw = raw.withColumn(layout.sequence, precedence(raw, layout))
-    kept = [name for name in map(str.lower, export.columns) if name not in dropped]
+        kept.insert(0, layout.sequence)
     cleaned = clean_records(_convert_admitted(raw, layout), layout)
     return Prepared(select_columns(cleaned, kept), decisions, dropped)
 

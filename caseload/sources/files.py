@@ -34,7 +34,7 @@ class Location:
 
     def has(self, relative: str) -> bool:
         """Whether this is a folder with an entry of that name."""
-        return self._fs.exists(self._child(relative))
+        return not self.is_file() and self._fs.exists(self._child(relative))
 
     def count(self, pattern: str) -> int:
         """How many entries below this folder match a pattern, without fetching them."""

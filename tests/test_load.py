@@ -175,6 +175,7 @@ def test_an_export_without_a_sequence_gives_the_same_survivors_every_time(spark,
     one, other = (cleaning.prepare_table(export.repartition(n), layout).rows for n in (1, 5))
     assert_rows(one, other.collect())
     assert one.where("nu_notific = 'n01'").count() == 1
+    assert one.select("src_seq").distinct().count() == one.count()
 
 
 def test_the_audit_describes_what_the_load_stored(spark, sample_dir):
