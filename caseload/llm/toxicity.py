@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseload.llm import gru
@@ -41,6 +41,7 @@ _ODDS_STEPS = np.arange(0.0, 5.0, 1.0, dtype=np.float32)
 _SMOOTHING = 3.0
 _LEAST_EXAMPLES_TO_EMBED = 5
 _WINDOWS_AT_ONCE = 1024
+_EXAMPLE_SLICE_BYTES = 1 << 20
 _BATCH, _TOXIC_IN_BATCH = 96, 24
 _WORD_DROPOUT, _LABEL_NOISE = 0.5, 0.1
 
@@ -77,7 +78,7 @@ def _grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = bytes_of(pc.binary_join_element_wise(next(marks), words, *marks))
     counts = np.diff(offsets) - 3
     grams = np.ndarray(len(data) - 3, "<u4", data, strides=(1,))[runs(offsets[:-1], counts)]
-    return (scramble(grams.astype(np.uint64)) % _GRAM_BUCKETS).astype(np.int32), offsets_of(counts)
+    return (scramble(grams.astype(np.uint64)) % _GRAM_BUCKETS).astype(np.int16), offsets_of(counts)
 
 
 def _mean_rows(table: np.ndarray, rows: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -128,37 +129,51 @@ class _Trainer:
     """Multiple-instance learning: a document's label is charged to its highest-scoring window."""
 
     def __init__(self, texts: pa.Array, toxic: np.ndarray, seed: int):
-        self.random = np.random.default_rng(seed)
-        self.read, self.toxic = _read(texts), toxic
-        self.text_of = np.repeat(np.arange(len(toxic)), np.diff(self.read.window_offsets))
-        size = len(self.read.hashes)
-        self.seen = np.zeros((2, size), np.int32)
-        for label, windows in zip(toxic, np.split(self.read.windows, self.read.window_offsets[1:])):
+        self.random, self.toxic = np.random.default_rng(seed), toxic
+        self._read_examples(texts)
+        self.text_of = np.repeat(np.arange(len(toxic)), np.diff(self.window_offsets))
+        examples = list(zip(toxic, np.split(self.windows, self.window_offsets[1:])))
+        self.seen = np.zeros((2, len(self.hashes)), np.int32)
+        for label, windows in examples:
             self.seen[label, windows.ravel()] += 1
         self.share = self.seen[1].sum() / self.seen.sum()
         embedded = self.seen.sum(axis=0) >= _LEAST_EXAMPLES_TO_EMBED
         self.rows = np.where(embedded, np.cumsum(embedded), 0).astype(np.int32)
         # A word's odds are taken without the example in hand, as they will be for a new text.
         self.odds_without = np.stack([self.odds(1, 0), self.odds(0, 1)])
-
-        strongest = self.odds_without[toxic[self.text_of, None], self.read.windows].max(axis=1)
-        self.suspect = np.lexsort((-strongest, self.text_of))[self.read.window_offsets[:-1]]
+        self.suspect = self.window_offsets[:-1] + [
+            self.odds_without[label, windows].max(axis=1).argmax() for label, windows in examples
+        ]
         self.weights = gru.initial(2 * _EMBEDDING + len(_ODDS_STEPS), _HIDDEN, self.random) | {
             "words": np.zeros((embedded.sum() + 1, _EMBEDDING), np.float32),
             "grams": np.zeros((_GRAM_BUCKETS, _EMBEDDING), np.float32),
         }
 
+    def _read_examples(self, texts: pa.Array) -> None:
+        """Read a slice at a time, which takes far less memory, and unite the slices' words."""
+        parts = [_read(texts[rows]) for rows in slices(texts, _EXAMPLE_SLICE_BYTES)]
+        self.hashes, firsts, united = np.unique(
+            np.concatenate([part.hashes for part in parts]), return_index=True, return_inverse=True
+        )
+        self.padding = united[-1]
+        renamed = np.split(united.astype(np.int32), np.cumsum([len(p.hashes) for p in parts]))
+        self.windows = np.concatenate([names[part.windows] for names, part in zip(renamed, parts)])
+        self.window_offsets = offsets_of(np.concatenate([np.diff(p.window_offsets) for p in parts]))
+        self.grams = np.concatenate([part.grams for part in parts])
+        counts = np.concatenate([np.diff(part.gram_offsets) for part in parts])
+        self.gram_starts, self.gram_counts = offsets_of(counts)[firsts], counts[firsts]
+
     def odds(self, fewer_clean: int = 0, fewer_toxic: int = 0) -> np.ndarray:
         """How much likelier than usual an example is toxic if it has a word, on a log scale."""
         clean, toxic = np.maximum(self.seen - np.array([[fewer_clean], [fewer_toxic]]), 0)
         odds = np.log((toxic / self.share + _SMOOTHING) / (clean / (1 - self.share) + _SMOOTHING))
-        odds[-1] = 0
+        odds[self.padding] = 0
         return odds.astype(np.float32)
 
     def fit(self, steps: int) -> None:
         optimiser = gru.Adam(self.weights, slow=("words", "grams"))
         clean, toxic = np.flatnonzero(self.toxic == 0), np.flatnonzero(self.toxic == 1)
-        offsets = self.read.window_offsets
+        offsets = self.window_offsets
         for step in range(steps):
             texts = np.append(
                 self.random.choice(clean, _BATCH - _TOXIC_IN_BATCH),
@@ -173,10 +188,10 @@ class _Trainer:
 
     def _inputs(self, windows: np.ndarray) -> tuple[np.ndarray, ...]:
         """The network's inputs, and the embedding rows that went into them."""
-        words = self.read.windows[windows].T
+        words = self.windows[windows].T
         distinct, inverse = np.unique(words, return_inverse=True)
-        counts = self.read.gram_offsets[distinct + 1] - self.read.gram_offsets[distinct]
-        grams = self.read.grams[runs(self.read.gram_offsets[distinct], counts)]
+        counts = self.gram_counts[distinct]
+        grams = self.grams[runs(self.gram_starts[distinct], counts)]
         rows = self.rows[words] * (self.random.random(words.shape) >= _WORD_DROPOUT)
         inputs = [
             self.weights["words"][rows],
@@ -210,12 +225,11 @@ def fit(texts: pa.Array, toxic: np.ndarray, steps: int = 200, seed: int = 0) ->
         return ToxicityModel(float(base_rate))
     trainer = _Trainer(texts, toxic, seed)
     trainer.fit(steps)
-    odds, hashes = trainer.odds(), trainer.read.hashes
-    useful = np.append(np.flatnonzero((odds > 0) | (trainer.rows > 0)), len(odds) - 1)
-    order = useful[np.argsort(hashes[useful])]
-    return ToxicityModel(
-        float(base_rate), hashes[order], odds[order], trainer.rows[order], trainer.weights
-    )
+    odds = trainer.odds()
+    useful = (odds > 0) | (trainer.rows > 0)
+    useful[trainer.padding] = True
+    known = trainer.hashes[useful], odds[useful], trainer.rows[useful]
+    return ToxicityModel(float(base_rate), *known, trainer.weights)
 
 
 def train(
@@ -235,7 +249,7 @@ def train(
         most_clean: The most clean documents to draw, by a hash of their id.
         most_toxic: The most toxic documents to draw.
         most_bytes: The most text to bring to the submitting machine. Drawn documents are taken
-            whole and in the order of the draw until it is reached.
+            whole and in random order until it is reached.
     """
     ticket = F.xxhash64("doc_id")
     marked = (
@@ -250,21 +264,22 @@ def train(
         marked.where(F.col("toxic") == label).orderBy(ticket, "doc_id").limit(most)
         for label, most in enumerate((most_clean, most_toxic))
     )
-    # The limits above bound the broadcast, and the grouping below bounds the window.
+    # The limits above bound the broadcast, and the grouping below bounds what is collected.
     drawn = docs.select("doc_id", _valid_text("text").alias("text")).join(
         F.broadcast(clean.unionByName(toxic)), "doc_id"
     )
     drawn = drawn.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-    drawn = scratch.materialize(drawn, "examples")
-    sizes = drawn.select("doc_id", "toxic", F.octet_length("text").alias("bytes"))
-    # Both kinds are taken at the same pace, so that the limit does not fall on one of them.
-    place = F.percent_rank().over(Window.partitionBy("toxic").orderBy(F.xxhash64(ticket), "doc_id"))
-    so_far = F.sum("bytes").over(Window.orderBy("place", "doc_id"))
-    taken = sizes.where(F.col("bytes") <= most_bytes).withColumn("place", place)
-    taken = taken.withColumn("so_far", so_far).where(F.col("so_far") <= most_bytes)
-    examples = drawn.join(F.broadcast(taken.select("doc_id")), "doc_id").toArrow()
-    examples = examples.group_by("text").aggregate([("toxic", "max")]).sort_by("text")
-    return fit(examples["text"].combine_chunks(), examples["toxic_max"].to_numpy())
+    # A second hash thins both kinds alike, so that the limit does not fall on one of them.
+    drawn = drawn.withColumns({"turn": F.xxhash64(ticket), "bytes": F.octet_length("text")})
+    drawn = scratch.materialize(drawn.where(F.col("bytes") <= most_bytes), "examples")
+    sizes = np.array(sorted(drawn.select("turn", "bytes").collect()), np.int64).reshape(-1, 2)
+    left_out = sizes[np.cumsum(sizes[:, 1]) > most_bytes, 0]
+    taken = drawn.where(F.col("turn") < int(left_out[0])) if len(left_out) else drawn
+    examples = taken.groupBy("text").agg(F.max("toxic").alias("toxic")).toArrow().sort_by("text")
+    model = fit(examples["text"].combine_chunks(), examples["toxic"].to_numpy())
+    del examples
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def _valid_text(name: str) -> Column:
