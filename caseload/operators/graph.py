@@ -18,17 +18,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     that were given as a star around their lowest member. Every step is stored, so that a lost
     executor costs one step at most.
     """
-    renamings = []
+    renamings, remaining = [], None
     for step in count():
         edges, remaining = scratch.materialize_counted(
             edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(),
             "edges",
+            from_rows=remaining,
         )
         if not remaining:
             break
         ends = edges.selectExpr("stack(2, a, b, b, a) AS (vertex, neighbour)")
         hot = skew.hot_keys(ends, ["vertex"], rows=2 * remaining)
-        names = scratch.materialize(_best_neighbours(ends, step, hot), "names")
+        names = scratch.materialize(_best_neighbours(ends, step, hot), "names", 2 * remaining)
         edges = _renamed(_renamed(edges, names, "a", "b", hot), names, "b", "a", hot)
         renamings.append((names, hot))
 

@@ -18,6 +18,7 @@ from caseload.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_NARROW_ROWS_PER_FILE = 100_000
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _workspaces: dict[str, str] = {}
@@ -73,12 +74,16 @@ def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, from_rows: int | None = None) -> DataFrame:
     """Store rows as Parquet and read them back, to cut lineage or to use them more than once.
 
-    Later steps then prune columns, and Spark plans their joins from the true size.
+    Later steps then prune columns, and Spark plans their joins from the true size. Give
+    `from_rows` if it is known that a cheap step works on no more narrow rows than that: it then
+    writes as many files as these need, and not one for each of the cluster's shuffle partitions.
     """
     spark = df.sparkSession
+    if from_rows is not None:
+        df = df.coalesce(1 + from_rows // _NARROW_ROWS_PER_FILE)
     path = new_path(spark, label)
     # Parquet first looks at its buffer after 100 rows, which is too late for very large ones.
     options = {"compression": "zstd", "parquet.page.size.row.check.min": "1"}
@@ -87,10 +92,12 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def materialize_counted(df: DataFrame, label: str) -> tuple[DataFrame, int]:
+def materialize_counted(
+    df: DataFrame, label: str, from_rows: int | None = None
+) -> tuple[DataFrame, int]:
     """`materialize`, and the number of rows, which the write counts on its way."""
     written = Observation()
-    stored = materialize(df.observe(written, F.count("*").alias("rows")), label)
+    stored = materialize(df.observe(written, F.count("*").alias("rows")), label, from_rows)
     # Where Spark finds the result empty before it writes, it reports no figures.
     return stored, written.get.get("rows", 0)
 
