@@ -211,21 +211,29 @@ def _components(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -
         "first AS doc_id", "signature", "1 + n_shingles div 1000 AS weight"
     )
 
-    members = scratch.materialize(_shared_buckets(signatures, similarity), "members")
+    members, places = scratch.materialize_counted(
+        _shared_buckets(signatures, similarity), "members"
+    )
     contested = members.select("doc_id").distinct()
     texts = scratch.materialize(texts.join(contested, "doc_id", "semi").distinct(), "texts")
     followers = members.where("doc_id != first")
     stars = followers.selectExpr("first AS a", "doc_id AS b").distinct()
-    links = _verified(_plausible(stars, signatures, similarity), texts, similarity)
+    stars, count = scratch.materialize_counted(stars, "stars", places)
+    hot = skew.hot_keys(stars, ["a"], count)
+    survivors = _plausible(_with_both(stars, signatures, "signature", hot), similarity)
+    survivors = scratch.materialize(survivors, "survivors", count)
+    links = _verified(_with_both(survivors, texts, "text", hot), similarity)
     classes = connected_components(links.union(copies)).selectExpr("vertex AS doc_id", "component")
     classes, count = scratch.materialize_counted(classes, "classes")
 
-    tiles = _tiles(_classified(followers, classes), signatures, similarity.tile)
+    followers = scratch.materialize(_classified(followers, classes), "followers", places)
+    hot = skew.hot_keys(followers, ["bucket"], places)
+    tiles = _tiles(followers, signatures, similarity.tile, hot)
     bridges, bridged = scratch.materialize_counted(_bridges(tiles, texts, similarity), "bridges")
     if bridged:
         merged = connected_components(bridges.union(classes.select("component", "doc_id")))
         merged = merged.selectExpr("vertex AS doc_id", "component")
-        classes, count = scratch.materialize_counted(merged, "classes")
+        classes, count = scratch.materialize_counted(merged, "classes", count + 2 * bridged)
     smallest = classes.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     hot = skew.hot_keys(classes, ["component"], count)
     return skew.join(classes, smallest, ["component"], "inner", ["doc_id"], hot).drop("component")
@@ -253,14 +261,12 @@ def _classified(members: DataFrame, classes: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "doc_id"))
 
 
-def _with_both(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
+def _with_both(pairs: DataFrame, values: DataFrame, column: str, hot: skew.HotKeys) -> DataFrame:
     """Pairs with a column of both documents, as `of_a` and `of_b`.
 
     `a` leads a bucket and may be hot, while `b` has at most one leader in each band.
     """
-    pairs, count = scratch.materialize_counted(pairs, "pairs")
     leaders, followers = (values.selectExpr(f"doc_id AS {n}", f"{column} AS of_{n}") for n in "ab")
-    hot = skew.hot_keys(pairs, ["a"], count)
     return skew.join(pairs.join(followers, "b"), leaders, ["a"], "inner", ["b"], hot)
 
 
@@ -280,8 +286,8 @@ def surviving(
     return pairs
 
 
-def _plausible(pairs: DataFrame, signatures: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs (`a`, `b`) that survive the comparison of their signatures."""
+def _plausible(pairs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs (`a`, `b`) that survive the comparison of their signatures, `of_a` and `of_b`."""
     least = similarity.least_matches()
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -291,7 +297,7 @@ def _plausible(pairs: DataFrame, signatures: DataFrame, similarity: Similarity)
             kept = surviving(left, right, rows, least, similarity.batch_hashes)[0]
             yield batch.select(["a", "b"]).take(kept)
 
-    return _with_both(pairs, signatures, "signature").mapInArrow(prune, "a long, b long")
+    return pairs.mapInArrow(prune, "a long, b long")
 
 
 def _open_pairs(
@@ -382,12 +388,11 @@ def _spanning_links(members: pa.Table, pairs: np.ndarray, similarity: Similarity
     return pa.table({"a": ends[:, 0].copy(), "b": ends[:, 1].copy()})
 
 
-def _tiles(members: DataFrame, signatures: DataFrame, size: int) -> DataFrame:
+def _tiles(members: DataFrame, signatures: DataFrame, size: int, hot: skew.HotKeys) -> DataFrame:
     """Pairs of blocks, `left` and `right`, that cover a bucket's pairs from different classes.
 
     A bucket's largest class gets blocks of its own, which are never held against each other.
     """
-    members, rows = scratch.materialize_counted(members, "members")
     sizes = members.groupBy("bucket", "component").agg(F.sum("weight").alias("count"))
     buckets = sizes.groupBy("bucket").agg(
         F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("total")
@@ -398,7 +403,6 @@ def _tiles(members: DataFrame, signatures: DataFrame, size: int) -> DataFrame:
         f"ceil((total - if(largest.count > {size}, largest.count, 0)) / {size}) AS mixed",
         f"if(largest.count > {size}, ceil(largest.count / {size}), 0) AS pure",
     )
-    hot = skew.hot_keys(members, ["bucket"], rows)
     placed = skew.join(members, buckets, ["bucket"], "inner", ["doc_id"], hot).withColumn(
         "block",
         F.expr(
@@ -433,8 +437,8 @@ def shingle_set(text: bytes, width: int) -> set[tuple[bytes, ...]]:
     return set(zip(*(words[place:] for place in range(min(width, len(words))))))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs (`a`, `b`) whose full sets reach the threshold."""
+def _verified(pairs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs (`a`, `b`) for which the full sets of the texts `of_a` and `of_b` are linked."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_text, first = None, set()
@@ -448,4 +452,4 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
                 linked.append(similarity.links(len(first & second), len(first), len(second)))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    return _with_both(pairs, texts, "text").mapInArrow(verify, "a long, b long")
+    return pairs.mapInArrow(verify, "a long, b long")

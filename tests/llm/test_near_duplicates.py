@@ -74,7 +74,7 @@ def test_tiles_cover_each_pair_from_different_classes_once(spark):
     signatures = spark.range(60).select(F.col("id").alias("doc_id"), F.lit(b"").alias("signature"))
     pairs = [
         tuple(sorted((a.doc_id, b.doc_id)))
-        for tile in near_duplicates._tiles(members, signatures, size=6).collect()
+        for tile in near_duplicates._tiles(members, signatures, size=6, hot={}).collect()
         for a in tile.left
         for b in tile.right
         if tile.i != tile.j or a.doc_id < b.doc_id
