@@ -114,7 +114,7 @@ def gradients(
 class Adam:
     """Updates weights in place. Those in `slow` move less, as they could memorise examples."""
 
-    RATE, SLOW_RATE = 0.03, 0.0003
+    RATE, SLOW_RATE = 0.01, 0.0003
 
     def __init__(self, weights: Weights, slow: Collection[str] = ()):
         self.weights, self.slow, self.steps = weights, slow, 0

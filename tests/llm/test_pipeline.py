@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -11,7 +12,7 @@ from caseload.sources import scratch
 from tests.llm.test_near_duplicates import brute_force
 
 
-def stage_results(spark, docs, data_dir: str) -> list[list]:
+def stage_results(spark, docs, data_dir: str) -> list[DataFrame]:
     results, columns = [], docs.columns
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns
@@ -24,13 +25,20 @@ def ids(docs) -> Counter:
     return Counter(row.doc_id for row in docs.select("doc_id").collect())
 
 
+def test_the_first_stage_drops_toxic_documents_and_keeps_clean_ones(spark, large_dir):
+    docs, labels = queries.documents(spark, large_dir), queries.labels(spark, large_dir)
+    clean = corpus_pipeline.drop_toxic(spark, docs, large_dir)
+    stayed = labels.join(clean.select("doc_id", F.lit(1).alias("stays")), "doc_id", "left")
+    shares = dict(stayed.groupBy("toxic").agg(F.count("stays") / F.count("*")).collect())
+    assert shares[0] > 0.98 and shares[1] < 0.1
+
+
 def test_the_stages_on_a_corpus(spark, sample_dir):
-    docs, labels = queries.documents(spark, sample_dir), queries.labels(spark, sample_dir)
+    docs = queries.documents(spark, sample_dir)
     clean, distinct, mixed, encoded = stage_results(spark, docs, sample_dir)
 
-    stayed = labels.join(clean.select("doc_id", F.lit(1).alias("stays")), "doc_id", "left")
-    shares = dict(stayed.groupBy("toxic").agg(F.count("stays") / F.count("*")).collect())
-    assert shares[0] > 0.97 and shares[1] < 0.2
+    passed = queries.toxicity_scores(spark, sample_dir).where("predicted = 0")
+    assert ids(clean) == ids(passed) != ids(docs)
     classes = brute_force(clean.select("doc_id", "text").collect())
     assert ids(distinct) == Counter(id_ for id_, _, _, kept in classes if kept) != ids(clean)
     planned = mixing.plan(distinct).report().where("taken > 0").collect()
