@@ -37,6 +37,7 @@ from caseload.llm.batches import (
 )
 from caseload.llm.columns import text_or_empty, unused_name
 from caseload.operators import skew
+from caseload.operators.columns import select_columns
 from caseload.operators.graph import connected_components
 from caseload.sources import scratch
 
@@ -138,13 +139,13 @@ def without_near_duplicates(
     )
     marked = scratch.materialize(counted.where("NOT kept OR n > 1"), "dropped")
     repeated = marked.where("kept").select("doc_id")
-    alone = docs.join(marked.select("doc_id"), "doc_id", "anti").select(*docs)
+    alone = select_columns(docs.join(marked.select("doc_id"), "doc_id", "anti"), docs.columns)
     if repeated.isEmpty():
         return alone
     place = unused_name(docs, "place")
     order = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc(text)))
     first = docs.withColumn(place, order).where(F.col(place) == 1).drop(place)
-    return alone.union(first.join(repeated, "doc_id", "semi").select(*docs))
+    return alone.unionByName(first.join(repeated, "doc_id", "semi"))
 
 
 def _hashed_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -197,6 +198,31 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _components(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """The `component_id` of each `doc_id` that has a link."""
+    signatures, copies = _distinct_sets(sketches)
+    members = _shared_buckets(signatures, similarity)
+    members, places = scratch.materialize_counted(members, "members")
+    contested = members.select("doc_id").distinct()
+    texts = scratch.materialize(texts.join(contested, "doc_id", "semi").distinct(), "texts")
+
+    followers = members.where("doc_id != first")
+    links = _links_to_leaders(followers, places, signatures, texts, similarity)
+    classes, count = _classes(links.union(copies))
+
+    followers = scratch.materialize(_classified(followers, classes), "followers", places)
+    hot_buckets = skew.hot_keys(followers, ["bucket"], places)
+    tiles = _tiles(followers, signatures, similarity.tile, hot_buckets)
+    bridges, bridged = scratch.materialize_counted(_bridges(tiles, texts, similarity), "bridges")
+    if bridged:
+        links = bridges.union(classes.select("component", "doc_id"))
+        classes, count = _classes(links, count + 2 * bridged)
+
+    smallest = classes.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    hot = skew.hot_keys(classes, ["component"], count)
+    return skew.join(classes, smallest, ["component"], "inner", ["doc_id"], hot).drop("component")
+
+
+def _distinct_sets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `doc_id`, `signature` and `weight` of the first of each set, and links to its copies."""
     sketches = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     sets = sketches.groupBy("digest", "n_shingles").agg(
         F.min("doc_id").alias("first"),
@@ -205,38 +231,29 @@ def _components(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -
     )
     sets = scratch.materialize(sets, "sets")
     repeated = sets.where("copies > 1").select("digest", "first")
-    copies = sketches.select("digest", "doc_id")
-    copies = skew.join(copies, repeated, ["digest"], "inner", ["doc_id"]).select("first", "doc_id")
-    signatures = sets.selectExpr(
-        "first AS doc_id", "signature", "1 + n_shingles div 1000 AS weight"
+    holders = sketches.select("digest", "doc_id")
+    return (
+        sets.selectExpr("first AS doc_id", "signature", "1 + n_shingles div 1000 AS weight"),
+        skew.join(holders, repeated, ["digest"], "inner", ["doc_id"]).select("first", "doc_id"),
     )
 
-    members, places = scratch.materialize_counted(
-        _shared_buckets(signatures, similarity), "members"
-    )
-    contested = members.select("doc_id").distinct()
-    texts = scratch.materialize(texts.join(contested, "doc_id", "semi").distinct(), "texts")
-    followers = members.where("doc_id != first")
+
+def _links_to_leaders(
+    followers: DataFrame, rows: int, signatures: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The verified links (`a`, `b`) from the first of a bucket to each of its other members."""
     stars = followers.selectExpr("first AS a", "doc_id AS b").distinct()
-    stars, count = scratch.materialize_counted(stars, "stars", places)
+    stars, count = scratch.materialize_counted(stars, "stars", rows)
     hot = skew.hot_keys(stars, ["a"], count)
     survivors = _plausible(_with_both(stars, signatures, "signature", hot), similarity)
     survivors = scratch.materialize(survivors, "survivors", count)
-    links = _verified(_with_both(survivors, texts, "text", hot), similarity)
-    classes = connected_components(links.union(copies)).selectExpr("vertex AS doc_id", "component")
-    classes, count = scratch.materialize_counted(classes, "classes")
+    return _verified(_with_both(survivors, texts, "text", hot), similarity)
 
-    followers = scratch.materialize(_classified(followers, classes), "followers", places)
-    hot = skew.hot_keys(followers, ["bucket"], places)
-    tiles = _tiles(followers, signatures, similarity.tile, hot)
-    bridges, bridged = scratch.materialize_counted(_bridges(tiles, texts, similarity), "bridges")
-    if bridged:
-        merged = connected_components(bridges.union(classes.select("component", "doc_id")))
-        merged = merged.selectExpr("vertex AS doc_id", "component")
-        classes, count = scratch.materialize_counted(merged, "classes", count + 2 * bridged)
-    smallest = classes.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    hot = skew.hot_keys(classes, ["component"], count)
-    return skew.join(classes, smallest, ["component"], "inner", ["doc_id"], hot).drop("component")
+
+def _classes(links: DataFrame, most_rows: int | None = None) -> tuple[DataFrame, int]:
+    """The stored `component` of each linked `doc_id`, and how many there are."""
+    classes = connected_components(links.toDF("a", "b")).selectExpr("vertex AS doc_id", "component")
+    return scratch.materialize_counted(classes, "classes", most_rows)
 
 
 def _shared_buckets(signatures: DataFrame, similarity: Similarity) -> DataFrame:
