@@ -208,7 +208,7 @@ def _components(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -
     links = _links_to_leaders(followers, places, signatures, texts, similarity)
     classes, count = _classes(links.union(copies))
 
-    followers = scratch.materialize(_classified(followers, classes), "followers", places)
+    followers = scratch.materialize(_classified(followers, classes), "followers", places + count)
     hot_buckets = skew.hot_keys(followers, ["bucket"], places)
     tiles = _tiles(followers, signatures, similarity.tile, hot_buckets)
     bridges, bridged = scratch.materialize_counted(_bridges(tiles, texts, similarity), "bridges")
@@ -246,7 +246,7 @@ def _links_to_leaders(
     stars, count = scratch.materialize_counted(stars, "stars", rows)
     hot = skew.hot_keys(stars, ["a"], count)
     survivors = _plausible(_with_both(stars, signatures, "signature", hot), similarity)
-    survivors = scratch.materialize(survivors, "survivors", count)
+    survivors = scratch.materialize(survivors, "survivors")
     return _verified(_with_both(survivors, texts, "text", hot), similarity)
 
 
