@@ -7,7 +7,7 @@ applied in the order of their edits. For a feed without that order, see `caseloa
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseload.errors import UnsafeTargetError
@@ -47,12 +47,10 @@ class _Changes:
 
     def __init__(self, stored: DataFrame, revisions: DataFrame):
         require_columns(stored, [KEY], "applying revisions")
-        seen = Observation()
-        counted = revisions.observe(seen, F.expr(f"count_if({text.is_blank(KEY)}) AS blank"))
         # Stored, so that Spark knows its size: a small batch is then broadcast and the table is
         # not shuffled at all, while a large one falls back to a shuffle join.
-        self.latest, self._numbers = scratch.materialize_counted(messages.latest(counted), "latest")
-        self.ignored = seen.get["blank"] if self._numbers else revisions.count()
+        latest = messages.latest(revisions)
+        self.latest, self._numbers = scratch.materialize_counted(latest, "latest")
 
     def removed(self, stored: DataFrame) -> DataFrame:
         return self._join(stored, "semi")
@@ -115,7 +113,8 @@ def upsert_revisions(table: Table, revisions: DataFrame) -> MergeCounts:
         removed = changes.removed(stored).count()
         rows = changes.applied(stored, _with_bucket(changes.added(), division.buckets))
         table.replace_partitions(rows.hint("rebalance", _BUCKET), touched)
-    counts = MergeCounts(removed, sum(touched.values()), changes.ignored)
+    ignored = revisions.where(text.is_blank(KEY)).count()
+    counts = MergeCounts(removed, sum(touched.values()), ignored)
     log.info("Merged revisions into %d buckets of %s: %s", len(touched), table.location, counts)
     return counts
 

@@ -10,8 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from caseload.errors import CaseloadError
 from caseload.sources.files import Location
@@ -95,11 +94,11 @@ def materialize(df: DataFrame, label: str, from_rows: int | None = None) -> Data
 def materialize_counted(
     df: DataFrame, label: str, from_rows: int | None = None
 ) -> tuple[DataFrame, int]:
-    """`materialize`, and the number of rows, which the write counts on its way."""
-    written = Observation()
-    stored = materialize(df.observe(written, F.count("*").alias("rows")), label, from_rows)
-    # Where Spark finds the result empty before it writes, it reports no figures.
-    return stored, written.get.get("rows", 0)
+    """`materialize`, and the number of rows, for which no column is read back."""
+    # An Observation would save this job, but in Spark 4.1 a session that has used one can no longer
+    # be serialised, and so cannot apply a freshly fitted ML model.
+    stored = materialize(df, label, from_rows)
+    return stored, stored.count()
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
