@@ -36,10 +36,9 @@ def count_tokens(docs: DataFrame, tokenizers: list[bpe.Tokenizer], text: str = "
         tokenizer.version: bpe.token_count(text, tokenizer) for tokenizer in tokenizers
     }
     by_version = F.create_map(*(part for v, count in counts.items() for part in (F.lit(v), count)))
-    counted = docs.select("doc_id", "source", "lang", by_version.alias("counts"))
-    return counted.select(
-        "doc_id", "source", "lang", F.explode("counts").alias("tokenizer", "n_tokens")
-    )
+    # A plain explode makes Spark first filter for non-empty maps, which counts every text twice.
+    each_version = F.explode_outer(by_version).alias("tokenizer", "n_tokens")
+    return docs.select("doc_id", "source", "lang", each_version)
 
 
 def _signed(counts: DataFrame, sign: int, kind: str) -> DataFrame:
