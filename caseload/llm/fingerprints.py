@@ -9,10 +9,10 @@ and following the branches that differ leads to the paragraphs that were edited.
     sections: array of
         hash: string
         paragraphs: array of
-            hash: string, length: int, sentences: array of long
+            hash: string, length: int, phrases: array of int
 
-A leaf also keeps a short hash of each of its sentences, so that `likeness` can tell a paragraph
-that was edited from one that was replaced. No shuffle is needed.
+A leaf also keeps a short hash of each of its phrases, so that `likeness` can tell a paragraph that
+was edited from one that was replaced, with or without punctuation or spaces. No shuffle is needed.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +22,8 @@ from caseload.llm.columns import let, text_or_empty
 
 # A paragraph ends a section if its hash starts with one of these digits: one in eight does.
 _SECTION_ENDS = ("0", "1")
+# Ten characters and the rest of the word. After an edit, the cuts soon meet at a space again.
+_PHRASE = r"(?s).{1,10}[^ ]{0,14} ?"
 
 
 def _hash(kind: str, content: Column) -> Column:
@@ -30,10 +32,11 @@ def _hash(kind: str, content: Column) -> Column:
 
 
 def _leaf(paragraph: Column) -> Column:
+    phrases = F.regexp_extract_all(paragraph, F.lit(_PHRASE), 0)
     return F.struct(
         _hash("paragraph", paragraph).alias("hash"),
         F.length(paragraph).alias("length"),
-        F.transform(F.split(paragraph, r"\. "), lambda s: F.xxhash64(s)).alias("sentences"),
+        F.transform(phrases, lambda phrase: F.hash(phrase)).alias("phrases"),
     )
 
 
@@ -76,11 +79,11 @@ def fingerprint(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def _nodes(tree: Column) -> Column:
-    """A short hash of every node, from the root down to the sentences."""
+    """A short hash of every node, from the root down to the phrases."""
     leaves = F.flatten(tree.sections.paragraphs)
     inner = F.concat(F.array(tree.root), tree.sections.hash, leaves.hash)
     short = F.transform(inner, lambda node: F.xxhash64(node))
-    return F.array_distinct(F.concat(short, F.flatten(leaves.sentences)))
+    return F.array_distinct(F.concat(short, F.flatten(leaves.phrases)))
 
 
 def likeness(left: Column, right: Column) -> Column:

@@ -73,3 +73,20 @@ def test_differing_branches_lead_to_the_edits(spark):
     likeness = {name: row.likeness for name, row in found.items()}
     assert 1 == likeness["same"] > likeness["last line feed"] > 0.95
     assert 1 > likeness["changed"] > 0.95 > likeness["half"] > 0.5 > likeness["other"] == 0
+
+
+def test_an_edited_paragraph_stays_alike_without_punctuation_or_spaces(spark):
+    chance = random.Random(0)
+    words = " ".join("".join(chance.choices("abcdef", k=chance.randint(2, 9))) for _ in range(300))
+    signs = "".join(chr(0x4E00 + chance.randrange(2000)) for _ in range(3000))
+    rows = [
+        ("new start", words, f"well then {words}"),
+        ("new end", signs, signs[:2000] + signs[:1999:-1]),
+        ("short", "seven small words make this one line", "seven small words make that"),
+        ("unrelated", words, signs),
+    ]
+    pairs = table(spark, "name string, old string, new string", rows)
+    trees = pairs.withColumns({name: fingerprints.merkle_tree(name) for name in ("old", "new")})
+    found = dict(trees.select("name", fingerprints.likeness(F.col("old"), F.col("new"))).collect())
+    assert 1 > found["new start"] > 0.9 > found["new end"] > 0.6
+    assert found["short"] > found["unrelated"] == 0
