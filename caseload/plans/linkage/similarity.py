@@ -5,36 +5,64 @@ four. So the admission date and the pattern of symptoms count as well, and two r
 agree on five of these six traits and are near, or blank, on the sixth. That forgives one typo or
 gap per pair.
 
-No pairs are enumerated. Each record gets a key of all its traits and six with one left out, and is
-held against the first record under each key.
+No pairs are enumerated. Each record gets a key of all its traits and six with one left out. Being
+near is not transitive, so the first record under a key cannot stand for the others. Instead the
+distinct values of the left-out trait are put into overlapping blocks, such that two values share a
+block exactly if they are near. Within a block, the first can stand for all.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseload.dictionary import IDENTIFIERS, SYMPTOMS
 from caseload.functions import parsing, text
 from caseload.functions.sqltext import literal
 from caseload.operators import skew
-from caseload.plans.linkage.identifiers import (
-    link_duplicate_cases,
-    link_to_first,
-    usable_identifiers,
-)
+from caseload.plans.linkage.identifiers import link_duplicate_cases, usable_identifiers
 from caseload.sources import scratch
 
 # Traits that must be known to count as agreeing, and those for which two blanks agree too.
 PERSONAL = ("birth", "sex", "residence", "onset")
 CLINICAL = ("admission", "symptoms")
 TRAITS = PERSONAL + CLINICAL
-# When two known values of a trait that differ may still be one patient's.
+
+# The records under one match key, named by the first of them, and those of them with one value.
+_GROUP = ("left_out", "group_seq")
+_VALUE = (*_GROUP, "value")
+
+
+def _within_days(most: int) -> str:
+    """SQL for the blocks of a date: every span of `most` days' length that it lies in."""
+    return f"transform(sequence(0, {most}), n -> string(unix_date(try_cast(value AS DATE)) + n))"
+
+
+def _within_edits(most: int) -> str:
+    """SQL for the blocks that texts of one length share if at most `most` edits lie between them.
+
+    At equal length every deletion comes with an insertion. So dropping a character from both texts
+    stands for two edits, and masking the same place in both stands for one.
+    """
+    kinds = []
+    for dropped in range(most // 2 + 1):
+        texts = "array(value)"
+        for mark in [""] * dropped + ["?"] * (most - 2 * dropped):
+            edited = f"overlay(t PLACING {literal(mark)} FROM i FOR 1)"
+            each = f"transform(sequence(1, length(t)), i -> {edited})"
+            texts = f"array_distinct(flatten(transform({texts}, t -> {each})))"
+        kinds.append(texts)
+    return f"concat({', '.join(kinds)})"
+
+
+# Two known values of a trait may be one patient's if they have one of these blocks in common.
 NEAR = {
-    "birth": "levenshtein(birth, earlier.birth) <= 2",
-    "sex": "false",
-    "residence": "left(residence, 2) = left(earlier.residence, 2)",
-    "onset": "abs(datediff(onset, earlier.onset)) <= 7",
-    "admission": "abs(datediff(admission, earlier.admission)) <= 30",
-    "symptoms": "levenshtein(symptoms, earlier.symptoms) <= 3",
+    "birth": _within_edits(2),
+    "sex": "array(value)",
+    "residence": "array(left(value, 2))",
+    "onset": _within_days(7),
+    "admission": _within_days(30),
+    "symptoms": _within_edits(3),
 }
 
 
@@ -66,26 +94,81 @@ def _match_key(left_out: str) -> str:
     return f"concat({', chr(31), '.join(parts)})"
 
 
+def _shared(rows: DataFrame, keys: Sequence[str], first: str, *figures: Column) -> DataFrame:
+    """The rows that are not alone under their keys, with the lowest `src_seq` there as `first`."""
+    groups = rows.groupBy(*keys).agg(
+        F.min("src_seq").alias(first), F.max("src_seq").alias("last_seq"), *figures
+    )
+    shared = groups.where(f"{first} < last_seq").drop("last_seq")
+    return skew.join(rows, shared, keys, "inner", ["src_seq"])
+
+
+def _members(profiles: DataFrame) -> DataFrame:
+    """Each record under each key that it shares, with its `value` of the left-out trait or ''.
+
+    `blank_seq` is the first record under the key that has no such value.
+    """
+    values = {"none": "''"} | {trait: f"coalesce({trait}, '')" for trait in TRAITS}
+    keyed = ", ".join(
+        f"struct({_match_key(name)} AS match_key, {literal(name)} AS left_out, {value} AS value)"
+        for name, value in values.items()
+    )
+    mentions = profiles.selectExpr("src_seq", f"inline(array({keyed}))")
+    blank = F.expr("min(if(value = '', src_seq, NULL)) AS blank_seq")
+    members = _shared(mentions.where("match_key IS NOT NULL"), ["match_key"], "group_seq", blank)
+    return members.drop("match_key")
+
+
+def _near_values(members: DataFrame) -> DataFrame:
+    """The first record of each value, with the `first_seq` of each block that the value is in.
+
+    A blank is near everything without making others near each other, so it is paired separately.
+    """
+    values = members.groupBy(*_VALUE, "blank_seq").agg(F.min("src_seq").alias("src_seq"))
+    partners = "array_compact(array(if(value = '', group_seq, src_seq), blank_seq))"
+    own_and_blank = values.selectExpr(*_VALUE, "src_seq", f"explode({partners}) AS first_seq")
+
+    known = values.where("value != ''")
+    rivals = scratch.materialize(_shared(known, _GROUP, "known_seq"), "values")
+    blocks = " ".join(f"WHEN {literal(trait)} THEN {sql}" for trait, sql in NEAR.items())
+    placed = rivals.selectExpr(*_VALUE, "src_seq", f"explode(CASE left_out {blocks} END) AS block")
+    in_blocks = _shared(placed, [*_GROUP, "block"], "first_seq").drop("block")
+    return own_and_blank.unionByName(in_blocks).distinct()
+
+
+def _links(profiles: DataFrame) -> DataFrame:
+    """Matching records as `src_seq` and a lower `first_seq`, which join what all pairs would."""
+    members = scratch.materialize(_members(profiles), "members")
+    near = scratch.materialize(_near_values(members), "near")
+    earliest = near.groupBy(*_VALUE).agg(F.min("first_seq").alias("first_seq"))
+    to_earliest = skew.join(members, earliest, _VALUE, "inner", ["src_seq"])
+    bridges = near.selectExpr("greatest(src_seq, first_seq)", "least(src_seq, first_seq)")
+    links = to_earliest.select("src_seq", "first_seq").union(bridges)
+    return links.where("src_seq > first_seq").distinct()
+
+
 def link_cases_without_ids(export: DataFrame) -> DataFrame:
     """Records that match an earlier record with which they share no identifier.
 
-    Each is paired with the first record of its match group (`matched_seq`). `differs_in` names the
-    one trait on which the two disagree, and is null if they agree on all six. `already_linked` says
-    that a chain of identifiers through other records joins them anyway.
+    Under each key, a record is paired with the earliest that it matches (`matched_seq`), and the
+    first record of a value also with the first of each of its blocks. Pairs that share an
+    identifier are known and left out. With those, the pairs connect any two records that match.
+
+    `differs_in` names the one trait on which the two disagree, and is null if they agree on all
+    six. `already_linked` says that a chain of identifiers through other records joins them anyway.
     """
     clusters = link_duplicate_cases(export).select("src_seq", "cluster_id")
     profiles = scratch.materialize(_profiles(export).join(clusters, "src_seq"), "profiles")
-    keys = ", ".join(map(_match_key, ("none", *TRAITS)))
-    mentions = profiles.selectExpr("src_seq", f"explode(array_compact(array({keys}))) AS match_key")
-    links = link_to_first(mentions, ["match_key"]).distinct()
-    links = scratch.materialize(links, "links")
+    links = scratch.materialize(_links(profiles), "links")
 
     earlier = profiles.select(F.col("src_seq").alias("first_seq"), F.struct("*").alias("earlier"))
-    pairs = skew.join(links, earlier, ["first_seq"], "inner", ["src_seq"]).join(profiles, "src_seq")
+    pairs = skew.join(links, earlier, ["first_seq"], "inner", ["src_seq"])
+    # A late record with a blank is paired with every value before it, so this side can be hot too.
+    hot = skew.hot_keys(links, ["src_seq"])
+    pairs = skew.join(pairs, profiles, ["src_seq"], "inner", ["first_seq"], hot)
     shares_identifier = " OR ".join(f"{name} = earlier.{name}" for name in IDENTIFIERS)
     differences = ", ".join(f"if({t} <=> earlier.{t}, NULL, {literal(t)})" for t in TRAITS)
-    near = " AND ".join(f"(coalesce({t} = earlier.{t}, true) OR {NEAR[t]})" for t in TRAITS)
-    return pairs.where(f"({shares_identifier}) IS NOT TRUE AND {near}").selectExpr(
+    return pairs.where(f"({shares_identifier}) IS NOT TRUE").selectExpr(
         "src_seq",
         "first_seq AS matched_seq",
         "nu_notific",

@@ -33,6 +33,15 @@ def hub_and_hops(successor: Mapping[Hashable, Hashable], node: Hashable) -> tupl
     return min(walk[hops:]), hops
 
 
+def edit_distance(one: str, other: str) -> int:
+    row = list(range(len(other) + 1))
+    for i, a in enumerate(one, 1):
+        above, row = row, [i]
+        for j, b in enumerate(other):
+            row.append(min(above[j] + (a != b), above[j + 1] + 1, row[j] + 1))
+    return row[-1]
+
+
 def identifier(raw: str | None) -> str | None:
     value = (raw or "").strip(WHITE_SPACE).lower()
     return value if value.strip("0") else None

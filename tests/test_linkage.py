@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 from datetime import date, timedelta
-from itertools import pairwise, product
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import pytest
@@ -101,7 +101,8 @@ def test_one_error_is_forgiven_but_not_two_and_known_links_are_left_out(spark):
         spark, ", ".join(["src_seq bigint", *(f"{name} string" for name in first)]), *records
     )
     links = similarity.link_cases_without_ids(export).select("src_seq", "matched_seq", "differs_in")
-    assert_rows(links, [(place, 1, variants[place][1]) for place in range(2, 7)])
+    # The twin is no match for the first record, but is one for the record that gives no sex.
+    assert_rows(links, [*((place, 1, variants[place][1]) for place in range(2, 7)), (11, 4, "sex")])
 
 
 def test_match_keys_link_what_comparing_every_pair_links(spark, as_if_large):
@@ -128,9 +129,12 @@ def test_match_keys_link_what_comparing_every_pair_links(spark, as_if_large):
 
     expected = set()
     for (place, record), left_out in product(enumerate(read), range(-1, len(similarity.TRAITS))):
-        first = next((p for p in range(place) if agree(read[p], record, left_out)), None)
+        group = [p for p in range(place) if agree(read[p], record, left_out)]
         # Of the values above, only the two sexes are too far apart to be one patient's.
-        if first is not None and {record[1], read[first][1]} != {1, 2}:
+        matches = [p for p in group if {record[1], read[p][1]} != {1, 2}]
+        firsts = {read[p][left_out]: p for p in reversed(matches)}
+        brings_new_value = left_out >= 0 and record[left_out] not in firsts
+        for first in firsts.values() if brings_new_value else matches[:1]:
             if not (record[-1] and read[first][-1]):
                 expected.add((place, first))
 
@@ -142,6 +146,83 @@ def test_match_keys_link_what_comparing_every_pair_links(spark, as_if_large):
     assert_rows(links.select("src_seq", "matched_seq"), expected)
 
 
+def links_of_variants(spark, variants: list[dict]) -> list[tuple]:
+    """The links among records of a made-up patient, each with some traits changed."""
+    usual = {
+        "birth": "1950-04-03", "sex": "1", "residence": "261160", "onset": "2024-02-01",
+        "admission": "2024-02-05", "symptoms": "2" * len(SYMPTOMS),
+    }
+    columns = ("dt_nasc", "cs_sexo", "co_mun_res", "dt_sin_pri", "dt_interna", *SYMPTOMS)
+    records = []
+    for place, change in enumerate(variants):
+        *traits, symptoms = (usual | change).values()
+        records.append((place, *traits, *(symptoms or "-" * len(SYMPTOMS))))
+    schema = ", ".join(["src_seq bigint", *(f"{name} string" for name in columns)])
+    others = dict.fromkeys(IDENTIFIERS, F.lit("")) | dict.fromkeys(
+        ("nu_idade_n", "tp_idade"), F.lit("3")
+    )
+    links = similarity.link_cases_without_ids(frame(spark, schema, *records).withColumns(others))
+    return [*map(tuple, links.select("src_seq", "matched_seq", "differs_in").collect())]
+
+
+def test_matches_are_found_behind_a_first_record_that_is_not_near(spark):
+    towns = [{"residence": town} for town in ("355030", "261160", "260790")]
+    # The last of these is near both others, which are not near each other.
+    onsets = [{"onset": f"2023-06-{day}"} for day in ("01", "15", "08")]
+    assert_rows(
+        links_of_variants(spark, towns + onsets),
+        [(2, 1, "residence"), (5, 3, "onset"), (5, 4, "onset")],
+    )
+
+
+def test_links_join_all_that_comparing_every_pair_joins(spark, as_if_large):
+    chance = random.Random(7)
+
+    def day(span: int) -> str:
+        return str(date(2001, 1, 1) + timedelta(chance.randrange(span)))
+
+    def days_apart(one: str, other: str) -> int:
+        return abs(date.fromisoformat(one) - date.fromisoformat(other)).days
+
+    def symptoms() -> str:
+        start = chance.randrange(4)
+        answers = list("12-1221-2-112-21-"[start:][: len(SYMPTOMS)])
+        for place in chance.sample(range(len(SYMPTOMS)), 2):
+            answers[place] = chance.choice("12-")
+        return "".join(answers)
+
+    # For each trait: how to make up a value, and when two values are near.
+    traits = {
+        "birth": (lambda: day(9000), lambda a, b: brute_force.edit_distance(a, b) <= 2),
+        "sex": (lambda: chance.choice("12"), str.__eq__),
+        "residence": (lambda: str(chance.randrange(110000, 200000)), lambda a, b: a[:2] == b[:2]),
+        "onset": (lambda: day(120), lambda a, b: days_apart(a, b) <= 7),
+        "admission": (lambda: day(500), lambda a, b: days_apart(a, b) <= 30),
+        "symptoms": (symptoms, lambda a, b: brute_force.edit_distance(a, b) <= 3),
+    }
+    # Groups of records that vary in one trait, and are far from all other groups in two.
+    records = []
+    for group, (trait, blanks) in enumerate(product(traits, (0, 0, 1))):
+        apart = {name: f"{1900 + group}-01-01" for name in ("birth", "onset", "admission")}
+        values = [traits[trait][0]() for _ in range(25)] + [None] * blanks
+        records += [(group, trait, apart | {trait: v}) for v in values + values[-5:]]
+    chance.shuffle(records)
+
+    matches, earliest = set(), {}
+    for (a, (group, trait, one)), (b, (other_group, _, other)) in combinations(
+        enumerate(records), 2
+    ):
+        x, y = one[trait], other.get(trait)
+        if group == other_group and (not x or not y or traits[trait][1](x, y)):
+            matches.add((b, a, None if x == y else trait))
+            earliest.setdefault(b, (b, a, None if x == y else trait))
+
+    links = links_of_variants(spark, [changes for _, _, changes in records])
+    assert len(links) == len(set(links)) and set(earliest.values()) <= set(links) <= matches
+    joined = [brute_force.lowest_connected(p[:2] for p in pairs) for pairs in (links, matches)]
+    assert joined[0] == joined[1]
+
+
 def test_precision_and_recall_in_a_dense_population(spark):
     # Made-up infants of one season in few towns, with few symptom patterns; some are sent on.
     chance, records, patient_of = random.Random(11), [], {}
