@@ -52,6 +52,16 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def matrix_of(vectors: pa.Array | pa.ChunkedArray, width: int, dtype: type = float) -> np.ndarray:
+    """Lists of numbers as the rows of a matrix. Shorter ones are padded with zeros."""
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
+    lengths = vectors.value_lengths().fill_null(0).to_numpy()
+    matrix = np.zeros((len(vectors), width), dtype)
+    matrix[np.arange(width) < lengths[:, None]] = vectors.flatten().to_numpy()
+    return matrix
+
+
 class Words(NamedTuple):
     """The words of some texts: text `i` is `distinct[index[offsets[i]:offsets[i + 1]]]`."""
 

@@ -1,10 +1,13 @@
 """Column expressions that several operators share."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+WORD = r"[^\x20\x09-\x0D]+"
+
 
 def text_or_empty(name: str) -> Column:
     """A text column in which null counts as empty."""
@@ -13,7 +16,13 @@ def text_or_empty(name: str) -> Column:
 
 def word_count(name: str) -> Column:
     """The number of runs of characters other than ASCII white space; 0 for null."""
-    return F.regexp_count(text_or_empty(name), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+    return F.regexp_count(text_or_empty(name), F.lit(WORD)).cast("long")
+
+
+def finite_vector(name: str) -> Column:
+    """A column of vectors as doubles, or null for one with a null or non-finite component."""
+    values = F.col(name).cast("array<double>")
+    return F.when(F.forall(values, lambda x: F.abs(x) < math.inf), values)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -9,7 +9,6 @@ searches them together. The sample decides only where rows go, and never the res
 Where vectors have no structure, no bound prunes, and every query meets every block.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseload.llm.batches import offsets_of, runs
+from caseload.llm.batches import matrix_of, offsets_of
+from caseload.llm.columns import finite_vector
 from caseload.llm.cover_tree import NO_FLOOR, DualSearch, distances, highest_score, net
 from caseload.sources import scratch
 
@@ -46,18 +46,7 @@ class Blocking:
 
 def quantize(vector: str, scale: int = 64) -> Column:
     """Each component x as floor(scale * x), or null for a vector with a null or non-finite one."""
-    values = F.col(vector).cast("array<double>")
-    finite = F.forall(values, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
-    return F.when(finite, F.transform(values, lambda x: F.floor(x * scale)))
-
-
-def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), width))
-    matrix.ravel()[runs(np.arange(len(vectors)) * width, lengths)] = vectors.flatten().to_numpy()
-    return matrix
+    return F.transform(finite_vector(vector), lambda x: F.floor(x * scale))
 
 
 def _usable(vectors: DataFrame, label: str) -> tuple[DataFrame, int, int]:
@@ -91,7 +80,7 @@ def search(
         )
     width = max(width, query_width)
     sample = data.orderBy(F.xxhash64("id"), "id").limit(blocking.sample_rows).toArrow()
-    sample = _matrix(sample["vector"], width)
+    sample = matrix_of(sample["vector"], width)
     centres = sample[net(sample, min(-(-count // blocking.data_rows), blocking.most_cells))[0]]
 
     data = scratch.materialize(_in_cells(data, centres), "cells")
@@ -124,7 +113,7 @@ def _in_cells(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), _ROWS_AT_ONCE):
                 rows = batch[at : at + _ROWS_AT_ONCE]
-                points = _matrix(rows["vector"], centres.shape[1])
+                points = matrix_of(rows["vector"], centres.shape[1])
                 cell = ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
                 rows = rows.append_column("cell", pa.array(cell, pa.int32()))
                 yield rows.append_column("distance", pa.array(distances(points, centres[cell])))
@@ -140,7 +129,7 @@ def _routed(queries: DataFrame, centres: np.ndarray, radii: np.ndarray, filled:
         for batch in batches:
             for at in range(0, len(batch), _ROWS_AT_ONCE):
                 rows = batch[at : at + _ROWS_AT_ONCE]
-                points = _matrix(rows["vector"], centres.shape[1])
+                points = matrix_of(rows["vector"], centres.shape[1])
                 own_norms = np.linalg.norm(points, axis=1)[:, None]
                 bounds = highest_score(points @ centres.T, own_norms, 0.0, norms, radii)
                 open_ = filled & (bounds.clip(NO_FLOOR) >= rows["floor"].to_numpy()[:, None])
@@ -188,10 +177,10 @@ def _hits(
         hits = (np.zeros(0, np.int64),) * 3
         if len(asking) and len(block):
             hits = DualSearch(k, blocking.leaf_size).run(
-                _matrix(asking["vector"], centres.shape[1]),
+                matrix_of(asking["vector"], centres.shape[1]),
                 asking["id"].to_numpy(),
                 asking["floor"].to_numpy(),
-                _matrix(block["vector"], centres.shape[1]),
+                matrix_of(block["vector"], centres.shape[1]),
                 block["id"].to_numpy(),
             )
         return pa.table(dict(zip(("query_id", "vec_id", "score"), hits)))
