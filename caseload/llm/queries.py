@@ -1,7 +1,8 @@
 """Each operator with its production parameters, on the tables of a data folder.
 
 `documents` has `doc_id`, `text`, `lang` and `source`; `labels` marks some of them by `quality` and
-`toxic`; `pages` has `page_id`, `url` and `html`; and `embeddings` has `vec_id` and `embedding`.
+`toxic`; `pages` has `page_id`, `url` and `html`; `embeddings` has `vec_id`, `embedding` and
+`label`.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,16 +10,19 @@ from pyspark.sql import functions as F
 
 from caseload.llm import (
     bpe,
+    hard_negatives,
     html_extraction,
     lm_scoring,
     mixing,
     near_duplicates,
+    quality_rules,
     top_k,
     toxicity,
     url_filter,
+    whitening,
 )
 from caseload.llm.url_filter import ALLOW, BLOCK, Policy, Rule
-from caseload.sources import folder
+from caseload.sources import folder, scratch
 
 URL_POLICY = Policy(
     rules=(
@@ -28,7 +32,7 @@ URL_POLICY = Policy(
         Rule(ALLOW, "org", "/fr/"),
     )
 )
-QUERY_EVERY = 20
+QUERY_EVERY, ANCHOR_EVERY = 20, 100
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +43,10 @@ def labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return folder.as_written(spark, data_dir, "labels")
 
 
+def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return folder.as_written(spark, data_dir, "embeddings")
+
+
 def held_out() -> Column:
     """Whether a document is in the fifth whose labels no model may learn from."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
@@ -88,8 +96,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the highest inner product."""
-    embeddings = folder.as_written(spark, data_dir, "embeddings")
-    vectors = embeddings.select("vec_id", top_k.quantize("embedding").alias("vector"))
+    vectors = embeddings(spark, data_dir).withColumn("vector", top_k.quantize("embedding"))
     return top_k.search(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, k=20)
 
 
@@ -113,3 +120,62 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     score = toxicity.score("text", toxicity_model(docs, data_dir))
     scored = docs.select("doc_id", held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's eight leading whitened components, with figures that vouch for the fit.
+
+    Embeddings are taken in fixed point, as floor(1024 c) + 100000. `deviation` is the exact squared
+    distance from the mean, times `n` squared; it is null where that needs more than 64 bits.
+    """
+    fixed = F.transform(top_k.quantize("embedding", 1024), lambda x: F.try_add(x, F.lit(100_000)))
+    vectors = embeddings(spark, data_dir).select("vec_id", fixed.alias("vector"))
+    model = whitening.fit(vectors, components=8)
+    rows = vectors.select(
+        "vec_id",
+        _deviation("vector", model).alias("deviation"),
+        whitening.whiten("vector", model).alias("whitened"),
+    )
+    rows = scratch.materialize(rows, "whitened")
+    error = whitening.identity_error(rows, len(model.variances))
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        explained[F.col("pos")].alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def _deviation(vector: str, model: whitening.Whitening) -> Column:
+    def gap(x: Column, total: Column) -> Column:
+        scaled = F.try_multiply(F.coalesce(x, F.lit(0)), F.lit(model.count))
+        return F.try_subtract(scaled, total.try_cast("long"))
+
+    gaps = F.zip_with(vector, F.lit(model.sums.tolist()).cast("array<double>"), gap)
+    zero = F.lit(0).cast("long")
+    return F.aggregate(gaps, zero, lambda total, own: F.try_add(total, F.try_multiply(own, own)))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep each document, by the weighed votes of the quality rules.
+
+    Whatever the votes, a document fails if it has under ten words or over a fifth are repeats.
+    """
+    judged = quality_rules.assess(documents(spark, data_dir)).documents
+    failed = F.expr("n_words < 10 OR 100 * n_repeat_words > 20 * n_words")
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"),
+        (~failed & (F.col("quality") >= quality_rules.THRESHOLD)).alias("kept"),
+        "quality",
+    )
+
+
+def mined_negatives(embedded: DataFrame) -> DataFrame:
+    """For every hundredth of some embeddings and each of its five positives, ten hard negatives."""
+    vectors = embedded.withColumn("vector", top_k.quantize("embedding", 256))
+    return hard_negatives.mine(vectors.where(F.col("vec_id") % ANCHOR_EVERY == 0), vectors)
