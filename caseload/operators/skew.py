@@ -37,13 +37,17 @@ def _most_pieces(df: DataFrame) -> int:
     return 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], rows: int | None = None) -> HotKeys:
+def hot_keys(
+    df: DataFrame, keys: Sequence[str], rows: int | None = None, most: int | None = None
+) -> HotKeys:
     """The keys that have too many rows for one task, as estimated from a random share of the rows.
 
     Of more than a thousand, the largest are given. Each of the others then holds under a thousandth
     of the rows, and is handled whole. Runs a job, unless the known number of `rows` is too small.
+    Where rows are costly, `most` lowers the session's limit on the rows of a key.
     """
     limit = int(df.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    limit = min(limit, most or limit)
     if rows is not None and rows <= limit:
         return {}
     share = min(1.0, _SIGHTINGS / limit)

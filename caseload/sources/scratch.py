@@ -19,6 +19,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _NARROW_ROWS_PER_FILE = 100_000
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Parquet first looks at its buffer after 100 rows, which is too late for very large ones.
+_PARQUET_OPTIONS = {"compression": "zstd", "parquet.page.size.row.check.min": "1"}
 
 _workspaces: dict[str, str] = {}
 _scoped_paths: ContextVar[list[str] | None] = ContextVar("scoped_paths", default=None)
@@ -84,13 +86,27 @@ def materialize(df: DataFrame, label: str, from_rows: int | None = None) -> Data
     if from_rows is not None:
         df = df.coalesce(1 + from_rows // _NARROW_ROWS_PER_FILE)
     path = new_path(spark, label)
-    # Parquet first looks at its buffer after 100 rows, which is too late for very large ones.
-    options = {"compression": "zstd", "parquet.page.size.row.check.min": "1"}
     with _shuffles_freed(spark):
-        df.write.options(**options).parquet(path)
+        df.write.options(**_PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def materialize_bucketed(df: DataFrame, label: str, key: str) -> DataFrame:
+    """`materialize` so that joins and groupings by `key` leave the rows where they are.
+
+    Each task writes a file for each bucket that it has rows of, so this suits keys of which a task
+    holds only a few. There are as many buckets as shuffle partitions.
+    """
+    spark, name = df.sparkSession, f"caseload_{uuid.uuid4().hex}"
+    writer = df.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
+    try:
+        writer.saveAsTable(name, "parquet", path=new_path(spark, label), **_PARQUET_OPTIONS)
+        return spark.table(name)
+    finally:
+        # The frame remembers the files and their buckets, so the catalog need not.
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def materialize_counted(
     df: DataFrame, label: str, from_rows: int | None = None
 ) -> tuple[DataFrame, int]:
