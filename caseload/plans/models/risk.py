@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from caseload.dictionary import COMORBIDITIES, DIAGNOSES, SYMPTOMS, UNSPECIFIED
 from caseload.functions import cohorts, dates
+from caseload.operators import skew
 from caseload.plans.models import classifier
 from caseload.plans.models.classifier import Inputs
+from caseload.sources import scratch
 
 log = logging.getLogger(__name__)
 
@@ -24,8 +26,6 @@ AT_ADMISSION = Inputs(SYMPTOMS + COMORBIDITIES)
 WITH_SEASON = Inputs(SYMPTOMS + COMORBIDITIES, onset_month=True)
 CAUSES = tuple(label for label in DIAGNOSES if label != UNSPECIFIED)
 
-_RISK_BINS = 10_000
-
 
 @dataclass(frozen=True)
 class Prediction:
@@ -50,25 +50,23 @@ def score_risk(cases: DataFrame, model_path: str, *kept: Column | str) -> DataFr
 
 
 def risk_quality(scores: DataFrame, label: str) -> dict[str, float | None]:
-    """Approximate area under the ROC curve, and mean risk against the observed share of `label`.
+    """The area under the ROC curve, and mean risk against the observed share of `label`.
 
-    The curve is drawn through a fixed number of risk bins, so the cases are never sorted, and risks
-    within one bin count as tied. Cases whose label is unknown are left out.
+    The area is exact: the share of all pairs of a yes and a no in which the yes has the higher
+    risk, where a tie counts half. Cases whose label is unknown are left out.
     """
-    bins = (
+    levels = (
         scores.where(F.col(label).isNotNull())
-        .groupBy(F.floor(F.col("risk") * _RISK_BINS).alias("bin"))
-        .agg(
-            F.count_if(F.col(label)).alias("yes"),
-            F.count_if(~F.col(label)).alias("no"),
-            F.sum("risk").alias("risk"),
-        )
-        .selectExpr("*", "sum(no) OVER (ORDER BY bin) - no / 2 AS no_below")
+        .groupBy(F.lit(0).alias("curve"), "risk")
+        .agg(F.count_if(F.col(label)).alias("yes"), F.count_if(~F.col(label)).alias("no"))
     )
-    return bins.selectExpr(
+    levels, count = scratch.materialize_counted(levels, "risks")
+    hot = skew.hot_keys(levels, ["curve"], count)
+    ranked = skew.in_order(levels, ["curve"], ["risk"], {"no_so_far": F.col("no")}, hot=hot)
+    return ranked.selectExpr(
         "coalesce(sum(yes + no), 0) AS cases",
-        "try_divide(sum(yes * no_below), double(sum(yes)) * sum(no)) AS auc",
-        "sum(risk) / sum(yes + no) AS mean_risk",
+        "try_divide(sum(yes * (no_so_far - no / 2)), double(sum(yes)) * sum(no)) AS auc",
+        "sum(risk * (yes + no)) / sum(yes + no) AS mean_risk",
         "sum(yes) / sum(yes + no) AS observed_share",
     ).first().asDict()
 

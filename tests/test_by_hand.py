@@ -10,9 +10,9 @@ from caseload import dictionary
 from caseload.dictionary import COVID, DEATH
 from caseload.errors import ConvergenceError
 from caseload.plans.loading import history
-from caseload.plans.models import odds
-from caseload.plans.quality import checks, exports
-from caseload.plans.reports import care, factors, geography, publish, timeline
+from caseload.plans.models import odds, risk
+from caseload.plans.quality import checks, exports, keys, stored
+from caseload.plans.reports import care, factors, geography, publish, severity, timeline
 from tests.made_up import frame
 from tests.support import assert_rows
 
@@ -22,7 +22,9 @@ CASE_FIELDS = {
     "dt_evoluca": "date", "dt_entuti": "date", "dt_saiduti": "date", "sg_uf": "string",
     "co_mun_res": "string", "co_uni_not": "string", "nu_idade_n": "int", "tp_idade": "string",
     "cs_sexo": "string", "classi_fin": "string", "evolucao": "string", "hospital": "boolean",
-    "uti": "boolean", **dict.fromkeys(dictionary.COMORBIDITIES, "boolean"),
+    "uti": "boolean", "co_mu_inte": "string", "morb_desc": "string",
+    **dict.fromkeys(dictionary.COMORBIDITIES, "boolean"),
+    **dict.fromkeys(dictionary.VACCINE_DOSES, "date"),
 }
 
 
@@ -238,3 +240,153 @@ def test_a_fit_that_has_not_settled_is_an_error(spark, monkeypatch):
     monkeypatch.setattr(odds, "_NEWTON_STEPS", 1)
     with pytest.raises(ConvergenceError):
         odds.adjusted_death_odds(cases(spark, {"evolucao": DEATH}, {}, {}, {"renal": True}))
+
+
+def test_a_dose_counts_once_and_only_from_two_weeks_on(spark):
+    adult = {"dt_sin_pri": day(20), "nu_idade_n": 30, "tp_idade": "3"}
+    rows = (
+        adult | {"dose_1_cov": day(0), "dose_2_cov": day(6), "dose_ref": day(7), "uti": True},
+        adult | {"dose_1_cov": day(0), "dose_2_cov": day(0), "evolucao": DEATH},
+        adult | {"dose_ref": day(1)},
+        {"dt_sin_pri": day(20), "dose_1_cov": day(30)},
+        {"dose_1_cov": day(0)},
+    )
+    expected = [("adulto", 2, 1, 1.0, 0.0), ("adulto", 1, 2, 0.0, 0.5), ("idoso", 0, 1, 0.0, 0.0)]
+    assert_rows(severity.vaccination_outcomes(cases(spark, *rows)), expected)
+
+
+def test_a_case_counts_for_every_subset_of_its_comorbidities(spark):
+    both = {"diabetes": True, "renal": True}
+    rows = (both | {"evolucao": DEATH}, both | {"hepatica": True}, {"renal": True, "uti": True}, {})
+    assert_rows(
+        factors.comorbidity_combinations(cases(spark, *rows), min_support=0.5),
+        [
+            ("renal", 1, 3, 0.75, 1 / 3, 1 / 3),
+            ("diabetes", 1, 2, 0.5, 0.0, 0.5),
+            ("diabetes+renal", 2, 2, 0.5, 0.0, 0.5),
+        ],
+    )
+
+
+def test_a_condition_in_free_text_counts_once_per_case(spark):
+    rows = ({"morb_desc": "gout, Gout ;low iron/", "evolucao": DEATH}, {"morb_desc": "gout"}, {})
+    expected = [("gout", 2, 1, 0.5), ("low iron", 1, 1, 1.0)]
+    assert_rows(factors.other_conditions(cases(spark, *rows)), expected)
+
+
+def test_positivity_is_taken_over_tested_first_records_of_admissions(spark):
+    schema = (
+        "src_seq bigint, nu_notific string, hospital string, pcr_resul string, pcr_flu string, "
+        "pcr_vsr string"
+    )
+    export = raw(
+        spark,
+        schema,
+        (1, "a", "1", "1", "1", "1"),
+        (2, "b", "1", "1", " 1", None),
+        (3, "c", "1", "2", None, None),
+        (4, "c", "1", "1", "1", None),
+        (5, "d", "2", "1", "1", None),
+        (6, "e", "1", "4", None, None),
+    ).withColumn("dt_sin_pri", F.lit("03/01/2023"))
+    expected = [(SUNDAY, "pcr_flu", 3, 2, 1, 2 / 3), (SUNDAY, "pcr_vsr", 3, 1, 1, 1 / 3)]
+    assert_rows(factors.virus_positivity(export, ["pcr_flu", "pcr_vsr"]), expected)
+
+
+def three_towns(spark):
+    schema = "co_mun string, nm_mun string, sg_uf string, co_regiao string"
+    return frame(spark, schema, ("1", "A", "PE", "r"), ("2", "B", "PE", "r"), ("3", "C", "PE", "s"))
+
+
+def test_of_towns_with_equal_death_rates_the_larger_ranks_first(spark):
+    outcomes = {"1": [DEATH, None], "2": [DEATH, DEATH, None, None], "3": [DEATH], "9": [DEATH] * 2}
+    rows = [{"co_mun_res": town, "evolucao": end} for town, own in outcomes.items() for end in own]
+    found = geography.top_death_rate_towns(cases(spark, *rows), three_towns(spark), min_cases=2)
+    assert_rows(found, [("PE", 1, "2", "B", 4, 2, 0.5), ("PE", 2, "1", "A", 2, 1, 0.5)])
+
+
+def test_flows_are_shares_of_the_region_of_residence(spark):
+    routes = [("1", "1", DEATH), ("1", "2", None), ("2", "3", None), ("1", None, None)]
+    rows = [dict(zip(("co_mun_res", "co_mu_inte", "evolucao"), route)) for route in routes]
+    assert_rows(
+        geography.patient_flows(cases(spark, *rows), three_towns(spark)),
+        [("r", "r", 2, 0.5, 1, 0.5), ("r", "s", 1, 0.25, 1, 0.0), ("r", None, 1, 0.25, 0, 0.0)],
+    )
+
+
+def test_entries_before_the_onset_are_counted_apart_from_the_delays(spark):
+    rows = [{"dt_sin_pri": day(5), "dt_digita": day(5 + n)} for n in (-1, 0, 2, 7, 8, 33)]
+    found = timeline.reporting_delay(cases(spark, *rows, {"dt_sin_pri": day(5)}))
+    assert_rows(found, [(None, SUNDAY, 5, 1, 7, 33, 10.0, 0.6)])
+
+
+def test_a_stay_needs_both_dates_in_order(spark):
+    admitted = {"dt_interna": day(5), "evolucao": DEATH}
+    rows = [admitted | {"dt_evoluca": day(5 + n)} for n in (-1, 0, 4, 11)]
+    found = care.length_of_stay(cases(spark, admitted, *rows))
+    assert_rows(found, [(COVID, DEATH, False, 3, 15, 5.0, 4, 11)])
+
+
+def test_expected_deaths_follow_a_units_mix_of_patients(spark):
+    young, died = {"nu_idade_n": 30, "tp_idade": "3"}, {"evolucao": DEATH}
+    patients = {"a": [died, died, {}, young], "b": [{}, young | died, young, young]}
+    rows = [{"co_uni_not": unit} | patient for unit, own in patients.items() for patient in own]
+    # Half of the elderly die, and a quarter of the young.
+    expected = [("a", 4, 2, 1.75, 2 / 1.75), ("b", 4, 1, 1.25, 0.8)]
+    assert_rows(care.unit_mortality_ratios(cases(spark, *rows)), expected)
+
+
+def test_the_cube_tells_an_unknown_state_from_the_total(spark):
+    cube = severity.severity_cube(cases(spark, {"sg_uf": "PE", "uti": True}, {"evolucao": DEATH}))
+    rests = list(enumerate([(COVID, "idoso"), (COVID, None), (None, "idoso"), (None, None)]))
+    states = [(0, "PE", (1, 1.0, 0.0)), (0, None, (1, 0.0, 1.0)), (4, None, (2, 0.5, 0.5))]
+    expected = [(a + b, state, *rest, *own) for a, state, own in states for b, rest in rests]
+    assert_rows(cube, expected)
+
+
+def test_repeats_lose_admissions_and_spellings_collide(spark):
+    export = raw(
+        spark,
+        "src_seq bigint, nu_notific string, hospital string, evolucao string",
+        (1, "p1", "2", None),
+        (2, "p1", "1", "2"),
+        (3, "P1", "1", "2"),
+        (4, "P1", "1", "2"),
+        (5, " p1", "1", None),
+        (6, "p2", "1", None),
+    )
+    expected = [("p1", 2, 1, 2, True, True), ("P1", 2, 3, 1, False, False)]
+    assert_rows(keys.duplicate_conflicts(export), expected)
+    assert_rows(keys.key_collisions(export), [("p1", 3, 5, 1, 2)])
+
+
+def test_a_code_is_an_orphan_unless_its_own_register_has_it(spark):
+    rows = ({"co_mun_res": "1", "co_uni_not": "u"}, {"co_mun_res": "u", "co_uni_not": "1"}) * 2
+    units = frame(spark, "co_uni string", ("u",))
+    found = stored.orphan_codes(cases(spark, *rows), three_towns(spark), units)
+    assert_rows(found, [("co_mun_res", "u", 2, 1), ("co_uni_not", "1", 2, 1)])
+
+
+def test_an_unknown_code_is_no_conversion_loss(spark):
+    values = [("1", "9"), ("9", "4.5"), ("01", None), (" 2", None), (None, None)]
+    found = exports.conversion_loss(frame(spark, "uti string, nu_idade_n string", *values))
+    expected = [("uti", "flag", 1, 1, 1, 2, 0.5), ("nu_idade_n", "number", 3, 1, 0, 1, 0.5)]
+    assert_rows(found, expected)
+
+
+def test_a_month_flips_if_it_alone_would_drop_a_column(spark):
+    schema = "src_seq bigint, nu_notific string, hospital string, dt_notific string, uti string"
+    flags = [("2024-01-09", "1"), ("2024-01-20", "2"), ("2024-02-01", "9"), ("2024-02-02", None)]
+    export = raw(spark, schema, *((n, str(n), "1", *own) for n, own in enumerate(flags)))
+    assert_rows(
+        exports.null_drift_by_month(export).where("column_name = 'uti'").drop("column_name"),
+        [(date(2024, 1, 1), 2, 0.0, 50.0, False), (date(2024, 2, 1), 2, 100.0, 50.0, True)],
+    )
+
+
+def test_the_area_under_the_curve_is_a_count_over_all_pairs(spark, as_if_large):
+    rows = [(0.3 + n % 37 * 1e-9, n % 37 + n % 11 > 25) for n in range(200)]
+    yes, no = ([own for own, died in rows if died is kind] for kind in (True, False))
+    wins = sum((a > b) + (a == b) / 2 for a in yes for b in no)
+    found = risk.risk_quality(frame(spark, "risk double, died boolean", *rows, (0.9, None)), "died")
+    assert (found["cases"], found["auc"]) == (200, pytest.approx(wins / len(yes) / len(no), 1e-12))
