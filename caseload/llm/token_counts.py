@@ -4,24 +4,27 @@ A corpus is counted once. After that each batch brings only its changes: an inse
 delete takes it back, and a revision does both. Totals are sums, so a batch is reduced to one signed
 row per group and added to the stored totals, without a look at any other document.
 
-The new totals and the batch's id are published in one step. Committing an id again does nothing, so
-a job that is retried or replayed never counts twice, in whatever order batches come.
+Both are plain Parquet: each batch's signed rollup is a partition of `deltas` that is named by its
+id, and their sum is `totals`. A batch is committed once its partition is there. Committing an id
+again adds nothing, so a job that is retried never counts twice, in whatever order batches come.
 """
 
 from collections.abc import Mapping
-from functools import reduce
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload.llm import bpe
 from caseload.llm.columns import word_count
-from caseload.operators.rows import small_frame
-from caseload.sources.merged import MergedTable
+from caseload.operators.rows import small_frame, union_all
+from caseload.sources.files import Location
+from caseload.sources.table import Table
 
 GROUP = ("source", "lang", "tokenizer")
 WORDS = "words@ascii-space"
 
+_SUMMED_FILE = "_summed"
 _MEASURES = ("documents", "tokens", "inserted_tokens", "deleted_tokens", "revised_tokens")
 _SCHEMA = ", ".join([*(f"{name} string" for name in GROUP), *(f"{n} long" for n in _MEASURES)])
 
@@ -30,7 +33,8 @@ def count_tokens(docs: DataFrame, tokenizers: list[bpe.Tokenizer], text: str = "
     """`doc_id`, `source`, `lang` and `n_tokens` for each row and each `tokenizer` version.
 
     Plain words are always counted too, as the version `WORDS`. Whole texts are counted, and a null
-    one has no tokens. Repeated rows each count, and other columns are ignored.
+    one has no tokens. Repeated rows each count, an empty table gives no rows, and other columns are
+    ignored.
     """
     counts: Mapping[str, Column] = {WORDS: word_count(text)} | {
         tokenizer.version: bpe.token_count(text, tokenizer) for tokenizer in tokenizers
@@ -58,11 +62,14 @@ class Ledger:
     """The totals at a path. It has one writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = MergedTable(spark, path)
+        self._deltas = Location(spark, f"{path}/deltas")
+        self._totals = Table(spark, f"{path}/totals")
+        self._nothing = small_frame(spark, [], _SCHEMA)
 
     def batches(self) -> list[str]:
-        """The ids of the committed batches, in the order of their commits."""
-        return list(self._table.version().progress.get("batches", []))
+        """The ids of the committed batches."""
+        names = (folder.removeprefix("batch=id-") for folder in self._deltas.names("batch=*"))
+        return [unquote(name.replace("~", "%")) for name in names]
 
     def commit(
         self,
@@ -81,8 +88,11 @@ class Ledger:
             deleted: The counts with which documents were inserted that are now removed.
             revised: The counts of changed documents before and after. They may change groups.
         """
-        committed = self.batches()
-        if str(batch_id) in committed:
+        name = "id-" + quote(str(batch_id), safe="").replace("~", "%7E").replace("%", "~")
+        folder = f"batch={name}"
+        if self._deltas.has(folder):
+            if self._unsummed():
+                self._store(self.totals())
             return False
         before, after = revised or (None, None)
         parts = (
@@ -92,16 +102,42 @@ class Ledger:
             (after, 1, "revised_tokens"),
         )
         changes = [_signed(*part) for part in parts if part[0] is not None]
-        totals = reduce(DataFrame.unionByName, changes, self.totals()).groupBy(*GROUP)
-        totals = totals.agg(*(F.sum(name).alias(name) for name in _MEASURES))
-        self._table.replace(totals, {"batches": [*committed, str(batch_id)]})
+        rollup = _summed(self._nothing, *changes)
+        writer = rollup.withColumn("batch", F.lit(name)).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._deltas.uri, None, "batch")
+        if not self._deltas.has(folder):
+            self._nothing.write.parquet(f"{self._deltas}/{folder}")
+        if self._totals.exists() and self._unsummed() == 1:
+            self._store(_summed(self._totals.read(), self._read_deltas(folder)))
+        else:
+            self._store(self.totals())
         return True
 
     def totals(self) -> DataFrame:
         """For each group: its `documents` and `tokens`, and what each kind of change contributed.
 
-        A group whose documents were all deleted stays, with zeros. A new ledger has no rows.
+        A group whose documents were all deleted stays, with zeros. A new ledger has no rows. If a
+        commit was stopped before it had stored the totals, they are summed from the deltas.
         """
-        if self._table.exists():
-            return self._table.read()
-        return small_frame(self._table.spark, [], _SCHEMA)
+        if self._unsummed():
+            return _summed(self._read_deltas())
+        return self._totals.read() if self._totals.exists() else self._nothing
+
+    def _unsummed(self) -> int:
+        """How many committed batches the stored totals lack."""
+        summed = self._deltas.read_text(_SUMMED_FILE) if self._deltas.has(_SUMMED_FILE) else ""
+        return self._deltas.count("batch=*") - int(summed or 0)
+
+    def _read_deltas(self, folder: str = "") -> DataFrame:
+        reader = self._totals.spark.read.schema(_SCHEMA)
+        return reader.parquet(f"{self._deltas}/{folder}").drop("batch")
+
+    def _store(self, totals: DataFrame) -> None:
+        # The count is void while the files are swapped, so that half of them never pass for all.
+        self._deltas.write_text(_SUMMED_FILE, "")
+        self._totals.replace(totals)
+        self._deltas.write_text(_SUMMED_FILE, str(self._deltas.count("batch=*")))
+
+
+def _summed(*parts: DataFrame) -> DataFrame:
+    return union_all(parts).groupBy(*GROUP).agg(*(F.sum(name).alias(name) for name in _MEASURES))

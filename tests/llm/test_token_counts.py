@@ -3,12 +3,13 @@
 from collections import Counter
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from caseload.llm import bpe, token_counts
+from caseload.llm import bpe, queries, token_counts
 from caseload.llm.token_counts import GROUP, Ledger
-from caseload.sources.merged import MergedTable
+from caseload.sources.table import Table
 from tests.llm.corpus import table, words_of
 from tests.support import assert_rows
 
@@ -46,20 +47,41 @@ def test_changes_to_odd_documents_end_as_a_recount_does(ledger, odd_docs, odd_ro
     assert sorted(ledger.batches()) == ["2", "3", "a/b c"]
 
 
-def test_replayed_and_stopped_batches_count_once(spark, ledger, monkeypatch):
+def test_replayed_and_stopped_batches_count_once(spark, ledger, tmp_path, monkeypatch):
     def counts(*sizes):
         return table(spark, COUNTS, [("s", None, "v1", size) for size in sizes])
 
     assert ledger.commit(1, inserted=counts(10, 10, 5, None))
     assert not ledger.commit(1, inserted=counts(999))
 
-    def stop(self, version):
+    def stop(self, rows):
         raise KeyboardInterrupt
 
     second = {"deleted": counts(10), "revised": (counts(5), counts(8))}
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(MergedTable, "_commit", stop)
-        ledger.commit(2, **second)
+    with pytest.raises(Exception, match="lost"):
+        ledger.commit(2, counts(1).where("raise_error('lost') IS NULL"), **second)
     assert_rows(ledger.totals(), [("s", None, "v1", 4, 25, 25, 0, 0)])
     assert [ledger.commit(2, **second) for _ in range(2)] == [True, False]
     assert_rows(ledger.totals(), [("s", None, "v1", 3, 18, 25, -10, 3)])
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Table, "replace", stop)
+        ledger.commit(3, inserted=counts(2))
+    assert_rows(ledger.totals(), [("s", None, "v1", 4, 20, 27, -10, 3)])
+    assert not ledger.commit(3, inserted=counts(2))
+    for name in ("totals", "deltas"):
+        assert sum(pq.read_table(tmp_path / "ledger" / name)["tokens"].to_pylist()) == 20
+
+
+def test_the_query_equals_a_recount_of_the_documents_that_stay(spark, tiny_dir):
+    toxic = {row.doc_id for row in queries.labels(spark, tiny_dir).where("toxic = 1").collect()}
+    docs, tokenizer = queries.documents(spark, tiny_dir).collect(), bpe.load()
+    inserted, tokens = Counter(), Counter()
+    for row, size in zip(docs, tokenizer.count(pa.array([row.text for row in docs])).to_pylist()):
+        inserted[row.source, row.lang] += size
+        tokens[row.source, row.lang] += size * (row.doc_id not in toxic)
+    totals = queries.token_totals(spark, tiny_dir).where(F.col("tokenizer") == tokenizer.version)
+    assert_rows(
+        totals.select("source", "lang", "inserted_tokens", "tokens"),
+        [(*group, count, tokens[group]) for group, count in inserted.items()],
+    )
