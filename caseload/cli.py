@@ -21,8 +21,7 @@ from caseload.plans.reports import publish, runner, severity
 from caseload.session import build_session
 from caseload.sources import folder
 from caseload.sources.files import refuse_overlap
-from caseload.sources.merged import MergedTable
-from caseload.sources.parquet import open_table, read_export, read_table, scan_parquet
+from caseload.sources.parquet import read_export, read_table, scan_parquet
 from caseload.sources.table import Table
 from caseload.streaming import cases, monitors, outcomes
 from caseload.streaming.feed import Feed
@@ -81,7 +80,7 @@ def load_years(spark: SparkSession, args: Namespace) -> int:
 def deliver(spark: SparkSession, args: Namespace) -> int:
     """Merge the numbered deliveries of an export that the case table does not hold yet."""
     refuse_overlap(spark, args.table, *(path for _, path in args.deliveries))
-    table = MergedTable(spark, args.table)
+    table = Table(spark, args.table)
     done = deliveries.finished_deliveries(table)
     pending = {n: read_export(spark, path) for n, path in args.deliveries if n not in done}
     deliveries.load_deliveries(table, pending)
@@ -111,13 +110,7 @@ def revise(spark: SparkSession, args: Namespace) -> int:
 
 def audit(spark: SparkSession, args: Namespace) -> int:
     """Show the columns, rows and size of a stored table."""
-    _deliver(full.audit_table(open_table(spark, args.table)), args.output)
-    return SUCCESS
-
-
-def compact(spark: SparkSession, args: Namespace) -> int:
-    """Fold a table that grew by merging, after which reading it is a plain scan."""
-    MergedTable(spark, args.table).compact()
+    _deliver(full.audit_table(Table(spark, args.table)), args.output)
     return SUCCESS
 
 
@@ -224,7 +217,6 @@ def _parser() -> ArgumentParser:
     sub = with_results(command(revise, "source", "table"))
     sub.add_argument("--by-month", action="store_true", help="first divide the table by month")
     with_results(command(audit, "table"))
-    command(compact, "table")
     with_results(command(check, "table"), findings=True)
 
     sub = with_results(command(report, "table"))

@@ -27,10 +27,6 @@ class UnsafeTargetError(CaseloadError):
     """Writing to a path would mix with, or destroy, data that is not the job's own."""
 
 
-class ConcurrentWriteError(CaseloadError):
-    """Another job changed a table while this one was writing to it."""
-
-
 class ReconciliationError(CaseloadError):
     """The rows that a job wrote do not add up to the rows that it read."""
 

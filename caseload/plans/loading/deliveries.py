@@ -1,4 +1,10 @@
-"""Loading an export that arrives in pieces, to the same table as one load of all of it."""
+"""Loading an export that arrives in pieces, to the same table as one load of all of it.
+
+A record that is not admitted may be the first of its key, and must then block the later ones
+whenever they arrive. So the first records of each delivery, admitted or not, are kept in a folder
+of their own inside the table. Only their keys and places are read again, unless the table has lost
+a bucket, which is then rebuilt from them.
+"""
 
 import logging
 from collections.abc import Mapping
@@ -10,55 +16,80 @@ from caseload.functions.sqltext import quote
 from caseload.layout import NOTIFICATIONS, Layout
 from caseload.operators.columns import require_columns
 from caseload.operators.convert import normalize_strings
-from caseload.plans.loading.cleaning import checked_export, convert_types
-from caseload.sources.merged import HIDDEN, MergedTable, MergeRule
-from caseload.sources.table import INTERNAL
+from caseload.operators.rows import dedup_by_key, filter_flag, union_all
+from caseload.plans.loading.cleaning import checked_export, convert_types, first_records
+from caseload.sources import buckets, scratch
+from caseload.sources.table import INTERNAL, Table
 
 log = logging.getLogger(__name__)
 
-_RAW_KEY = f"{INTERNAL}raw_key"
+# The key as it was written, by which repeats are told. Null is a key too, so it gets a name.
+RAW_KEY = f"{INTERNAL}raw_key"
 
+_DELIVERIES, _DONE = "deliveries", ".done"
 
-def merge_records(
-    table: MergedTable,
-    raw: DataFrame,
-    progress: Mapping[str, object],
-    layout: Layout = NOTIFICATIONS,
-) -> None:
-    """Merge raw records into a case table, so that it holds the first record of every key so far.
 
-    Records that are not admitted are stored too, but hidden: such a record may be the first of its
-    key, and must then block the later ones whenever they arrive. No column is dropped, since null
-    rates are not known until the export is complete.
-    """
+def keyed_records(raw: DataFrame, layout: Layout = NOTIFICATIONS) -> DataFrame:
+    """A piece of a raw export with its `RAW_KEY`. Fails if it lacks required columns."""
     raw = require_columns(checked_export(raw, layout), [layout.sequence], "a load in pieces")
-    typed = convert_types(raw, layout)
-    bookkeeping = {
-        _RAW_KEY: F.col(quote(layout.key)),
-        HIDDEN: ~F.col(quote(layout.admitted)).eqNullSafe(True),
-    }
-    rows = normalize_strings(typed.withColumns(bookkeeping), exclude=[_RAW_KEY])
-    table.merge(rows, MergeRule([_RAW_KEY], [layout.sequence]), progress)
+    return raw.withColumn(RAW_KEY, F.expr(f"coalesce('=' || {quote(layout.key)}, '')"))
+
+
+def typed_records(keyed: DataFrame, layout: Layout = NOTIFICATIONS) -> DataFrame:
+    """Those records converted and normalised. No column goes, as null rates are not yet known."""
+    return normalize_strings(convert_types(keyed, layout), exclude=[RAW_KEY])
+
 
+def merge_first_records(table: Table, firsts: DataFrame, layout: Layout = NOTIFICATIONS) -> None:
+    """Let typed records replace the rows of their keys, or remove them if not admitted."""
+    buckets.upsert(table, firsts.select(RAW_KEY), filter_flag(firsts, layout.admitted))
 
-def finished_deliveries(table: MergedTable) -> list[int]:
+
+def finished_deliveries(table: Table) -> list[int]:
     """Numbers of the deliveries that the table holds."""
-    return list(table.version().progress.get("deliveries", []))
+    marks = table.companion(_DELIVERIES).location.names(f"*{_DONE}")
+    return sorted(int(mark.removesuffix(_DONE)) for mark in marks)
 
 
 def load_deliveries(
-    table: MergedTable, deliveries: Mapping[int, DataFrame], layout: Layout = NOTIFICATIONS
+    table: Table, deliveries: Mapping[int, DataFrame], layout: Layout = NOTIFICATIONS
 ) -> list[int]:
     """Merge the numbered deliveries that the table does not hold yet, and return their numbers.
 
-    A delivery is marked as done in the same step that publishes its rows, so a run that was
-    stopped resumes with the first unfinished one. Each row keeps the number of its `delivery`.
+    A delivery is marked as done after its merge, and merging it twice changes nothing, so a run
+    that was stopped resumes with the first unfinished one. Each row keeps the number of its
+    `delivery`.
     """
     done = finished_deliveries(table)
     pending = sorted(deliveries.keys() - set(done))
     for number in pending:
+        raw = keyed_records(deliveries[number].withColumn("delivery", F.lit(number)), layout)
+        records = typed_records(first_records(raw, layout), layout)
+        buckets.prepare(table, records, RAW_KEY)
+        _received(table, number).replace(records)
+        with scratch.scope(table.spark):
+            merge_first_records(table, _new_firsts(table, number, done, layout), layout)
+        table.companion(_DELIVERIES).location.write_text(f"{number}{_DONE}", "")
         done.append(number)
-        raw = deliveries[number].withColumn("delivery", F.lit(number))
-        merge_records(table, raw, {"deliveries": done}, layout)
         log.info("Merged delivery %d into %s", number, table.location)
     return pending
+
+
+def _received(table: Table, number: int) -> Table:
+    return table.companion(f"{_DELIVERIES}/{number}")
+
+
+def _new_firsts(table: Table, number: int, done: list[int], layout: Layout) -> DataFrame:
+    """The records that are now the first of their keys, and that the table may not show yet."""
+    *earlier, own = (_received(table, n).read_state() for n in (*done, number))
+    place = quote(layout.sequence)
+    if not earlier:
+        return own
+    if table.lost():
+        everything = union_all([*earlier, own], fill_missing=True)
+        firsts = dedup_by_key(everything, [RAW_KEY], [place, "delivery"])
+    else:
+        rivals = union_all(rows.select(RAW_KEY, place) for rows in earlier)
+        rivals = rivals.join(own.select(RAW_KEY), RAW_KEY, "semi").toDF("_key", "_place")
+        firsts = own.join(rivals, F.expr(f"_key = {RAW_KEY} AND _place <= {place}"), "anti")
+    return scratch.materialize(firsts, "firsts")

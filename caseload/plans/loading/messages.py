@@ -12,12 +12,11 @@ from caseload import dictionary
 from caseload.functions import text
 from caseload.layout import NOTIFICATIONS
 from caseload.operators.convert import normalize_strings
+from caseload.operators.rows import dedup_by_key
 from caseload.plans.loading.cleaning import convert_types
-from caseload.sources.merged import MergeRule
 
 KEY = NOTIFICATIONS.key
 ORDER = ("changed_at", "rev_id")
-LATEST = MergeRule([KEY], ORDER, descending=True)
 
 SCHEMA = StructType(
     [
@@ -42,7 +41,7 @@ def typed(raw: DataFrame) -> DataFrame:
 
 def latest(raw: DataFrame) -> DataFrame:
     """The last message of each case, typed. Messages that lose are never converted."""
-    return typed(LATEST.winners(by_case(raw)))
+    return typed(dedup_by_key(by_case(raw), [KEY], [F.desc(name) for name in ORDER]))
 
 
 def is_withdrawal() -> Column:

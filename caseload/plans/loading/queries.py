@@ -11,7 +11,6 @@ from caseload.plans.loading import cleaning, full, history, quarantine, revision
 from caseload.plans.quality import checks
 from caseload.plans.reports import severity
 from caseload.sources import folder, scratch
-from caseload.sources.parquet import open_table
 from caseload.sources.table import Table
 
 
@@ -85,7 +84,7 @@ def multi_year_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored cases after the change feed was merged into them."""
     table = Table.in_scratch(spark, "cases")
-    source = open_table(spark, folder.path(data_dir, folder.CASES))
+    source = Table(spark, folder.path(data_dir, folder.CASES))
     revisions.store_by_number(source.read(), table, source.size())
     revisions.upsert_revisions(table, folder.revisions(spark, data_dir))
     return table.read().select(

@@ -19,16 +19,13 @@ from caseload.operators.columns import conform, require_columns
 from caseload.operators.rows import union_all
 from caseload.plans.loading import messages
 from caseload.plans.loading.messages import KEY
-from caseload.sources import scratch
-from caseload.sources.table import INTERNAL, Table
+from caseload.sources import buckets, scratch
+from caseload.sources.table import Table
 
 log = logging.getLogger(__name__)
 
 MONTH = "onset_month"
 
-_BUCKET = f"{INTERNAL}bucket"
-_BUCKET_BYTES = 256 << 20
-_FEWEST_BUCKETS, _MOST_BUCKETS = 8, 1 << 16
 # A batch with no more numbers than this is broadcast, and the table is not searched for hot ones.
 _MOST_BROADCAST_NUMBERS = 100_000
 
@@ -78,44 +75,31 @@ def _with_rev_id(cases: DataFrame) -> DataFrame:
     return cases.withColumn("rev_id", F.lit(None).cast("bigint"))
 
 
-def _with_bucket(cases: DataFrame, buckets: int) -> DataFrame:
-    return cases.withColumn(_BUCKET, F.pmod(F.xxhash64(KEY), F.lit(buckets)).cast("int"))
-
-
 def store_by_number(cases: DataFrame, table: Table, size_bytes: int = 0) -> None:
     """Replace a table with these cases, hashed by number into buckets that suit their size."""
     require_columns(cases, [KEY], "applying revisions")
-    buckets = min(max(size_bytes // _BUCKET_BYTES, _FEWEST_BUCKETS), _MOST_BUCKETS)
-    rows = _with_bucket(_with_rev_id(cases), buckets).hint("rebalance", _BUCKET)
-    table.replace(rows, _BUCKET, buckets)
+    buckets.store(table, _with_rev_id(cases), KEY, size_bytes)
 
 
 def upsert_revisions(table: Table, revisions: DataFrame) -> MergeCounts:
     """Insert, replace and delete cases by number. Merging the same messages again changes nothing.
 
-    Only the buckets that hold a number of the batch are read and rewritten. A table that is not
-    yet divided by `store_by_number` is divided first, which rewrites it this once.
+    Only the buckets that hold a number of the batch are read and rewritten, and their rows are not
+    shuffled unless the batch has too many numbers to broadcast, about a million. A table that is
+    not yet divided by `store_by_number` is divided first, which rewrites it this once.
     """
     if table.division() is None:
         store_by_number(table.read(), table, table.size())
-    division = table.division()
-    if division.column != _BUCKET:
+    if is_by_month(table):
         raise UnsafeTargetError(f"{table.location} is divided; use replace_touched_months")
-    changes = _Changes(table.read(), revisions)
-    additions = F.count_if(messages.leaves_admitted_case())
-    touched = dict(
-        _with_bucket(changes.latest, division.buckets).groupBy(_BUCKET).agg(additions).collect()
-    )
-
-    removed = 0
-    if touched:
-        stored = table.read_state().where(F.col(_BUCKET).isin(list(touched)))
-        removed = changes.removed(stored).count()
-        rows = changes.applied(stored, _with_bucket(changes.added(), division.buckets))
-        table.replace_partitions(rows.hint("rebalance", _BUCKET), touched)
-    ignored = revisions.where(text.is_blank(KEY)).count()
-    counts = MergeCounts(removed, sum(touched.values()), ignored)
-    log.info("Merged revisions into %d buckets of %s: %s", len(touched), table.location, counts)
+    stored = table.read()
+    changes = _Changes(stored, revisions)
+    batch = buckets.Batch(table, changes.latest.select(KEY))
+    ignored = revisions.where(text.is_blank(KEY))
+    figures = _count_by([], removed=batch.stored(), added=changes.added(), ignored=ignored)
+    counts = MergeCounts(**figures.first().asDict())
+    batch.replace_by(conform(changes.added(), stored.schema))
+    log.info("Revised %d buckets of %s: %s", len(batch.touched), table.location, counts)
     return counts
 
 
@@ -150,7 +134,7 @@ def replace_touched_months(table: Table, revisions: DataFrame) -> DataFrame:
     changes = _Changes(stored, revisions)
     added = _with_month(changes.added())
     moves = scratch.checkpoint(
-        _count_by_month(rows_before=stored, removed=changes.removed(stored), added=added)
+        _count_by([MONTH], rows_before=stored, removed=changes.removed(stored), added=added)
     )
 
     changed = moves.where("removed + added > 0")
@@ -160,7 +144,7 @@ def replace_touched_months(table: Table, revisions: DataFrame) -> DataFrame:
         table.replace_partitions(_clustered(changes.applied(stored.where(touched), added)), months)
     log.info("Rewrote %d months of %s", len(months), table.location)
 
-    sizes = _count_by_month(rows_after=table.read())
+    sizes = _count_by([MONTH], rows_after=table.read())
     figures = ("rows_before", "removed", "added", "rows_after")
     return (
         union_all([sizes, moves], fill_missing=True)
@@ -170,8 +154,8 @@ def replace_touched_months(table: Table, revisions: DataFrame) -> DataFrame:
     )
 
 
-def _count_by_month(**frames: DataFrame) -> DataFrame:
-    """One row per month, with the rows that each frame has in it."""
-    labelled = (rows.select(MONTH, F.lit(name).alias("frame")) for name, rows in frames.items())
+def _count_by(keys: list[str], **frames: DataFrame) -> DataFrame:
+    """One row per value of the keys, with the rows that each frame has under it."""
+    labelled = (rows.select(*keys, F.lit(name).alias("frame")) for name, rows in frames.items())
     counts = (F.count_if(F.col("frame") == name).alias(name) for name in frames)
-    return union_all(labelled).groupBy(MONTH).agg(*counts)
+    return union_all(labelled).groupBy(*keys).agg(*counts)

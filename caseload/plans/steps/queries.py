@@ -9,7 +9,7 @@ from caseload.layout import NOTIFICATIONS
 from caseload.operators import aggregate, checks, columns, convert, profile, rows
 from caseload.plans.loading import cleaning, messages
 from caseload.plans.reports import runner, severity
-from caseload.sources import folder, scratch, sql, table
+from caseload.sources import folder, sql
 
 
 def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,11 +17,6 @@ def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     return folder.as_written(spark, data_dir, folder.EXPORT)
 
 
-def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed cases, stored as a table and read back."""
-    return table.replace_table(folder.cases(spark, data_dir), scratch.new_path(spark, "cases"))
-
-
 def run_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city report, from its stored SQL file."""
     views = {runner.VIEW: folder.cases(spark, data_dir)}

@@ -5,7 +5,6 @@ from pyspark.sql.types import StructType
 
 from caseload.operators.columns import lowercase_columns
 from caseload.sources.files import Location
-from caseload.sources.merged import MergedTable
 from caseload.sources.table import Table
 
 
@@ -14,15 +13,9 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     return Location(spark, path).scan()
 
 
-def open_table(spark: SparkSession, path: str) -> Table | MergedTable:
-    """The table at a path, whether it is plain Parquet or grows by merging."""
-    merged = MergedTable(spark, path)
-    return merged if merged.is_begun() else Table(spark, path)
-
-
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The rows of the table at a path. One that is half written is an error."""
-    return open_table(spark, path).read()
+    return Table(spark, path).read()
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:

@@ -1,20 +1,22 @@
 """Stored tables as plain Parquet, which any tool can read at the table's own path.
 
-Replacing is left to Spark's overwrite mode, which clears a folder before it writes. So that a job
-that fails or is stopped does not cost the old table, the new rows are first written whole beside
-it, and only that finished copy is then written over it. Nothing of an earlier version remains. A
-table has one writer at a time, and cannot be read during that last step.
+Replacing is left to Spark's dynamic overwrite, which writes the new files aside and swaps them in
+when the job commits. So rows are encoded once, they may read the table that they replace, and a job
+that fails leaves the old table and nothing else. The swap renames files and is not atomic: a table
+has one writer at a time, and one that is stopped in that moment must be run again.
 """
 
 import json
 import uuid
-from collections.abc import Iterable
-from dataclasses import asdict, dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caseload.errors import TableNotFoundError, UnsafeTargetError
+from caseload.functions.sqltext import literal
 from caseload.operators.columns import select_columns
 from caseload.sources import scratch
 from caseload.sources.files import Location
@@ -24,6 +26,7 @@ INTERNAL = "caseload_"
 
 _DIVISION_FILE = "_division.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_WHOLE = f"{INTERNAL}whole"
 # All that the folder of a Parquet table holds. A folder with anything else is never overwritten.
 _TABLE_ENTRIES = (
     "*[0-9]*.parquet", "part-*", "*=*", "_SUCCESS", "_metadata", "_common_metadata", "_temporary",
@@ -37,11 +40,15 @@ class Division:
 
     Attributes:
         buckets: Into how many the rows are hashed, if the column is a hash.
+        key: The column that it is a hash of.
+        folders: Those that the last finished write left, by which a lost one is noticed.
     """
 
     column: str
     schema: dict
     buckets: int | None = None
+    key: str | None = None
+    folders: Sequence[str] = ()
 
 
 class Table:
@@ -56,19 +63,34 @@ class Table:
         """A new table in the working space, which lasts until the application ends."""
         return cls(spark, scratch.new_path(spark, label))
 
+    def companion(self, name: str) -> "Table":
+        """A table for the writer's own use, in a sub-folder that readers of this one skip."""
+        return Table(self.spark, f"{self.location}/_{name}")
+
+    def exists(self) -> bool:
+        """Whether there is anything that a reader would take for data."""
+        return self.location.is_file() or self.location.count("[^_.]*") > 0
+
     def division(self) -> Division | None:
         """How this library divided the table, if it did."""
         if not self.location.has(_DIVISION_FILE):
             return None
         return Division(**json.loads(self.location.read_text(_DIVISION_FILE)))
 
+    def lost(self) -> list[str]:
+        """The partitions that are gone, as when a writer was stopped while it swapped one."""
+        division = self.division()
+        return sorted(set(division.folders) - set(self._folders())) if division else []
+
     def read(self) -> DataFrame:
-        """The rows as they are now."""
+        """The rows as they are now. A table that is known to lack some is an error."""
+        if lost := self.lost():
+            raise TableNotFoundError(f"there is no whole table at {self.location}: {lost} are lost")
         rows = self.read_state()
         return rows.drop(*(name for name in rows.columns if name.startswith(INTERNAL)))
 
     def read_state(self) -> DataFrame:
-        """The rows with their bookkeeping columns."""
+        """The rows that are there, with their bookkeeping columns."""
         if self.location.has("_temporary"):
             raise TableNotFoundError(
                 f"there is no whole table at {self.location}: a job is writing it, or was stopped"
@@ -85,44 +107,88 @@ class Table:
         """Bytes that the table takes in storage."""
         return self.location.size()
 
-    def replace(
-        self, rows: DataFrame, partition_by: str | None = None, buckets: int | None = None
-    ) -> None:
+    def create(self, division: Division) -> None:
+        """Begin a divided table without rows, to be filled by `replace_partitions`."""
+        if self.exists():
+            raise UnsafeTargetError(f"{self.location} holds other data; use a new target")
+        self._record(division)
+
+    def replace(self, rows: DataFrame, partition_by: str | Division | None = None) -> None:
         """Create the table, or replace its rows and its schema whole. `rows` may read the table.
 
-        If the job is stopped during the last step, the finished copy stays beside the table, as
-        `_<name>.staged-<id>`.
+        They are written once, unless the table is to be divided by another column than it was.
         """
-        division = partition_by and Division(partition_by, rows.schema.jsonValue(), buckets)
-        if not self._holds_table():
-            return self._write(rows, division)
-        folder, _, name = self.location.uri.rpartition("/")
-        staged = Table(self.spark, f"{folder}/_{name}.staged-{uuid.uuid4().hex}")
-        try:
-            staged._write(rows, division)
-            finished = staged.read_state()
-        except BaseException:
-            staged.location.discard_own()
-            raise
-        self._write(finished, division)
-        staged.location.discard_own()
+        division = partition_by
+        if isinstance(partition_by, str):
+            division = Division(partition_by, rows.schema.jsonValue())
+        if division and (stored := self.division()) and stored.column == division.column:
+            self._swap_partitions(rows, self._folders(), division)
+        elif not self._holds_table():
+            self._write(rows, division)
+        elif division:
+            self._divide_anew(rows, division)
+        else:
+            self._swap_whole(rows)
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[object]) -> None:
         """Replace the partitions with these dates or numbers by `rows`, which lie in them.
 
-        The files of all other partitions stay as they are. Spark writes the new files aside and
-        swaps them in when all are finished, so `rows` may read the table. A partition that gets no
-        row is left with one empty file.
+        The files of all other partitions stay as they are, and `rows` may read the table. A
+        partition that loses all its rows is left with one empty file.
         """
-        column = self.division().column
-        folders = [f"{column}={_NULL_PARTITION if value is None else value}" for value in values]
+        division = self.division()
+        names = (_NULL_PARTITION if value is None else value for value in values)
+        self._swap_partitions(rows, [f"{division.column}={name}" for name in names], division)
+
+    def _swap_partitions(self, rows: DataFrame, folders: list[str], division: Division) -> None:
         before = {folder: self.location.last_name(f"{folder}/part-*") for folder in folders}
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.location.uri, partitionBy=column)
-        nothing = self.spark.createDataFrame([], rows.drop(column).schema).limit(0)
-        for folder, file in before.items():
-            if file and self.location.has(f"{folder}/{file}"):
-                nothing.write.mode("overwrite").parquet(f"{self.location}/{folder}")
+        writer.parquet(self.location.uri, partitionBy=division.column)
+        empty = [f for f, file in before.items() if file and self.location.has(f"{f}/{file}")]
+        # A table without rows needs one file too, from which readers take its schema.
+        for folder in empty if self.exists() else folders[:1]:
+            nothing = rows.drop(division.column).limit(0)
+            nothing.write.mode("overwrite").parquet(f"{self.location}/{folder}")
+        self._record(division)
+
+    def _swap_whole(self, rows: DataFrame) -> None:
+        """Overwrite the folder as the one partition of a catalog table that lasts for this write.
+
+        Spark swaps at commit for partitions only. A plain overwrite clears its folder first.
+        """
+        name = f"{INTERNAL}{uuid.uuid4().hex}"
+        staging, rows = self._beside(name).location, rows.withColumn(_WHOLE, F.lit(1))
+        before = self.location.last_name("*")
+        try:
+            options = {"path": staging.uri, "partitionOverwriteMode": "dynamic"}
+            rows.limit(0).write.saveAsTable(name, "parquet", partitionBy=_WHOLE, **options)
+            where = f"PARTITION ({_WHOLE} = 1) LOCATION {literal(self.location.uri)}"
+            rows.sparkSession.sql(f"ALTER TABLE {name} ADD {where}")
+            rows.write.insertInto(name, overwrite=True)
+        finally:
+            rows.sparkSession.sql(f"DROP TABLE IF EXISTS {name}")
+            staging.discard_own()
+        if self.location.is_file() or (before and self.location.has(before)):
+            # The job gave no rows, so that there was no file to swap in.
+            self._write(rows.drop(_WHOLE).limit(0), None)
+        self.spark.catalog.refreshByPath(self.location.uri)
+
+    def _divide_anew(self, rows: DataFrame, division: Division) -> None:
+        """Finish a copy beside the table, and write that over it.
+
+        If the second write fails, the copy stays as `_<name>.staged`, of which there is only one.
+        """
+        staged = self._beside("staged")
+        staged._write(rows, division)
+        self._write(staged.read_state(), division)
+        staged.location.discard_own()
+
+    def _beside(self, suffix: str) -> "Table":
+        folder, _, name = self.location.uri.rpartition("/")
+        return Table(self.spark, f"{folder}/_{name}.{suffix}")
+
+    def _folders(self) -> list[str]:
+        return self.location.names("*=*")
 
     def _holds_table(self) -> bool:
         """Whether there is a table to replace. Raises if there is something else."""
@@ -139,6 +205,11 @@ class Table:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.parquet(self.location.uri, partitionBy=division and division.column)
         if division:
+            self._record(division)
+
+    def _record(self, division: Division) -> None:
+        division = replace(division, folders=self._folders())
+        if division != self.division():
             self.location.write_text(_DIVISION_FILE, json.dumps(asdict(division)))
 
 

@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep stored tables current while files arrive.
 
 No job uses a watermark: messages come up to months late and none may be dropped. Each job is built
-so that arrival order, batch sizes, repeats and restarts do not change its result.
+so that arrival order, batch sizes, repeats and restarts do not change its result. What it keeps is
+plain Parquet, which any tool can read at the target's path.
 """

@@ -5,39 +5,50 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from caseload.functions import text
+from caseload.functions.sqltext import quote
 from caseload.layout import NOTIFICATIONS, Layout
-from caseload.plans.loading import messages
-from caseload.plans.loading.deliveries import merge_records
+from caseload.plans.loading import deliveries, messages
 from caseload.plans.loading.messages import KEY
-from caseload.sources.merged import HIDDEN, MergedTable
-from caseload.streaming.feed import Feed, Progress, once_each
+from caseload.sources import buckets
+from caseload.sources.table import Table
+from caseload.streaming.feed import Feed, latest_of_each_case, once_each
 
 
 def load_cases(feed: Feed, target: str, layout: Layout = NOTIFICATIONS) -> StreamingQuery:
     """The load as a stream: after each batch, the table is that of one load of all files so far.
 
-    The table is the only state, and a batch costs what it brings. No column is dropped.
+    Spark's state holds the first record of every key, so that one that is not admitted blocks later
+    ones whenever they arrive. No column is dropped.
     """
+    table = Table(feed.spark, target)
 
-    def apply(batch: DataFrame, table: MergedTable, progress: Progress) -> None:
-        merge_records(table, batch, progress, layout)
+    def firsts(raw: DataFrame) -> DataFrame:
+        first = F.min_by(F.struct("*"), quote(layout.sequence)).alias("first")
+        keys = deliveries.keyed_records(raw, layout).groupBy(deliveries.RAW_KEY)
+        return deliveries.typed_records(keys.agg(first).select("first.*"), layout)
 
-    return feed.keep_current(feed.read(), target, apply)
+    def apply(records: DataFrame) -> None:
+        deliveries.merge_first_records(table, records, layout)
+
+    return feed.keep_current(firsts, apply, target, [table])
 
 
 def current_cases(feed: Feed, target: str) -> StreamingQuery:
     """Keep the record of each admitted case as its latest message states it.
 
-    A withdrawal stays in the table as a hidden row, so that an older message that arrives after it
-    cannot bring the case back.
+    Spark's state holds that message even if it is a withdrawal, so that an older one that arrives
+    after it cannot bring the case back.
     """
+    table = Table(feed.spark, target)
+
+    def latest(raw: DataFrame) -> DataFrame:
+        return messages.typed(latest_of_each_case(messages.by_case(raw)))
 
-    def apply(batch: DataFrame, table: MergedTable, progress: Progress) -> None:
-        records = messages.typed(messages.by_case(batch))
-        hidden = ~messages.leaves_admitted_case()
-        table.merge(records.withColumn(HIDDEN, hidden).drop("tp_oper"), messages.LATEST, progress)
+    def apply(records: DataFrame) -> None:
+        admitted = records.where(messages.leaves_admitted_case()).drop("tp_oper")
+        buckets.upsert(table, records.select(KEY), admitted)
 
-    return feed.keep_current(feed.read(), target, apply)
+    return feed.keep_current(latest, apply, target, [table])
 
 
 def _log_rows(raw: DataFrame) -> DataFrame:

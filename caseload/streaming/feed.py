@@ -1,22 +1,22 @@
-"""Starting a stream over a folder of files, and applying each of its batches exactly once."""
+"""Starting a stream over a folder of files, and keeping tables current with its batches."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from caseload.operators.columns import lowercase_columns
 from caseload.plans.loading import messages
 from caseload.sources import scratch
 from caseload.sources.files import refuse_overlap
-from caseload.sources.merged import MergedTable
 from caseload.sources.parquet import stream_files
-
-Progress = Mapping[str, object]
+from caseload.sources.table import Table
 
 # Without a watermark, state grows with the feed, so it is kept on disk and not on the heap.
 _STATE_SETTINGS = {
@@ -56,30 +56,30 @@ class Feed:
 
     def keep_current(
         self,
-        rows: DataFrame,
+        changes: Callable[[DataFrame], DataFrame],
+        apply: Callable[[DataFrame], None],
         target: str,
-        apply: Callable[[DataFrame, MergedTable, Progress], None],
-        output_mode: str = "append",
-        written_last: MergedTable | None = None,
+        tables: Sequence[Table],
     ) -> StreamingQuery:
-        """Call `apply` for each batch of `rows` that the table at `target` does not hold yet.
+        """Turn the feed into `changes`, and `apply` each batch of them to some `tables`.
 
-        `apply` must pass the progress on to its last write to the table. The batch number is then
-        published together with the batch's effect, and a batch that Spark replays is recognised.
-        If `apply` ends by writing to another table, name that as `written_last`. The working space
-        that a batch takes is freed after it.
+        Spark gives a batch that it replays the same rows, so `apply` only has to be repeatable, as
+        replacing by key is. If a stop has cost one of the tables a partition, the changes of all
+        files in the feed's folder are applied instead, which restores it. The working space that a
+        batch takes is freed after it.
         """
-        table = MergedTable(self.spark, target)
 
-        def apply_once(batch: DataFrame, number: int) -> None:
-            if number > (written_last or table).version().progress.get("batch", -1):
-                with scratch.scope(self.spark):
-                    apply(batch, table, {"batch": number})
-            else:
+        def apply_batch(batch: DataFrame, number: int) -> None:
+            if any(table.lost() for table in tables):
                 # Stateful operators save their state only if the batch is read to its end.
                 batch.write.format("noop").mode("append").save()
+                everything = self.spark.read.schema(self.schema).parquet(self.path)
+                batch = changes(lowercase_columns(everything))
+            with scratch.scope(self.spark), cached(batch) as rows:
+                apply(rows)
 
-        return self.start(rows.writeStream.outputMode(output_mode).foreachBatch(apply_once), target)
+        writer = changes(self.read()).writeStream.outputMode("update")
+        return self.start(writer.foreachBatch(apply_batch), target)
 
 
 @contextmanager
@@ -95,6 +95,12 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
             spark.conf.unset(key)
 
 
+def latest_of_each_case(rows: DataFrame) -> DataFrame:
+    """Each case's latest message. A stream keeps it as state, and gives a batch's cases."""
+    latest = F.max_by(F.struct("*"), F.struct(*messages.ORDER)).alias("latest")
+    return rows.groupBy(messages.KEY).agg(latest).select("latest.*")
+
+
 def once_each(delivered: DataFrame) -> DataFrame:
     """A stream of messages without their repeats, however late those come. The state is the ids.
 

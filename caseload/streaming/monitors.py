@@ -9,13 +9,18 @@ from caseload.functions.sqltext import literal
 from caseload.operators.profile import exceeds_pct
 from caseload.plans.loading import messages
 from caseload.plans.loading.quarantine import FAULTS
-from caseload.sources.merged import MergedTable
-from caseload.streaming.feed import Feed, Progress, once_each
+from caseload.sources import buckets
+from caseload.sources.table import Table
+from caseload.streaming.feed import Feed, once_each
 
 
-def _replace(figures: DataFrame, table: MergedTable, progress: Progress) -> None:
+def _keep_whole(feed: Feed, figures: DataFrame, target: str) -> StreamingQuery:
     """The figures grow with the calendar and not with the feed, so each batch stores them whole."""
-    table.replace(figures, progress)
+
+    def store(batch: DataFrame, number: int) -> None:
+        buckets.replace_figures(Table(feed.spark, target), batch)
+
+    return feed.start(figures.writeStream.outputMode("complete").foreachBatch(store), target)
 
 
 def daily_new_cases(feed: Feed, target: str, late_after_hours: int = 72) -> StreamingQuery:
@@ -35,7 +40,7 @@ def daily_new_cases(feed: Feed, target: str, late_after_hours: int = 72) -> Stre
         F.expr("count_if(is_late) AS late"),
         F.expr("count_if(in_icu) AS icu"),
     )
-    return feed.keep_current(counts, target, _replace, "complete")
+    return _keep_whole(feed, counts, target)
 
 
 def quality_monitor(feed: Feed, target: str, alert_pct: float = 1.0) -> StreamingQuery:
@@ -64,4 +69,4 @@ def quality_monitor(feed: Feed, target: str, alert_pct: float = 1.0) -> Streamin
         *(F.count_if(name).alias(name) for name in faults),
     )
     alert = exceeds_pct("greatest(no_key, bad_outcome, bad_diagnosis)", "messages", alert_pct)
-    return feed.keep_current(figures.withColumn("alert", alert), target, _replace, "complete")
+    return _keep_whole(feed, figures.withColumn("alert", alert), target)

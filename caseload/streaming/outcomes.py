@@ -1,8 +1,6 @@
 """Streams that follow how cases end, and take back what a late or correcting message overturns."""
 
-from dataclasses import replace
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,15 +8,14 @@ from caseload import dictionary
 from caseload.functions import cohorts
 from caseload.functions.sqltext import literal
 from caseload.operators import skew
-from caseload.operators.rows import dedup_by_key, union_all
+from caseload.operators.rows import dedup_by_key
 from caseload.plans.loading import messages
-from caseload.plans.loading.messages import KEY, LATEST, ORDER
-from caseload.sources.merged import HIDDEN, MergedTable, MergeRule
-from caseload.sources.table import INTERNAL
-from caseload.streaming.feed import Feed, Progress, cached
+from caseload.plans.loading.messages import KEY, ORDER
+from caseload.sources import buckets, scratch
+from caseload.sources.table import Table
+from caseload.streaming.feed import Feed, cached, latest_of_each_case
 
-_BATCH = f"{INTERNAL}batch"
-_ICU, _DEATHS = f"{INTERNAL}icu", f"{INTERNAL}deaths"
+_CUTOFF_FILE = "_listed_before"
 
 
 def _fields(raw: DataFrame, *names: str) -> DataFrame:
@@ -31,131 +28,130 @@ def severity_by_comorbidity(
 ) -> StreamingQuery:
     """Keep the national report current, counting each case once by its latest message.
 
-    A narrow table inside the target remembers what each case counts for, divided by the hash of its
-    number. A batch reads only the buckets of its own cases, and moves the report by what they count
-    now less what they counted before.
+    Spark's state holds what each case counts for, and a narrow table inside the target lists those
+    that count. A batch recounts the buckets of it that it touches, and the report is the sum over
+    all buckets. Nothing is ever subtracted, so a replay cannot count twice.
     """
-    states = MergedTable(feed.spark, f"{target}/_cases")
-    counts = messages.leaves_admitted_case() & F.col("classi_fin").eqNullSafe(diagnosis)
-    stream = _fields(
-        feed.read(), "hospital", "classi_fin", *cohorts.SEVERITY_COLUMNS, *dictionary.COMORBIDITIES
-    ).select(
-        KEY,
-        *ORDER,
-        F.when(counts, cohorts.comorbidity_bucket()).alias("n_comorbidades"),
-        cohorts.in_icu().alias("in_icu"),
-        cohorts.died().alias("died"),
-    )
-
-    def apply(batch: DataFrame, report: MergedTable, progress: Progress) -> None:
-        with cached(LATEST.winners(batch)) as incoming:
-            # The report needs the states from before this batch, so it is written first. If a stop
-            # falls between the two writes, the replay finds it done and goes on to the states.
-            if report.version().progress != progress:
-                known = states.lookup(incoming) if states.exists() else None
-                report.replace(_moved_totals(report, known, incoming), progress)
-            states.merge(incoming, replace(LATEST, looked_up_by=KEY), progress)
-
-    return feed.keep_current(stream, target, apply, written_last=states)
-
-
-def _moved_totals(report: MergedTable, known: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """The stored report, plus the cases' newest states, less those that they had before."""
-    candidates = incoming.withColumn("counted", F.lit(0))
-    if known is not None:
-        candidates = candidates.unionByName(known.withColumn("counted", F.lit(1)))
-    # At most two rows per case: its stored state and the batch's.
-    place = F.row_number().over(Window.partitionBy(KEY).orderBy(*map(F.desc, ORDER)))
-    sign = (place == 1).cast("bigint") - F.col("counted")
-    moves = candidates.withColumn("sign", sign).selectExpr(
-        "n_comorbidades",
-        "sign AS total_casos",
-        f"if(in_icu, sign, 0) AS {_ICU}",
-        f"if(died, sign, 0) AS {_DEATHS}",
-    )
-    if report.exists():
-        moves = moves.unionByName(report.read_state().select(*moves.columns))
-    totals = (
-        moves.where("n_comorbidades IS NOT NULL")
-        .groupBy("n_comorbidades")
-        .agg(*(F.sum(name).alias(name) for name in ("total_casos", _ICU, _DEATHS)))
-        .where("total_casos > 0")
-    )
-    return totals.selectExpr(
-        "*", f"{_ICU} / total_casos AS taxa_uti", f"{_DEATHS} / total_casos AS taxa_letalidade"
+    report = Table(feed.spark, target)
+    counted, subtotals = report.companion("cases"), report.companion("subtotals")
+
+    def standings(raw: DataFrame) -> DataFrame:
+        counts = messages.leaves_admitted_case() & F.col("classi_fin").eqNullSafe(diagnosis)
+        needed = ("hospital", "classi_fin", *cohorts.SEVERITY_COLUMNS, *dictionary.COMORBIDITIES)
+        narrow = _fields(raw, *needed).select(
+            KEY,
+            *ORDER,
+            F.when(counts, cohorts.comorbidity_bucket()).alias("n_comorbidades"),
+            cohorts.in_icu().alias("in_icu"),
+            cohorts.died().alias("died"),
+        )
+        return latest_of_each_case(narrow).drop(*ORDER)
+
+    def apply(cases: DataFrame) -> None:
+        counting = cases.where("n_comorbidades IS NOT NULL")
+        _recount(subtotals, counted, buckets.upsert(counted, cases.select(KEY), counting))
+        figures = subtotals.read().groupBy("n_comorbidades").agg(
+            F.expr("sum(cases) AS total_casos"),
+            F.expr("sum(icu) / sum(cases) AS taxa_uti"),
+            F.expr("sum(deaths) / sum(cases) AS taxa_letalidade"),
+        )
+        buckets.replace_figures(report, figures)
+
+    return feed.keep_current(standings, apply, target, [counted])
+
+
+def _recount(subtotals: Table, counted: Table, touched: list[int]) -> None:
+    """Bring the counts of some buckets up to date, or of all if none are stored."""
+    bucket = F.col(buckets.BUCKET).alias("bucket")
+    counts = counted.read_state().groupBy(bucket, "n_comorbidades").agg(
+        F.expr("count(1) AS cases"),
+        F.expr("count_if(in_icu) AS icu"),
+        F.expr("count_if(died) AS deaths"),
     )
+    if subtotals.exists():
+        changed = buckets.among(touched, "bucket")
+        counts = counts.where(changed).unionByName(subtotals.read().where(~changed))
+    # Four rows for each bucket at most, in one file, which is either there or not.
+    subtotals.replace(counts.repartition(1))
 
 
 def outcome_changes(feed: Feed, target: str) -> StreamingQuery:
     """Keep the list of messages that set, correct or clear a case's outcome.
 
-    Messages that change nothing are stored as hidden rows, since a late one may land before them
-    and make them a change after all. A batch reads only the buckets of the cases that it touches,
-    and writes only the messages that are new or that have a different predecessor now.
+    A late message may land before one that changed nothing, and make it a change after all. So the
+    outcome of every message is kept, in a table inside the target, since one case may have too many
+    for an entry of Spark's state. A batch works out the changes of its own cases anew.
     """
-    stream = _fields(feed.read(), "evolucao").select(
+    changes = Table(feed.spark, target)
+    history = changes.companion("messages")
+
+    def outcomes(raw: DataFrame) -> DataFrame:
+        outcome = F.when(~messages.is_withdrawal(), F.col("evolucao")).alias("new_outcome")
+        return _fields(raw, "evolucao").select("rev_id", KEY, "changed_at", outcome)
+
+    def apply(arrived: DataFrame) -> None:
+        buckets.prepare(history, arrived, KEY)
+        with cached(arrived.select(KEY).distinct()) as cases:
+            batch = buckets.Batch(history, cases)
+            known = dedup_by_key(batch.stored().unionByName(arrived), ["rev_id"])
+            known, count = scratch.materialize_counted(known, "messages")
+            batch.replace_by(known)
+            buckets.upsert(changes, cases, _changes(known, skew.hot_keys(known, [KEY], count)))
+
+    return feed.keep_current(outcomes, apply, target, [changes, history])
+
+
+def _changes(outcomes: DataFrame, hot: skew.HotKeys) -> DataFrame:
+    """Of all messages of some cases, those whose outcome is not that of the one before."""
+    before = {"old_outcome": "new_outcome"}
+    ordered = skew.in_order(outcomes, [KEY], ORDER, previous=before, hot=hot)
+    death = literal(dictionary.DEATH)
+    return ordered.where("NOT old_outcome <=> new_outcome").selectExpr(
         "rev_id",
         KEY,
         "changed_at",
-        F.when(~messages.is_withdrawal(), F.col("evolucao")).alias("new_outcome"),
+        "old_outcome",
+        "new_outcome",
+        f"int(new_outcome <=> {death}) - int(old_outcome <=> {death}) AS death_delta",
     )
 
-    def apply(batch: DataFrame, table: MergedTable, progress: Progress) -> None:
-        seen = [batch.selectExpr("*", "true AS is_new", "string(NULL) AS stored_outcome")]
-        if table.exists():
-            stored = table.lookup(batch)
-            marks = ("false AS is_new", "old_outcome AS stored_outcome")
-            seen.append(stored.selectExpr(*batch.columns, *marks))
-        with cached(dedup_by_key(union_all(seen), ["rev_id"], ["is_new"])) as history:
-            ordered = skew.in_order(history, [KEY], ORDER, previous={"old_outcome": "new_outcome"})
-            death = literal(dictionary.DEATH)
-            rows = ordered.where("is_new OR NOT old_outcome <=> stored_outcome").selectExpr(
-                "rev_id",
-                KEY,
-                "changed_at",
-                "old_outcome",
-                "new_outcome",
-                f"int(new_outcome <=> {death}) - int(old_outcome <=> {death}) AS death_delta",
-                f"old_outcome <=> new_outcome AS {HIDDEN}",
-                f"{progress['batch']}L AS {_BATCH}",
-            )
-            rule = MergeRule(["rev_id"], [_BATCH], descending=True, looked_up_by=KEY)
-            table.merge(rows, rule, progress)
-
-    return feed.keep_current(stream, target, apply)
-
 
 def overdue_cases(feed: Feed, target: str, days: int = 60) -> StreamingQuery:
     """Keep the list of admitted cases that have no outcome `days` after they were opened.
 
-    The clock is the latest edit in the feed. Spark's state holds each case's first edit and latest
-    message and passes on the cases that a batch touches. Only those are merged into the table of
-    open cases. The clock is applied when the table is read, so advancing it rewrites nothing.
+    The clock is the latest edit in the feed. Spark's state holds it, and each case's first edit and
+    latest message. A table inside the target has all open cases. A batch changes the list by the
+    cases that it touches, and by those that fell due as it moved the clock.
     """
-    typed = messages.typed(
-        feed.read().select(KEY, *ORDER, "tp_oper", "hospital", "evolucao", "co_uni_not")
-    )
-    is_open = messages.leaves_admitted_case() & F.col("evolucao").isNull()
-    # Messages without a number are no case, but they are kept as groups to move the clock.
-    touched = typed.groupBy(KEY).agg(
-        F.min("changed_at").alias("opened_at"),
-        F.max(F.struct(*ORDER, is_open.alias("is_open"), "co_uni_not")).alias("latest"),
-    )
-
-    def apply(batch: DataFrame, table: MergedTable, progress: Progress) -> None:
-        with cached(batch) as cases:
-            clock = F.lit(table.version().progress.get("clock")).cast("timestamp_ntz")
-            now = cases.agg(F.greatest(F.max("latest.changed_at"), clock).cast("string")).first()[0]
-            rows = cases.where(F.col(KEY) != "").selectExpr(
-                KEY,
-                "opened_at",
-                "latest.rev_id",
-                "latest.co_uni_not",
-                f"NOT latest.is_open AS {HIDDEN}",
-                f"{progress['batch']}L AS {_BATCH}",
-            )
-            due = f"opened_at < TIMESTAMP_NTZ '{now}' - INTERVAL {days} DAYS" if now else "false"
-            rule = MergeRule([KEY], [_BATCH], descending=True, in_order=True)
-            table.merge(rows, rule, {**progress, "clock": now}, visible=due)
-
-    return feed.keep_current(touched, target, apply, "update")
+    overdue = Table(feed.spark, target)
+    waiting, location = overdue.companion("open"), overdue.location
+
+    def standings(raw: DataFrame) -> DataFrame:
+        fields = raw.select(KEY, *ORDER, "tp_oper", "hospital", "evolucao", "co_uni_not")
+        is_open = messages.leaves_admitted_case() & F.col("evolucao").isNull()
+        # Every message also counts under the empty number, whose latest edit is thus the clock.
+        numbers = F.expr(f"explode(array_distinct(array(coalesce({KEY}, ''), '')))")
+        return messages.typed(fields).withColumn(KEY, numbers).groupBy(KEY).agg(
+            F.min("changed_at").alias("opened_at"),
+            F.max(F.struct(*ORDER, is_open.alias("is_open"), "co_uni_not")).alias("latest"),
+        )
+
+    def apply(touched: DataFrame) -> None:
+        cases = touched.where(F.col(KEY) != "")
+        open_ = cases.where("latest.is_open").select(
+            KEY, "opened_at", "latest.rev_id", "latest.co_uni_not"
+        )
+        buckets.upsert(waiting, cases.select(KEY), open_)
+
+        noted = location.read_text(_CUTOFF_FILE) if location.has(_CUTOFF_FILE) else ""
+        earlier = F.lit(noted).try_cast("timestamp_ntz")
+        reached = F.expr(f"max(latest.changed_at) - INTERVAL {days} DAYS")
+        cutoff = touched.agg(F.greatest(reached, earlier).cast("string")).first()[0] or ""
+        is_due = F.col("opened_at") < F.lit(cutoff).try_cast("timestamp_ntz")
+        is_new = earlier.isNull() | (F.col("opened_at") >= earlier)
+        due = waiting.read().where(is_new).unionByName(open_).where(is_due).distinct()
+        due = scratch.materialize(due, "due")
+        buckets.upsert(overdue, due.select(KEY).union(cases.select(KEY)), due)
+        location.write_text(_CUTOFF_FILE, cutoff)
+
+    return feed.keep_current(standings, apply, target, [overdue, waiting])

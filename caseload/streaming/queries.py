@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from caseload.sources import folder, scratch
-from caseload.sources.merged import MergedTable
+from caseload.sources.parquet import read_table
 from caseload.streaming import cases, monitors, outcomes
 from caseload.streaming.feed import Feed
 
@@ -23,7 +23,7 @@ def _worked_off(job: Callable[[Feed, str], StreamingQuery], feed: Feed) -> str:
 
 
 def _result(job: Callable[[Feed, str], StreamingQuery], feed: Feed) -> DataFrame:
-    return MergedTable(feed.spark, _worked_off(job, feed)).read()
+    return read_table(feed.spark, _worked_off(job, feed))
 
 
 def stream_load_cases(spark: SparkSession, data_dir: str) -> DataFrame:

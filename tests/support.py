@@ -1,6 +1,7 @@
 """Comparing results with their SQL twins and with plain Python values."""
 
 import math
+import shutil
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -68,3 +69,8 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str | Path) -> Non
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def lose_a_partition(table: Path) -> None:
+    """Leave a test's table as a writer does that is killed while it swaps a partition."""
+    shutil.rmtree(min(table.glob("*=*")))

@@ -63,7 +63,6 @@ def test_loading_in_pieces(spark, run, tiny_dir, tmp_path):
     export, legacy = (folder.path(tiny_dir, name) for name in folder.EXPORT_YEARS)
     delivered, streamed = tmp_path / "delivered", tmp_path / "streamed"
     run("deliver", "--table", delivered, f"1={export}", f"2={export}")
-    run("compact", "--table", delivered)
     run("audit", "--table", delivered)
     run("stream", "load", "--source", export, "--table", streamed)
     one, other = (read_table(spark, path).select("src_seq") for path in (delivered, streamed))

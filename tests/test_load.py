@@ -4,6 +4,7 @@ import logging
 from dataclasses import replace
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,12 +16,11 @@ from caseload.plans.quality import checks
 from caseload.plans.reports import severity
 from caseload.plans.steps import queries as steps
 from caseload.sources import folder
-from caseload.sources.merged import MergedTable
 from caseload.sources.parquet import read_export
 from caseload.sources.table import Table
 from caseload.twins import expand
 from tests import made_up
-from tests.support import assert_rows, duck
+from tests.support import assert_rows, duck, lose_a_partition
 
 FIELDS = (
     "nu_notific",
@@ -76,7 +76,7 @@ def loaded(spark, source, tmp_path_factory):
     return full.load_cases(spark, source, target), Table(spark, target).read()
 
 
-def places(table: Table | MergedTable) -> list[int]:
+def places(table: Table) -> list[int]:
     return sorted(row.src_seq for row in table.read().select("src_seq").collect())
 
 
@@ -152,13 +152,12 @@ def test_a_stopped_load_keeps_the_old_table_and_a_rerun_replaces_it(
     table = Table(spark, target)
     spark.range(100, 103).toDF("src_seq").withColumn("old", F.lit(1)).write.parquet(target)
 
-    def stop(self, rows, division):
-        write(self, rows, division)
-        raise KeyboardInterrupt
+    def stop(self, rows):
+        swap(self, rows.withColumn("src_seq", F.expr("if(src_seq < 15, 1, raise_error('stop'))")))
 
-    write = Table._write
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Table, "_write", stop)
+    swap = Table.replace
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stop"):
+        patch.setattr(Table, "replace", stop)
         full.load_cases(spark, source, target)
     assert places(table) == [100, 101, 102]
     for _ in range(2):
@@ -238,7 +237,7 @@ def test_years_with_other_layouts_are_combined_and_their_gaps_reported(spark, tm
 
 
 def test_deliveries_resume_and_end_as_one_load_does(spark, source, tmp_path):
-    export, table = read_export(spark, source), MergedTable(spark, str(tmp_path))
+    export, table = read_export(spark, source), Table(spark, str(tmp_path))
     parts = {
         1: export.where("src_seq > 12"),
         2: export.where("src_seq BETWEEN 6 AND 12"),
@@ -252,6 +251,16 @@ def test_deliveries_resume_and_end_as_one_load_does(spark, source, tmp_path):
     assert deliveries.load_deliveries(table, parts) == [2, 3]
     assert deliveries.load_deliveries(table, parts) == []
     assert places(table) == LOADED
+    assert sorted(pq.read_table(tmp_path)["src_seq"].to_pylist()) == LOADED
+
+
+def test_a_bucket_that_a_stop_has_cost_is_rebuilt_from_the_deliveries(spark, source, tmp_path):
+    export, table = read_export(spark, source), Table(spark, str(tmp_path))
+    parts = {1: export.where("src_seq > 1"), 2: export.where("src_seq = 1")}
+    deliveries.load_deliveries(table, {1: parts[1]})
+    lose_a_partition(tmp_path)
+    assert deliveries.load_deliveries(table, parts) == [2]
+    assert places(table) == LOADED
 
 
 def test_screening_splits_records_without_changing_them(spark, odd_dir, tmp_path):

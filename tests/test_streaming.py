@@ -12,12 +12,13 @@ from pyspark.errors import StreamingQueryException
 
 from caseload.errors import UnsafeTargetError
 from caseload.sources import folder
-from caseload.sources.merged import BUCKET_BYTES_SETTING, MergedTable
-from caseload.sources.parquet import read_table
+from caseload.sources.buckets import BUCKETS_SETTING
+from caseload.sources.parquet import scan_parquet
+from caseload.sources.table import Table
 from caseload.streaming import cases, monitors, outcomes, queries
 from caseload.streaming.feed import Feed, once_each
 from caseload.twins import twin_of
-from tests.support import assert_rows, duck
+from tests.support import assert_rows, duck, lose_a_partition
 
 JOBS = {
     queries.stream_load_cases: cases.load_cases,
@@ -51,23 +52,20 @@ class Arrivals:
 
 def stop_at_commit(monkeypatch: pytest.MonkeyPatch, target: Path, after_commit: bool) -> None:
     """Fail the next write to the target, just before or just after it is published."""
-    commit = MergedTable._commit
+    commit = Table.replace_partitions
 
-    def dying(self, version):
+    def dying(self, rows, values):
         is_target = self.location.uri.endswith(target.name)
         if after_commit or not is_target:
-            commit(self, version)
+            commit(self, rows, values)
         if is_target:
             raise RuntimeError("stopped")
 
-    monkeypatch.setattr(MergedTable, "_commit", dying)
+    monkeypatch.setattr(Table, "replace_partitions", dying)
 
 
 @pytest.mark.parametrize("query", JOBS, ids=lambda query: query.__name__)
-def test_stream_survives_stops_and_replays(
-    spark, odd_dir, tmp_path, as_if_large, configure, query: Callable
-):
-    configure(BUCKET_BYTES_SETTING, 1000)
+def test_stream_survives_stops_and_replays(spark, odd_dir, tmp_path, as_if_large, query: Callable):
     job, target = JOBS[query], tmp_path / "target"
     table = folder.EXPORT if job is cases.load_cases else folder.REVISIONS
     arrivals = Arrivals(odd_dir, tmp_path / "feed", table, files=4)
@@ -78,7 +76,7 @@ def test_stream_survives_stops_and_replays(
     def run_and_compare():
         job(feed, str(target)).awaitTermination()
         is_log = job is cases.ingest_revisions
-        result = (cases.read_log if is_log else read_table)(spark, str(target))
+        result = (cases.read_log if is_log else scan_parquet)(spark, str(target))
         with duck(arrivals.data_dir) as connection:
             expected = connection.sql(twin_of(query))
             assert_rows(result.select(*expected.columns), expected.fetchall())
@@ -86,7 +84,7 @@ def test_stream_survives_stops_and_replays(
     arrivals.deliver()
     run_and_compare()
 
-    arrivals.deliver(3)
+    arrivals.deliver(2)
     if job is cases.ingest_revisions:
         # Forgetting that the last batch was finished makes Spark replay it.
         for marker in (target / "_checkpoint" / "commits").iterdir():
@@ -98,12 +96,17 @@ def test_stream_survives_stops_and_replays(
                 job(feed, str(target)).awaitTermination()
     run_and_compare()
 
+    arrivals.deliver()
+    for description in list(target.rglob("_division.json")):
+        lose_a_partition(description.parent)
+    run_and_compare()
+
 
 @pytest.mark.parametrize(
     "job", [outcomes.severity_by_comorbidity, outcomes.outcome_changes, outcomes.overdue_cases]
 )
 def test_one_message_after_a_long_history_writes_little(spark, large_dir, tmp_path, configure, job):
-    configure(BUCKET_BYTES_SETTING, 20_000)
+    configure(BUCKETS_SETTING, 32)
     messages = pq.read_table(folder.path(large_dir, folder.REVISIONS))
     (feed := tmp_path / "feed").mkdir()
     target, written = tmp_path / "target", []

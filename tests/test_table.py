@@ -16,7 +16,7 @@ from caseload.sources.files import Location, refuse_overlap
 from caseload.sources.parquet import read_table
 from caseload.sources.table import Table
 from tests.made_up import frame
-from tests.support import assert_rows
+from tests.support import assert_rows, lose_a_partition
 
 
 @pytest.fixture
@@ -51,12 +51,38 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(spark, table):
     assert_rows(table.read(), [(3,), (4,)])
 
 
-def test_a_stopped_write_leaves_the_table_as_it_was(spark, table, tmp_path):
+def test_failed_writes_leave_the_table_as_it_was_and_nothing_else(spark, table, tmp_path):
     table.replace(spark.range(3))
-    with pytest.raises(Exception, match="stop"):
-        table.replace(failing_rows(spark))
-    assert_rows(table.read(), [(0,), (1,), (2,)])
-    assert [path.name for path in tmp_path.iterdir()] == ["table"]
+    before = set(tmp_path.rglob("*"))
+    for _ in range(3):
+        with pytest.raises(Exception, match="stop"):
+            table.replace(failing_rows(spark).coalesce(1))
+        assert_rows(spark.read.parquet(table.location.uri), [(0,), (1,), (2,)])
+    assert set(tmp_path.rglob("*")) == before
+    assert all(known.isTemporary for known in spark.catalog.listTables())
+
+
+@pytest.mark.parametrize("partition_by", [None, "part"])
+def test_a_replacement_writes_its_rows_once(spark, table, partition_by):
+    def bytes_written() -> int:
+        systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(system.getBytesWritten() for system in systems)
+
+    rows = spark.range(200_000).selectExpr("xxhash64(id) AS id", "id % 3 AS part")
+    table.replace(rows.limit(5), partition_by)
+    before = bytes_written()
+    table.replace(rows.where("part > 0"), partition_by)
+    assert 0.9 < (bytes_written() - before) / table.size() < 1.1
+    assert spark.read.parquet(table.location.uri).count() == 133_333
+
+
+def test_a_replacement_keeps_column_tags_and_may_be_empty(spark, table):
+    tagged = spark.range(2).select(F.col("id").alias("a b.c", metadata={"categorical": True}))
+    table.replace(spark.range(3))
+    for rows in (tagged, tagged.where("`a b.c` < 0")):
+        table.replace(rows)
+        assert table.read().schema["a b.c"].metadata == {"categorical": True}
+        assert_rows(table.read(), rows.collect())
 
 
 @pytest.mark.parametrize("partition_by", [None, "part"])
@@ -67,8 +93,9 @@ def test_tasks_that_die_midway_and_are_retried_store_each_row_once(spark, table,
             raise RuntimeError("lost")
 
     rows = spark.range(0, 50_000, numPartitions=2).withColumn("part", F.col("id") % 7)
-    table.replace(rows.mapInArrow(dying, rows.schema), partition_by)
-    assert_rows(table.read().selectExpr("count(id)", "count(DISTINCT id)"), [(50_000, 50_000)])
+    for _ in range(2):
+        table.replace(rows.mapInArrow(dying, rows.schema), partition_by)
+        assert_rows(table.read().selectExpr("count(id)", "count(DISTINCT id)"), [(50_000, 50_000)])
 
 
 def test_a_half_written_table_is_not_read_and_can_be_written_again(spark, table, tmp_path):
@@ -80,16 +107,27 @@ def test_a_half_written_table_is_not_read_and_can_be_written_again(spark, table,
     assert table.read().count() == 1
 
 
-def test_a_stop_in_the_last_step_keeps_the_finished_copy(spark, table, tmp_path):
+def test_stops_while_a_table_is_divided_anew_keep_one_finished_copy(spark, table, tmp_path):
     class Stopping(Table):
         def _write(self, rows, division):
             raise KeyboardInterrupt
 
     table.replace(spark.range(3))
-    with pytest.raises(KeyboardInterrupt):
-        Stopping(spark, table.location.uri).replace(spark.range(7))
-    (staged,) = tmp_path.glob("_table.staged-*")
+    rows = spark.range(7).withColumn("part", F.col("id") % 2)
+    for _ in range(3):
+        with pytest.raises(KeyboardInterrupt):
+            Stopping(spark, table.location.uri).replace(rows, "part")
+    (staged,) = tmp_path.glob("_table.*")
     assert read_table(spark, str(staged)).count() == 7
+    table.replace(rows, "part")
+    assert [path.name for path in tmp_path.iterdir()] == ["table"]
+
+
+def test_a_table_that_has_lost_a_partition_is_not_read(spark, table, tmp_path):
+    table.replace(spark.range(7).withColumn("part", F.col("id") % 2), "part")
+    lose_a_partition(tmp_path / "table")
+    with pytest.raises(TableNotFoundError, match="part=0"):
+        table.read()
 
 
 def test_a_folder_of_several_tables_is_refused(spark, tmp_path):
@@ -134,6 +172,9 @@ def test_paths_may_hold_spaces_and_accents(spark, tmp_path):
     table.replace(frame(spark, "year int, value int", (2024, 1)), partition_by="year")
     assert_rows(read_table(spark, table.location.uri), [(2024, 1)])
     assert table.size() > 0
+    table.replace(spark.range(1))
+    assert_rows(read_table(spark, table.location.uri), [(0,)])
+    assert [path.name for path in tmp_path.iterdir()] == ["casos de São Paulo"]
 
 
 def test_working_space_lies_in_the_shared_folder(spark):
