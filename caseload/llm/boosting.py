@@ -30,28 +30,42 @@ class Forest:
 def fit(
     rows: np.ndarray,
     labels: np.ndarray,
-    trees: int = 100,
-    depth: int = 5,
-    rate: float = 0.25,
-    row_share: float = 0.25,
+    trees: int = 200,
+    depth: int = 6,
+    rate: float = 0.15,
+    rows_per_tree: int = 2500,
     seed: int = 0,
 ) -> Forest:
-    """Newton boosting of the logistic loss. Each tree sees a random `row_share` of the rows."""
+    """Newton boosting of the logistic loss.
+
+    Each tree sees about `rows_per_tree` rows. Those that are fitted worst are the likeliest to be
+    drawn, and count for less to make up for it.
+    """
     random = np.random.default_rng(seed)
-    edges = np.quantile(rows, np.linspace(0, 1, _BINS), axis=0, method="lower").T
-    binned = np.stack([np.searchsorted(e, column) for e, column in zip(edges, rows.T)], axis=1)
+    edges = np.stack([_edges(column) for column in rows.T])
+    binned = [np.searchsorted(own, column).astype(np.uint8) for own, column in zip(edges, rows.T)]
+    binned = np.stack(binned, axis=1)
     logits, grown = np.zeros(len(rows)), []
     for _ in range(trees):
-        drawn = np.flatnonzero(random.random(len(rows)) < row_share)
-        chance = 1 / (1 + np.exp(-logits[drawn]))
-        features, bins, leaves = _grow(
-            binned[drawn], labels[drawn] - chance, chance * (1 - chance), depth
-        )
+        chance = 1 / (1 + np.exp(-logits))
+        slope, curvature = labels - chance, chance * (1 - chance)
+        need = np.abs(slope) + 1e-4
+        share = np.minimum(need * rows_per_tree / need.sum(), 1)
+        drawn = np.flatnonzero(random.random(len(rows)) < share)
+        weighted = (values[drawn] / share[drawn] for values in (slope, curvature))
+        features, bins, leaves = _grow(binned[drawn], *weighted, depth)
         grown.append((features, edges[features, bins], rate * leaves))
         logits += Forest(*(part[None] for part in grown[-1])).logits(rows)
     return Forest(*map(np.stack, zip(*grown)))
 
 
+def _edges(column: np.ndarray) -> np.ndarray:
+    """The upper ends of a feature's bins. A value that most rows have takes only a few of them."""
+    values, counts = np.unique(column, return_counts=True)
+    mass = np.cumsum(np.sqrt(counts))
+    return values[np.searchsorted(mass, np.linspace(0, mass[-1], _BINS))]
+
+
 def _grow(
     binned: np.ndarray, slope: np.ndarray, curvature: np.ndarray, depth: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

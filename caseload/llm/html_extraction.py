@@ -1,17 +1,20 @@
 """The main text of web pages, chosen by gradient-boosted trees over the nodes of each page.
 
-The trees give every node the log-odds that it holds main text, from its tag and attribute words,
-the density of its subtree, its depth, and its ancestors and siblings. The nodes are then decided
-together: of all choices in which a kept node has a kept parent and a kept descendant with text, the
-likeliest is taken. Pages are handled where they are read, and nothing is shuffled.
+The trees give a node the log-odds that it holds main text if its parent does. They see its tags,
+the density of its subtree, its depth, its ancestors and siblings, and learned weights of the hashed
+words in its class, id and role. A name is thus only evidence, which the structure can outweigh. The
+nodes are then decided together, so that a kept node has a kept parent and a kept descendant with
+text. Pages are handled where they are read, and nothing is shuffled.
 """
 
+import json
 from collections.abc import Iterable
+from dataclasses import asdict, dataclass
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload.errors import CaseloadError
@@ -19,33 +22,72 @@ from caseload.llm import boosting
 from caseload.llm.batches import slices
 from caseload.llm.boosting import Forest
 from caseload.llm.columns import text_or_empty
+from caseload.llm.html_features import Choices, NameWeights, features
 from caseload.llm.html_layouts import invented_pages
-from caseload.llm.html_nodes import Nodes, features, parse
+from caseload.llm.html_nodes import MARKS, Nodes, parse
+from caseload.sources.files import Location
 
 # A node takes some 400 bytes of features, and as few as three bytes of markup.
 _SLICE_BYTES = 1 << 20
 
 
-def fit(examples: Iterable[tuple[str, str]]) -> Forest:
-    """Fit trees to pairs of HTML and main text, each line of which is a wanted block."""
-    examples = list(examples)
-    if not examples:
-        raise CaseloadError("an extractor needs at least one labelled page to learn from")
-    nodes = parse(html for html, _ in examples)
-    lines = [set(text.split("\n")) - {""} for _, text in examples]
-    page = np.cumsum(nodes.depth == 0) - 1
-    wanted = np.array([block in lines[own] for block, own in zip(nodes.text, page)])
-    return boosting.fit(features(nodes), nodes.subtree_sums(wanted) > 0)
+@dataclass(frozen=True)
+class Extractor:
+    """What was learned about names, and the trees."""
+
+    names: NameWeights
+    forest: Forest
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write it to a JSON file, so that later jobs need not fit it again."""
+        Location(spark, path).write_text("", json.dumps(asdict(self), default=np.ndarray.tolist))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Extractor":
+        stored = json.loads(Location(spark, path).read_text())
+        parts = {part: {k: np.array(v) for k, v in own.items()} for part, own in stored.items()}
+        return cls(NameWeights(**parts["names"]), Forest(**parts["forest"]))
 
 
-def train(labelled: DataFrame, most_pages: int = 1000) -> Forest:
+def fit(examples: Iterable[tuple[str, str]]) -> Extractor:
+    """Fit an extractor to pairs of HTML and main text, each line of which is a wanted block."""
+    examples = list(examples)
+    choices = examples and Choices(parse(html for html, _ in examples))
+    if not choices or not len(choices.places):
+        raise CaseloadError("an extractor needs at least one labelled page with text to learn from")
+    nodes = choices.nodes
+    wanted = nodes.subtree_sums(_wanted_leaves(choices, [text for _, text in examples])) > 0
+    faced = wanted[nodes.parent] | (nodes.depth == 0)
+    names, used = NameWeights.fit(choices, faced, wanted), faced[choices.places]
+    rows, labels = features(choices, names)[used], wanted[choices.places][used]
+    return Extractor(names, boosting.fit(rows, labels))
+
+
+def _wanted_leaves(choices: Choices, texts: list[str]) -> np.ndarray:
+    """The leaves of blocks that are a line of the main text, whole or less an inline element."""
+    nodes, lines = choices.nodes, [set(text.split("\n")) for text in texts]
+    wanted, leaves = np.zeros(len(nodes.text), bool), np.flatnonzero(choices.own_chars)
+    for block in np.split(leaves, np.flatnonzero(np.diff(nodes.block[leaves])) + 1):
+        own = lines[choices.page[block[0]]]
+        if len(block) == 1:
+            wanted[block] = nodes.text[block[0]] in own
+            continue
+        inline = [node for node in set(nodes.parent[block]) if nodes.marks[node] & MARKS["inline"]]
+        for part in (block, *(block[(block < n) | (block >= nodes.end[n])] for n in inline)):
+            if nodes.joined(part) in own:
+                wanted[part] = True
+                break
+    return wanted
+
+
+def train(labelled: DataFrame, most_pages: int = 1000) -> Extractor:
     """Fit an extractor to at most `most_pages` rows of `html` and `text`, drawn by a hash."""
     examples = labelled.select(text_or_empty("html").alias("html"), text_or_empty("text"))
     return fit(examples.orderBy(F.xxhash64("html")).take(most_pages))
 
 
 @cache
-def default_model(pages: int = 600) -> Forest:
+def default_model(pages: int = 3000) -> Extractor:
     """An extractor fitted to invented layouts, for crawls that come without labelled pages."""
     return fit(invented_pages(pages))
 
@@ -73,17 +115,22 @@ def decode(nodes: Nodes, logits: np.ndarray) -> np.ndarray:
     return np.array(kept)
 
 
-def main_texts(pages: list[str], model: Forest) -> list[str]:
+def main_texts(pages: list[str], model: Extractor) -> list[str]:
     """The main text of each of some pages."""
     nodes = parse(pages)
-    kept = decode(nodes, model.logits(features(nodes))).tolist()
-    return [
-        "\n".join(nodes.text[node] for node in range(root, end) if kept[node] and nodes.text[node])
-        for root, end in zip(nodes.roots.tolist(), nodes.end[nodes.roots].tolist())
-    ]
-
-
-def main_text(html: str, model: Forest) -> Column:
+    choices, logits = Choices(nodes), np.zeros(len(nodes.text))
+    logits[choices.places] = model.forest.logits(features(choices, model.names))
+    # The pieces into which inline elements cut an element's own text stand or fall together.
+    leaves = np.flatnonzero(choices.own_chars)
+    line = np.unique(nodes.block[leaves] << 32 | nodes.parent[leaves], return_inverse=True)[1]
+    logits[leaves] = (np.bincount(line, logits[leaves]) / np.bincount(line))[line]
+    # A child's odds suppose that its parent is kept, so they must not count in the parent's favour.
+    supposed = np.bincount(nodes.parent, logits.clip(0) * (nodes.depth > 0), len(logits))
+    kept = leaves[decode(nodes, logits - supposed)[leaves]]
+    return [nodes.joined(own) for own in np.split(kept, np.searchsorted(kept, nodes.roots[1:]))]
+
+
+def main_text(html: str, model: Extractor) -> Column:
     """The article in a column of HTML, without menus, notices, adverts, comments and the like.
 
     Character references are decoded, white space within a block becomes one space, and the blocks
@@ -100,7 +147,7 @@ def main_text(html: str, model: Forest) -> Column:
     return extract_main_text(F.make_valid_utf8(text_or_empty(html)))
 
 
-def extract(pages: DataFrame, model: Forest) -> DataFrame:
+def extract(pages: DataFrame, model: Extractor) -> DataFrame:
     """For each row: `page_id`, `url`, the `main_text` of `html` as `text`, and its `n_chars`.
 
     Repeated rows each get theirs, an empty table gives no rows, and other columns are ignored.

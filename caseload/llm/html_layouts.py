@@ -1,26 +1,47 @@
 """Invented pages whose main text is known, from which the default extractor learns.
 
-Each page draws its regions, their order and nesting, and how plainly they are marked: by semantic
-tags, by telling class names, or not at all. Words are random letters, so that nothing can be
-learned from them, and clutter is often longer and more prose-like than the article.
+Each page draws its regions, their order and nesting, and how they are marked: by semantic tags, by
+custom elements, by telling or meaningless names, or not at all. Names also mislead, as on the web,
+where an article's body may be "has-comments" and one of its sections "social-life". The text is
+random letters, so that nothing can be learned from it, and clutter is often the longer part.
 """
 
 import random
 from collections.abc import Iterator
 
-from caseload.llm.html_nodes import STEMS
-
+# What sites call their regions, the commonest first.
+_NAMES = {
+    "article": "article content post entry main story text body prose",
+    "header": "header masthead banner logo topbar",
+    "footer": "footer foot copyright bottom legal contentinfo colophon",
+    "menu": "nav menu navigation breadcrumb navbar pagination toolbar skip",
+    "sidebar": "sidebar related widget aside recommended popular trending teaser rail side",
+    "form": "newsletter form subscribe search signup login",
+    "notice": "cookie notice consent banner alert modal popup gdpr disclaimer overlay paywall",
+    "advert": "ad advert ads sponsored promo advertisement sponsor adsbygoogle",
+    "comments": "comments comment replies respond disqus reply feedback discussion",
+    "sharing": "share social tags byline sharing follow",
+    "layout": "wrapper inner container row col block box grid page site item wide bar list area",
+    "phrase": "highlight link term note date name emphasis caps lead intro quote",
+}
+_CLUTTER = [kind for kind in _NAMES if kind not in ("article", "layout", "phrase")]
+_QUALIFIED = "{} {} has-{} with-{} no-{} {}-enabled {}-free tag-{} category-{}".split()
 _SEMANTIC_TAGS = {
-    "header": "header", "footer": "footer", "menu": "nav", "sidebar": "aside", "form": "form"
+    "header": "header", "footer": "footer", "menu": "nav", "sidebar": "aside", "form": "form",
+    "comments": "section",
 }
+_WORDS = "".join(random.Random(0).choices("bdeiklmnorstu   ", k=60_000)).split()
 
 
 class _Page:
     def __init__(self, seed: int):
         self.random = random.Random(seed)
-        self.semantic = self.random.choice([0.0, 0.0, 0.5, 1.0, 1.0])
-        self.named = self.random.choice([0.0, 0.6, 1.0, 1.0])
-        self.paragraph = self.random.choice(["p", "p", "p", "div"])
+        self.pick = self.random.choice
+        self.semantic = self.pick([0.0, 0.0, 0.5, 1.0, 1.0])
+        self.named = self.pick([0.0, 0.6, 1.0, 1.0, 1.0])
+        self.noisy, self.custom = self.pick([0.0, 0.1, 0.5]), self.pick([0.0, 0.0, 0.6])
+        self.paragraph = self.pick(["p", "p", "p", "p", "div"])
+        self.sentences = self.pick([1, 3, 8, 8, 8])
         self.main_text: list[str] = []
 
     def chance(self, probability: float) -> bool:
@@ -30,50 +51,75 @@ class _Page:
         return range(self.random.randint(least, most))
 
     def words(self, least: int, most: int) -> str:
-        letters = "".join(
-            self.random.choices("bdeiklmnorstu   ", k=6 * len(self.some(least, most)))
-        )
-        return " ".join(letters.split()) or "k"
+        start = self.random.randrange(len(_WORDS) - most)
+        return " ".join(_WORDS[start : start + len(self.some(least, most))])
+
+    def prose(self, most: int) -> str:
+        return " ".join(self.words(1, 16) + self.pick(".,.") for _ in self.some(1, most))
+
+    def word_for(self, kind: str) -> str:
+        names = _NAMES[kind].split()
+        return names[int(len(names) * self.random.random() ** 1.5)]
 
-    def prose(self, most: int = 8) -> str:
-        return " ".join(self.words(1, 16) + self.random.choice(".,.") for _ in self.some(1, most))
+    def meaningless(self) -> str:
+        letters = "".join(self.random.choices("acfghjpqvwxz", k=6))
+        return self.pick([self.word_for("layout"), letters])
+
+    def telling(self, kind: str) -> str:
+        name, other = self.word_for(kind), self.pick([self.word_for("article"), self.meaningless()])
+        forms = [f"{other}-{name}", f"{name}-{other}", f"{name} {self.word_for(kind)}"]
+        return self.pick([name] * 3 + forms + [name + self.meaningless()] * (len(name) > 4))
+
+    def misleading(self, forms: list[str] = _QUALIFIED) -> str:
+        name = self.pick(_NAMES[self.pick(_CLUTTER)].split())
+        name += self.pick(["", "", self.meaningless(), f"-{self.meaningless()}"])
+        return self.pick(forms).format(name)
+
+    def element(self, tag: str, name: str, inner: str) -> str:
+        name = name or (self.meaningless() if self.chance(self.noisy) else "")
+        if name and tag == "div" and self.chance(self.custom):
+            tag = f"{self.meaningless()}-{self.pick([name.split()[0], self.meaningless()])}"
+            name = "" if name in tag and self.chance(0.5) else name
+            return f'<hr><{tag} class="{name}">{inner}</{tag}><hr>'
+        attribute = f' {self.pick(["class", "class", "id"])}="{name}"' if name else ""
+        return f"<{tag}{attribute}>{inner}</{tag}>"
 
     def link(self, most: int = 3) -> str:
-        return f'<a href="/">{self.words(1, most)}</a>'
+        return f"<a>{self.words(1, most)}</a>"
 
     def links(self, most: int = 3) -> str:
         if self.chance(0.3):
             return " ".join(self.link(most) for _ in self.some(2, 6))
-        return f"<ul>{''.join(f'<li>{self.link(most)}</li>' for _ in self.some(2, 7))}</ul>"
+        return f"<ul>{''.join(f'<li>{self.link(most)}' for _ in self.some(2, 6))}</ul>"
 
     def region(self, kind: str, inner: str, marked: bool = False) -> str:
         tag = _SEMANTIC_TAGS.get(kind, "div") if self.chance(self.semantic) else "div"
-        name = ""
-        if self.chance(0.3 * self.named if tag != "div" else 1.0 if marked else self.named):
-            name = self.random.choice(STEMS[kind].split())
-            name = self.random.choice([name, name, name, f"site-{name}", f"post-{name}"])
-        inner = f"<div>{inner}</div>" if self.chance(0.2) else inner
-        return f'<{tag} class="{name}">{inner}</{tag}>'
+        tag = "section" if tag == "div" and self.chance(0.1 * self.semantic) else tag
+        plain = tag in ("div", "section")
+        named = self.chance((1.0 if marked else self.named) if plain else 0.4 * self.named)
+        inner = self.element("div", "", inner) if self.chance(0.1) else inner
+        return self.element(tag, self.telling(kind) if named else "", inner)
 
     def blurb(self, most: int = 3) -> str:
         text = self.prose(most) + (f" {self.link()}" if self.chance(0.3) else "")
         return f"<p>{text}</p>" if self.chance(0.5) else text
 
     def clutter(self, kind: str, marked: bool = False) -> str:
-        heading = f"<h3>{self.words(1, 3)}</h3>" if self.chance(0.5) else ""
+        level = self.pick("234")
+        heading = f"<h{level}>{self.words(1, 3)}</h{level}>" if self.chance(0.5) else ""
         if kind == "header":
-            site = self.random.choice(["h1", "div", "div", "p"])
-            inner = f"<{site}>{self.random.choice([self.link(), self.words(1, 4)])}</{site}>"
-            inner += self.blurb(1) * self.chance(0.4) + self.clutter("menu") * self.chance(0.6)
+            site = self.pick(["h1", "div", "div", "p"])
+            inner = f"<{site}>{self.pick([self.link(), self.words(1, 4)])}</{site}>"
+            inner += self.blurb(1) * self.chance(0.4) + self.optional(menu=0.6)
         elif kind in ("menu", "sharing"):
             linked = kind == "menu" or not marked or self.chance(0.7)
             inner = self.links() if linked else self.words(2, 6)
         elif kind == "sidebar":
             parts = [self.links(9), self.blurb(5), self.teasers(), self.clutter("advert")]
-            inner = heading + "".join(self.random.sample(parts, len(self.some(1, 3))))
+            inner = heading + "".join(self.random.sample(parts, len(self.some(1, 2))))
         elif kind == "form":
-            inner = f"{heading}{self.blurb(2) * self.chance(0.5)}<label>{self.words(1, 3)}</label>"
-            inner += f"<input><button>{self.words(1, 2)}</button>"
+            inner = heading + self.blurb(2)
+            inner += f"<input><button>{self.words(1, 2)}</button>" * self.chance(0.8)
         elif kind == "comments":
             inner = heading + self.comments()
         else:
@@ -83,78 +129,126 @@ class _Page:
             inner += button * (kind == "notice" and self.chance(0.5))
         return self.region(kind, inner, marked)
 
+    def inline_clutter(self) -> str:
+        name = self.telling(self.pick(["advert", "advert", "advert", "notice", "sharing"]))
+        return self.element(self.pick(["span", "ins", "a", "small"]), name, self.prose(2))
+
     def teasers(self) -> str:
         tag = "article" if self.chance(0.3 * self.semantic) else "div"
         return "".join(
-            f"<{tag}><h4>{self.link(8)}</h4>{self.blurb(2)}</{tag}>" for _ in self.some(2, 4)
+            f"<{tag}><h4>{self.link(8)}</h4>{self.blurb(2)}</{tag}>" for _ in self.some(2, 3)
         )
 
     def comments(self) -> str:
-        tag = "article" if self.chance(0.3 * self.semantic) else self.random.choice(["div", "li"])
-        own, body = self.random.choice([("comment", "content"), ("comment", ""), ("", "")])
-        own, body = (own, body) if self.chance(self.named) else ("", "")
-        author = self.random.choice([self.link, lambda: self.words(1, 3)])
+        if self.chance(0.35):
+            return "".join(f"<p>{self.prose(self.sentences)}</p>" for _ in self.some(1, 3))
+        tag = "article" if self.chance(0.3 * self.semantic) else self.pick(["div", "li"])
+        name = self.word_for("comments") if self.chance(0.6 * self.named) else ""
+        author = self.pick([self.link, lambda: self.words(1, 3)])
         return "".join(
-            f'<{tag} class="{own}"><div>{author()}</div>'
-            f'<p class="{body}">{self.prose(7)}</p></{tag}>'
-            for _ in self.some(1, 6)
+            f'<{tag} class="{name}"><div>{author()}</div><p>{self.prose(7)}</p></{tag}>'
+            for _ in self.some(1, 5)
         )
 
-    def kept(self, tag: str, text: str, linked: float = 0.0) -> str:
-        """A block of the article, of which the last words may be a link."""
+    def line(self, text: str) -> str:
+        """A line of the article, in which a word may be marked up, or an advert may sit."""
         self.main_text.append(text)
-        if self.chance(linked):
-            head, space, tail = text.rpartition(" ")
-            text = f'{head}{space}<a href="/">{tail}</a>'
-        return f"<{tag}>{text}</{tag}>"
+        words, draw = text.split(), self.random.random()
+        at = self.random.randrange(len(words))
+        if draw < 0.1 and len(words) > 2:
+            words[at] = f"<a>{words[at]}</a>"
+        elif draw < 0.1 + 0.3 * self.noisy:
+            name = self.pick([self.word_for("phrase"), self.meaningless()])
+            tag = self.pick(["span", "span", "em", "a", "time", "x-term"])
+            end = at + self.pick([1, 4, 40])
+            words[at:end] = [self.element(tag, name, " ".join(words[at:end]))]
+        elif draw > 1 - 0.03 * self.named:
+            words.insert(at + self.chance(0.5), self.inline_clutter())
+        return " ".join(words)
+
+    def kept(self, tag: str, *lines: str) -> str:
+        name = self.word_for("phrase") if self.chance(0.2 * self.noisy) else ""
+        if tag in ("h2", "h3") and self.chance(0.15):
+            name = self.misleading(["{}"])
+        return self.element(tag, name, "<br>".join(map(self.line, lines)))
 
     def article_block(self, marked: bool) -> str:
         draw = self.random.random()
-        if draw < 0.62:
-            return self.kept(self.paragraph, self.prose(self.random.choice([2, 6, 6, 25])), 0.3)
+        if draw < 0.52:
+            return self.kept(self.paragraph, self.prose(self.sentences * self.pick([1, 1, 1, 4])))
+        if draw < 0.60:
+            return self.kept(self.paragraph, self.words(1, self.pick([2, 80])))
+        if draw < 0.66:
+            return self.kept(self.pick(["h2", "h3"]), self.words(1, 8))
         if draw < 0.70:
-            return self.kept(self.paragraph, self.words(1, self.random.choice([2, 80])))
-        if draw < 0.77:
-            return self.kept(self.random.choice(["h2", "h3"]), self.words(1, 8))
-        if draw < 0.82:
-            items = (self.kept("li", self.words(2, 14), 0.1) for _ in self.some(2, 5))
+            items = (self.kept("li", self.words(2, 14)) for _ in self.some(2, 4))
             return f"<ul>{''.join(items)}</ul>"
-        if draw < 0.85:
+        if draw < 0.72:
             return f"<blockquote>{self.kept('p', self.prose(3))}</blockquote>"
-        if draw < 0.87:
+        if draw < 0.735:
             cells = ("".join(self.kept("td", self.words(1, 4)) for _ in range(3)) for _ in range(2))
             return f"<table>{''.join(f'<tr>{row}</tr>' for row in cells)}</table>"
-        if draw < 0.89:
+        if draw < 0.755:
             return f"<figure><img>{self.kept('figcaption', self.words(3, 12))}</figure>"
-        if draw < 0.92:
-            self.main_text += (lines := [self.prose(4) for _ in self.some(1, 4)])
-            return f"<div>{'<br>'.join(lines)}</div>"
+        if draw < 0.765:
+            code, remark = self.words(2, 20), self.words(2, 8)
+            self.main_text.append(f"{code} {remark}")
+            return f"<pre>{code} {self.element('span', self.misleading(), remark)}</pre>"
+        if draw < 0.85:
+            lines = [self.prose(self.sentences) for _ in self.some(1, 4)]
+            if self.chance(0.25):
+                return f"<br>{'<br>'.join(map(self.line, lines))}<br>"
+            return self.kept(self.paragraph, *lines)
+        if marked and draw < 0.88:
+            return f"<br>{self.inline_clutter()}<br>"
         kinds = ["advert", "advert", "sidebar", "sharing", "form", "notice"]
-        return self.clutter(self.random.choice(kinds if marked else ["sharing"]), marked)
+        return self.clutter(self.pick(kinds if marked else ["sharing"]), marked)
+
+    def blocks(self, least: int, most: int, marked: bool) -> str:
+        first = self.kept(self.paragraph, *(self.prose(self.sentences) for _ in self.some(1, 2)))
+        return first + "".join(self.article_block(marked) for _ in self.some(least, most))
+
+    def section(self, marked: bool) -> str:
+        """A part of the article, whose id is taken from its heading, whatever that says."""
+        heading = self.kept("h2", self.words(1, 4)) if self.chance(0.75) else ""
+        rare = _NAMES[self.pick(_CLUTTER)].split()[2:]
+        slug = self.pick(["", self.meaningless(), *[self.pick(rare)] * 4])
+        slug += f"-{self.meaningless()}" * (bool(slug) and self.chance(0.5))
+        tag = self.pick(["section"] * 3 + ["div"] * bool(heading))
+        return f'<{tag} id="{slug}">{heading}{self.blocks(0, 2, marked)}</{tag}>'
+
+    def body_name(self, chance: float) -> str:
+        names = [self.telling("article")] * self.chance(chance * self.named)
+        return " ".join(names + [self.misleading()] * self.chance(0.35 * self.named))
 
     def article(self) -> str:
-        tags = ["article", "article", "main"]
-        tag = self.random.choice(tags) if self.chance(self.semantic) else "div"
-        name = self.random.choice(STEMS["article"].split()) if self.chance(self.named * 0.8) else ""
-        marked = bool(self.semantic or self.named)
-        title = ""
+        tag = self.pick(["article", "article", "main"]) if self.chance(self.semantic) else "div"
+        name, marked, title = self.body_name(0.8), bool(self.semantic or self.named), ""
+        name = "" if tag != "div" and self.chance(0.4) else name
         if self.chance(0.9):
-            title = self.kept(self.random.choice(["h1"] * 9 + ["h2"]), self.words(1, 12))
+            title = self.kept(self.pick(["h1"] * 12 + ["h2"]), self.words(1, 12))
         if title and (tag != "div" or name) and self.chance(0.15):
             title = self.region("header", title)
-        most = self.random.choice([1, 4, 12, 12, 40] if tag != "div" or name else [6, 12, 25])
-        blocks = [self.kept(self.paragraph, self.prose(10))]
-        blocks += [self.article_block(marked) for _ in self.some(0 if marked else 2, most)]
-        if self.chance(0.15):
-            blocks = [
-                f"<section>{''.join(blocks[at : at + 3])}</section>"
-                for at in range(0, len(blocks), 3)
-            ]
-        body = "".join(blocks)
-        body = self.region("article", body) if self.chance(0.3) else body
-        closing = [k for k in ("sharing", "footer", "comments") if marked and self.chance(0.15)]
-        body += "".join(self.clutter(kind, marked=True) for kind in closing)
-        return f'<{tag} class="{name}">{title}{body}</{tag}>'
+        if marked and self.chance(0.15):
+            title += self.clutter(self.pick(["sharing", "advert", "notice"]), marked)
+        most = self.pick([0, 2, 4, 10, 20] if tag != "div" or name else [4, 8, 16])
+        if self.chance(0.25):
+            body = self.blocks(0, 2, marked) if self.chance(0.6) else ""
+            body += "".join(self.section(marked) for _ in self.some(1, 4))
+        elif title and self.chance(0.2 * self.named):
+            # All that follows the headline is the article, whatever its wrapper is called.
+            wrapper = self.pick([self.misleading(), self.telling(self.pick(_CLUTTER))])
+            body = self.element("div", wrapper, self.blocks(0, self.pick([0, 1, 3, 8]), marked))
+        else:
+            title += self.kept("p", self.prose(2)) if most > 4 and self.chance(0.3) else ""
+            body = self.blocks(most // 3, most, marked)
+        if self.chance(0.3):
+            # After a lead paragraph, a body with only a misleading name could not be told apart.
+            own = self.body_name(2.0 if title.endswith("</p>") else 0.6)
+            body = self.element(self.pick(["div"] * 3 + ["section"]), own, body)
+        closing = ("advert", "sharing", "footer", "comments", "comments")
+        body += "".join(self.clutter(own, True) for own in closing if marked and self.chance(0.12))
+        return self.element(tag, name, title + body)
 
     def optional(self, **chances: float) -> str:
         return "".join(
@@ -162,18 +256,26 @@ class _Page:
         )
 
     def html(self) -> str:
+        if self.chance(0.03):
+            return self.clutter("menu") + self.optional(form=0.3, footer=0.3)
+        if self.chance(0.05):
+            return self.article()
         middle = self.optional(menu=0.15, advert=0.2) + self.article()
-        middle += self.optional(sharing=0.2, comments=0.5, form=0.2, sidebar=0.15)
-        if self.chance(0.5):
-            tag = "main" if self.chance(0.5 * self.semantic) else "div"
-            middle = f'<{tag} class="{"content" * self.chance(self.named / 2)}">{middle}</{tag}>'
-        middle = self.optional(sidebar=0.2) + middle + self.optional(sidebar=0.45, advert=0.2)
+        middle += self.optional(sharing=0.2, comments=0.4, form=0.2, sidebar=0.15)
         if self.chance(0.4):
-            name = self.random.choice(["wrapper", "wrapper", "main-content", "has-sidebar"])
-            middle = f'<div class="{name * self.chance(self.named)}">{middle}</div>'
-        body = self.optional(notice=0.3, header=0.6, menu=0.6, advert=0.3) + middle
+            tag = "main" if self.chance(0.5 * self.semantic) else "div"
+            middle = self.element(tag, self.body_name(0.5), middle)
+        middle = self.optional(sidebar=0.2) + middle + self.optional(sidebar=0.35, advert=0.2)
+        if self.chance(0.3):
+            middle = self.element("div", self.body_name(0.3), middle)
+        elif self.chance(0.05):
+            footer = self.clutter("footer")
+            middle = f"<table><tr><td>{self.links()}<td>{middle}<tr><td>{footer}</table>"
+        body = self.optional(notice=0.3, header=0.5, menu=0.6, advert=0.3) + middle
         body += self.optional(form=0.15, footer=0.9, notice=0.15)
-        outer = self.random.choice(["body"] * 15 + ["div"] * 4 + ["form"])
+        body += self.words(1, 5) * self.chance(0.05)
+        body = body.replace("</p>", "<br>") if self.chance(0.3) else body
+        outer = self.pick(["body"] * 15 + ["div"] * 4 + ["form"])
         return f"<html><{outer}>{body}</{outer}></html>"
 
 

@@ -1,10 +1,16 @@
-"""Pages as trees of block elements with text blocks for leaves, and the features of each node."""
+"""Pages as trees of elements, with pieces of text for leaves.
+
+Every block element is a node, and so is every other element that has a class, an id or a role, or
+that is a custom one. The words in those names are hashed; what they mean is left to be learned.
+"""
 
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 
@@ -13,12 +19,14 @@ TAGS = {
     "article": "article main",
     "headline": "h1",
     "heading": "h2 h3 h4 h5 h6",
-    "paragraph": "p pre blockquote",
+    "paragraph": "p blockquote",
+    "code": "pre",
     "list": "ul ol dl",
     "item": "li dt dd",
     "table": "table thead tbody tfoot tr td th caption",
     "figure": "figure figcaption",
-    "box": "div section center details summary hgroup address",
+    "section": "section",
+    "box": "div center details summary hgroup address",
     "header": "header",
     "footer": "footer",
     "menu": "nav menu",
@@ -26,26 +34,17 @@ TAGS = {
     "form": "form fieldset legend button label",
     "notice": "dialog",
 }
-# How the words in class names, ids and roles begin, by the kind of region that they name.
-STEMS = {
-    "article": "article content entry main post story text",
-    "header": "banner header logo masthead topbar",
-    "footer": "bottom colophon contentinfo copyright foot legal",
-    "menu": "breadcrumb crumb menu nav pager pagination skip toolbar",
-    "sidebar": "aside complementary popular rail recommend related side teaser trending widget",
-    "form": "form login newsletter search signup subscri",
-    "notice": "alert consent cookie dialog disclaimer gdpr modal notice overlay paywall popup",
-    "advert": "ad ads advert promo sponsor",
-    "comments": "comment discuss disqus feedback replies reply respond",
-    "sharing": "byline follow share sharing social tags",
-}
-_WHOLE_WORDS = {"ad", "ads", "form", "tags", "rail"}
+MARKS = {name: 1 << n for n, name in enumerate(["text", "inline", "custom", "classed", *TAGS])}
+# A long word of a name is also hashed by so many first letters, which its other forms share.
+STEM_LETTERS = 5
+
 _NAMING = {"class", "id", "role", "itemprop", "aria-label"}
 _UNSEEN = {
     "audio", "iframe", "noscript", "object", "script", "select", "style", "svg", "template",
     "textarea", "title", "video",
 }
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+_WHOLE_PAGE = {"html", "head", "body"}
 # An element that is left open ends where one of these starts.
 _ENDED_BY = {
     "li": {"li"},
@@ -55,28 +54,21 @@ _ENDED_BY = {
     "th": {"td", "th", "tr"},
     "tr": {"tr"},
 }
-
-_BITS = {name: 1 << n for n, name in enumerate(["text", *TAGS, *(f"named {s}" for s in STEMS)])}
-_TAG_BITS = {tag: _BITS[kind] for kind, tags in TAGS.items() for tag in tags.split()}
-_ARTICLE = _BITS["article"] | _BITS["named article"]
-_HEADER = _BITS["header"] | _BITS["named header"]
-_CLUTTER = sum(_BITS[kind] for kind in ("footer", "menu", "sidebar", "form", "notice")) | sum(
-    _BITS[f"named {kind}"] for kind in STEMS if kind not in ("article", "header")
-)
+_TAG_MARKS = {tag: MARKS[kind] for kind, tags in TAGS.items() for tag in tags.split()}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_NAMED = [
-    (_BITS[f"named {kind}"], stem, stem in _WHOLE_WORDS)
-    for kind, stems in STEMS.items()
-    for stem in stems.split()
-]
+
+_Attributes = list[tuple[str, str | None]]
 
 
 @dataclass(frozen=True)
 class Nodes:
     """The nodes of some pages in document order. A page's root is its own `parent`.
 
-    A node's descendants are those after it and before its `end`. Only leaves have `text`.
+    A node's descendants are those after it and before its `end`. Only leaves have `text`. Leaves
+    with the same `block` are on one line, and those with the same `gap` have no white space between
+    them. Each of the `tokens` is the hash of a word in the names of its `owner`, and is odd if it
+    stands for the word's first letters alone.
     """
 
     roots: np.ndarray
@@ -85,7 +77,11 @@ class Nodes:
     depth: np.ndarray
     marks: np.ndarray
     link_chars: np.ndarray
+    block: np.ndarray
+    gap: np.ndarray
     text: list[str]
+    tokens: np.ndarray
+    owner: np.ndarray
 
     def subtree_sums(self, values: np.ndarray) -> np.ndarray:
         sums = np.append(0, np.cumsum(values))
@@ -96,6 +92,20 @@ class Nodes:
         leaving = np.bincount(self.end, values, len(values) + 1)[:-1]
         return np.cumsum(values - leaving)
 
+    def joined(self, leaves: Sequence[int]) -> str:
+        """The text of some leaves of a page, with a line for each block."""
+        apart = np.where(np.diff(self.block[leaves]), 2, np.diff(self.gap[leaves]) > 0).tolist()
+        return "".join(("", " ", "\n")[n] + self.text[leaf] for n, leaf in zip([0, *apart], leaves))
+
+
+class _Open(NamedTuple):
+    """An open element, the nearest `node` at or above it, and the tag of the nearest block."""
+
+    tag: str
+    node: int
+    is_node: bool
+    block_tag: str
+
 
 class _TreeBuilder(HTMLParser):
     """Forgives what browsers forgive: tags left open, closed twice, or cut off."""
@@ -103,39 +113,51 @@ class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__()
         self.rows: list[list] = []
-        self.name_bits: dict[str, int] = {}
+        self.tokens: list[int] = []
+        self.owners: list[int] = []
+        self.hashed: dict[str, list[int]] = {}
+        self.block = self.gap = 0
 
     def add_page(self, html: str) -> None:
         self.reset()
-        self.stack: list[tuple[str, int]] = [("", len(self.rows))]
-        self.rows.append([len(self.rows), 0, 0, 0, 0, ""])
+        self.stack = [_Open("", len(self.rows), True, "")]
+        self.rows.append([len(self.rows), 0, 0, 0, 0, self.block, self.gap, ""])
         self.open: Counter[str] = Counter()
         self.pieces: list[str] = []
         self.link_chars = self.link_depth = self.unseen_depth = 0
         self.feed(html)
         self.close()
-        self._end_block()
         while self.stack:
             self._pop()
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         return self.parse_bogus_comment(start, report)
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _VOID:
+    def updatepos(self, start: int, end: int) -> int:
+        """Line numbers are of no use here, and counting them takes a tenth of the time."""
+        return end
+
+    def handle_starttag(self, tag: str, attrs: _Attributes) -> None:
+        if tag in _VOID or tag in _WHOLE_PAGE:
             if tag in ("br", "hr") and not self.unseen_depth:
-                self._end_block()
+                self._end_leaf(True)
             return
-        if tag in _TAG_BITS:
-            while (top := self.stack[-1][0]) == "p" or tag in _ENDED_BY.get(top, ()):
+        if is_block := tag in _TAG_MARKS:
+            while (top := self.stack[-1].block_tag) == "p" or tag in _ENDED_BY.get(top, ()):
                 self._pop()
-        if self.unseen_depth or tag in _UNSEEN or (attrs and _hidden(tag, attrs)):
+        names = " ".join(value for key, value in attrs if value and key in _NAMING) if attrs else ""
+        if self.unseen_depth or tag in _UNSEEN or (attrs and _hidden(attrs)):
             self.unseen_depth = self.unseen_depth or len(self.stack)
-            self._push(tag, -1)
-        elif tag in _TAG_BITS:
-            self._end_block()
-            self._push(tag, self._add(_TAG_BITS[tag] | self._named(attrs)))
-        elif tag == "a":
+            return self._push(tag)
+        if is_block or names or "-" in tag:
+            self._end_leaf(is_block)
+            marks = _TAG_MARKS.get(tag, MARKS["inline"]) | MARKS["custom"] * ("-" in tag)
+            marks |= MARKS["classed"] * any(key == "class" and value for key, value in attrs)
+            self._push(tag, self._add(marks))
+            self._name(f"{names} {tag}" if "-" in tag else names)
+        elif self.open[tag]:
+            self._push(tag)
+        if tag == "a":
             self.link_depth = len(self.stack)
 
     def handle_endtag(self, tag: str) -> None:
@@ -145,42 +167,39 @@ class _TreeBuilder(HTMLParser):
         elif tag == "a":
             self.link_depth = 0
         elif tag in ("p", "br") and not self.unseen_depth:
-            self._end_block()
+            self._end_leaf(True)
 
     def handle_data(self, data: str) -> None:
         if not self.unseen_depth:
             self.pieces.append(data)
             self.link_chars += len(data.strip()) if self.link_depth else 0
 
-    def _named(self, attrs: list[tuple[str, str | None]]) -> int:
-        names = " ".join(value for key, value in attrs if value and key in _NAMING)
-        if names not in self.name_bits:
-            words = [word.lower() for word in _NAME_WORD.findall(names)]
-            self.name_bits[names] = sum(
-                {
-                    bit
-                    for bit, stem, whole in _NAMED
-                    for word in words
-                    if word == stem or (not whole and word.startswith(stem))
-                }
-            )
-        return self.name_bits[names]
+    def _name(self, names: str) -> None:
+        if names not in self.hashed:
+            words = {word.lower().encode() for word in _NAME_WORD.findall(names)}
+            stems = {word[:STEM_LETTERS] for word in words if len(word) >= STEM_LETTERS}
+            hashes = [2 * crc32(word) for word in words] + [2 * crc32(stem) + 1 for stem in stems]
+            self.hashed[names] = sorted(hashes)
+        self.tokens += self.hashed[names]
+        self.owners += [len(self.rows) - 1] * len(self.hashed[names])
 
     def _add(self, marks: int, link_chars: int = 0, text: str = "") -> int:
-        parent = self.stack[(self.unseen_depth or len(self.stack)) - 1][1]
-        self.rows.append(
-            [parent, len(self.rows) + 1, self.rows[parent][2] + 1, marks, link_chars, text]
-        )
-        return len(self.rows) - 1
-
-    def _push(self, tag: str, node: int) -> None:
-        self.stack.append((tag, node))
+        parent, node = self.stack[-1].node, len(self.rows)
+        depth = self.rows[parent][2] + 1
+        self.rows.append([parent, node + 1, depth, marks, link_chars, self.block, self.gap, text])
+        return node
+
+    def _push(self, tag: str, node: int | None = None) -> None:
+        above = self.stack[-1]
+        # What is inside a custom or an unseen element does not end a paragraph around it.
+        block_tag = tag if tag in _TAG_MARKS or tag in _UNSEEN or "-" in tag else above.block_tag
+        self.stack.append(_Open(tag, node or above.node, node is not None, block_tag))
         self.open[tag] += 1
 
     def _pop(self) -> str:
-        tag, node = self.stack[-1]
-        if node >= 0:
-            self._end_block()
+        tag, node, is_node, _ = self.stack[-1]
+        if is_node:
+            self._end_leaf(not self.rows[node][3] & MARKS["inline"])
             self.rows[node][1] = len(self.rows)
         self.stack.pop()
         self.open[tag] -= 1
@@ -190,15 +209,19 @@ class _TreeBuilder(HTMLParser):
             self.link_depth = 0
         return tag
 
-    def _end_block(self) -> None:
+    def _end_leaf(self, ends_block: bool) -> None:
         if self.pieces:
-            if text := " ".join("".join(self.pieces).split()):
-                self._add(_BITS["text"], min(self.link_chars, len(text)), text)
+            raw = "".join(self.pieces)
+            self.gap += raw[:1].isspace()
+            if text := " ".join(raw.split()):
+                self._add(MARKS["text"], min(self.link_chars, len(text)), text)
+            self.gap += raw[-1:].isspace()
             self.pieces, self.link_chars = [], 0
+        self.block += ends_block
 
 
-def _hidden(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-    return tag not in ("html", "body") and any(
+def _hidden(attrs: _Attributes) -> bool:
+    return any(
         key == "hidden" or (key == "style" and _HIDING_STYLE.search(value or ""))
         for key, value in attrs
     )
@@ -211,82 +234,6 @@ def parse(pages: Iterable[str]) -> Nodes:
         builder.add_page(html.removeprefix("\ufeff"))
     *numbers, text = zip(*builder.rows)
     parent, *others = (np.array(column, np.int64) for column in numbers)
-    return Nodes(np.flatnonzero(parent == np.arange(len(parent))), parent, *others, list(text))
-
-
-def features(nodes: Nodes) -> np.ndarray:
-    """One row per node: its tag and names, and its subtree, ancestors, siblings and page."""
-    count, parent = len(nodes.parent), nodes.parent
-    place, page = np.arange(count), np.cumsum(nodes.depth == 0) - 1
-    root, grandparent = nodes.roots[page], parent[parent]
-    below, above = nodes.subtree_sums, nodes.path_sums
-
-    def marked(bits: int) -> np.ndarray:
-        return (nodes.marks & bits) != 0
-
-    own_chars = np.fromiter(map(len, nodes.text), np.int64, count)
-    stops = np.fromiter((text.count(".") + text.count(",") for text in nodes.text), np.int64, count)
-    chars, blocks = below(own_chars), below(own_chars > 0)
-    plain = below(own_chars - nodes.link_chars)
-    link_share = 1 - (plain + 1) / (chars + 1)
-    block_chars = chars / np.maximum(blocks, 1)
-    page_share = plain / np.maximum(plain[root], 1)
-
-    # A layout wrapper often has a name like "with-sidebar". It is told by holding the headline.
-    headline = marked(_BITS["headline"])
-    wrapper = (below(headline | marked(_BITS["article"])) > 0) & (page_share > 0.3)
-    wrapper &= (below(headline) > 0) | (below(headline)[root] == 0)
-    clutter = marked(_CLUTTER) & ~wrapper
-    in_clutter, in_header = above(clutter), above(marked(_HEADER) & ~wrapper)
-    clear = (in_clutter == 0) & (in_header == 0)
-    article = marked(_BITS["article"]) & clear
-    named_article = marked(_BITS["named article"]) & clear
-
-    # The core is the element whose own paragraphs hold the most text.
-    is_paragraph = marked(_BITS["paragraph"] | _BITS["box"]) & (blocks == 1)
-    holder = np.where(is_paragraph[parent], grandparent, parent)
-    held = np.bincount(holder, (own_chars - nodes.link_chars) * clear, count)
-    core = np.zeros(count, bool)
-    core[np.lexsort((-held, page))[nodes.roots]] = True
-    title = headline & (in_clutter == 0)
-    before = np.cumsum(title) - np.cumsum(title)[root]
-
-    order = np.argsort(parent, kind="stable")
-    order = order[nodes.depth[order] > 0]
-    siblings = parent[order[1:]] == parent[order[:-1]]
-    previous, following = place.copy(), place.copy()
-    elder, younger = order[:-1][siblings], order[1:][siblings]
-    previous[younger], following[elder] = elder, younger
-    _, kind, alike = np.unique(parent << 32 | nodes.marks, return_inverse=True, return_counts=True)
-    children = np.bincount(parent[order], minlength=count)
-
-    subtree = [chars, blocks, link_share, block_chars, page_share, below(stops) / (chars + 1)]
-    landmarks = [article, named_article, core, title]
-    columns = [
-        *(marked(bit) for bit in _BITS.values()),
-        *subtree,
-        *(values[parent] for values in (blocks, link_share, page_share, alike[kind], headline)),
-        *(values[grandparent] for values in (link_share, block_chars, page_share, alike[kind])),
-        *(measure(mark) > 0 for mark in landmarks for measure in (below, above)),
-        *(below(mark)[root] > 0 for mark in (article, named_article, title)),
-        *(below(mark)[kin] > 0 for mark in (core, title) for kin in (parent, grandparent)),
-        *(values[kin] for values in (chars, link_share) for kin in (previous, following)),
-        below(core)[following] > 0,
-        below(core)[following[parent]] > 0,
-        below(own_chars * clear) / (chars + 1),
-        above(article | named_article) > 0,
-        above(below(core) == 0),
-        above(marked(_BITS["form"])),
-        above(marked(_BITS["item"] | _BITS["table"])) > 0,
-        clutter,
-        in_clutter,
-        in_header,
-        before,
-        nodes.depth,
-        children,
-        children[parent],
-        alike[kind],
-        chars / np.maximum(chars[parent], 1),
-        (place - root) / (nodes.end[root] - root),
-    ]
-    return np.stack(columns, axis=1, dtype=np.float32)
+    names = (np.array(column, np.int64) for column in (builder.tokens, builder.owners))
+    roots = np.flatnonzero(parent == np.arange(len(parent)))
+    return Nodes(roots, parent, *others, list(text), *names)

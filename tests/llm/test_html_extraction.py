@@ -5,6 +5,7 @@ import re
 from itertools import product
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,9 +45,53 @@ LAYOUTS = {
         <tr><td class=footer>{CHAT}</table>""",
     "in a form": f"""<form id="page"><nav>{LINKS}</nav><div id="content"><h1>{TITLE}</h1>{BODY}
         </div><div class="newsletter"><p>{CHAT}</p></div></form>""",
+    "line breaks": f"""<article><h1>{TITLE}</h1><p>{STORY[0]}<br>{STORY[1]}</p>
+        <p>{STORY[2]}<br>{STORY[3]}</p></article>""",
+    "sections": f"""<nav>{LINKS}</nav><article><h1>{TITLE}</h1><p>{STORY[0]}</p>
+        <section id="side-effects"><p>{STORY[1]}</p></section>
+        <section id="discussion"><h2>{STORY[2]}</h2><p>{STORY[3]}</p></section></article>""",
+    "custom elements": f"""<app-shell><top-nav>{LINKS}</top-nav><article><h1>{TITLE}</h1>
+        <rich-copy>{BODY}</rich-copy><x-thread class="comments"><p>{CHAT}</p></x-thread></article>
+        <cookie-bar>{CHAT}</cookie-bar></app-shell>""",
+    # None of the names in these three occurs in the pages that the extractor learns from.
+    "german names": f"""<div class="kopfzeile">{LINKS}</div><div id="seite"><div class="beitrag">
+        <h1 class="titel">{TITLE}</h1><div class="fliesstext">{BODY}</div></div>
+        <div class="spalte"><h3>Mehr</h3>{LINKS}</div></div><div class="fuss">{CHAT}</div>""",
+    "utility classes": f"""<div class="flex gap-2">{LINKS}</div><div class="mx-auto max-w-xl">
+        <h1 class="font-bold">{TITLE}</h1>{BODY.replace("<p>", '<p class="mt-4">')}</div>
+        <div class="mt-8 border-t"><div class="p-2"><div><a href="/u">Sam</a></div><p>{CHAT}</p>
+        </div><div class="p-2"><div><a href="/u">Kim</a></div><p>{CHAT}</p></div></div>""",
+    "marked-up words": f"""<nav>{LINKS}</nav><article><h1><span class="ttl">{TITLE}</span></h1>
+        {BODY.replace("T", '<span class="initial">T</span>').replace("weir", '<i id="g">weir</i>')}
+        </article><footer>{CHAT}</footer>""",
 }
 
 
+def wrapped(name: str) -> list[tuple[str, str]]:
+    return [("</h1>", f'</h1><div class="{name}">'), ("</article>", "</div></article>")]
+
+
+def appended(element: str) -> list[tuple[str, str]]:
+    return [("</article>", f"{element}</article>")]
+
+
+# Changes to a page that leave its main text as it is.
+VARIANTS = {
+    **{name: wrapped(name) for name in ("article-body", "article-body paywall", "commentary")},
+    "share buttons": wrapped("entry-content has-share-buttons"),
+    "advert slot": appended('<ins class="ad">Buy now and save.</ins>'),
+    "advert in a line": [("<p>", '<p><span class="advert">Buy now, while stocks last.</span>')],
+    "notice": appended('<cookie-bar class="cookie-notice">We use cookies.</cookie-bar>'),
+    "thread": appended(f'<x-thread class="comments"><p>{CHAT}</p><p>I disagree.</p></x-thread>'),
+}
+
+
+def article(page: str) -> str:
+    blocks = re.split("</?p>|<br>|</h1>", re.search("(?s)<article>(.*)</article>", page)[1])
+    texts = (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
+    return "\n".join(filter(None, texts))
+
+
 @pytest.fixture(scope="module")
 def model():
     return html_extraction.default_model()
@@ -58,6 +103,29 @@ def test_hand_written_layouts_give_the_article(model, layout):
     assert html_extraction.main_texts([page], model) == ["\n".join([TITLE, *STORY])]
 
 
+def test_a_paragraph_after_one_with_a_line_break_stays(model):
+    first, second, _, last = STORY
+    page = f"<article><h1>{TITLE}</h1><p>{first}<br>{second}</p><p>{last}</p></article>"
+    assert html_extraction.main_texts([page], model) == ["\n".join([TITLE, first, second, last])]
+
+
+@pytest.mark.parametrize("variant", VARIANTS)
+def test_misleading_names_and_inline_clutter_leave_the_text_as_it_is(model, sample_dir, variant):
+    pages = pq.read_table(folder.path(sample_dir, "pages"))["html"].to_pylist()
+    wanted = list(map(article, pages))
+    for old, new in VARIANTS[variant]:
+        pages = [page.replace(old, new, 1) for page in pages]
+    found = html_extraction.main_texts(pages, model)
+    assert np.mean([a == b for a, b in zip(found, wanted)]) >= 0.99
+
+
+def test_a_saved_extractor_decides_alike(spark, model, tmp_path):
+    model.save(spark, str(tmp_path / "extractor.json"))
+    loaded = html_extraction.Extractor.load(spark, str(tmp_path / "extractor.json"))
+    pages = [page for page, _ in invented_pages(30, first_seed=100_000)]
+    assert html_extraction.main_texts(pages, loaded) == html_extraction.main_texts(pages, model)
+
+
 def test_held_out_layouts_are_mostly_exact(model):
     pages, wanted = zip(*invented_pages(200, first_seed=100_000))
     found = html_extraction.main_texts(list(pages), model)
@@ -75,7 +143,7 @@ def test_markup_is_removed_and_references_are_decoded(model):
 
 
 def test_odd_pages(spark, model):
-    long = [f"Paragraph {n}, which goes on for a while." for n in range(20_000)]
+    long = [f"Paragraph {n}, which goes on for a while." for n in range(25_000)]
     pages = {
         1: (None, ""),
         2: ("", ""),
@@ -120,11 +188,6 @@ def test_an_extractor_can_be_fitted_to_labelled_pages(spark):
 
 
 def test_the_query_gives_the_article_of_every_page(spark, sample_dir):
-    def article(page: str) -> str:
-        blocks = re.split("</?p>|<br>|</h1>", re.search("(?s)<article>(.*)</article>", page)[1])
-        texts = (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
-        return "\n".join(filter(None, texts))
-
     pages = folder.as_written(spark, sample_dir, "pages").collect()
     found = queries.page_texts(spark, sample_dir).select("page_id", "text")
     assert_rows(found, [(row.page_id, article(row.html)) for row in pages])
