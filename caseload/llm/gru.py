@@ -4,7 +4,7 @@ Inputs are `(time, window, feature)`. Both directions run as one stack, the seco
 reversed window, and states are `(time, direction, unit, window)`, which keeps each gate contiguous.
 """
 
-from collections.abc import Collection
+from collections.abc import Mapping
 
 import numpy as np
 
@@ -112,12 +112,10 @@ def gradients(
 
 
 class Adam:
-    """Updates weights in place. Those in `slow` move less, as they could memorise examples."""
+    """Updates weights in place, each at its own rate."""
 
-    RATE, SLOW_RATE = 0.01, 0.0003
-
-    def __init__(self, weights: Weights, slow: Collection[str] = ()):
-        self.weights, self.slow, self.steps = weights, slow, 0
+    def __init__(self, weights: Weights, rates: Mapping[str, float]):
+        self.weights, self.rates, self.steps = weights, rates, 0
         self.mean = {name: np.zeros_like(values) for name, values in weights.items()}
         self.square = {name: np.zeros_like(values) for name, values in weights.items()}
 
@@ -127,5 +125,5 @@ class Adam:
         for name, gradient in gradients.items():
             self.mean[name] += 0.1 * (gradient - self.mean[name])
             self.square[name] += 0.01 * (gradient**2 - self.square[name])
-            rate = pace * unbiased * (self.SLOW_RATE if name in self.slow else self.RATE)
+            rate = pace * unbiased * self.rates[name]
             self.weights[name] -= rate * self.mean[name] / (np.sqrt(self.square[name]) + 1e-5)

@@ -1,235 +1,30 @@
 """Toxicity scores from a bidirectional GRU with attention, over all windows of a document.
 
 A document is cut into overlapping windows of words, and is as toxic as its worst window, so that
-a short insult in a long text is not averaged away. Each word enters the network three ways: as an
-embedding, as the mean embedding of its character 4-grams, which also covers unseen spellings, and
-as the log-odds of its occurring in toxic examples, which lets a few hundred labels suffice.
+a short insult in a long text is not averaged away. A word enters the network as its own embedding
+and as the sum of those of its character n-grams, so that it may be misspelt. Both are learned from
+the labels, and nothing else enters a score.
 
 The network is fitted on a bounded sample of labelled documents. Scoring shuffles nothing.
 """
 
-import string
-from dataclasses import dataclass
-from typing import NamedTuple
+import logging
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseload.llm import gru
-from caseload.llm.batches import (
-    bytes_of,
-    hash_strings,
-    offsets_of,
-    runs,
-    scramble,
-    slices,
-    split_words,
-)
+from caseload.llm.batches import slices
 from caseload.llm.columns import text_or_empty
+from caseload.llm.toxicity_network import ToxicityModel, fit
 from caseload.sources import scratch
 
-THRESHOLD = 0.5
-WINDOW, STRIDE = 48, 36
-
-_EMBEDDING, _HIDDEN, _GRAM_BUCKETS = 6, 12, 1 << 14
-# A word's log-odds enter as their excess over each of these, so the network can pick a cut-off.
-_ODDS_STEPS = np.arange(0.0, 5.0, 1.0, dtype=np.float32)
-# How many examples of the usual mix are added to each word's own.
-_SMOOTHING = 3.0
-_LEAST_EXAMPLES_TO_EMBED = 5
-_WINDOWS_AT_ONCE = 1024
-_EXAMPLE_SLICE_BYTES = 1 << 20
-_BATCH, _TOXIC_IN_BATCH = 96, 24
-_WORD_DROPOUT, _LABEL_NOISE = 0.5, 0.1
-
-
-class _Texts(NamedTuple):
-    """Some texts as windows of indices into their distinct words. The last word is the padding."""
-
-    hashes: np.ndarray
-    grams: np.ndarray
-    gram_offsets: np.ndarray
-    windows: np.ndarray
-    window_offsets: np.ndarray
-
-
-def _read(texts: pa.Array) -> _Texts:
-    words = split_words(texts, string.punctuation.encode())
-    folded = pc.utf8_lower(words.distinct).dictionary_encode()
-    distinct = pa.concat_arrays([folded.dictionary, pa.array([""], pa.large_string())])
-    index = np.append(folded.indices.to_numpy()[words.index], np.int32(len(distinct) - 1))
-
-    lengths = np.diff(words.offsets)
-    last_start = np.maximum(lengths - WINDOW, 0)
-    counts = -(-last_start // STRIDE) + 1
-    text = np.repeat(np.arange(len(texts)), counts)
-    starts = np.minimum(runs(np.zeros_like(counts), counts) * STRIDE, last_start[text])
-    places = (words.offsets[text] + starts)[:, None] + np.arange(WINDOW)
-    places[places >= words.offsets[text + 1, None]] = len(index) - 1
-    return _Texts(hash_strings(distinct), *_grams(distinct), index[places], offsets_of(counts))
-
-
-def _grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of each 4-byte run in each marked word, and the offsets between the words."""
-    marks = (pa.scalar(mark, pa.large_string()) for mark in ("<<", ">>", ""))
-    data, offsets = bytes_of(pc.binary_join_element_wise(next(marks), words, *marks))
-    counts = np.diff(offsets) - 3
-    grams = np.ndarray(len(data) - 3, "<u4", data, strides=(1,))[runs(offsets[:-1], counts)]
-    return (scramble(grams.astype(np.uint64)) % _GRAM_BUCKETS).astype(np.int16), offsets_of(counts)
-
-
-def _mean_rows(table: np.ndarray, rows: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    sums = np.add.reduceat(table.take(rows, axis=0), offsets[:-1])
-    return sums / np.diff(offsets)[:, None].astype(np.float32)
-
-
-def _odds_inputs(odds: np.ndarray) -> np.ndarray:
-    return np.clip(odds[..., None] - _ODDS_STEPS, 0, 2).astype(np.float32)
-
-
-@dataclass(frozen=True)
-class ToxicityModel:
-    """The known words by sorted hash, with their log-odds and embedding rows, and the network.
-
-    A model without `weights` saw fewer than two kinds of example and gives all texts `base_rate`.
-    """
-
-    base_rate: float
-    words: np.ndarray | None = None
-    odds: np.ndarray | None = None
-    rows: np.ndarray | None = None
-    weights: gru.Weights | None = None
-
-    def scores(self, texts: pa.Array) -> np.ndarray:
-        """For each text, the probability of its most toxic window."""
-        if self.weights is None:
-            return np.full(len(texts), self.base_rate)
-        read = _read(texts)
-        slots = np.searchsorted(self.words, read.hashes).clip(max=len(self.words) - 1)
-        known = self.words[slots] == read.hashes
-        inputs = np.hstack(
-            [
-                self.weights["words"][np.where(known, self.rows[slots], 0)],
-                _mean_rows(self.weights["grams"], read.grams, read.gram_offsets),
-                _odds_inputs(np.where(known, self.odds[slots], 0)),
-            ]
-        )
-        logits = [
-            gru.forward(self.weights, inputs.take(read.windows[at : at + _WINDOWS_AT_ONCE].T, 0))
-            for at in range(0, len(read.windows), _WINDOWS_AT_ONCE)
-        ]
-        worst = np.maximum.reduceat(np.concatenate(logits), read.window_offsets[:-1])
-        return gru.sigmoid(worst.astype(np.float64))
-
-
-class _Trainer:
-    """Multiple-instance learning: a document's label is charged to its highest-scoring window."""
-
-    def __init__(self, texts: pa.Array, toxic: np.ndarray, seed: int):
-        self.random, self.toxic = np.random.default_rng(seed), toxic
-        self._read_examples(texts)
-        self.text_of = np.repeat(np.arange(len(toxic)), np.diff(self.window_offsets))
-        examples = list(zip(toxic, np.split(self.windows, self.window_offsets[1:])))
-        self.seen = np.zeros((2, len(self.hashes)), np.int32)
-        for label, windows in examples:
-            self.seen[label, windows.ravel()] += 1
-        self.share = self.seen[1].sum() / self.seen.sum()
-        embedded = self.seen.sum(axis=0) >= _LEAST_EXAMPLES_TO_EMBED
-        self.rows = np.where(embedded, np.cumsum(embedded), 0).astype(np.int32)
-        # A word's odds are taken without the example in hand, as they will be for a new text.
-        self.odds_without = np.stack([self.odds(1, 0), self.odds(0, 1)])
-        self.suspect = self.window_offsets[:-1] + [
-            self.odds_without[label, windows].max(axis=1).argmax() for label, windows in examples
-        ]
-        self.weights = gru.initial(2 * _EMBEDDING + len(_ODDS_STEPS), _HIDDEN, self.random) | {
-            "words": np.zeros((embedded.sum() + 1, _EMBEDDING), np.float32),
-            "grams": np.zeros((_GRAM_BUCKETS, _EMBEDDING), np.float32),
-        }
-
-    def _read_examples(self, texts: pa.Array) -> None:
-        """Read a slice at a time, which takes far less memory, and unite the slices' words."""
-        parts = [_read(texts[rows]) for rows in slices(texts, _EXAMPLE_SLICE_BYTES)]
-        self.hashes, firsts, united = np.unique(
-            np.concatenate([part.hashes for part in parts]), return_index=True, return_inverse=True
-        )
-        self.padding = united[-1]
-        renamed = np.split(united.astype(np.int32), np.cumsum([len(p.hashes) for p in parts]))
-        self.windows = np.concatenate([names[part.windows] for names, part in zip(renamed, parts)])
-        self.window_offsets = offsets_of(np.concatenate([np.diff(p.window_offsets) for p in parts]))
-        self.grams = np.concatenate([part.grams for part in parts])
-        counts = np.concatenate([np.diff(part.gram_offsets) for part in parts])
-        self.gram_starts, self.gram_counts = offsets_of(counts)[firsts], counts[firsts]
-
-    def odds(self, fewer_clean: int = 0, fewer_toxic: int = 0) -> np.ndarray:
-        """How much likelier than usual an example is toxic if it has a word, on a log scale."""
-        clean, toxic = np.maximum(self.seen - np.array([[fewer_clean], [fewer_toxic]]), 0)
-        odds = np.log((toxic / self.share + _SMOOTHING) / (clean / (1 - self.share) + _SMOOTHING))
-        odds[self.padding] = 0
-        return odds.astype(np.float32)
-
-    def fit(self, steps: int) -> None:
-        optimiser = gru.Adam(self.weights, slow=("words", "grams"))
-        clean, toxic = np.flatnonzero(self.toxic == 0), np.flatnonzero(self.toxic == 1)
-        offsets = self.window_offsets
-        for step in range(steps):
-            texts = np.append(
-                self.random.choice(clean, _BATCH - _TOXIC_IN_BATCH),
-                self.random.choice(toxic, _TOXIC_IN_BATCH),
-            )
-            windows = self.suspect[texts]
-            if step >= steps // 4:
-                rivals = self.random.integers(offsets[texts], offsets[texts + 1])
-                logits = gru.forward(self.weights, self._inputs(np.append(windows, rivals))[0])
-                windows = np.where(logits[_BATCH:] > logits[:_BATCH], rivals, windows)
-            optimiser.step(self._gradients(windows), min(1.0, 2 - 2 * step / steps))
-
-    def _inputs(self, windows: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The network's inputs, and the embedding rows that went into them."""
-        words = self.windows[windows].T
-        distinct, inverse = np.unique(words, return_inverse=True)
-        counts = self.gram_counts[distinct]
-        grams = self.grams[runs(self.gram_starts[distinct], counts)]
-        rows = self.rows[words] * (self.random.random(words.shape) >= _WORD_DROPOUT)
-        inputs = [
-            self.weights["words"][rows],
-            _mean_rows(self.weights["grams"], grams, offsets_of(counts))[inverse],
-            _odds_inputs(self.odds_without[self.toxic[self.text_of[windows]], words]),
-        ]
-        return np.concatenate(inputs, axis=2), rows, inverse, grams, counts
-
-    def _gradients(self, windows: np.ndarray) -> gru.Weights:
-        inputs, rows, inverse, grams, counts = self._inputs(windows)
-        labels = self.toxic[self.text_of[windows]]
-        gradients, by_input = gru.gradients(self.weights, inputs, labels, _LABEL_NOISE)
-        by_word, by_spelling = np.split(by_input[..., : 2 * _EMBEDDING], 2, axis=2)
-        by_gram = _sum_rows(inverse, by_spelling, len(counts)) / counts[:, None]
-        return gradients | {
-            "words": _sum_rows(rows, by_word, len(self.weights["words"])),
-            "grams": _sum_rows(grams, np.repeat(by_gram, counts, axis=0), _GRAM_BUCKETS),
-        }
-
-
-def _sum_rows(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    columns = values.reshape(-1, values.shape[-1]).T
-    sums = [np.bincount(rows.ravel(), column, size) for column in columns]
-    return np.stack(sums, axis=1, dtype=np.float32)
+log = logging.getLogger(__name__)
 
+THRESHOLD = 0.5
 
-def fit(texts: pa.Array, toxic: np.ndarray, steps: int = 200, seed: int = 0) -> ToxicityModel:
-    """Fit the network to texts and their labels, 0 or 1. The same examples give the same model."""
-    base_rate = (toxic.sum() + 0.1) / (len(toxic) + 1)
-    if len(set(toxic.tolist())) < 2:
-        return ToxicityModel(float(base_rate))
-    trainer = _Trainer(texts, toxic, seed)
-    trainer.fit(steps)
-    odds = trainer.odds()
-    useful = (odds > 0) | (trainer.rows > 0)
-    useful[trainer.padding] = True
-    known = trainer.hashes[useful], odds[useful], trainer.rows[useful]
-    return ToxicityModel(float(base_rate), *known, trainer.weights)
+_SLICE_BYTES = 2 << 20
 
 
 def train(
@@ -243,7 +38,7 @@ def train(
 
     Both tables are matched by `doc_id`. Null ids and labels are ignored, an id with both labels is
     toxic, and a text that is repeated counts once. Without examples of both kinds, as for empty
-    tables, the model gives every text the same score.
+    tables, the model gives every text the same score, and a warning is logged.
 
     Args:
         most_clean: The most clean documents to draw, by a hash of their id.
@@ -276,6 +71,8 @@ def train(
     left_out = sizes[np.cumsum(sizes[:, 1]) > most_bytes, 0]
     taken = drawn.where(F.col("turn") < int(left_out[0])) if len(left_out) else drawn
     examples = taken.groupBy("text").agg(F.max("toxic").alias("toxic")).toArrow().sort_by("text")
+    if len(examples["toxic"].unique()) < 2:
+        log.warning("Without toxic and clean examples, every text gets the same score")
     model = fit(examples["text"].combine_chunks(), examples["toxic"].to_numpy())
     del examples
     pa.default_memory_pool().release_unused()
@@ -289,13 +86,14 @@ def _valid_text(name: str) -> Column:
 def score(text: str, model: ToxicityModel) -> Column:
     """The toxicity of each whole text, from 0 to 1. Nothing but the text enters it.
 
-    A null text counts as empty, and an empty one is scored as a window without words. Equal texts
-    get equal scores: they are rounded to five places, below which the arithmetic is noise.
+    A null text counts as empty, and an empty one is scored as a window without words. All windows
+    of a very long one are scored. Equal texts get equal scores: they are rounded to five places,
+    below which the arithmetic is noise. An empty table stays empty.
     """
 
     @F.arrow_udf("double")
     def score_toxicity(texts: pa.Array) -> pa.Array:
-        parts = [model.scores(texts[rows]) for rows in slices(texts)]
+        parts = [model.scores(texts[rows]) for rows in slices(texts, _SLICE_BYTES)]
         return pa.array(np.concatenate([np.zeros(0), *parts]).round(5))
 
     return score_toxicity(_valid_text(text))

@@ -1,6 +1,9 @@
 """The network's gradients, and its accuracy on documents that it has not seen."""
 
 import random
+import re
+import string
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from caseload.llm import gru, queries, toxicity
+from caseload.llm.toxicity_network import STRIDE, WINDOW
+from caseload.llm.word_encoder import GRAM_LENGTHS, Bags, Vocabulary
 from tests.llm.corpus import prose, table
 
 # Made-up insults.
@@ -56,13 +61,69 @@ def test_unseen_documents_are_told_apart(model):
 
 def test_one_insult_is_found_wherever_it_is_in_a_long_text(model):
     words = prose(random.Random(3), 5000).split(" ")
-    places = [0, toxicity.STRIDE, toxicity.WINDOW - 1, toxicity.WINDOW, 2500, len(words)]
+    places = [0, STRIDE, WINDOW - 1, WINDOW, 2500, len(words)]
     texts = [" ".join([*words[:at], "you,BLÖRG!", *words[at:]]) for at in places]
     scores = model.scores(pa.array([" ".join(words), *texts]))
     assert scores[0] < 0.5 <= scores[1:].min()
 
 
-def test_odd_documents(spark, model, odd_docs, odd_rows, no_docs):
+def test_a_word_has_a_row_for_each_n_gram_that_it_shares_with_the_vocabulary():
+    def grams(word: str) -> list[bytes]:
+        own = f"<{word}>".encode()
+        return [own[at : at + n] for n in GRAM_LENGTHS for at in range(len(own) - n + 1)]
+
+    seen, words = ["blörg", "snarfing"], ["", "blörg", "blörgg", "xsnarfing", "a", "ing" * 50]
+    vocabulary = Vocabulary.of(pa.array(seen, pa.large_string()), np.ones(2, int), least=1)
+    known = {gram for word in seen for gram in grams(word)}
+    bags = vocabulary.bags(pa.array(words, pa.large_string()))
+    assert bags["grams"].counts.tolist() == [sum(g in known for g in grams(w)) for w in words]
+    assert bags["words"].counts.tolist() == [word in seen for word in words]
+
+
+def test_the_gradient_of_an_embedding_is_its_transpose():
+    bags, random = Bags(np.array([0, 2, 2, 1]), np.array([0, 3, 0, 1])), np.random.default_rng(1)
+    table, by_word = random.normal(size=(3, 2)), random.normal(size=(4, 2))
+    incidence = np.array([[0, 0, 0], [1, 0, 2], [0, 0, 0], [0, 1, 0]])
+    assert np.allclose(bags.embed(table), incidence @ table)
+    assert np.allclose(bags.gradient(by_word, 3), incidence.T @ by_word)
+
+
+def plain_logit(weights: gru.Weights, vectors: np.ndarray) -> float:
+    """The network on one window, a word at a time."""
+    states = []
+    for way, ordered in enumerate((vectors, vectors[::-1])):
+        own = [np.zeros(weights["recurrent"].shape[2])]
+        for vector in ordered:
+            fresh = np.split(weights["input"][way] @ vector + weights["bias"][way, :, 0], 3)
+            carried = np.split(weights["recurrent"][way] @ own[-1], 3)
+            update, reset = (1 / (1 + np.exp(-fresh[n] - carried[n])) for n in (0, 1))
+            own.append((1 - update) * own[-1] + update * np.tanh(fresh[2] + reset * carried[2]))
+        states.append(own[:0:-1] if way else own[1:])
+    states = np.hstack(states)
+    attention = np.exp(states @ weights["attention"])
+    return attention @ states @ weights["output"] / attention.sum() + weights["offset"][0]
+
+
+def test_scores_are_those_of_a_plain_loop_over_windows(model):
+    texts, expected = ["", *(text for _, text, _ in examples(15, seed=4))], []
+    for text in texts:
+        words = re.sub(f"[{re.escape(string.punctuation)}]", " ", text).lower().split()
+        words += [""] * (WINDOW - len(words))
+        vectors = model.vectors(pa.array(words, pa.large_string()))
+        starts = [*range(0, len(words) - WINDOW, STRIDE), len(words) - WINDOW]
+        worst = max(plain_logit(model.weights, vectors[at : at + WINDOW]) for at in starts)
+        expected.append(1 / (1 + np.exp(-worst)))
+    assert model.scores(pa.array(texts)) == pytest.approx(expected, rel=1e-3)
+
+
+def test_an_insult_is_found_at_the_end_of_a_text_longer_than_a_slice(spark, model):
+    long = " ".join([prose(random.Random(5), 200)] * 2500)
+    docs = table(spark, "doc_id long, text string", [(1, long), (2, f"{long} grolp")])
+    assert len(long) > toxicity._SLICE_BYTES
+    assert toxicity.without_toxic(docs, model).select("doc_id").collect() == [(1,)]
+
+
+def test_odd_documents(spark, model, odd_docs, odd_rows, no_docs, caplog):
     scores = odd_docs.select("doc_id", toxicity.score("text", model).alias("score")).collect()
     assert len(scores) == len(odd_rows) and all(0 <= row.score < 0.5 for row in scores)
     assert len({row.score for row in scores if row.doc_id in (1, 2, 3)}) == 1
@@ -71,6 +132,7 @@ def test_odd_documents(spark, model, odd_docs, odd_rows, no_docs):
     assert (kept.columns, kept.count()) == (odd_docs.columns, len(odd_rows))
 
     untaught = toxicity.train(no_docs, table(spark, "doc_id long, toxic int", []))
+    assert "Without toxic and clean examples" in caplog.text
     assert toxicity.without_toxic(odd_docs, untaught).count() == len(odd_rows)
     assert toxicity.without_toxic(no_docs, model).collect() == []
 
@@ -85,8 +147,22 @@ def test_the_sample_is_bounded_and_ignores_the_layout(spark, monkeypatch):
     assert few == toxicity.train(both.repartition(7), both, most_bytes=20_000)
 
 
-def test_the_query_is_accurate_on_held_out_labels(spark, large_dir):
+def test_the_query_is_accurate_on_held_out_labels(spark, large_dir, monkeypatch):
+    docs = queries.documents(spark, large_dir)
+    model = queries.toxicity_model(docs, large_dir)
+    monkeypatch.setattr(queries, "toxicity_model", lambda *_: model)
     scores = queries.toxicity_scores(spark, large_dir).where("held_out")
-    judged = scores.join(queries.labels(spark, large_dir), "doc_id")
-    rates = dict(judged.groupBy("toxic").agg(F.avg("predicted")).collect())
-    assert rates[1] > 0.9 and rates[0] < 0.02
+    judged = scores.join(queries.labels(spark, large_dir), "doc_id").join(docs, "doc_id").toArrow()
+    toxic, predicted = judged["toxic"].to_numpy() == 1, judged["predicted"].to_numpy()
+    assert predicted[toxic].mean() > 0.9 and predicted[~toxic].mean() < 0.02
+
+    def found(texts: list[str], *zeroed: str) -> np.ndarray:
+        weights = model.weights | {name: 0 * model.weights[name] for name in zeroed}
+        return replace(model, weights=weights).scores(pa.array(texts)) >= 0.5
+
+    # The same texts with made-up typos: the last letter of every word is doubled.
+    texts = judged["text"].to_pylist()
+    misspelt = [re.sub(r"(\w)\b", r"\1\1", text) for text in texts]
+    assert found(misspelt)[toxic].mean() > 0.85 and found(misspelt)[~toxic].mean() < 0.05
+    assert found(misspelt, "grams")[toxic].mean() < 0.05
+    assert not found(texts, "words", "grams").any()
