@@ -10,7 +10,10 @@ No bucket is capped, and none is expanded into all its pairs:
 1. Documents with equal sets are collapsed into one.
 2. Each member of a bucket is tried against the bucket's first. That joins up a group of near
    copies of any size with a number of comparisons that is linear in it.
-3. Members that are still in different classes are compared in tiles of bounded size. Only those
+3. A bucket that still holds many classes, as pages of one template do, is replaced by buckets of
+   its members' rarest shingles. That is exact, and leaves out those who can have no link; see
+   `prefix_filter`.
+4. Members that are still in different classes are compared in tiles of bounded size. Only those
    with a surviving partner fetch their text, and a tile gives just the links that join its classes.
 """
 
@@ -36,6 +39,7 @@ from caseload.llm.batches import (
     split_words,
 )
 from caseload.llm.columns import text_or_empty, unused_name
+from caseload.llm.prefix_filter import rare_buckets
 from caseload.operators import skew
 from caseload.operators.columns import select_columns
 from caseload.operators.graph import connected_components
@@ -60,6 +64,7 @@ class Similarity:
         batch_hashes: The hashes that are compared before the posterior is consulted again.
         tile: About how many members of a bucket one task holds against as many others. A member
             counts once more for each thousand shingles.
+        crowd: The most members outside a bucket's largest class that are compared as they are.
     """
 
     percent: int = 75
@@ -69,6 +74,7 @@ class Similarity:
     batches: int = 6
     batch_hashes: int = 32
     tile: int = 1024
+    crowd: int = 64
 
     @property
     def bands(self) -> int:
@@ -110,9 +116,10 @@ def near_duplicates(
     smallest `doc_id` that links reach, and only that document is kept. A pair right at the
     threshold is linked.
 
-    A null or blank text has an empty set and no link. Rows that share an id are one document with
-    the links of all their texts, and each is returned. A row without an id has no link and no
-    component, and is kept. An empty table gives no rows, and other columns are ignored.
+    A null or blank text has an empty set and no link, and a very long one is read whole. Rows that
+    share an id are one document with the links of all their texts, and each is returned. A row
+    without an id has no link and no component, and is kept. An empty table gives no rows, and other
+    columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty(text).alias("text"))
     sketches = scratch.materialize(_sketches(texts, similarity), "sketches")
@@ -209,12 +216,21 @@ def _components(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -
     classes, count = _classes(links.union(copies))
 
     followers = scratch.materialize(_classified(followers, classes), "followers", places + count)
-    hot_buckets = skew.hot_keys(followers, ["bucket"], places)
-    tiles = _tiles(followers, signatures, similarity.tile, hot_buckets)
-    bridges, bridged = scratch.materialize_counted(_bridges(tiles, texts, similarity), "bridges")
-    if bridged:
-        links = bridges.union(classes.select("component", "doc_id"))
-        classes, count = _classes(links, count + 2 * bridged)
+    open_, crowded = _open_members(followers, places, similarity)
+    if crowded is not None:
+        sets = _shingles(texts.join(crowded, "doc_id"), similarity.shingle_words)
+        rare, rare_places = rare_buckets(sets, similarity.percent, similarity.tile // 4)
+        if rare_places:
+            rare = rare.where("doc_id != first")
+            links = _links_to_leaders(rare, rare_places, signatures, texts, similarity)
+            classes, count = _joined(classes, count, links)
+            open_ = open_.unionByName(_classified(rare, classes).withColumn("band", F.lit(0)))
+            places += rare_places
+    open_, places = scratch.materialize_counted(open_, "open", places)
+    if places:
+        hot_buckets = skew.hot_keys(open_, ["bucket"], places, similarity.tile // 4)
+        tiles = _tiles(open_, signatures, similarity.tile, hot_buckets)
+        classes, count = _joined(classes, count, _bridges(tiles, texts, similarity))
 
     smallest = classes.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     hot = skew.hot_keys(classes, ["component"], count)
@@ -256,6 +272,42 @@ def _classes(links: DataFrame, most_rows: int | None = None) -> tuple[DataFrame,
     return scratch.materialize_counted(classes, "classes", most_rows)
 
 
+def _joined(classes: DataFrame, count: int, links: DataFrame) -> tuple[DataFrame, int]:
+    """The result of `_classes` with further links."""
+    links, added = scratch.materialize_counted(links, "bridges")
+    if not added:
+        return classes, count
+    return _classes(links.union(classes.select("component", "doc_id")), count + 2 * added)
+
+
+def _open_members(
+    members: DataFrame, rows: int, similarity: Similarity
+) -> tuple[DataFrame, DataFrame | None]:
+    """The members of buckets with a few classes, and the documents in those with many, if any."""
+    sizes = members.groupBy("bucket", "component").count().groupBy("bucket")
+    others = sizes.agg((F.sum("count") - F.max("count")).alias("others")).where("others > 0")
+    hot = skew.hot_keys(members, ["bucket"], rows, similarity.tile // 4)
+    marked = skew.join(members, others, ["bucket"], "inner", ["doc_id"], hot)
+    marked = scratch.materialize(marked, "open", rows)
+    few = marked.where(F.col("others") <= similarity.crowd).drop("others")
+    many = marked.where(F.col("others") > similarity.crowd).select("doc_id", "component")
+    return few, None if many.isEmpty() else many.distinct()
+
+
+def _shingles(texts: DataFrame, width: int) -> DataFrame:
+    """The stored `doc_id`, `component` and hashed `shingles` of each text."""
+
+    def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch["text"]):
+                sets = [own.view(np.int64) for own in _hashed_sets(batch["text"][rows], width)]
+                own = batch[rows].select(["doc_id", "component"])
+                yield own.append_column("shingles", pa.array(sets, pa.list_(pa.int64())))
+
+    hashed = texts.mapInArrow(hash_texts, "doc_id long, component long, shingles array<long>")
+    return scratch.materialize(hashed, "shingles")
+
+
 def _shared_buckets(signatures: DataFrame, similarity: Similarity) -> DataFrame:
     """Each `doc_id` of each `band` and `bucket` that has several, with the bucket's `first`."""
     width = 2 * similarity.band_rows

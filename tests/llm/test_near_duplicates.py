@@ -2,13 +2,15 @@
 
 import random
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from caseload.llm import near_duplicates, queries
 from caseload.llm.near_duplicates import Similarity
-from tests.brute_force import lowest_connected
+from caseload.llm.prefix_filter import rare_buckets
+from tests.brute_force import grouped, lowest_connected
 from tests.llm.corpus import table, words_of
 from tests.support import assert_rows
 
@@ -66,6 +68,49 @@ def test_large_groups_and_links_that_only_tiles_can_find(spark, as_if_large):
     )
 
 
+def test_pages_of_one_template_are_ruled_out_without_comparing_them(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_shingles", spy := Mock(wraps=near_duplicates._shingles))
+    monkeypatch.setattr(near_duplicates, "_tiles", tiles := Mock(wraps=near_duplicates._tiles))
+    rows = [(n, f"{span(0, 204, 't')} {span(0, 54, f'u{n}.')}") for n in range(600)]
+    found = near_duplicates.near_duplicates(table(spark, TEXTS, rows))
+    assert_rows(found, [(n, 254, n, True) for n, _ in rows])
+    assert spy.called
+    for call in tiles.call_args_list:
+        assert call.args[0].groupBy("bucket").count().where("count > 65").isEmpty()
+
+
+def test_crowded_buckets_lose_no_link(spark):
+    chance = random.Random(10)
+    parts = [span(0, chance.randint(8, 30), f"p{n}.") for n in range(40)]
+    texts = [
+        " ".join([span(0, 150, "t"), *sorted(chance.sample(parts, chance.randint(2, 5)))])
+        for _ in range(400)
+    ]
+    rows = list(enumerate(texts))
+    expected = brute_force(rows)
+    assert 20 < sum(kept for *_, kept in expected) < 380
+    found = near_duplicates.near_duplicates(table(spark, TEXTS, rows), Similarity(crowd=0))
+    assert_rows(found, expected)
+
+
+def test_rare_buckets_hold_every_linked_pair(spark):
+    chance = random.Random(11)
+    sets = [
+        {*range(chance.randint(20, 24)), *chance.sample(range(100, 160), chance.randint(0, 12))}
+        for _ in range(300)
+    ]
+    rows = [(n, n // 2, sorted(own)) for n, own in enumerate(sets)]
+    rows = table(spark, "doc_id long, component long, shingles array<long>", rows)
+    buckets = grouped(rare_buckets(rows, 75, 50)[0].collect(), lambda row: row.bucket).values()
+    met = {pair for own in buckets for pair in combinations(sorted(r.doc_id for r in own), 2)}
+    linked = {
+        (a, b)
+        for a, b in combinations(range(300), 2)
+        if a // 2 != b // 2 and 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])
+    }
+    assert linked and linked <= met
+
+
 def test_tiles_cover_each_pair_from_different_classes_once(spark):
     members = [(0, 7, n, 0 if n < 40 else n // 2) for n in range(60)]
     members += [(1, 8, n, 0) for n in range(9)]
