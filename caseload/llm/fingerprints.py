@@ -3,7 +3,8 @@
 A paragraph is a line, and its hash a leaf. A section ends after a blank paragraph or after one
 whose own hash says so, which means that an inserted paragraph moves no other section's borders.
 A section's hash covers its leaves, and the root covers the sections. Equal roots mean equal texts,
-and following the branches that differ leads to the paragraphs that were edited.
+and `with_edits` follows the branches that differ, child by child and in order, to the edited
+paragraphs.
 
     root: string
     sections: array of
@@ -11,14 +12,15 @@ and following the branches that differ leads to the paragraphs that were edited.
         paragraphs: array of
             hash: string, length: int, phrases: array of int
 
-A leaf also keeps a short hash of each of its phrases, so that `likeness` can tell a paragraph that
-was edited from one that was replaced, with or without punctuation or spaces. No shuffle is needed.
+A leaf also keeps a short hash of each of its phrases, which tells a paragraph that was edited from
+one that was replaced, with or without punctuation or spaces. No shuffle is needed.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseload.llm.columns import let, text_or_empty
+from caseload.llm.alignment import cut, with_alignment
+from caseload.llm.columns import let, text_or_empty, unused_name
 
 # A paragraph ends a section if its hash starts with one of these digits: one in eight does.
 _SECTION_ENDS = ("0", "1")
@@ -41,21 +43,15 @@ def _leaf(paragraph: Column) -> Column:
 
 
 def _sections(leaves: Column) -> Column:
-    def end_after(leaf: Column, place: Column) -> Column:
-        ends = (leaf.length == 0) | F.substring(leaf.hash, 1, 1).isin(*_SECTION_ENDS)
-        return F.when(ends | (place == F.size(leaves) - 1), place + 1)
+    def ends_after(leaf: Column, _: Column) -> Column:
+        return (leaf.length == 0) | F.substring(leaf.hash, 1, 1).isin(*_SECTION_ENDS)
 
     def section(own: Column) -> Column:
         return F.struct(
             _hash("section", F.array_join(own.hash, "")).alias("hash"), own.alias("paragraphs")
         )
 
-    def between(borders: Column) -> Column:
-        ends = F.slice(borders, 2, F.size(borders) - 1)
-        parts = F.transform(ends, lambda end, n: F.slice(leaves, borders[n] + 1, end - borders[n]))
-        return F.transform(parts, section)
-
-    return let(F.array_prepend(F.array_compact(F.transform(leaves, end_after)), 0), between)
+    return F.transform(cut(leaves, ends_after), section)
 
 
 def merkle_tree(text: str) -> Column:
@@ -71,62 +67,83 @@ def merkle_tree(text: str) -> Column:
 def fingerprint(docs: DataFrame, text: str = "text") -> DataFrame:
     """For each row: `doc_id`, the `fingerprint`, which is the root, and the `tree` under it.
 
-    Null and empty texts have the same fingerprint. Repeated rows each get theirs, an empty table
-    gives no rows, and other columns are ignored.
+    Null and empty texts have the same fingerprint, and very long ones are hashed whole. Repeated
+    rows each get theirs, an empty table gives no rows, and other columns are ignored.
     """
     trees = docs.select("doc_id", merkle_tree(text).alias("tree"))
     return trees.select("doc_id", F.col("tree.root").alias("fingerprint"), "tree")
 
 
-def _nodes(tree: Column) -> Column:
-    """A short hash of every node, from the root down to the phrases."""
-    leaves = F.flatten(tree.sections.paragraphs)
-    inner = F.concat(F.array(tree.root), tree.sections.hash, leaves.hash)
-    short = F.transform(inner, lambda node: F.xxhash64(node))
-    return F.array_distinct(F.concat(short, F.flatten(leaves.phrases)))
+def _named(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
-def likeness(left: Column, right: Column) -> Column:
-    """The share of two trees' nodes that both have (Dice): 1 for equal texts alone, else less."""
+def _unpaired(values: Column, paired: Column) -> Column:
+    """The places in an array that are not among some of them."""
+    return F.array_except(F.transform(values, lambda _, place: place), paired)
 
-    def dice(both: Column) -> Column:
-        return 2 * F.size(F.array_intersect(both[0], both[1])) / (F.size(both[0]) + F.size(both[1]))
 
-    return F.when(left.root == right.root, 1.0).otherwise(
-        let(F.array(_nodes(left), _nodes(right)), dice)
-    )
+def _opened(sections: Column, paired: Column) -> Column:
+    """The leaves of the sections that are not `paired`, with their numbers.
 
+    A leaf's `key` also says between which paired sections it lies, so that it cannot be paired
+    across one of them.
+    """
 
-def edits(old: Column, new: Column) -> Column:
-    """The `paragraph` numbers, from 0, of what is in `new` and not in `old`, with their `section`.
+    def leaves(bound: Column) -> Column:
+        def of_section(number: Column, rank: Column) -> Column:
+            def leaf(own: Column, place: Column) -> Column:
+                key = F.concat_ws(":", number - rank, own.hash)
+                where = _named(section=number, paragraph=bound["starts"][number] + place)
+                return _named(key=key, where=where, phrases=own.phrases)
 
-    Only the sections whose hashes differ are opened. Swap the trees to find what was removed.
-    Whole sections that merely moved change the root, but are no edit.
-    """
+            return F.transform(sections[number].paragraphs, leaf)
 
-    def only_in(tree: Column, other: Column) -> Column:
-        hashes = F.array_except(tree.sections.hash, other.sections.hash)
-        return let(hashes, lambda h: F.filter(tree.sections, lambda s: F.array_contains(h, s.hash)))
+        return F.flatten(F.transform(bound["unpaired"], of_section))
 
-    def leaves(sections: Column) -> Column:
-        return F.flatten(sections.paragraphs).hash
+    ranks = F.transform(sections, lambda own: F.sequence(F.lit(1), F.size(own.paragraphs)))
+    starts = F.array_compact(F.transform(F.flatten(ranks), lambda rank, at: F.when(rank == 1, at)))
+    return let(_named(unpaired=_unpaired(sections, paired), starts=starts), leaves)
 
-    def located(changed: Column) -> Column:
-        def of_section(section: Column, number: Column) -> Column:
-            opened = F.array_contains(changed.sections, section.hash)
-            return F.transform(
-                section.paragraphs,
-                lambda leaf: F.when(opened & F.array_contains(changed.leaves, leaf.hash), number),
-            )
 
-        marked = F.transform(
-            F.flatten(F.transform(new.sections, of_section)),
-            lambda number, place: F.struct(number.alias("section"), place.alias("paragraph")),
-        )
-        return F.filter(marked, lambda edit: edit.section.isNotNull())
+def with_edits(rows: DataFrame, old: str, new: str, name: str = "edits") -> DataFrame:
+    """Add how two columns of trees differ: paragraphs `removed` and `added`, and their `likeness`.
 
-    def compared(opened: Column) -> Column:
-        fresh = F.array_except(leaves(opened), leaves(only_in(old, new)))
-        return let(F.struct(opened.hash.alias("sections"), fresh.alias("leaves")), located)
+    The sections are lined up in order, then the leaves of those that found no partner. What is left
+    is edited, and is given as its `section` and `paragraph` number, from 0. Without these
+    paragraphs both texts are the same, so different roots give at least one edit. A paragraph that
+    has moved or is repeated is an edit too.
 
-    return let(only_in(new, old), compared)
+    Likeness is the share of both trees' leaves and phrases that was not edited. It is 1 for equal
+    texts alone. A phrase that edited paragraphs have on both sides counts as not edited. Where a
+    tree is null, so are the three fields. Every row is compared on its own, and keeps its columns.
+    """
+    trees = {"old": F.col(old).sections, "new": F.col(new).sections}
+    pairs, *held = (unused_name(rows, own) for own in ("pairs", "old_leaves", "new_leaves"))
+    sides = dict(zip(trees, held))
+    rows = with_alignment(rows, trees["old"].hash, trees["new"].hash, pairs)
+    rows = rows.withColumns({sides[s]: _opened(trees[s], F.col(pairs)[s]) for s in sides})
+    rows = with_alignment(rows, *(F.col(own)["key"] for own in held), pairs)
+    rows = rows.withColumns({sides[s]: _without(F.col(sides[s]), F.col(pairs)[s]) for s in sides})
+    removed, added = map(F.col, held)
+    whole = sum(_size(F.flatten(sections.paragraphs)) for sections in trees.values())
+    likeness = 1 - _lost(removed, added) / whole
+    edits = _named(removed=removed["where"], added=added["where"], likeness=likeness)
+    return rows.withColumn(name, edits).drop(pairs, *held)
+
+
+def _without(leaves: Column, paired: Column) -> Column:
+    return F.transform(_unpaired(leaves, paired), lambda place: leaves[place])
+
+
+def _size(leaves: Column) -> Column:
+    return F.size(leaves) + F.size(F.flatten(leaves.phrases))
+
+
+def _lost(removed: Column, added: Column) -> Column:
+    """The size of the edited leaves of both sides, less the phrases that they share."""
+    phrases = [F.flatten(leaves.phrases) for leaves in (removed, added)]
+    # Repeats of phrases are taken to be shared as often as the distinct phrases are.
+    repeats = F.least(*(F.try_divide(F.size(p), F.size(F.array_distinct(p))) for p in phrases))
+    shared = F.size(F.array_intersect(*phrases)) * F.coalesce(repeats, F.lit(0))
+    return _size(removed) + _size(added) - 2 * shared

@@ -2,7 +2,9 @@
 
 import hashlib
 import random
+from difflib import SequenceMatcher
 
+import pytest
 from pyspark.sql import functions as F
 
 from caseload.llm import fingerprints
@@ -29,11 +31,11 @@ def compared(spark, variants: dict[str, list[str]]) -> dict:
     pairs = table(spark, "name string, old string, new string", rows)
     trees = pairs.withColumns({name: fingerprints.merkle_tree(name) for name in ("old", "new")})
     old, new = F.col("old"), F.col("new")
-    found = trees.select(
+    found = fingerprints.with_edits(trees, "old", "new", "diff").select(
         "name",
-        fingerprints.likeness(old, new).alias("likeness"),
-        fingerprints.edits(old, new).paragraph.alias("added"),
-        fingerprints.edits(new, old).paragraph.alias("removed"),
+        "diff.likeness",
+        F.col("diff.added.paragraph").alias("added"),
+        F.col("diff.removed.paragraph").alias("removed"),
         F.size(F.array_except(new.sections.hash, old.sections.hash)).alias("sections"),
     )
     return {row.name: row for row in found.collect()}
@@ -58,6 +60,9 @@ def test_differing_branches_lead_to_the_edits(spark):
             "half": old[:40],
             "last line feed": [*old, ""],
             "other": ["Nothing", "alike"],
+            "swapped": [*old[:20], old[21], old[20], *old[22:]],
+            "repeated": [*old[:31], *old[30:]],
+            "moved": [*old[3:], *old[:3]],
         },
     )
     assert {name: (row.added, row.removed) for name, row in found.items()} == {
@@ -68,6 +73,9 @@ def test_differing_branches_lead_to_the_edits(spark):
         "half": ([], list(range(40, 80))),
         "last line feed": ([80], []),
         "other": ([0, 1], list(range(80))),
+        "swapped": ([20], [21]),
+        "repeated": ([31], []),
+        "moved": ([77, 78, 79], [0, 1, 2]),
     }
     assert all(found[name].sections <= 2 for name in ("changed", "inserted", "deleted"))
     likeness = {name: row.likeness for name, row in found.items()}
@@ -75,6 +83,52 @@ def test_differing_branches_lead_to_the_edits(spark):
     assert 1 > likeness["changed"] > 0.95 > likeness["half"] > 0.5 > likeness["other"] == 0
 
 
+def edited_versions(lines: list[str], count: int) -> list[list[str]]:
+    chance, versions = random.Random(1), []
+    for n in range(count):
+        version = list(lines)
+        for _ in range(chance.randint(0, 4)):
+            at, other = (chance.randrange(len(version)) for _ in range(2))
+            added = chance.choice([f"new {n}", version[other], None])
+            line = added if n % 2 else version.pop(other)
+            version[at : at + (line is None)] = [line] * (line is not None)
+        versions.append(version)
+    return versions
+
+
+@pytest.mark.parametrize("kind", ["distinct", "repetitive"])
+def test_the_edits_are_those_of_a_plain_diff(spark, kind):
+    old = PARAGRAPHS if kind == "distinct" else random.Random(2).choices(["", "a", "b", "c"], k=30)
+    versions = edited_versions(old, 200)
+    rows = [(n, "\n".join(old), "\n".join(new)) for n, new in enumerate(versions)]
+    trees = table(spark, "n int, old string, new string", rows).withColumns(
+        {name: fingerprints.merkle_tree(name) for name in ("old", "new")}
+    )
+    found = plain = 0
+    for n, diff in fingerprints.with_edits(trees, "old", "new").select("n", "edits").collect():
+        rests = [
+            [line for at, line in enumerate(lines) if at not in {edit.paragraph for edit in edits}]
+            for lines, edits in ((old, diff.removed), (versions[n], diff.added))
+        ]
+        assert rests[0] == rests[1]
+        assert (old == versions[n]) == (not diff.removed + diff.added) == (diff.likeness == 1)
+        assert 0 <= diff.likeness <= 1
+        blocks = SequenceMatcher(None, old, versions[n], autojunk=False).get_matching_blocks()
+        found, plain = found + len(rests[0]), plain + sum(block.size for block in blocks)
+    assert found >= (0.999 if kind == "distinct" else 0.95) * plain
+
+
+def test_very_long_and_empty_texts_are_compared(spark):
+    lines = [f"line {n}" for n in range(100_000)]
+    rows = [("\n".join(lines), "\n".join(lines[1:] + lines[:1])), (None, ""), (None, "a")]
+    trees = table(spark, "old string, new string", rows).withColumns(
+        {name: fingerprints.merkle_tree(name) for name in ("old", "new")}
+    )
+    diffs = fingerprints.with_edits(trees, "old", "new", "diff")
+    found = diffs.select("diff.removed.paragraph", "diff.added.paragraph")
+    assert_rows(found, [([0], [99_999]), ([], []), ([0], [0])])
+
+
 def test_an_edited_paragraph_stays_alike_without_punctuation_or_spaces(spark):
     chance = random.Random(0)
     words = " ".join("".join(chance.choices("abcdef", k=chance.randint(2, 9))) for _ in range(300))
@@ -87,6 +141,7 @@ def test_an_edited_paragraph_stays_alike_without_punctuation_or_spaces(spark):
     ]
     pairs = table(spark, "name string, old string, new string", rows)
     trees = pairs.withColumns({name: fingerprints.merkle_tree(name) for name in ("old", "new")})
-    found = dict(trees.select("name", fingerprints.likeness(F.col("old"), F.col("new"))).collect())
+    found = fingerprints.with_edits(trees, "old", "new").select("name", "edits.likeness")
+    found = dict(found.collect())
     assert 1 > found["new start"] > 0.9 > found["new end"] > 0.6
     assert found["short"] > found["unrelated"] == 0
