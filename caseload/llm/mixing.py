@@ -5,7 +5,7 @@ finish time is the words of its queue up to and including it, divided by the sou
 queues are range-sorted together by that time and cut off at the budget. Every prefix of that order
 is a fair mix, and a source that runs dry leaves its share to the others.
 
-Only ids and sizes are sorted. No source, however large, is brought to one task.
+The plan sorts only ids and sizes. No source, however large, is brought to one task.
 """
 
 from collections.abc import Sequence
@@ -80,9 +80,10 @@ def plan(docs: DataFrame, recipe: Recipe = Recipe(), text: str = "text") -> Mix:
     excess is shared among the others. Documents are taken whole, and a source ends within one of
     its documents of its target. The plan depends on the rows alone, and not on their layout.
 
-    A null text has size 0, and an empty document is never taken. Null is a source like any other,
-    and an id like any other. Rows that are repeated all count, and are taken equally often. Ties in
-    finish time are broken by the shuffle. An empty table gives no rows; other columns are ignored.
+    A null text has size 0, an empty document is never taken, and a very long one is never cut. Null
+    is a source like any other, and an id like any other. Rows that are repeated all count, and are
+    taken equally often. Ties in finish time are broken by the shuffle. An empty table gives no
+    rows, and other columns are ignored.
     """
     sized = docs.select(
         _entry(text).alias("entry"), "doc_id", "source", word_count(text).alias("size")
@@ -149,9 +150,20 @@ def _sources(rows: DataFrame, recipe: Recipe) -> tuple[DataFrame, float]:
     return weighted.select(*columns), budget
 
 
-def mixed(docs: DataFrame, recipe: Recipe = Recipe(), text: str = "text") -> DataFrame:
-    """The rows that `plan` takes, with all their columns, each as many times as it is taken."""
-    key, copies = unused_name(docs, "entry"), unused_name(docs, "copies")
-    taken = plan(docs, recipe, text).copies().toDF(key, copies)
-    joined = docs.withColumn(key, _entry(text)).join(taken, key)
-    return joined.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(key, copies)
+def mixed(
+    docs: DataFrame, recipe: Recipe = Recipe(), text: str = "text", numbered: bool = False
+) -> DataFrame:
+    """The rows that `plan` takes, each as often as it is taken, sorted in the order of the mix.
+
+    So every prefix of the result is a fair mix, as is every prefix of the files that it is written
+    to. The rows keep all their columns. If `numbered`, they also get their `mix_epoch` from 0 and
+    their `mix_position`, the words of the mix up to and including them, in place of any columns of
+    those names. The order can then be restored at any time.
+    """
+    key, epoch, position = (unused_name(docs, name) for name in ("entry", "epoch", "position"))
+    copies = plan(docs, recipe, text).schedule.select("entry", "epoch", "words")
+    joined = docs.withColumn(key, _entry(text)).join(copies.toDF(key, epoch, position), key)
+    ordered = joined.orderBy(position).drop(key)
+    if numbered:
+        ordered = ordered.withColumns({"mix_epoch": F.col(epoch), "mix_position": F.col(position)})
+    return ordered.drop(epoch, position)

@@ -2,10 +2,12 @@
 
 import random
 from collections import Counter
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
-from caseload.llm import mixing
+from caseload.llm import mixing, queries
 from caseload.llm.mixing import Recipe
 from tests.brute_force import grouped
 from tests.llm.corpus import DOCUMENTS, runs_python, table, words_of
@@ -77,6 +79,33 @@ def test_the_plan_ignores_the_layout_and_every_prefix_of_it_is_fair(spark, rows,
     assert abs(early[""] / 3 - early["D"]) <= 40 and abs(early["b"] / 2 - early["D"]) <= 40
 
 
+def test_the_mixed_rows_come_in_the_order_of_a_plain_queue(spark, rows):
+    docs, recipe = table(spark, DOCUMENTS, rows), Recipe()
+    shuffle = dict(docs.select("doc_id", F.xxhash64(mixing._entry("text"), F.lit(0))).collect())
+    size = {id_: len(words_of(text)) for id_, text, *_ in rows}
+    queues = grouped(sorted(rows, key=lambda row: shuffle[row[0]]), lambda row: row[3])
+    wanted = targets({s: sum(size[row[0]] for row in own) for s, own in queues.items()}, recipe)
+
+    copies = []
+    for rank, source in enumerate(sorted(queues, key=lambda name: (name is None, name or ""))):
+        served = 0
+        for epoch, (id_, *_) in product(range(recipe.epochs), queues[source]):
+            if size[id_] and served < wanted[source]:
+                served += size[id_]
+                copies.append((served / recipe.weights[rank % 3], shuffle[id_], id_, epoch))
+    expected, words = [], 0
+    for *_, id_, epoch in sorted(copies):
+        if (words := words + size[id_]) <= recipe.budget * sum(size.values()):
+            expected.append((id_, epoch, words))
+    found = mixing.mixed(docs, numbered=True).select("doc_id", "mix_epoch", "mix_position")
+    assert found.collect() == expected
+
+
+def test_the_query_mixes_the_whole_corpus(spark, tiny_dir):
+    rows = queries.documents(spark, tiny_dir).select("doc_id", "text", "lang", "source").collect()
+    assert_fair(queries.source_mix(spark, tiny_dir).collect(), rows, Recipe())
+
+
 def test_odd_documents(odd_docs, odd_rows, no_docs):
     report = mixing.plan(odd_docs).report().collect()
     assert_fair(report, odd_rows, Recipe())

@@ -41,7 +41,10 @@ def test_the_stages_on_a_corpus(spark, sample_dir):
     assert ids(clean) == ids(passed) != ids(docs)
     classes = brute_force(clean.select("doc_id", "text").collect())
     assert ids(distinct) == Counter(id_ for id_, _, _, kept in classes if kept) != ids(clean)
-    planned = mixing.plan(distinct).report().where("taken > 0").collect()
+    mix = mixing.plan(distinct)
+    scheduled = mix.schedule.join(mix.rows, "entry").orderBy("words").select("doc_id")
+    assert encoded.orderBy("mix_order").select("doc_id").collect() == scheduled.collect()
+    planned = mix.report().where("taken > 0").collect()
     assert ids(encoded) == ids(mixed) == {row.doc_id: row.taken // row.size for row in planned}
     texts = docs.select("doc_id", F.sha2("text", 256).alias("decoded_sha256"))
     assert encoded.join(texts, texts.columns, "anti").isEmpty()
