@@ -91,14 +91,17 @@ def search(
     blocks = _pieces(sizes, blocking.data_rows)
     data = data.select("cell", F.pmod(F.xxhash64("id"), blocks).alias("block"), "id", "vector")
 
-    at_home = _in_cells(queries, centres).withColumn("floor", F.lit(int(NO_FLOOR)))
-    first = _best(_hits(at_home, data.where("block = 0"), F.lit(1), centres, k, blocking), k)
+    at_home = scratch.materialize(_in_cells(queries, centres).drop("distance"), "homes")
+    asked = at_home.withColumns({"floor": F.lit(int(NO_FLOOR)), "first_block": F.lit(0)})
+    first = _best(_hits(asked, data.where("block = 0"), F.lit(1), centres, k, blocking), k)
+    first = scratch.materialize(first, "first")
     floors = first.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")
-    queries = queries.join(floors, "id", "left").withColumn(
-        "floor", F.coalesce("floor", F.lit(int(NO_FLOOR)))
-    )
-    routed = _routed(scratch.materialize(queries, "floors"), centres, radii, sizes > 0)
-    return _best(_hits(routed, data, blocks, centres, k, blocking), k)
+    queries = at_home.withColumnRenamed("cell", "home").join(floors, "id", "left")
+    queries = queries.withColumn("floor", F.coalesce("floor", F.lit(int(NO_FLOOR))))
+    routed = _routed(queries, centres, radii, sizes > 0)
+    routed = routed.withColumn("first_block", F.expr("int(cell = home)"))
+    others = _hits(routed.where(F.col("first_block") < blocks), data, blocks, centres, k, blocking)
+    return _best(others.unionByName(first.drop("rank")), k)
 
 
 def _pieces(sizes: np.ndarray, rows: int) -> Column:
@@ -139,7 +142,7 @@ def _routed(queries: DataFrame, centres: np.ndarray, radii: np.ndarray, filled:
                 )
                 yield rows.append_column("cells", cells)
 
-    schema = "id long, vector array<long>, floor long, cells array<int>"
+    schema = "id long, vector array<long>, home int, floor long, cells array<int>"
     routes = scratch.materialize(queries.mapInArrow(route, schema), "routes")
     return routes.withColumn("cell", F.explode("cells"))
 
@@ -152,14 +155,14 @@ def _hits(
     k: int,
     blocking: Blocking,
 ) -> DataFrame:
-    """The best hits of each query in each of the first `blocks` blocks of its `cell`."""
+    """The best hits of each query in its `cell`'s blocks, from `first_block` up to `blocks`."""
     sizes = np.zeros(len(centres), np.int64)
     for cell, size in queries.groupBy("cell").count().collect():
         sizes[cell] = size
     groups = _pieces(sizes, blocking.query_rows)
     asked = queries.select(
         "cell",
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
+        F.explode(F.sequence("first_block", blocks - 1)).alias("block"),
         F.pmod(F.xxhash64("id"), groups).cast("int").alias("group"),
         "id",
         "vector",
