@@ -21,11 +21,8 @@ from caseload.sources import scratch
 
 ALLOW, BLOCK = "allow", "block"
 
-# Common public suffixes of two labels. Every other host is taken to end in a suffix of one.
-COMMON_SUFFIXES = (
-    "ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.ar", "com.au", "com.br",
-    "com.cn", "com.mx", "com.tr", "gov.br", "gov.uk", "net.au", "org.au", "org.br", "org.uk",
-)
+# The labels under which most countries register domains, as in com.sg and ac.uk.
+REGISTRY_LABELS = ("ac", "co", "com", "edu", "go", "gob", "gov", "mil", "ne", "net", "or", "org")
 
 _LEVELS = ("suffix", "domain", "site")
 _WEAKEST_PRIOR, _STRONGEST_PRIOR, _DEFAULT_PRIOR = 1.0, 1000.0, 10.0
@@ -51,17 +48,19 @@ class Policy:
         rules: These come before reputation. The longest that fits wins, and of equals a block.
         most_bad_rate: The highest share of bad pages that a host may credibly have.
         confidence: The posterior probability with which its share must be higher than that.
-        suffixes: The public suffixes of more than one label.
+        suffixes: A table of any size whose column `suffix` has the lines of a public suffix list,
+            such as `github.io`, `*.ck` and `!www.ck`. Without it, a suffix is the last label, or
+            one of `REGISTRY_LABELS` and a country code.
     """
 
     rules: Sequence[Rule] = ()
     most_bad_rate: float = 0.4
     confidence: float = 0.95
-    suffixes: Sequence[str] = COMMON_SUFFIXES
+    suffixes: DataFrame | None = None
 
 
-def _located(pages: DataFrame, policy: Policy, *others: str | Column) -> DataFrame:
-    """The `others`, then `host` and `path`, and the three names that reputation is kept under."""
+def _located(pages: DataFrame, *others: str | Column) -> DataFrame:
+    """The `others`, then `host` and `path`, and the `site` that reputation is kept under."""
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     host, path = (F.regexp_extract(url, "://([^/?#]*)([^?#]*)", part) for part in (1, 2))
     letters = "abcdefghijklmnopqrstuvwxyz"
@@ -70,11 +69,33 @@ def _located(pages: DataFrame, policy: Policy, *others: str | Column) -> DataFra
     )
     # Neither credentials, a port nor a final dot make another site.
     site = F.regexp_replace(F.substring_index("host", "@", -1), r"\.?(:[0-9]*)?\z", "")
-    depths = sorted({suffix.count(".") + 1 for suffix in policy.suffixes})
-    depth = F.lit(1)
-    for labels in depths:
-        listed = F.substring_index("site", ".", -labels).isin(list(policy.suffixes))
-        depth = F.when(listed, labels).otherwise(depth)
+    return parsed.withColumn("site", site)
+
+
+def _listed_depths(sites: DataFrame, suffixes: DataFrame) -> DataFrame:
+    """For each `site` that a line of the list fits, the labels in its suffix as `depth`."""
+    lines = suffixes.select(F.lower(F.trim("suffix")).alias("line")).where("line NOT LIKE '//%'")
+    lines = scratch.materialize(lines.distinct(), "suffixes")
+    deepest = lines.agg(F.max(F.size(F.split("line", r"\.")))).first()[0] or 1
+    own_labels = "length(site) - length(replace(site, '.')) + 1"
+    ending, shorter = (f"substring_index(site, '.', {n} - labels)" for n in (0, 1))
+    endings = sites.selectExpr(
+        "site", f"explode(sequence(1, least({deepest}, {own_labels}))) AS labels"
+    ).selectExpr("*", f"explode(array({ending}, '!' || {ending}, '*.' || {shorter})) AS line")
+    fitting = skew.join(endings, lines, ["line"], "semi", ["site"]).groupBy("site")
+    excepted = F.max(F.when(F.col("line").startswith("!"), F.col("labels") - 1))
+    return fitting.agg(F.coalesce(excepted, F.max("labels")).alias("depth"))
+
+
+def _with_levels(sites: DataFrame, policy: Policy) -> DataFrame:
+    """Rows with distinct values of `site`, and its registered `domain` and public `suffix`."""
+    if policy.suffixes is None:
+        registry = rf"\A({'|'.join(REGISTRY_LABELS)})\.[a-z]{{2}}\z"
+        is_under_registry = F.substring_index("site", ".", -2).rlike(registry)
+        sites = sites.withColumn("depth", F.when(is_under_registry, 2))
+    else:
+        sites = sites.join(_listed_depths(sites, policy.suffixes), "site", "left")
+    depth = F.coalesce("depth", F.lit(1))
     address = F.col("site").rlike(r"\A([0-9.]+|\[.*\])\z")
 
     def last(labels: Column) -> Column:
@@ -82,9 +103,7 @@ def _located(pages: DataFrame, policy: Policy, *others: str | Column) -> DataFra
             F.call_function("substring_index", "site", F.lit("."), -labels)
         )
 
-    return parsed.withColumn("site", site).withColumns(
-        {"domain": last(depth + 1), "suffix": last(depth)}
-    )
+    return sites.withColumns({"domain": last(depth + 1), "suffix": last(depth)}).drop("depth")
 
 
 def _prior_strength(groups: DataFrame) -> float:
@@ -108,11 +127,12 @@ def reputation(outcomes: DataFrame, policy: Policy = Policy()) -> DataFrame:
     host, are ignored, and repeated rows all count. The level `all` has one row, even without any
     outcomes. `strength` is the weight of the prior that a level's rows hand down.
     """
-    labelled = _located(outcomes.where(F.col("bad").isNotNull()), policy, "bad").where("site != ''")
-    sites = labelled.groupBy(*_LEVELS).agg(
+    labelled = _located(outcomes.where(F.col("bad").isNotNull()), "bad").where("site != ''")
+    sites = labelled.groupBy("site").agg(
         F.count("*").alias("pages"), F.count_if(F.col("bad").cast("boolean")).alias("bad")
     )
-    sites, count = scratch.materialize_counted(sites.withColumn("all", F.lit("")), "sites")
+    sites = _with_levels(sites, policy).withColumn("all", F.lit(""))
+    sites, count = scratch.materialize_counted(sites, "sites")
     counts = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("pages", "bad")]
     above = sites.agg(*counts).selectExpr(
         "'all' AS level", "'' AS name", "pages", "bad + 1D AS alpha", "pages - bad + 1D AS beta"
@@ -178,10 +198,12 @@ def judge(
     result has the `level` that was known, the posterior `bad_rate` and its `bad_rate_bound`.
 
     A null URL, or one without `://`, has an empty host and path, and the reputation of all pages.
-    Repeated rows are each judged, an empty table gives no rows, and other columns are ignored.
+    A very long one is read whole. Repeated rows are each judged, an empty table gives no rows, and
+    other columns are ignored.
     """
-    located = _located(pages, policy, F.col(key).alias("key"))
-    names, hosts = scratch.materialize_counted(located.select(*_LEVELS).distinct(), "hosts")
+    located = _located(pages, F.col(key).alias("key"))
+    names = _with_levels(located.select("site").distinct(), policy)
+    names, hosts = scratch.materialize_counted(names, "hosts")
     mean = F.col("alpha") / (F.col("alpha") + F.col("beta"))
     # A name that has no labels gets the prior that the nearest known level above hands down.
     handed_down = F.struct(

@@ -1,12 +1,14 @@
 """Rules and host reputation, on made-up addresses."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from caseload.llm import queries, url_filter
 from caseload.llm.url_filter import ALLOW, BLOCK, Policy, Rule
+from caseload.sources import folder
 from tests.llm.corpus import runs_python, table
 from tests.support import assert_rows
 
@@ -80,6 +82,31 @@ def test_reputation_is_handed_down_from_suffix_to_domain_to_host(spark, as_if_la
     assert all(0 <= row.bad_rate_bound < row.bad_rate for row in judged.values())
 
 
+def test_of_equally_long_rules_a_block_wins(spark, no_reputation):
+    pages = table(spark, PAGES, [(1, "http://a.org/x/y")])
+    for verdicts in ((ALLOW, BLOCK), (BLOCK, ALLOW)):
+        policy = Policy(list(map(Rule, verdicts, ("a.org", "org"), ("/", "/x/"))))
+        assert url_filter.judge(pages, no_reputation, policy).first().verdict == BLOCK
+
+
+@pytest.mark.parametrize(
+    ("lines", "expected"),
+    [
+        (None, "a.com.sg b.com.sg pages.io y.ck www.ck"),
+        (
+            ["// A remark", "", None, "com.sg", "Pages.io", "*.ck", "!www.ck"],
+            "a.com.sg b.com.sg a.pages.io b.pages.io x.y.ck www.ck",
+        ),
+    ],
+)
+def test_sites_under_a_public_suffix_are_domains_of_their_own(spark, lines, expected):
+    hosts = "www.a.com.sg b.com.sg a.pages.io b.pages.io w.x.y.ck a.www.ck".split()
+    outcomes = table(spark, OUTCOMES, [(f"http://{host}/", False) for host in hosts])
+    suffixes = lines and table(spark, "suffix string", [(line,) for line in lines])
+    scores = url_filter.reputation(outcomes, Policy(suffixes=suffixes))
+    assert {row.name for row in scores.where("level = 'domain'").collect()} == set(expected.split())
+
+
 def test_the_prior_has_the_strength_that_made_the_hosts(spark):
     chance = random.Random(3)
     rates = [chance.betavariate(2, 6) for _ in range(600)]
@@ -103,3 +130,14 @@ def test_the_query_judges_every_page_by_labels_that_it_finds(spark, sample_dir):
     assert len({row.page_id for row in judged}) == len(judged) > 100
     assert {row.verdict for row in judged} == {ALLOW, BLOCK}
     assert "site" in {row.level for row in judged}
+
+    urls = dict(folder.as_written(spark, sample_dir, "pages").select("page_id", "url").collect())
+    for row in judged:
+        host, path = re.search("://([^/?#]*)([^?#]*)", urls[row.page_id]).groups()
+        fitting = [
+            (len(rule.name), rule.name, rule.verdict)
+            for rule in queries.URL_POLICY.rules
+            if f".{host.lower()}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        ]
+        unruled = (0, None, BLOCK if row.bad_rate_bound > 0.4 else ALLOW)
+        assert row[1:5] == (host.lower(), path, *max(fitting, default=unruled)[1:])
