@@ -7,7 +7,8 @@ neither wins merely by being larger. A document's own counts are left out of bot
 
 Neither model is ever whole in one place, and neither has a cap:
 
-1. Each slice of text is stored as word hashes.
+1. Each slice of text is stored as word hashes, and stays where it is. Which of its documents are
+   in the target, and later its answers, are sent to it.
 2. A slice sends its distinct n-grams, already counted, to the shards that own their hashes. So even
    the commonest word arrives only once per slice.
 3. A shard adds up the counts, and answers each slice with the totals of its n-grams.
@@ -23,6 +24,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +40,7 @@ from caseload.llm.batches import (
     unpack,
 )
 from caseload.llm.columns import shuffle_partitions, text_or_empty
+from caseload.operators import skew
 from caseload.sources import scratch
 
 _RESULT = (
@@ -46,6 +49,7 @@ _RESULT = (
 )
 # An n-gram's key is its hash, with the lowest bit set for a bigram and cleared for a word.
 _BIGRAM = np.uint64(1)
+_BUNDLE_BITS = 3
 _COUNTS = ("background", "target")
 # A shard is the first bits of a key. Keys are sent sorted, as the gaps between them.
 _QUESTIONS = "shard long, sender long, gaps binary, background binary, target binary"
@@ -75,7 +79,10 @@ class _Grams(NamedTuple):
 
 
 def _stored_slices(docs: DataFrame, slice_bytes: int) -> DataFrame:
-    """One row per slice. Every text ends in a boundary token, which also precedes the next text."""
+    """One row per slice. Every text ends in a boundary token, which also precedes the next text.
+
+    A task's consecutive slices form a `bundle`, by which the table is bucketed.
+    """
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -85,7 +92,6 @@ def _stored_slices(docs: DataFrame, slice_bytes: int) -> DataFrame:
                 boundary = hash_strings(pa.array([" "]))
                 lengths = np.diff(words.offsets) + 1
                 in_target = batch["in_target"][rows].to_numpy(zero_copy_only=False)
-                number += 1
                 yield pa.record_batch(
                     {
                         "slice": [number],
@@ -94,29 +100,48 @@ def _stored_slices(docs: DataFrame, slice_bytes: int) -> DataFrame:
                         "doc_ids": pa.ListArray.from_arrays(
                             [0, len(lengths)], batch["doc_id"][rows]
                         ),
-                        "lengths": [pack(lengths)],
+                        "lengths": [lengths],
                         "in_target": [pack(in_target)],
                         "words": [pack(np.append(boundary, hash_strings(words.distinct)))],
                         "index": [pack(np.insert(words.index + 1, words.offsets[1:], 0))],
                     }
                 )
+                number += 1
 
     schema = (
-        "slice long, tokens long, target_tokens long, doc_ids array<long>, lengths binary,"
+        "slice long, tokens long, target_tokens long, doc_ids array<long>, lengths array<long>,"
         " in_target binary, words binary, index binary"
     )
-    return scratch.materialize(docs.mapInArrow(store, schema), "slices")
+    packed = docs.mapInArrow(store, schema).withColumn("bundle", _bundle("slice"))
+    return scratch.materialize_bucketed(packed, "slices", "bundle")
+
+
+def _bundle(slice_: str) -> Column:
+    return F.shiftright(slice_, _BUNDLE_BITS)
+
+
+def _with_target_ids(stored: DataFrame, ids: DataFrame) -> tuple[DataFrame, int]:
+    """The slices with the `target_ids` of their bundles, and the tokens of those documents."""
+    documents = stored.selectExpr("bundle", "inline(arrays_zip(doc_ids, lengths)) AS (id, length)")
+    wanted = ids.select(F.col("doc_id").cast("long").alias("id")).distinct()
+    marks = skew.join(documents, wanted, ["id"], "semi", ["bundle"]).groupBy("bundle")
+    marks = marks.agg(F.collect_set("id").alias("target_ids"), F.sum("length").alias("marked"))
+    marks = scratch.materialize(marks, "marks")
+    # The marks grow with the corpus, so they are never broadcast, but go to the buckets.
+    marked = stored.join(marks.drop("marked").hint("merge"), "bundle", "left")
+    return marked, marks.agg(F.sum("marked")).first()[0] or 0
 
 
 def _grams(row: pa.RecordBatch | pa.Table) -> _Grams:
-    lengths, in_target, words, index = (
-        unpack(row[name][0].as_py()) for name in ("lengths", "in_target", "words", "index")
-    )
+    in_target, words, index = (unpack(row[n][0].as_py()) for n in ("in_target", "words", "index"))
+    lengths = row["lengths"][0].values.to_numpy()
+    if "target_ids" in row.column_names and (ids := row["target_ids"][0]).is_valid:
+        in_target = np.asarray(pc.is_in(row["doc_ids"][0].values, ids.values))
     index = np.append(0, index.astype(np.int32))
     pairs = hash_grams(words[index], 2) | _BIGRAM
     keys, places = np.unique(np.append(words & ~_BIGRAM, pairs), return_inverse=True)
     places = places.astype(np.int32)
-    document = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths.astype(np.int64))
+    document = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
     return _Grams(
         keys,
         places[index[:-1]],
@@ -155,7 +180,7 @@ def _questions(stored: DataFrame, bits: int) -> DataFrame:
             ]
             yield _divided(row["slice"][0].as_py(), grams.keys, counts, bits)
 
-    return stored.drop("doc_ids").mapInArrow(ask, _QUESTIONS)
+    return stored.mapInArrow(ask, _QUESTIONS)
 
 
 def _joined(rows: pa.Table, name: str) -> np.ndarray:
@@ -220,7 +245,7 @@ def _own_counts(grams: _Grams, places: np.ndarray) -> np.ndarray:
 
 def cross_entropy_difference(
     docs: DataFrame,
-    in_target: Column,
+    in_target: Column | DataFrame,
     text: str = "text",
     smoothing: Smoothing = Smoothing(),
     slice_bytes: int = SLICE_BYTES,
@@ -231,25 +256,29 @@ def cross_entropy_difference(
 
     The difference is the target's minus the background's, so lower is more like the target. Tokens
     are the words between ASCII white space, with A to Z in lower case, and one that ends the text.
-    A null text counts as empty, and has that one token. Where `in_target` is null it is false, and
-    if no row is in the target, both models are uniform and every difference is 0. Repeated rows all
-    count and are each scored, ids may be null, an empty table gives no rows, and other columns are
-    ignored.
+    A null text counts as empty, and has that one token; a very long one is scored whole. If no row
+    is in the target, both models are uniform and every difference is 0. Repeated rows all count and
+    are each scored, ids may be null, an empty table gives no rows, and other columns are ignored.
 
     Args:
+        in_target: A condition on the rows, which is false where it is null, or a table with the
+            `doc_id` of each target document. No text is shuffled either way.
         slice_bytes: About how much text a task handles at once.
         shard_tokens: About how many tokens' n-grams a task adds up.
         relay_bits: A task sends to at most 2 to this power others. No size changes the result.
     """
+    by_id = isinstance(in_target, DataFrame)
     marked = docs.select(
         F.col("doc_id").cast("long"),
-        F.coalesce(in_target.cast("boolean"), F.lit(False)).alias("in_target"),
+        (F.lit(False) if by_id else in_target.cast("boolean").eqNullSafe(True)).alias("in_target"),
         text_or_empty(text).alias("text"),
     )
     stored = _stored_slices(marked, slice_bytes)
     tokens, target_tokens = stored.agg(F.sum("tokens"), F.sum("target_tokens")).first()
     if not tokens:
         return docs.sparkSession.createDataFrame([], _RESULT)
+    if by_id:
+        stored, target_tokens = _with_target_ids(stored, in_target)
     final_bits = max(tokens // shard_tokens, shuffle_partitions(docs) - 1, 1).bit_length()
     bits = min(final_bits, relay_bits)
     answers = _answers(_questions(stored, bits), bits, final_bits, relay_bits)
@@ -284,5 +313,12 @@ def cross_entropy_difference(
             }
         )
 
-    both = stored.groupBy("slice").cogroup(answers.drop("vocabulary").groupBy("sender"))
-    return both.applyInArrow(score_slice, _RESULT)
+    def score_bundle(rows: pa.Table, totals: pa.Table) -> pa.Table:
+        return pa.concat_tables(
+            score_slice(rows[at : at + 1], totals.filter(pc.field("sender") == number))
+            for at, number in enumerate(rows["slice"].to_pylist())
+        )
+
+    answers = answers.drop("vocabulary").withColumn("bundle", _bundle("sender"))
+    both = stored.groupBy("bundle").cogroup(answers.groupBy("bundle"))
+    return both.applyInArrow(score_bundle, _RESULT)

@@ -16,6 +16,7 @@ from caseload.llm import (
     mixing,
     near_duplicates,
     quality_rules,
+    token_counts,
     top_k,
     toxicity,
     url_filter,
@@ -102,11 +103,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more each document is like those labelled good than like the corpus."""
-    good = labels(spark, data_dir).where("quality = 1 AND toxic = 0").select("doc_id").distinct()
-    docs = documents(spark, data_dir).select("doc_id", "text")
-    # Labels grow with the corpus, so they are never broadcast, and a hash join sorts no text.
-    marked = docs.join(good.withColumn("good", F.lit(True)).hint("shuffle_hash"), "doc_id", "left")
-    return lm_scoring.cross_entropy_difference(marked, F.col("good"))
+    good = labels(spark, data_dir).where("quality = 1 AND toxic = 0")
+    return lm_scoring.cross_entropy_difference(documents(spark, data_dir), good)
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,6 +120,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
 
 
+def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens by source, language and tokenizer: all that came in, less those labelled toxic."""
+    counts = token_counts.count_tokens(documents(spark, data_dir), [bpe.load()])
+    counts = scratch.materialize(counts, "counts")
+    toxic = counts.join(labels(spark, data_dir).where("toxic = 1"), "doc_id", "semi")
+    ledger = token_counts.Ledger(spark, scratch.new_path(spark, "ledger"))
+    ledger.commit("ingest", inserted=counts)
+    ledger.commit("drop toxic", deleted=toxic)
+    return ledger.totals()
+
+
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's eight leading whitened components, with figures that vouch for the fit.
 

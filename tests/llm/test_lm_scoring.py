@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from caseload.llm import queries
 from caseload.llm.lm_scoring import Smoothing, cross_entropy_difference
 from tests.llm.corpus import DOCUMENTS, SYLLABLES, prose, table, words_of
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 
 def brute_force(rows: list[tuple], source: str) -> list[tuple]:
@@ -48,6 +48,14 @@ def test_odd_documents_get_the_scores_of_plain_counting(odd_docs, odd_rows, no_d
     assert cross_entropy_difference(no_docs, in_target).collect() == []
 
 
+def test_a_target_given_by_ids_moves_no_text(spark, odd_docs, odd_rows):
+    ids = table(spark, "doc_id int", [(5,), (6,), (6,), (None,), (99,)])
+    scores = cross_entropy_difference(odd_docs, ids)
+    above_slices, found, _ = plan_of(scores).partition("FileScan parquet")
+    assert found and "Exchange" not in above_slices
+    assert_rows(scores, brute_force(odd_rows, "b"))
+
+
 def test_unmarked_documents_like_the_target_score_lowest_however_the_work_is_cut(spark):
     chance = random.Random(7)
     kinds = {"marked": SYLLABLES[:6], "alike": SYLLABLES[:6], "other": SYLLABLES[4:]}

@@ -30,7 +30,7 @@ def brute_force(id_: int | None, text: str | None) -> tuple:
 
 def test_measures_equal_plain_counting(spark):
     chance = random.Random(1)
-    pieces = ["a", "a", "a", "A", "🙂#", " ", " ", " ", " ", " ", "\n", "\r\n", "\x0b", "<|>"]
+    pieces = ["a", "a", "a", "A", "🙂#", "\u00a0", " ", " ", " ", " ", "\n", "\r\n", "\x0b", "<|>"]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(120))) for _ in range(400)]
     texts += ["a " * n for n in (4, 5, 6, 300_000)]
     texts += ["a b c d e x a b c d e", "ab c d e f a bc d e f"]
