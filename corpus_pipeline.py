@@ -1,8 +1,8 @@
 """From raw documents to token ids: drop toxic ones, drop near copies, mix the sources, and encode.
 
 Each stage takes all that the one before it kept. The first three return the columns of `documents`.
-Null and empty texts pass the two filters and have no words for the mix to take, an empty table
-stays empty, and further columns are carried along up to the last stage.
+In every stage texts are read whole however long they are, null counts as empty, an empty table
+stays empty, and further columns are carried along up to the last one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,23 +13,45 @@ from caseload.sources import scratch
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass a toxicity model fitted to the labelled ones among them."""
+    """The documents that pass a toxicity model fitted to the labelled ones among them.
+
+    A score right at the threshold fails. Repeated rows pass or fail together. With labels of one
+    kind only nothing can be told apart, so that all pass or all fail, and a warning is logged.
+    """
     return toxicity.without_toxic(docs, queries.toxicity_model(docs, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of near duplicates, the document with the smallest id."""
+    """Of each class of near duplicates, the document with the smallest id.
+
+    A pair right at the threshold is linked. Blank texts are linked with nothing and stay, and of
+    rows that share an id one stays.
+    """
     return near_duplicates.without_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it: not at all, once or twice."""
+    """Each document as often as the mix takes it, which is at most twice, in the mix's order.
+
+    Blank texts have no words to take. Repeated rows are taken equally often, and ties in the order
+    are broken by the seeded shuffle.
+    """
     return mixing.mixed(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's `doc_id`, `source` and token `ids`, and a digest of what they decode to."""
-    encoded = bpe.encode(docs, bpe.load(), keep=("doc_id", "source"), decoded=True)
+    """Each row's `doc_id`, `source` and token `ids`, and a digest of what they decode to.
+
+    Sorting by `mix_order`, a row's place in the files that it was read from, gives the order of the
+    mix back. Repeated rows are each encoded.
+    """
+    order = F.struct(
+        F.substring_index(F.input_file_name(), "/", -1).alias("file"),
+        F.input_file_block_start().alias("split"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+    kept = ("doc_id", "source", "mix_order")
+    encoded = bpe.encode(docs.withColumn("mix_order", order), bpe.load(), keep=kept, decoded=True)
     return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
