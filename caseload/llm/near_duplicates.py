@@ -218,11 +218,12 @@ def _components(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -
     followers = scratch.materialize(_classified(followers, classes), "followers", places + count)
     open_, crowded = _open_members(followers, places, similarity)
     if crowded is not None:
-        sets = _shingles(texts.join(crowded, "doc_id"), similarity.shingle_words)
+        crowded = scratch.materialize(texts.join(crowded, "doc_id"), "texts")
+        sets = _shingles(crowded, similarity.shingle_words)
         rare, rare_places = rare_buckets(sets, similarity.percent, similarity.tile // 4)
         if rare_places:
             rare = rare.where("doc_id != first")
-            links = _links_to_leaders(rare, rare_places, signatures, texts, similarity)
+            links = _links_to_leaders(rare, rare_places, signatures, crowded, similarity)
             classes, count = _joined(classes, count, links)
             open_ = open_.unionByName(_classified(rare, classes).withColumn("band", F.lit(0)))
             places += rare_places
@@ -273,11 +274,19 @@ def _classes(links: DataFrame, most_rows: int | None = None) -> tuple[DataFrame,
 
 
 def _joined(classes: DataFrame, count: int, links: DataFrame) -> tuple[DataFrame, int]:
-    """The result of `_classes` with further links."""
+    """The result of `_classes` with further links. Only the classes they touch are searched."""
     links, added = scratch.materialize_counted(links, "bridges")
     if not added:
         return classes, count
-    return _classes(links.union(classes.select("component", "doc_id")), count + 2 * added)
+    for end in ("a", "b"):
+        known = links.join(classes.withColumnRenamed("doc_id", end), end, "left")
+        links = known.withColumn(end, F.coalesce("component", end)).select("a", "b")
+    merged, _ = _classes(links, 2 * added)
+    names, hot = merged.toDF("component", "name"), skew.hot_keys(classes, ["component"], count)
+    renamed = skew.join(classes, names, ["component"], "left", ["doc_id"], hot)
+    renamed = renamed.selectExpr("doc_id", "coalesce(name, component) AS component")
+    everyone = renamed.unionByName(merged.join(classes, "doc_id", "anti"))
+    return scratch.materialize_counted(everyone, "classes", count + 2 * added)
 
 
 def _open_members(
@@ -291,7 +300,7 @@ def _open_members(
     marked = scratch.materialize(marked, "open", rows)
     few = marked.where(F.col("others") <= similarity.crowd).drop("others")
     many = marked.where(F.col("others") > similarity.crowd).select("doc_id", "component")
-    return few, None if many.isEmpty() else many.distinct()
+    return few, None if many.isEmpty() else scratch.materialize(many.distinct(), "crowded", rows)
 
 
 def _shingles(texts: DataFrame, width: int) -> DataFrame:
