@@ -208,7 +208,9 @@ def _components(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -
     signatures, copies = _distinct_sets(sketches)
     members = _shared_buckets(signatures, similarity)
     members, places = scratch.materialize_counted(members, "members")
+    # Only the documents that share a bucket are of interest from here on.
     contested = members.select("doc_id").distinct()
+    signatures = scratch.materialize(signatures.join(contested, "doc_id", "semi"), "signatures")
     texts = scratch.materialize(texts.join(contested, "doc_id", "semi").distinct(), "texts")
 
     followers = members.where("doc_id != first")
