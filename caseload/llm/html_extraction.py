@@ -38,15 +38,17 @@ class Extractor:
     names: NameWeights
     forest: Forest
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write it to a JSON file, so that later jobs need not fit it again."""
-        Location(spark, path).write_text("", json.dumps(asdict(self), default=np.ndarray.tolist))
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Extractor":
-        stored = json.loads(Location(spark, path).read_text())
-        parts = {part: {k: np.array(v) for k, v in own.items()} for part, own in stored.items()}
-        return cls(NameWeights(**parts["names"]), Forest(**parts["forest"]))
+
+def save(spark: SparkSession, model: Extractor, path: str) -> None:
+    """Write an extractor to a JSON file, so that later jobs need not fit it again."""
+    Location(spark, path).write_text("", json.dumps(asdict(model), default=np.ndarray.tolist))
+
+
+def load(spark: SparkSession, path: str) -> Extractor:
+    """The extractor that `save` wrote."""
+    stored = json.loads(Location(spark, path).read_text())
+    parts = {part: {k: np.array(v) for k, v in own.items()} for part, own in stored.items()}
+    return Extractor(NameWeights(**parts["names"]), Forest(**parts["forest"]))
 
 
 def fit(examples: Iterable[tuple[str, str]]) -> Extractor:

@@ -2,11 +2,15 @@
 
 import html
 import re
+import subprocess
+import sys
+from functools import partial
 from itertools import product
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from caseload.llm import boosting, html_extraction, queries
@@ -120,12 +124,18 @@ def test_misleading_names_and_inline_clutter_leave_the_text_as_it_is(model, samp
 
 
 def test_a_saved_extractor_decides_alike(spark, model, tmp_path):
-    model.save(spark, str(tmp_path / "extractor.json"))
-    loaded = html_extraction.Extractor.load(spark, str(tmp_path / "extractor.json"))
+    html_extraction.save(spark, model, str(tmp_path / "extractor.json"))
+    loaded = html_extraction.load(spark, str(tmp_path / "extractor.json"))
     pages = [page for page, _ in invented_pages(30, first_seed=100_000)]
     assert html_extraction.main_texts(pages, loaded) == html_extraction.main_texts(pages, model)
 
 
+def test_extraction_runs_where_the_package_is_not_installed(model):
+    task = cloudpickle.dumps(partial(html_extraction.main_texts, [BODY], model))
+    run = "import pickle, sys; sys.modules['caseload'] = None; pickle.load(sys.stdin.buffer)()"
+    subprocess.run([sys.executable, "-c", run], input=task, check=True)
+
+
 def test_held_out_layouts_are_mostly_exact(model):
     pages, wanted = zip(*invented_pages(200, first_seed=100_000))
     found = html_extraction.main_texts(list(pages), model)
