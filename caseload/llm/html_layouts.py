@@ -28,7 +28,7 @@ _CLUTTER = [kind for kind in _NAMES if kind not in ("article", "layout", "phrase
 _QUALIFIED = "{} {} has-{} with-{} no-{} {}-enabled {}-free tag-{} category-{}".split()
 _SEMANTIC_TAGS = {
     "header": "header", "footer": "footer", "menu": "nav", "sidebar": "aside", "form": "form",
-    "comments": "section",
+    "notice": "dialog", "comments": "section",
 }
 _WORDS = "".join(random.Random(0).choices("bdeiklmnorstu   ", k=60_000)).split()
 
@@ -130,8 +130,8 @@ class _Page:
         return self.region(kind, inner, marked)
 
     def inline_clutter(self) -> str:
-        name = self.telling(self.pick(["advert", "advert", "advert", "notice", "sharing"]))
-        return self.element(self.pick(["span", "ins", "a", "small"]), name, self.prose(2))
+        name = self.telling(self.pick(["advert"] * 3 + ["notice", "sharing", "comments"]))
+        return self.element(self.pick(["span", "ins", "a", "small", "x-box"]), name, self.prose(2))
 
     def teasers(self) -> str:
         tag = "article" if self.chance(0.3 * self.semantic) else "div"
@@ -140,8 +140,12 @@ class _Page:
         )
 
     def comments(self) -> str:
-        if self.chance(0.35):
-            return "".join(f"<p>{self.prose(self.sentences)}</p>" for _ in self.some(1, 3))
+        """Anything from one remark of a word or two to a thread that outweighs the article."""
+        if self.chance(0.25):
+            return self.pick(["{}", "<p>{}</p>"]).format(self.words(1, self.pick([3, 20])))
+        if self.chance(0.45):
+            count = self.some(1, self.pick([2, 3, 12]))
+            return "".join(f"<p>{self.prose(self.pick([1, 3, 8]))}</p>" for _ in count)
         tag = "article" if self.chance(0.3 * self.semantic) else self.pick(["div", "li"])
         name = self.word_for("comments") if self.chance(0.6 * self.named) else ""
         author = self.pick([self.link, lambda: self.words(1, 3)])
@@ -170,7 +174,11 @@ class _Page:
         name = self.word_for("phrase") if self.chance(0.2 * self.noisy) else ""
         if tag in ("h2", "h3") and self.chance(0.15):
             name = self.misleading(["{}"])
-        return self.element(tag, name, "<br>".join(map(self.line, lines)))
+        inner = "<br>".join(map(self.line, lines))
+        if tag == "p" and self.chance(0.02 * self.named):
+            # A paragraph that is left open takes in the inline elements that follow it.
+            inner += f"<br>{self.inline_clutter()}"
+        return self.element(tag, name, inner)
 
     def article_block(self, marked: bool) -> str:
         draw = self.random.random()
@@ -246,7 +254,7 @@ class _Page:
             # After a lead paragraph, a body with only a misleading name could not be told apart.
             own = self.body_name(2.0 if title.endswith("</p>") else 0.6)
             body = self.element(self.pick(["div"] * 3 + ["section"]), own, body)
-        closing = ("advert", "sharing", "footer", "comments", "comments")
+        closing = ("advert", "sharing", "footer", "notice", "comments", "comments")
         body += "".join(self.clutter(own, True) for own in closing if marked and self.chance(0.12))
         return self.element(tag, name, title + body)
 

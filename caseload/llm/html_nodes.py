@@ -1,7 +1,8 @@
 """Pages as trees of elements, with pieces of text for leaves.
 
 Every block element is a node, and so is every other element that has a class, an id or a role, or
-that is a custom one. The words in those names are hashed; what they mean is left to be learned.
+that is a custom one. The words in those names are hashed; what they mean is left to be learned. An
+element with the standard role of a semantic tag, such as `<div role="navigation">`, counts as one.
 """
 
 import re
@@ -35,6 +36,16 @@ TAGS = {
     "notice": "dialog",
 }
 MARKS = {name: 1 << n for n, name in enumerate(["text", "inline", "custom", "classed", *TAGS])}
+# The ARIA roles that stand for those kinds of element.
+ROLES = {
+    "article": "article main",
+    "header": "banner",
+    "footer": "contentinfo",
+    "menu": "navigation menu menubar toolbar",
+    "sidebar": "complementary",
+    "form": "form search",
+    "notice": "dialog alertdialog",
+}
 # A long word of a name is also hashed by so many first letters, which its other forms share.
 STEM_LETTERS = 5
 
@@ -55,6 +66,7 @@ _ENDED_BY = {
     "tr": {"tr"},
 }
 _TAG_MARKS = {tag: MARKS[kind] for kind, tags in TAGS.items() for tag in tags.split()}
+_ROLE_MARKS = {role: MARKS[kind] for kind, roles in ROLES.items() for role in roles.split()}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -145,13 +157,16 @@ class _TreeBuilder(HTMLParser):
         if is_block := tag in _TAG_MARKS:
             while (top := self.stack[-1].block_tag) == "p" or tag in _ENDED_BY.get(top, ()):
                 self._pop()
+            if "-" in self.stack[-1].tag and not self.unseen_depth:
+                self._lift_out_of_paragraph()
         names = " ".join(value for key, value in attrs if value and key in _NAMING) if attrs else ""
         if self.unseen_depth or tag in _UNSEEN or (attrs and _hidden(attrs)):
             self.unseen_depth = self.unseen_depth or len(self.stack)
             return self._push(tag)
         if is_block or names or "-" in tag:
-            self._end_leaf(is_block)
             marks = _TAG_MARKS.get(tag, MARKS["inline"]) | MARKS["custom"] * ("-" in tag)
+            marks = (names and _role_mark(attrs)) or marks
+            self._end_leaf(not marks & MARKS["inline"])
             marks |= MARKS["classed"] * any(key == "class" and value for key, value in attrs)
             self._push(tag, self._add(marks))
             self._name(f"{names} {tag}" if "-" in tag else names)
@@ -174,6 +189,22 @@ class _TreeBuilder(HTMLParser):
             self.pieces.append(data)
             self.link_chars += len(data.strip()) if self.link_depth else 0
 
+    def _lift_out_of_paragraph(self) -> None:
+        """A paragraph holds no blocks, so it ends before a custom element that turns out to."""
+        if self.stack[-2].block_tag != "p":
+            return
+        custom = self.stack.pop()
+        while self.stack[-1].block_tag == "p":
+            tag, node, is_node, _ = self.stack.pop()
+            self.open[tag] -= 1
+            if is_node:
+                self.rows[node][1] = custom.node
+        self.rows[custom.node][0] = self.stack[-1].node
+        for row in self.rows[custom.node :]:
+            row[2] = self.rows[row[0]][2] + 1
+        self.stack.append(custom)
+        self.link_depth = min(self.link_depth, len(self.stack))
+
     def _name(self, names: str) -> None:
         if names not in self.hashed:
             words = {word.lower().encode() for word in _NAME_WORD.findall(names)}
@@ -191,7 +222,7 @@ class _TreeBuilder(HTMLParser):
 
     def _push(self, tag: str, node: int | None = None) -> None:
         above = self.stack[-1]
-        # What is inside a custom or an unseen element does not end a paragraph around it.
+        # What starts inside a custom or an unseen element does not close it with its paragraph.
         block_tag = tag if tag in _TAG_MARKS or tag in _UNSEEN or "-" in tag else above.block_tag
         self.stack.append(_Open(tag, node or above.node, node is not None, block_tag))
         self.open[tag] += 1
@@ -220,6 +251,12 @@ class _TreeBuilder(HTMLParser):
         self.block += ends_block
 
 
+def _role_mark(attrs: _Attributes) -> int:
+    """The mark of the first known one of an element's roles, or 0."""
+    roles = (dict(attrs).get("role") or "").lower().split()
+    return next(filter(None, map(_ROLE_MARKS.get, roles)), 0)
+
+
 def _hidden(attrs: _Attributes) -> bool:
     return any(
         key == "hidden" or (key == "style" and _HIDING_STYLE.search(value or ""))

@@ -87,6 +87,10 @@ VARIANTS = {
     "advert in a line": [("<p>", '<p><span class="advert">Buy now, while stocks last.</span>')],
     "notice": appended('<cookie-bar class="cookie-notice">We use cookies.</cookie-bar>'),
     "thread": appended(f'<x-thread class="comments"><p>{CHAT}</p><p>I disagree.</p></x-thread>'),
+    "one remark": appended('<x-thread class="comments"><p>Nice post!</p></x-thread>'),
+    "bare remark": appended('<x-thread class="comments">Nice post!</x-thread>'),
+    "sidebar by role": appended(f'<div role="complementary"><p>{CHAT}</p></div>'),
+    "notice by role": appended('<div role="dialog">We value your privacy. Accept all?</div>'),
 }
 
 
@@ -123,6 +127,22 @@ def test_misleading_names_and_inline_clutter_leave_the_text_as_it_is(model, samp
     assert np.mean([a == b for a, b in zip(found, wanted)]) >= 0.99
 
 
+def shape(page: str) -> list[list]:
+    nodes = parse([page])
+    return [list(own) for own in (nodes.parent, nodes.end, nodes.depth, nodes.marks, nodes.text)]
+
+
+def test_a_standard_role_counts_as_its_tag():
+    by_role = '<div role="x Navigation">a</div><span role="dialog">b</span><div role="note">c</div>'
+    assert shape(by_role) == shape("<nav>a</nav><dialog>b</dialog><div>c</div>")
+
+
+def test_an_open_paragraph_ends_before_a_custom_element_with_blocks():
+    rest = "<x-box>c<p>d</p></x-box>e</div>"
+    assert shape(f'<div><p>a<i id="n">b{rest}') == shape(f'<div><p>a<i id="n">b</i></p>{rest}')
+    assert parse(["<p>a<x-term>b</x-term>c"]).depth.tolist() == [0, 1, 2, 2, 3, 2]
+
+
 def test_a_saved_extractor_decides_alike(spark, model, tmp_path):
     html_extraction.save(spark, model, str(tmp_path / "extractor.json"))
     loaded = html_extraction.load(spark, str(tmp_path / "extractor.json"))
