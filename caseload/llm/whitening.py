@@ -7,7 +7,7 @@ only its part of one pass. The submitting machine holds a few dozen vectors.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from caseload.llm.batches import matrix_of
 from caseload.llm.columns import finite_vector
-from caseload.llm.jacobi_davidson import largest_eigenpairs, rounding_error
+from caseload.llm.jacobi_davidson import Eigenpairs, largest_eigenpairs, rounding_error
 from caseload.sources import scratch
 
 _BLOCK_VALUES = 1 << 18
@@ -25,6 +25,8 @@ _BLOCK_VALUES = 1 << 18
 _TASK_VALUES = 1 << 20
 # The most partial sums that are fetched. More than that are first added up on the cluster.
 _MOST_PARTS = 64
+# A variance under this share of the largest that was solved with it has lost too many digits.
+_SHARP_SHARE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -115,6 +117,35 @@ def _unpacked(block: dict, width: int) -> np.ndarray:
     return matrix
 
 
+@dataclass(frozen=True)
+class _Covariance:
+    """That of the stored rows, less their parts along the orthonormal columns of `removed`."""
+
+    blocks: _Blocks
+    mean: np.ndarray
+    removed: np.ndarray
+
+    def trace(self) -> float:
+        return float(self._average(lambda rows: np.square(rows).sum())[0])
+
+    def times(self, columns: np.ndarray) -> np.ndarray:
+        return self._average(lambda rows: rows.T @ (rows @ columns)).reshape(columns.shape)
+
+    def without(self, axes: np.ndarray) -> "_Covariance":
+        return replace(self, removed=np.linalg.qr(np.hstack([self.removed, axes]))[0])
+
+    def _average(self, term: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        mean, removed = self.mean, self.removed
+
+        def of_centred(rows: np.ndarray) -> np.ndarray:
+            rows -= mean
+            if removed.size:
+                rows -= rows @ removed @ removed.T
+            return term(rows)
+
+        return self.blocks.total(of_centred) / self.blocks.count
+
+
 def fit(vectors: DataFrame, components: int = 8, vector: str = "vector") -> Whitening:
     """Fit the leading principal `components` of all vectors, to double precision.
 
@@ -124,7 +155,8 @@ def fit(vectors: DataFrame, components: int = 8, vector: str = "vector") -> Whit
 
     Directions without variance cannot be whitened, so there are fewer components if the vectors
     span fewer dimensions, and none for an empty table or equal vectors. Where variances tie, the
-    components are any orthonormal basis of their space.
+    components are any orthonormal basis of their space. A corrupt vector that is a billion times
+    as long as the others takes the first component, and leaves the further ones precise.
     """
     if components < 1:
         raise ValueError("whitening needs at least one component")
@@ -133,22 +165,34 @@ def fit(vectors: DataFrame, components: int = 8, vector: str = "vector") -> Whit
     if not width:
         return Whitening(count, np.zeros(0), 0.0, np.zeros(0), np.zeros((0, 0)), np.zeros(0))
     sums = blocks.total(lambda rows: np.ascontiguousarray(rows.T).sum(axis=1))
-    mean = sums / count
-    trace = blocks.total(lambda rows: np.square(rows - mean).sum())[0] / count
+    covariance = _Covariance(blocks, sums / count, np.zeros((width, 0)))
+    trace = covariance.trace()
+    values, axes, residuals = _leading_pairs(covariance, trace, min(components, width))
+    axes = axes * np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(len(values))])
+    return Whitening(count, sums, trace, values, axes, residuals)
 
-    def covariance_times(columns: np.ndarray) -> np.ndarray:
-        def term(rows: np.ndarray) -> np.ndarray:
-            rows -= mean
-            return rows.T @ (rows @ columns)
 
-        return blocks.total(term).reshape(columns.shape) / count
+def _leading_pairs(covariance: _Covariance, trace: float, wanted: int) -> Eigenpairs:
+    """Up to `wanted` eigenpairs, each precise on its own scale and not only on that of the first.
 
-    values, axes, residuals = largest_eigenpairs(covariance_times, width, components)
+    The solver's precision is relative to the largest variance, so pairs far below it are solved
+    again on rows that have lost the larger components. Ordinary embeddings need one solution.
+    """
+    width, values, residuals = covariance.blocks.width, np.zeros(0), np.zeros(0)
     # Even equal vectors seem to vary by as much as their mean was rounded.
-    noise = rounding_error(width, values[0]) + rounding_error(width, np.abs(mean).max()) ** 2
-    varies = values > noise
-    axes = axes * np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(len(values))])
-    return Whitening(count, sums, float(trace), values[varies], axes[:, varies], residuals[varies])
+    noise = rounding_error(width, np.abs(covariance.mean).max()) ** 2
+    while trace > noise:
+        pairs = largest_eigenpairs(covariance.times, width, wanted - len(values))
+        sharp = pairs.values > max(noise, _SHARP_SHARE * pairs.values[0])
+        values = np.append(values, pairs.values[sharp])
+        residuals = np.append(residuals, pairs.residuals[sharp])
+        covariance = covariance.without(pairs.vectors[:, sharp])
+        if len(values) == wanted or not sharp.any():
+            break
+        # A component that is off by its residual leaves this much of its variance behind.
+        noise += (rounding_error(width, pairs.values[0]) ** 2 / pairs.values[sharp]).sum()
+        trace = covariance.trace()
+    return Eigenpairs(values, covariance.removed, residuals)
 
 
 def whiten(vector: str, model: Whitening) -> Column:

@@ -79,6 +79,25 @@ def test_a_far_mean_and_many_tasks_cost_no_precision(spark, monkeypatch):
     assert whitening.identity_error(whitened.where("whitened[0] > 0"), 3) > 0.5
 
 
+@pytest.mark.parametrize("scales", [[1e9], [1e8, 1e4]])
+def test_extreme_vectors_leave_the_smaller_components_precise(spark, scales):
+    points = np.random.default_rng(4).normal(size=(150, 40))
+    points[: len(scales)] *= np.array(scales)[:, None]
+    model = whitening.fit(table(spark, VECTORS, list(enumerate(points.tolist()))))
+    whitened, spreads, _ = np.linalg.svd(points - points.mean(axis=0), full_matrices=False)
+    assert model.variances == pytest.approx(spreads[:8] ** 2 / 150, rel=1e-7)
+    assert np.abs(model.apply(points).T @ whitened[:, :8]) / 150**0.5 == pytest.approx(
+        np.eye(8), abs=1e-5
+    )
+
+
+def test_rounding_does_not_pass_for_further_components(spark):
+    random = np.random.default_rng(5)
+    points = random.normal(size=(100, 3)) * [1e6, 1e3, 1] @ random.normal(size=(3, 30))
+    model = whitening.fit(table(spark, VECTORS, list(enumerate(points.tolist()))))
+    assert np.cov(model.apply(points).T, bias=True) == pytest.approx(np.eye(3), abs=1e-8)
+
+
 def test_odd_vectors(spark):
     usable = [(1, [1.0, 2.0, 0.0]), (1, [1.0, 2.0, 0.0]), (None, [4.0]), (2, []), (3, [0.0, 7.0])]
     left_out = [(4, None), (5, [1.0, None]), (6, [math.nan] * 9), (7, [1.0, -math.inf])]
