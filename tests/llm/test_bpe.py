@@ -41,6 +41,17 @@ def test_any_texts_get_the_ids_of_the_library_and_come_back(texts):
     assert OWN.decode(ids).to_pylist() == texts
 
 
+def test_a_text_longer_than_a_slice_is_encoded_whole(spark):
+    part, end = " Rivers rise in spring, 日本 too.", " The end"
+    times = bpe._SLICE_BYTES // len(part) + 1
+    texts = ["before", part * times + end, "after"]
+    docs = table(spark, "doc_id long, text string", list(enumerate(texts))).coalesce(1)
+    found = bpe.encode(docs, OWN, decoded=True).toArrow().sort_by("doc_id")
+    long = library_ids(part) * times + library_ids(end)
+    assert found["ids"].to_pylist() == [library_ids("before"), long, library_ids("after")]
+    assert found["decoded"].to_pylist() == texts
+
+
 def test_long_runs_of_one_symbol_merge_from_the_left():
     texts = [symbol * n for symbol in "a.-0 \n" for n in (2, 3, 7, 64, 65, 5001)]
     assert OWN.encode(pa.array(texts)).to_pylist() == [library_ids(text) for text in texts]

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from caseload.llm import near_duplicates, queries
+from caseload.llm.batches import SLICE_BYTES
 from caseload.llm.near_duplicates import Similarity
 from caseload.llm.prefix_filter import rare_buckets
 from tests.brute_force import grouped, lowest_connected
@@ -36,6 +37,14 @@ def span(start: int, stop: int, prefix: str = "w") -> str:
     return " ".join(f"{prefix}{n}" for n in range(start, stop))
 
 
+def test_texts_longer_than_a_slice_are_compared_to_their_last_word(spark):
+    # The second has three quarters of the first one's shingles, and the third has one fewer.
+    texts = [span(0, 800_004), span(0, 600_004), span(200_001, 800_004)]
+    assert min(map(len, texts)) > SLICE_BYTES
+    found = near_duplicates.near_duplicates(table(spark, TEXTS, list(enumerate(texts))))
+    assert_rows(found, [(0, 800_000, 0, True), (1, 600_000, 0, False), (2, 599_999, 2, True)])
+
+
 def test_thresholds_chains_and_short_texts(spark):
     texts = [
         span(0, 104), span(0, 79),  # 75 of 100 shingles
