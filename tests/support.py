@@ -9,7 +9,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from caseload.operators.skew import HOT_ROWS_SETTING
-from caseload.sources import folder
 
 # Settings under which small data takes the paths of large data: keys are hot, and joins shuffle.
 AS_IF_LARGE = {HOT_ROWS_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -28,10 +27,9 @@ _SPARK_TYPES = {
 def duck(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the tables of a data folder as views."""
     connection = duckdb.connect()
-    for table in folder.TABLES:
-        path = Path(folder.path(data_dir, table))
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+        connection.execute(f"""CREATE VIEW "{path.stem}" AS FROM read_parquet('{files}')""")
     return connection
 
 
