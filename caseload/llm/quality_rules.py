@@ -9,17 +9,19 @@ Texts are read once and never shuffled. The documents are reduced to a count for
 votes, and every step of the estimation is one aggregate over those counts.
 """
 
+import json
 import logging
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload.llm.text_measures import measure
 from caseload.sources import scratch
+from caseload.sources.files import Location
 
 log = logging.getLogger(__name__)
 
@@ -92,6 +94,11 @@ class LabelModel:
         prior = F.lit(math.log(self.good_share / (1 - self.good_share)))
         return 1 / (1 + F.exp(-F.aggregate(weights, prior, lambda total, more: total + more)))
 
+    def require(self, rules: Sequence[Rule]) -> None:
+        """Raise unless there is an accuracy for each rule, without which no quality is defined."""
+        if len(rules) != len(self.on_good):
+            raise ValueError(f"the model weighs {len(self.on_good)} rules, not {len(rules)}")
+
     def distance(self, other: "LabelModel") -> float:
         own, others = ((m.good_share, *m.on_good, *m.on_bad) for m in (self, other))
         return max(abs(a - b) for a, b in zip(own, others))
@@ -172,8 +179,62 @@ def assess(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text") -
 def without_low_quality(
     docs: DataFrame, model: LabelModel, rules: Sequence[Rule] = RULES, text: str = "text"
 ) -> DataFrame:
-    """The rows whose quality is `THRESHOLD` or more, repeated ones included, with all columns."""
+    """The rows whose quality is `THRESHOLD` or more, repeated ones included, with all columns.
+
+    `rules` are those that the model was fitted to; another number of them is an error.
+    """
+    model.require(rules)
     measured = measure(docs, text, keep=[F.struct("*").alias("row")])
     # Behind a generator the filter stays where it is, and does not split each text once per rule.
     quality = F.explode_outer(F.array(model.quality(votes_of(rules)))).alias("quality")
     return measured.select("row", quality).where(F.col("quality") >= THRESHOLD).select("row.*")
+
+
+def rule_report(voted: DataFrame, model: LabelModel, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """What each `rule` does to the documents of `assess`, from one aggregate over their `votes`.
+
+    `approves`, `abstains` and `objects` count its votes. Of its objections, `alone` counts those
+    that no other rule shares, and `overruled` those to documents that are kept all the same: the
+    ones that it would cost if all rules had to pass. `on_good` and `on_bad` are its accuracies.
+
+    Repeated rows all count, an empty table gives zeros, and other columns are ignored.
+    """
+    model.require(rules)
+    votes = F.col("votes")
+    patterns = voted.groupBy("votes").agg(F.count("*").alias("documents")).select(
+        "*",
+        (model.quality(votes) >= THRESHOLD).alias("kept"),
+        F.size(F.filter(votes, lambda vote: vote == BAD)).alias("objections"),
+    )
+
+    def documents(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("documents"))), F.lit(0))
+
+    def line(place: int) -> Column:
+        objects = votes[place] == BAD
+        return F.struct(
+            F.lit(rules[place].name).alias("rule"),
+            documents(votes[place] == GOOD).alias("approves"),
+            documents(votes[place] == ABSTAIN).alias("abstains"),
+            documents(objects).alias("objects"),
+            documents(objects & (F.col("objections") == 1)).alias("alone"),
+            documents(objects & F.col("kept")).alias("overruled"),
+            F.lit(model.on_good[place]).alias("on_good"),
+            F.lit(model.on_bad[place]).alias("on_bad"),
+        )
+
+    lines = F.array(*map(line, range(len(rules))))
+    return patterns.agg(lines.alias("lines")).select(F.inline("lines"))
+
+
+def save(spark: SparkSession, model: LabelModel, path: str, rules: Sequence[Rule] = RULES) -> None:
+    """Write a model and its rules to a JSON file, so that later batches are judged alike."""
+    model.require(rules)
+    stored = {"model": asdict(model), "rules": [rule._asdict() for rule in rules]}
+    Location(spark, path).write_text("", json.dumps(stored, indent=1))
+
+
+def load(spark: SparkSession, path: str) -> tuple[LabelModel, list[Rule]]:
+    """The model and the rules that `save` wrote. Rules are SQL, so load only files you trust."""
+    stored = json.loads(Location(spark, path).read_text())
+    return LabelModel(**stored["model"]), [Rule(**rule) for rule in stored["rules"]]

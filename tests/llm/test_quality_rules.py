@@ -9,13 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from caseload.llm import quality_rules, queries
-from caseload.llm.quality_rules import BAD, GOOD, LabelModel
+from caseload.llm.quality_rules import ABSTAIN, BAD, GOOD, LabelModel, Rule
 from caseload.llm.text_measures import measure
 from tests.llm.corpus import prose, runs_python, table
 from tests.support import assert_rows, plan_of
 
 BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 TEXTS = "doc_id long, text string"
+TWO_RULES = [Rule("short", "n_words < 2", "n_words > 2"), Rule("digits", "n_digits > 0", "true")]
+# An objection of the first rule outweighs all else, and one of the second does not.
+TWO_WEIGHTS = LabelModel(0.8, on_good=[0.99, 0.6], on_bad=[0.9, 0.6])
 
 
 def brute_force(id_: int | None, text: str | None) -> tuple:
@@ -105,3 +108,26 @@ def test_the_query_counts_exactly_and_agrees_with_labels_that_it_never_saw(spark
     labels = queries.labels(spark, sample_dir).selectExpr("doc_id", "quality AS label")
     judged = verdicts.where("NOT base_failed").join(labels, "doc_id")
     assert judged.agg(F.expr("avg(int(int(kept) = label))")).first()[0] > 0.93
+
+
+def test_the_report_counts_what_each_rule_decides(spark):
+    cast = [[BAD, GOOD], [BAD, BAD], [ABSTAIN, BAD], [GOOD, BAD], [GOOD, BAD], [GOOD, GOOD]]
+    voted = table(spark, "votes array<int>, kept string", [(votes, "extra") for votes in cast])
+    report = quality_rules.rule_report(voted, TWO_WEIGHTS, TWO_RULES)
+    assert_rows(report, [("short", 3, 1, 2, 1, 0, 0.99, 0.9), ("digits", 2, 0, 4, 3, 3, 0.6, 0.6)])
+    assert not runs_python(report)
+    nothing = quality_rules.rule_report(voted.limit(0), TWO_WEIGHTS, TWO_RULES)
+    assert_rows(nothing.select("rule", "objects"), [("short", 0), ("digits", 0)])
+
+
+def test_a_stored_model_brings_its_rules(spark, tmp_path):
+    quality_rules.save(spark, TWO_WEIGHTS, str(tmp_path / "trust.json"), TWO_RULES)
+    loaded = quality_rules.load(spark, str(tmp_path / "trust.json"))
+    assert loaded == (TWO_WEIGHTS, TWO_RULES)
+    docs = table(spark, TEXTS, [(1, "one"), (2, "one 2 three"), (3, None)])
+    assert_rows(quality_rules.without_low_quality(docs, *loaded), [(2, "one 2 three")])
+
+
+def test_a_model_of_other_rules_is_refused_and_does_not_drop_everything(spark):
+    with pytest.raises(ValueError, match="weighs 2 rules, not 12"):
+        quality_rules.without_low_quality(table(spark, TEXTS, [(1, "one")]), TWO_WEIGHTS)
