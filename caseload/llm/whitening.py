@@ -6,19 +6,21 @@ vectors are packed into blocks and stored once, so a pass shuffles no row and a
 only its part of one pass. The submitting machine holds a few dozen vectors.
 """
 
+import json
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload.llm.batches import matrix_of
 from caseload.llm.columns import finite_vector
 from caseload.llm.jacobi_davidson import Eigenpairs, largest_eigenpairs, rounding_error
 from caseload.sources import scratch
+from caseload.sources.files import Location
 
 _BLOCK_VALUES = 1 << 18
 # A task gets at least this many numbers, or else starting it costs more than its share of a pass.
@@ -224,3 +226,21 @@ def identity_error(rows: DataFrame, components: int, whitened: str = "whitened")
         for i, j in combinations_with_replacement(range(components), 2)
     ]
     return (rows.agg(F.array_max(F.array(*gaps))).first()[0] or 0.0) if gaps else 0.0
+
+
+def save(spark: SparkSession, model: Whitening, path: str) -> None:
+    """Write a model to a JSON file, to the last bit.
+
+    Vectors are comparable only if one model whitened them, and a second fit may turn tied
+    components. So keep the model of an index, and whiten its queries and later rows with that.
+    """
+    Location(spark, path).write_text("", json.dumps(asdict(model), default=np.ndarray.tolist))
+
+
+def load(spark: SparkSession, path: str) -> Whitening:
+    """The model that `save` wrote."""
+    stored = json.loads(Location(spark, path).read_text())
+    arrays = {name: np.array(own, float) for name, own in stored.items() if isinstance(own, list)}
+    model = Whitening(**stored | arrays)
+    shape = len(model.sums), len(model.variances)
+    return replace(model, components=model.components.reshape(shape))

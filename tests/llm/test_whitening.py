@@ -1,6 +1,7 @@
 """Jacobi-Davidson and the whitening built on it, against dense eigendecompositions."""
 
 import math
+from dataclasses import astuple
 
 import numpy as np
 import pytest
@@ -129,3 +130,22 @@ def test_the_query_equals_a_dense_decomposition(spark, sample_dir):
     assert np.abs(column["whitened"] - expected).max() < 1e-10
     assert np.allclose(column["explained"], explained, rtol=1e-12)
     assert column["identity_error"].max() < 1e-12
+
+
+def test_a_stored_model_whitens_later_rows_as_it_did_the_first(spark, tmp_path):
+    points, path = np.random.default_rng(6).normal(size=(90, 5)) * [9, 5, 3, 2, 1], tmp_path / "m"
+    rows = table(spark, VECTORS, list(enumerate(points.tolist())))
+    model = whitening.fit(rows.where("vec_id < 60"), components=3)
+    whitening.save(spark, model, str(path))
+    loaded = whitening.load(spark, str(path))
+    assert all(map(np.array_equal, astuple(loaded), astuple(model)))
+    later = rows.where("vec_id >= 60").select("vec_id", whitening.whiten("vector", loaded))
+    assert np.allclose([white for _, white in sorted(later.collect())], model.apply(points[60:]))
+
+
+@pytest.mark.parametrize("vectors", [[], [[0.1, 0.7]] * 2])
+def test_a_model_without_components_can_be_stored(spark, tmp_path, vectors):
+    model = whitening.fit(table(spark, VECTORS, list(enumerate(vectors))))
+    whitening.save(spark, model, str(tmp_path / "model.json"))
+    loaded = whitening.load(spark, str(tmp_path / "model.json"))
+    assert all(map(np.array_equal, astuple(loaded), astuple(model)))
