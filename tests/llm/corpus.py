@@ -1,7 +1,9 @@
 """Making up documents for the tests."""
 
+import math
 import random
 import re
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +34,17 @@ def prose(chance: random.Random, words: int, syllables: list[str] = SYLLABLES) -
     return "".join(parts).rstrip()
 
 
+def write_odd_embeddings(spark: SparkSession, data_dir: Path) -> None:
+    """Embeddings of so few values that scores tie, among them null labels and unusable vectors."""
+    chance, values = random.Random(4), [-0.3, -0.001, 0.0, 0.25, 0.5]
+    vectors = {id_: chance.choices(values, k=4) for id_ in range(-200, 800)}
+    vectors |= {100: None, 200: [0.5, None, 0.5, 0.5], 300: [0.0] * 4}
+    vectors |= {1: [math.nan] * 4, 2: [0.5, 0.5, math.inf, 0.5]}
+    rows = [(id_, own, chance.choice([0, 0, 0, 1, 9, None])) for id_, own in vectors.items()]
+    embedded = table(spark, "vec_id long, embedding array<float>, label int", rows)
+    embedded.write.parquet(str(data_dir / "embeddings.parquet"))
+
+
 def words_of(text: str | None) -> list[str]:
     """Words between ASCII white space, with A to Z in lower case."""
     lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
