@@ -8,17 +8,21 @@ the labels, and nothing else enters a score.
 The network is fitted on a bounded sample of labelled documents. Scoring shuffles nothing.
 """
 
+import json
 import logging
+from dataclasses import asdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload.llm.batches import slices
 from caseload.llm.columns import text_or_empty
 from caseload.llm.toxicity_network import ToxicityModel, fit
+from caseload.llm.word_encoder import Vocabulary
 from caseload.sources import scratch
+from caseload.sources.files import Location
 
 log = logging.getLogger(__name__)
 
@@ -102,3 +106,25 @@ def score(text: str, model: ToxicityModel) -> Column:
 def without_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """The rows that score under `THRESHOLD`, repeated ones included, with all their columns."""
     return docs.where(score(text, model) < THRESHOLD)
+
+
+def save(spark: SparkSession, model: ToxicityModel, path: str) -> None:
+    """Write a model to a JSON file, so that later jobs give the same scores without any label."""
+
+    def typed(array: np.ndarray) -> dict:
+        return {"dtype": array.dtype.name, "shape": array.shape, "values": array.ravel().tolist()}
+
+    Location(spark, path).write_text("", json.dumps(asdict(model), default=typed))
+
+
+def load(spark: SparkSession, path: str) -> ToxicityModel:
+    """The model that `save` wrote."""
+
+    def revived(own: dict) -> dict | np.ndarray:
+        if "dtype" not in own:
+            return own
+        return np.array(own["values"], own["dtype"]).reshape(own["shape"])
+
+    stored = json.loads(Location(spark, path).read_text(), object_hook=revived)
+    vocabulary = stored["vocabulary"] and Vocabulary(**stored["vocabulary"])
+    return ToxicityModel(stored["base_rate"], vocabulary, stored["weights"])

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caseload.llm import gru, queries, toxicity
-from caseload.llm.toxicity_network import STRIDE, WINDOW
+from caseload.llm.toxicity_network import STRIDE, WINDOW, ToxicityModel
 from caseload.llm.word_encoder import GRAM_LENGTHS, Bags, Vocabulary
 from tests.llm.corpus import prose, table
 
@@ -166,3 +166,11 @@ def test_the_query_is_accurate_on_held_out_labels(spark, large_dir, monkeypatch)
     assert found(misspelt)[toxic].mean() > 0.85 and found(misspelt)[~toxic].mean() < 0.05
     assert found(misspelt, "grams")[toxic].mean() < 0.05
     assert not found(texts, "words", "grams").any()
+
+
+def test_a_stored_model_gives_the_same_scores(spark, model, tmp_path):
+    texts = pa.array(["", *(text for _, text, _ in examples(40, seed=9))])
+    for saved in (model, ToxicityModel(base_rate=0.25)):
+        toxicity.save(spark, saved, str(tmp_path / "model.json"))
+        loaded = toxicity.load(spark, str(tmp_path / "model.json"))
+        assert np.array_equal(loaded.scores(texts), saved.scores(texts))
