@@ -28,7 +28,8 @@ def link_to_first(mentions: DataFrame, keys: Sequence[str]) -> DataFrame:
         .agg(F.min("src_seq").alias("first_seq"), F.max("src_seq").alias("last_seq"))
         .where("first_seq < last_seq")
     )
-    linked = skew.join(mentions, shared, keys, "inner", spread_by=["src_seq"])
+    # Spark would broadcast either side by the size of the compressed files that it comes from.
+    linked = skew.join(mentions, shared.hint("merge"), keys, "inner", spread_by=["src_seq"])
     return linked.where("src_seq > first_seq").select("src_seq", "first_seq")
 
 
@@ -46,15 +47,15 @@ def link_duplicate_cases(export: DataFrame) -> DataFrame:
     components = connected_components(links.toDF("a", "b")).withColumnRenamed("vertex", "src_seq")
 
     members = scratch.materialize(
-        records.select("src_seq", "nu_notific").join(components, "src_seq"), "members"
+        records.select("src_seq", "nu_notific").join(components.hint("merge"), "src_seq"), "members"
     )
     clusters = members.groupBy("component").agg(
         F.min("src_seq").alias("cluster_id"),
         F.count("*").alias("cluster_size"),
         F.count_distinct("nu_notific").alias("numbers"),
-    )
+    ).hint("merge")
     linked = skew.join(members.drop("nu_notific"), clusters, ["component"], "inner", ["src_seq"])
-    return records.join(linked, "src_seq", "left").selectExpr(
+    return records.join(linked.hint("merge"), "src_seq", "left").selectExpr(
         "src_seq",
         "coalesce(cluster_id, src_seq) AS cluster_id",
         "coalesce(cluster_size, 1) AS cluster_size",

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from caseload.dictionary import IDENTIFIERS, SYMPTOMS
 from caseload.functions import parsing, text
 from caseload.functions.sqltext import literal
-from caseload.operators import skew
+from caseload.operators import sieve, skew
 from caseload.plans.linkage.identifiers import link_duplicate_cases, usable_identifiers
 from caseload.sources import scratch
 
@@ -94,13 +94,28 @@ def _match_key(left_out: str) -> str:
     return f"concat({', chr(31), '.join(parts)})"
 
 
+def _joined(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str = "src_seq",
+    hot: skew.HotKeys | None = None,
+) -> DataFrame:
+    """An inner join of which neither side is broadcast, as both grow with the export.
+
+    Spark would go by the size of their compressed files, and does not see that a row of those turns
+    into seven keys or hundreds of blocks.
+    """
+    return skew.join(rows, lookup.hint("merge"), keys, "inner", [spread_by], hot)
+
+
 def _shared(rows: DataFrame, keys: Sequence[str], first: str, *figures: Column) -> DataFrame:
     """The rows that are not alone under their keys, with the lowest `src_seq` there as `first`."""
     groups = rows.groupBy(*keys).agg(
         F.min("src_seq").alias(first), F.max("src_seq").alias("last_seq"), *figures
     )
     shared = groups.where(f"{first} < last_seq").drop("last_seq")
-    return skew.join(rows, shared, keys, "inner", ["src_seq"])
+    return _joined(rows, shared, keys)
 
 
 def _members(profiles: DataFrame) -> DataFrame:
@@ -114,8 +129,10 @@ def _members(profiles: DataFrame) -> DataFrame:
         for name, value in values.items()
     )
     mentions = profiles.selectExpr("src_seq", f"inline(array({keyed}))")
+    # Most keys belong to one record, which their hashes tell without a shuffle of the long keys.
+    mentions, _ = sieve.repeated(mentions.where("match_key IS NOT NULL"), ["match_key"])
     blank = F.expr("min(if(value = '', src_seq, NULL)) AS blank_seq")
-    members = _shared(mentions.where("match_key IS NOT NULL"), ["match_key"], "group_seq", blank)
+    members = _shared(scratch.materialize(mentions, "mentions"), ["match_key"], "group_seq", blank)
     return members.drop("match_key")
 
 
@@ -141,7 +158,7 @@ def _links(profiles: DataFrame) -> DataFrame:
     members = scratch.materialize(_members(profiles), "members")
     near = scratch.materialize(_near_values(members), "near")
     earliest = near.groupBy(*_VALUE).agg(F.min("first_seq").alias("first_seq"))
-    to_earliest = skew.join(members, earliest, _VALUE, "inner", ["src_seq"])
+    to_earliest = _joined(members, earliest, _VALUE)
     bridges = near.selectExpr("greatest(src_seq, first_seq)", "least(src_seq, first_seq)")
     links = to_earliest.select("src_seq", "first_seq").union(bridges)
     return links.where("src_seq > first_seq").distinct()
@@ -157,15 +174,15 @@ def link_cases_without_ids(export: DataFrame) -> DataFrame:
     `differs_in` names the one trait on which the two disagree, and is null if they agree on all
     six. `already_linked` says that a chain of identifiers through other records joins them anyway.
     """
-    clusters = link_duplicate_cases(export).select("src_seq", "cluster_id")
+    clusters = link_duplicate_cases(export).select("src_seq", "cluster_id").hint("merge")
     profiles = scratch.materialize(_profiles(export).join(clusters, "src_seq"), "profiles")
     links = scratch.materialize(_links(profiles), "links")
 
     earlier = profiles.select(F.col("src_seq").alias("first_seq"), F.struct("*").alias("earlier"))
-    pairs = skew.join(links, earlier, ["first_seq"], "inner", ["src_seq"])
+    pairs = _joined(links, earlier, ["first_seq"])
     # A late record with a blank is paired with every value before it, so this side can be hot too.
     hot = skew.hot_keys(links, ["src_seq"])
-    pairs = skew.join(pairs, profiles, ["src_seq"], "inner", ["first_seq"], hot)
+    pairs = _joined(pairs, profiles, ["src_seq"], "first_seq", hot)
     shares_identifier = " OR ".join(f"{name} = earlier.{name}" for name in IDENTIFIERS)
     differences = ", ".join(f"if({t} <=> earlier.{t}, NULL, {literal(t)})" for t in TRAITS)
     return pairs.where(f"({shares_identifier}) IS NOT TRUE").selectExpr(

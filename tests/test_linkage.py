@@ -14,10 +14,10 @@ from caseload.plans.linkage import episodes, identifiers, similarity
 from caseload.plans.loading import cleaning
 from caseload.plans.quality import outliers
 from caseload.plans.reports import geography
-from caseload.sources import folder
+from caseload.sources import folder, scratch
 from tests import brute_force
 from tests.made_up import frame
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 
 def expected_clusters(export) -> list[tuple]:
@@ -363,3 +363,18 @@ def test_a_unit_that_the_register_lacks_is_ranked(spark, sample_dir):
     assert sum(row.records for row in ranked) == export.count()
     (found,) = (row for row in ranked if row.co_uni == "ghost")
     assert not found.registered and found.records == export.where(ghost).count()
+
+
+def test_no_table_of_records_keys_or_blocks_is_broadcast(spark, tiny_dir, monkeypatch):
+    plans, materialize = {}, scratch.materialize
+
+    def noting(rows, label, *others, **named):
+        plans[label] = plan_of(rows)
+        return materialize(rows, label, *others, **named)
+
+    monkeypatch.setattr(scratch, "materialize", noting)
+    export = folder.export(spark, tiny_dir)
+    plans["pairs"] = plan_of(similarity.link_cases_without_ids(export))
+    plans["first"] = plan_of(identifiers.link_to_first(export, ["nu_notific"]))
+    for step in ("first", "profiles", "members", "values", "near", "links", "pairs"):
+        assert "SortMergeJoin" in plans[step] and "BroadcastExchange" not in plans[step], step
