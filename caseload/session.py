@@ -1,9 +1,13 @@
 """A Spark session with the settings that suit wide, skewed case tables."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# A table with few divisions, such as years or verdicts, is then written without a sort.
+DIVIDED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -17,8 +21,7 @@ SETTINGS = {
     # Halves the shuffle of whole records, which is what bounds a large load, for a tenth more CPU.
     "spark.io.compression.codec": "zstd",
     "spark.sql.parquet.compression.codec": "zstd",
-    # A table with few divisions, such as years or verdicts, is then written without a sort.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    **DIVIDED_WRITES,
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -33,3 +36,16 @@ def build_session(
     """Start or reuse a session. Without `master`, the one given to `spark-submit` applies."""
     builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those of the settings that the session leaves open."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

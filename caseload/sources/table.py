@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from caseload.errors import TableNotFoundError, UnsafeTargetError
 from caseload.functions.sqltext import literal
 from caseload.operators.columns import select_columns
+from caseload.session import DIVIDED_WRITES, defaults
 from caseload.sources import scratch
 from caseload.sources.files import Location
 
@@ -143,7 +144,8 @@ class Table:
     def _swap_partitions(self, rows: DataFrame, folders: list[str], division: Division) -> None:
         before = {folder: self.location.last_name(f"{folder}/part-*") for folder in folders}
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.location.uri, partitionBy=division.column)
+        with defaults(rows.sparkSession, DIVIDED_WRITES):
+            writer.parquet(self.location.uri, partitionBy=division.column)
         empty = [f for f, file in before.items() if file and self.location.has(f"{f}/{file}")]
         # A table without rows needs one file too, from which readers take its schema.
         for folder in empty if self.exists() else folders[:1]:
@@ -164,7 +166,8 @@ class Table:
             rows.limit(0).write.saveAsTable(name, "parquet", partitionBy=_WHOLE, **options)
             where = f"PARTITION ({_WHOLE} = 1) LOCATION {literal(self.location.uri)}"
             rows.sparkSession.sql(f"ALTER TABLE {name} ADD {where}")
-            rows.write.insertInto(name, overwrite=True)
+            with defaults(rows.sparkSession, DIVIDED_WRITES):
+                rows.write.insertInto(name, overwrite=True)
         finally:
             rows.sparkSession.sql(f"DROP TABLE IF EXISTS {name}")
             staging.discard_own()
@@ -203,7 +206,8 @@ class Table:
 
     def _write(self, rows: DataFrame, division: Division | None) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(self.location.uri, partitionBy=division and division.column)
+        with defaults(rows.sparkSession, DIVIDED_WRITES):
+            writer.parquet(self.location.uri, partitionBy=division and division.column)
         if division:
             self._record(division)
 

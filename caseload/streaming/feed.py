@@ -1,6 +1,6 @@
 """Starting a stream over a folder of files, and keeping tables current with its batches."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from caseload.operators.columns import lowercase_columns
 from caseload.plans.loading import messages
+from caseload.session import defaults
 from caseload.sources import scratch
 from caseload.sources.files import refuse_overlap
 from caseload.sources.parquet import stream_files
@@ -51,7 +52,8 @@ class Feed:
         refuse_overlap(self.spark, target, self.path)
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", f"{target}/_checkpoint")
-        with _defaults(self.spark, _STATE_SETTINGS):
+        # A starting query copies the session's settings.
+        with defaults(self.spark, _STATE_SETTINGS):
             return writer.start()
 
     def keep_current(
@@ -82,19 +84,6 @@ class Feed:
         return self.start(writer.foreachBatch(apply_batch), target)
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, until a starting query has copied them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def latest_of_each_case(rows: DataFrame) -> DataFrame:
     """Each case's latest message. A stream keeps it as state, and gives a batch's cases."""
     latest = F.max_by(F.struct("*"), F.struct(*messages.ORDER)).alias("latest")

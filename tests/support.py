@@ -2,11 +2,13 @@
 
 import math
 import shutil
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from caseload.operators.skew import HOT_ROWS_SETTING
 
@@ -69,6 +71,21 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, holds the operator tree of each job that the block ran."""
+    store, label, plans = spark._jsparkSession.sharedState().statusStore(), uuid.uuid4().hex, []
+    spark.sparkContext.setJobDescription(label)
+    try:
+        yield plans
+    finally:
+        spark.sparkContext.setJobDescription(None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = store.executionsList()
+    own = (run for run in map(runs.apply, range(runs.size())) if run.description() == label)
+    plans.extend(run.physicalPlanDescription().partition("\n\n")[0] for run in own)
+
+
 def lose_a_partition(table: Path) -> None:
     """Leave a test's table as a writer does that is killed while it swaps a partition."""
     shutil.rmtree(min(table.glob("*=*")))

@@ -16,7 +16,7 @@ from caseload.sources.files import Location, refuse_overlap
 from caseload.sources.parquet import read_table
 from caseload.sources.table import Table
 from tests.made_up import frame
-from tests.support import assert_rows, lose_a_partition
+from tests.support import assert_rows, executed_plans, lose_a_partition
 
 
 @pytest.fixture
@@ -199,3 +199,16 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", applicationId="other", getCheckpointDir=lambda: None)
     with pytest.raises(CaseloadError, match=scratch.CHECKPOINT_SETTING):
         scratch.new_path(SimpleNamespace(sparkContext=context, conf={}), "rows")
+
+
+def test_few_divisions_are_written_without_a_sort_in_any_session(spark, table, configure):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    configure(setting, 4)
+    spark.conf.unset(setting)
+    rows = spark.range(30).withColumn("part", F.col("id") % 3)
+    with executed_plans(spark) as plans:
+        table.replace(rows, partition_by="part")
+        table.replace(rows, partition_by="part")
+        table.replace(rows.union(rows))
+    assert len(plans) >= 3 and not any("Sort" in plan for plan in plans)
+    assert table.read().count() == 60 and spark.conf.get(setting, None) is None
