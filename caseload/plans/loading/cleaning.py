@@ -14,7 +14,7 @@ from pyspark.sql.types import StructField
 
 from caseload.functions.sqltext import quote
 from caseload.layout import NOTIFICATIONS, Layout
-from caseload.operators import convert, profile
+from caseload.operators import convert, profile, sieve
 from caseload.operators.columns import (
     lowercase_columns,
     mark_categorical,
@@ -72,8 +72,19 @@ def precedence(df: DataFrame, layout: Layout = NOTIFICATIONS) -> Column:
 
 
 def first_records(df: DataFrame, layout: Layout = NOTIFICATIONS) -> DataFrame:
-    """The record that counts for each key, taken as written."""
-    return dedup_by_key(df, [layout.key], [precedence(df, layout)])
+    """The record that counts for each key, taken as written. Runs a job on keys and places.
+
+    The others are dropped by their places as the export is read. Where that cannot be done, only
+    the records whose key may be repeated are sorted and shuffled.
+    """
+    keys, place = [layout.key], quote(layout.sequence)
+    require_columns(df, keys, "deduplication")
+    if layout.sequence in df.columns:
+        lowest = df.groupBy(quote(layout.key)).agg(F.min(place).alias(layout.sequence))
+        if (firsts := sieve.at_places(df, layout.sequence, lowest)) is not None:
+            return firsts
+    repeated, single = sieve.repeated(df, keys)
+    return single.union(dedup_by_key(repeated, keys, [precedence(df, layout)]))
 
 
 def admitted_records(typed: DataFrame, layout: Layout = NOTIFICATIONS) -> DataFrame:
@@ -82,7 +93,7 @@ def admitted_records(typed: DataFrame, layout: Layout = NOTIFICATIONS) -> DataFr
 
 
 def clean_records(typed: DataFrame, layout: Layout = NOTIFICATIONS) -> DataFrame:
-    """Drop repeats, normalise plain text and keep the admitted cases, in one shuffle."""
+    """Drop repeats, normalise plain text and keep the admitted cases."""
     return admitted_records(first_records(typed, layout), layout)
 
 

@@ -97,8 +97,10 @@ def test_reports_come_in_the_order_of_their_buckets(spark, sample_dir):
 
 def test_cleaning_shuffles_once_and_reduces_repeats_first(spark, tiny_dir):
     plan = plan_of(cleaning.prepare_table(folder.export(spark, tiny_dir)).rows)
-    above, below = plan.split("Exchange hashpartitioning")
-    assert "WindowGroupLimit" in below and "Partial" in below and "Exchange" not in above
+    records, repeats = plan.split("BroadcastExchange")
+    assert "FileScan" in records and "Exchange" not in records and "Sort" not in plan
+    above, by_place, by_key = repeats.split("Exchange hashpartitioning")
+    assert "partial_bit_or" in by_place and "partial_min" in by_key and "Exchange" not in above
 
 
 def test_the_city_report_reads_six_columns_and_filters_in_the_scan(spark, tiny_dir, configure):
