@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from caseload.functions.sqltext import quote
 from caseload.layout import NOTIFICATIONS, Layout
+from caseload.operators import sieve
 from caseload.operators.columns import require_columns
 from caseload.operators.convert import normalize_strings
 from caseload.operators.rows import dedup_by_key, filter_flag, union_all
@@ -40,9 +41,16 @@ def typed_records(keyed: DataFrame, layout: Layout = NOTIFICATIONS) -> DataFrame
     return normalize_strings(convert_types(keyed, layout), exclude=[RAW_KEY])
 
 
-def merge_first_records(table: Table, firsts: DataFrame, layout: Layout = NOTIFICATIONS) -> None:
-    """Let typed records replace the rows of their keys, or remove them if not admitted."""
-    buckets.upsert(table, firsts.select(RAW_KEY), filter_flag(firsts, layout.admitted))
+def merge_first_records(
+    table: Table, firsts: DataFrame, layout: Layout = NOTIFICATIONS, keys: DataFrame | None = None
+) -> None:
+    """Let typed records replace the rows of their keys, or remove them if not admitted.
+
+    Their `keys` are read several times, and so are stored first unless they are given.
+    """
+    with scratch.scope(table.spark):
+        keys = scratch.materialize(firsts.select(RAW_KEY), "keys") if keys is None else keys
+        buckets.upsert(table, keys, filter_flag(firsts, layout.admitted))
 
 
 def finished_deliveries(table: Table) -> list[int]:
@@ -67,8 +75,7 @@ def load_deliveries(
         records = typed_records(first_records(raw, layout), layout)
         buckets.prepare(table, records, RAW_KEY)
         _received(table, number).replace(records)
-        with scratch.scope(table.spark):
-            merge_first_records(table, _new_firsts(table, number, done, layout), layout)
+        merge_first_records(table, _new_firsts(table, number, done, layout), layout)
         table.companion(_DELIVERIES).location.write_text(f"{number}{_DONE}", "")
         done.append(number)
         log.info("Merged delivery %d into %s", number, table.location)
@@ -87,9 +94,9 @@ def _new_firsts(table: Table, number: int, done: list[int], layout: Layout) -> D
         return own
     if table.lost():
         everything = union_all([*earlier, own], fill_missing=True)
-        firsts = dedup_by_key(everything, [RAW_KEY], [place, "delivery"])
-    else:
-        rivals = union_all(rows.select(RAW_KEY, place) for rows in earlier)
-        rivals = rivals.join(own.select(RAW_KEY), RAW_KEY, "semi").toDF("_key", "_place")
-        firsts = own.join(rivals, F.expr(f"_key = {RAW_KEY} AND _place <= {place}"), "anti")
-    return scratch.materialize(firsts, "firsts")
+        repeated, single = sieve.repeated(everything, [RAW_KEY])
+        return single.union(dedup_by_key(repeated, [RAW_KEY], [place, "delivery"]))
+    rivals = union_all(rows.select(RAW_KEY, place) for rows in earlier)
+    contested, new = sieve.shared(own, [RAW_KEY], rivals)
+    beaten = F.expr(f"_key = {RAW_KEY} AND _place <= {place}")
+    return new.union(contested.join(rivals.toDF("_key", "_place").hint("merge"), beaten, "anti"))

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from caseload.errors import UnsafeTargetError
 from caseload.functions.sqltext import quote
-from caseload.operators import skew
+from caseload.operators import sieve, skew
 from caseload.operators.columns import conform
+from caseload.session import defaults
 from caseload.sources.table import INTERNAL, Division, Table
 
 BUCKET = f"{INTERNAL}bucket"
@@ -23,10 +24,12 @@ BUCKETS_SETTING = "spark.caseload.buckets"
 
 _BUCKET_BYTES = 256 << 20
 _FEWEST_BUCKETS, _MOST_BUCKETS = 8, 1 << 16
-# Keys are broadcast up to this size, each with its overhead. More are joined by a shuffle.
+# Keys are broadcast up to this size, each with its overhead. More go through a sieve.
 _MOST_BROADCAST_BYTES, _KEY_OVERHEAD = 64 << 20, 48
 # Each batch adds a file to a bucket. When it has this many, the small ones are gathered.
 _CROWDED_FILES, _SMALL_FILE_BYTES = 12, 32 << 20
+# A task that read the files of many buckets would have to sort their rows to write them again.
+_FEW_FILES_A_TASK = {"spark.sql.files.openCostInBytes": "48m"}
 
 
 def _with_bucket(rows: DataFrame, key: str, buckets: int) -> DataFrame:
@@ -103,7 +106,8 @@ class Batch:
         elif not self._table.exists():
             self._table.replace_partitions(added.hint("rebalance", BUCKET), [0])
         elif self.touched:
-            self._table.replace_partitions(self._rewritten(stored, added), self.touched)
+            with defaults(stored.sparkSession, _FEW_FILES_A_TASK):
+                self._table.replace_partitions(self._rewritten(stored, added), self.touched)
 
     def _rewritten(self, stored: DataFrame, added: DataFrame) -> DataFrame:
         stored, added = self._in_touched(stored), conform(added, stored.schema)
@@ -112,9 +116,11 @@ class Batch:
             small = among(crowded) & (F.col("_metadata.file_size") < _SMALL_FILE_BYTES)
             added = added.unionByName(self._join(stored.where(small), "anti"))
             stored = stored.where(~small)
-        kept = self._join(stored, "anti")
         if self._bytes > _MOST_BROADCAST_BYTES:
-            return kept.unionByName(added).hint("rebalance", BUCKET)
+            doubtful, kept = sieve.shared(stored, [self._key], self._keys)
+            added = added.unionByName(self._join(doubtful, "anti"))
+        else:
+            kept = self._join(stored, "anti")
         return kept.unionByName(added.hint("rebalance", BUCKET))
 
     def _placed(self, rows: DataFrame) -> DataFrame:
@@ -127,7 +133,8 @@ class Batch:
         if self._bytes <= _MOST_BROADCAST_BYTES:
             joined = stored.join(F.broadcast(self._keys), self._key, how)
         else:
-            joined = skew.join(stored, self._keys, [self._key], how, [*map(quote, stored.columns)])
+            keys = self._keys.hint("merge")
+            joined = skew.join(stored, keys, [self._key], how, [*map(quote, stored.columns)])
         return joined.select(*map(quote, stored.columns))
 
 

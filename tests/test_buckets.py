@@ -74,3 +74,13 @@ def test_a_table_of_another_kind_is_refused(spark, table):
         with pytest.raises(UnsafeTargetError):
             buckets.replace_figures(table, rows)
         assert_rows(table.read(), [("a", 1)])
+
+
+def test_a_batch_too_large_to_broadcast_leaves_other_rows_unshuffled(spark, table, monkeypatch):
+    monkeypatch.setattr(buckets, "_MOST_BROADCAST_BYTES", 0)
+    buckets.store(table, spark.range(999).selectExpr("string(id) AS key", "1 AS value"), "key")
+    plans = []
+    monkeypatch.setattr(table, "replace_partitions", lambda rows, _: plans.append(plan_of(rows)))
+    upsert(table, {str(n): 2 for n in range(100)})
+    above_scan = plans[0].partition("FileScan parquet")[0]
+    assert "Exchange" not in above_scan and "Sort" not in above_scan
