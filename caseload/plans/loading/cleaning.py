@@ -137,7 +137,7 @@ def prepare_table(export: DataFrame, layout: Layout = NOTIFICATIONS) -> Prepared
     """Convert, clean and prune a raw export. Runs the job that decides which columns stay.
 
     Nothing is cached in between: reading the kept columns again costs less than holding every
-    column of every row. They are converted before the shuffle, which makes it a fifth smaller.
+    column of every row.
     """
     raw = checked_export(export, layout)
     nulls = cleaned_null_profile(raw, layout)
@@ -149,19 +149,5 @@ def prepare_table(export: DataFrame, layout: Layout = NOTIFICATIONS) -> Prepared
         # Audits and models name a stored row by this column, for which its hash serves too.
         raw = raw.withColumn(layout.sequence, precedence(raw, layout))
         kept.insert(0, layout.sequence)
-    cleaned = clean_records(_convert_admitted(raw, layout), layout)
+    cleaned = clean_records(convert_types(raw, layout), layout)
     return Prepared(select_columns(cleaned, kept), decisions, dropped)
-
-
-def _convert_admitted(raw: DataFrame, layout: Layout) -> DataFrame:
-    """`convert_types`, but a record that is not admitted keeps only its key and its place.
-
-    Such a record is there to block later ones of its key, and is then dropped.
-    """
-    values = {c.name: conversion_sql(c, layout) or quote(c.name) for c in raw.schema}
-    slim = {
-        name: sql if name in (layout.key, layout.sequence) else f"if(_admitted, {sql}, NULL)"
-        for name, sql in values.items()
-    }
-    marked = raw.withColumn("_admitted", F.expr(values[layout.admitted]))
-    return mark_layout_categoricals(rewrite(marked, slim).drop("_admitted"), layout)

@@ -20,7 +20,7 @@ from caseload.sources.parquet import read_export
 from caseload.sources.table import Table
 from caseload.twins import expand
 from tests import made_up
-from tests.support import assert_rows, duck, lose_a_partition
+from tests.support import assert_rows, duck, executed_plans, lose_a_partition
 
 FIELDS = (
     "nu_notific",
@@ -356,3 +356,12 @@ def test_only_touched_months_are_rewritten(spark, tmp_path):
     )
     assert len(before & set(table.read().inputFiles())) == 2
     assert spark.read.parquet(str(tmp_path)).count() == 4
+
+
+def test_a_load_over_a_table_sorts_no_record(spark, source, tmp_path):
+    spark.range(3).write.parquet(target := str(tmp_path / "cases"))
+    with executed_plans(spark) as plans:
+        full.load_cases(spark, source, target)
+    writes = [plan for plan in plans if "InsertInto" in plan]
+    assert writes and not any("Sort" in plan or "Window" in plan for plan in writes)
+    assert places(Table(spark, target)) == LOADED
