@@ -7,9 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from caseload.functions import text
 from caseload.functions.sqltext import quote
 from caseload.layout import NOTIFICATIONS, Layout
+from caseload.operators import sieve
+from caseload.operators.rows import dedup_by_key
 from caseload.plans.loading import deliveries, messages
 from caseload.plans.loading.messages import KEY
-from caseload.sources import buckets
+from caseload.sources import buckets, scratch
 from caseload.sources.table import Table
 from caseload.streaming.feed import Feed, latest_of_each_case, once_each
 
@@ -17,20 +19,38 @@ from caseload.streaming.feed import Feed, latest_of_each_case, once_each
 def load_cases(feed: Feed, target: str, layout: Layout = NOTIFICATIONS) -> StreamingQuery:
     """The load as a stream: after each batch, the table is that of one load of all files so far.
 
-    Spark's state holds the first record of every key, so that one that is not admitted blocks later
-    ones whenever they arrive. No column is dropped.
+    A narrow table beside it holds the lowest place of every key, so that a first record that is not
+    admitted blocks later ones whenever they arrive. It is written after the cases, and no record is
+    beaten by its own place, so a batch may be replayed wherever it stopped. No column is dropped.
     """
     table = Table(feed.spark, target)
-
-    def firsts(raw: DataFrame) -> DataFrame:
-        first = F.min_by(F.struct("*"), quote(layout.sequence)).alias("first")
-        keys = deliveries.keyed_records(raw, layout).groupBy(deliveries.RAW_KEY)
-        return deliveries.typed_records(keys.agg(first).select("first.*"), layout)
-
-    def apply(records: DataFrame) -> None:
-        deliveries.merge_first_records(table, records, layout)
-
-    return feed.keep_current(firsts, apply, target, [table])
+    lowest = table.companion("places")
+    key, place = deliveries.RAW_KEY, quote(layout.sequence)
+
+    def unbeaten(records: DataFrame, known: DataFrame) -> DataFrame:
+        firsts = dedup_by_key(records, [key], [F.asc_nulls_last(place)])
+        beaten = F.expr(f"_key = {key} AND coalesce(_place < {place}, _place IS NOT NULL)")
+        return firsts.join(known.toDF("_key", "_place").hint("merge"), beaten, "anti")
+
+    def checked(raw: DataFrame) -> DataFrame:
+        return deliveries.keyed_records(raw, layout).drop(key)
+
+    def apply(raw: DataFrame) -> None:
+        records = deliveries.keyed_records(raw, layout)
+        arrived = scratch.materialize(records.select(key, place), "arrived")
+        buckets.prepare(lowest, arrived, key)
+        known = scratch.materialize(buckets.Batch(lowest, arrived.select(key)).stored(), "known")
+        places = scratch.materialize(unbeaten(arrived, known), "places")
+
+        firsts = sieve.at_places(records, layout.sequence, places, among=arrived)
+        if firsts is None:
+            contested, new = sieve.repeated(records, [key], among=arrived.union(known))
+            firsts = new.union(unbeaten(contested, known))
+        typed = deliveries.typed_records(firsts, layout)
+        deliveries.merge_first_records(table, typed, layout, places.select(key))
+        buckets.upsert(lowest, places.select(key), places)
+
+    return feed.keep_current(checked, apply, target, [table, lowest], stateful=False)
 
 
 def current_cases(feed: Feed, target: str) -> StreamingQuery:

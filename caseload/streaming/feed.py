@@ -1,7 +1,7 @@
 """Starting a stream over a folder of files, and keeping tables current with its batches."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -62,22 +62,26 @@ class Feed:
         apply: Callable[[DataFrame], None],
         target: str,
         tables: Sequence[Table],
+        stateful: bool = True,
     ) -> StreamingQuery:
         """Turn the feed into `changes`, and `apply` each batch of them to some `tables`.
 
         Spark gives a batch that it replays the same rows, so `apply` only has to be repeatable, as
         replacing by key is. If a stop has cost one of the tables a partition, the changes of all
         files in the feed's folder are applied instead, which restores it. The working space that a
-        batch takes is freed after it.
+        batch takes is freed after it. Changes that are not `stateful` are read again from their
+        files whenever `apply` needs them, instead of being cached.
         """
 
         def apply_batch(batch: DataFrame, number: int) -> None:
             if any(table.lost() for table in tables):
-                # Stateful operators save their state only if the batch is read to its end.
-                batch.write.format("noop").mode("append").save()
+                if stateful:
+                    # Stateful operators save their state only if the batch is read to its end.
+                    batch.write.format("noop").mode("append").save()
                 everything = self.spark.read.schema(self.schema).parquet(self.path)
                 batch = changes(lowercase_columns(everything))
-            with scratch.scope(self.spark), cached(batch) as rows:
+            held = cached(batch) if stateful else nullcontext(batch)
+            with scratch.scope(self.spark), held as rows:
                 apply(rows)
 
         writer = changes(self.read()).writeStream.outputMode("update")

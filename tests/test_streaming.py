@@ -18,6 +18,7 @@ from caseload.sources.table import Table
 from caseload.streaming import cases, monitors, outcomes, queries
 from caseload.streaming.feed import Feed, once_each
 from caseload.twins import twin_of
+from tests import made_up
 from tests.support import assert_rows, duck, lose_a_partition
 
 JOBS = {
@@ -141,3 +142,20 @@ def test_a_storm_of_repeats_is_thinned_before_the_shuffle(spark, tmp_path):
 def test_a_stream_does_not_write_into_its_feed(spark, tmp_path):
     with pytest.raises(UnsafeTargetError):
         cases.current_cases(Feed(spark, str(tmp_path)), str(tmp_path / "cases"))
+
+
+@pytest.mark.parametrize("places", [(5, 6, 3, 9), (5, 5, 3, 3)])
+def test_the_streamed_load_remembers_places_and_not_records(spark, tmp_path, places):
+    (feed := tmp_path / "feed").mkdir()
+    records = [
+        {"src_seq": place, "nu_notific": key, "hospital": admitted}
+        for place, key, admitted in zip(places, "abac", "1121")
+    ]
+    for number, part in enumerate([records[:2], records[2:]]):
+        made_up.write_export(feed / f"{number}.parquet", part)
+    target, schema = str(tmp_path / "target"), scan_parquet(spark, str(feed)).schema
+    query = cases.load_cases(Feed(spark, str(feed), schema, max_files=1), target)
+    query.awaitTermination()
+    assert not query.lastProgress.stateOperators
+    assert_rows(scan_parquet(spark, target).select("nu_notific"), [("b",), ("c",)])
+    assert Table(spark, target).companion("places").read().columns == ["src_seq"]
