@@ -70,10 +70,17 @@ def _as_null_profile(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     return counts.select(*by, "column_name", "null_count", "total_rows", percent.alias("null_pct"))
 
 
-def null_profile(df: DataFrame, scan_width: int | None = None) -> DataFrame:
-    """`null_count`, `total_rows` and `null_pct` of each column. Empty text and NaN are values."""
-    nulls = {"null_count": lambda name: f"count(1) - count({quote(name)})"}
-    return _as_null_profile(per_column(df, df.columns, nulls, scan_width=scan_width), ())
+def null_profile(
+    df: DataFrame, scan_width: int | None = None, values: Mapping[str, str] | None = None
+) -> DataFrame:
+    """`null_count`, `total_rows` and `null_pct` of each column. Empty text and NaN are values.
+
+    With `values`, it is the profile of the columns that these SQL expressions would give. Spark
+    generates a method for each of them, where a projection has one that is too long to compile.
+    """
+    values = values or {name: quote(name) for name in df.columns}
+    nulls = {"null_count": lambda name: f"count(1) - count({values[name]})"}
+    return _as_null_profile(per_column(df, list(values), nulls, scan_width=scan_width), ())
 
 
 def null_masks(values: Sequence[str]) -> list[Column]:

@@ -71,18 +71,24 @@ def precedence(df: DataFrame, layout: Layout = NOTIFICATIONS) -> Column:
     return F.xxhash64(F.struct(*values, *profile.null_masks(values)))
 
 
+def _firsts_by_place(df: DataFrame, layout: Layout) -> DataFrame | None:
+    """The record at each key's lowest place, or None if places cannot pick it. Runs a job."""
+    if layout.sequence not in df.columns:
+        return None
+    lowest = df.groupBy(quote(layout.key)).agg(F.min(quote(layout.sequence)).alias(layout.sequence))
+    return sieve.at_places(df, layout.sequence, lowest)
+
+
 def first_records(df: DataFrame, layout: Layout = NOTIFICATIONS) -> DataFrame:
     """The record that counts for each key, taken as written. Runs a job on keys and places.
 
     The others are dropped by their places as the export is read. Where that cannot be done, only
     the records whose key may be repeated are sorted and shuffled.
     """
-    keys, place = [layout.key], quote(layout.sequence)
+    keys = [layout.key]
     require_columns(df, keys, "deduplication")
-    if layout.sequence in df.columns:
-        lowest = df.groupBy(quote(layout.key)).agg(F.min(place).alias(layout.sequence))
-        if (firsts := sieve.at_places(df, layout.sequence, lowest)) is not None:
-            return firsts
+    if (firsts := _firsts_by_place(df, layout)) is not None:
+        return firsts
     repeated, single = sieve.repeated(df, keys)
     return single.union(dedup_by_key(repeated, keys, [precedence(df, layout)]))
 
@@ -103,10 +109,14 @@ def cleaned_null_profile(
     """The null profile of a raw export once it is converted and cleaned, optionally per group.
 
     Normalising never makes or fills a null, and removing repeats needs only the key and the order.
-    So the shuffle carries one bit per column instead of the values, and nothing is sorted.
+    So repeats are dropped by their places, which runs a job, and nulls are counted in the scan.
+    With groups, or where places cannot do that, one bit per value is shuffled. Nothing is sorted.
     """
     by = by or {}
     values = {c.name: conversion_sql(c, layout) or quote(c.name) for c in raw.schema}
+    if not by and (firsts := _firsts_by_place(raw, layout)) is not None:
+        admitted = firsts.where(values[layout.admitted])
+        return profile.null_profile(admitted, profile.SCAN_WIDTH, values)
     facts = raw.select(
         F.col(quote(layout.key)).alias("_key"),
         precedence(raw, layout).alias("_order"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from caseload import dictionary
 from caseload.errors import MissingColumnsError, TableNotFoundError, UnsafeTargetError
 from caseload.layout import NOTIFICATIONS
+from caseload.operators import profile
 from caseload.plans.loading import cleaning, deliveries, full, quarantine, queries, revisions
 from caseload.plans.quality import checks
 from caseload.plans.reports import severity
@@ -20,7 +21,7 @@ from caseload.sources.parquet import read_export
 from caseload.sources.table import Table
 from caseload.twins import expand
 from tests import made_up
-from tests.support import assert_rows, duck, executed_plans, lose_a_partition
+from tests.support import assert_rows, duck, executed_plans, lose_a_partition, plan_of
 
 FIELDS = (
     "nu_notific",
@@ -365,3 +366,16 @@ def test_a_load_over_a_table_sorts_no_record(spark, source, tmp_path):
     writes = [plan for plan in plans if "InsertInto" in plan]
     assert writes and not any("Sort" in plan or "Window" in plan for plan in writes)
     assert places(Table(spark, target)) == LOADED
+
+
+def test_nulls_are_counted_without_shuffling_anything_of_the_values(spark, source):
+    raw = read_export(spark, source)
+    plan = plan_of(cleaning.cleaned_null_profile(raw))
+    assert "min_by" not in plan and "_nulls_" not in plan and "Sort" not in plan
+
+
+@pytest.mark.parametrize("place", ["src_seq", "-src_seq", "src_seq % 15", "double(src_seq)"])
+def test_counted_nulls_are_those_of_the_cleaned_records_whatever_the_places(spark, source, place):
+    raw = read_export(spark, source).withColumn("src_seq", F.expr(place))
+    cleaned = cleaning.clean_records(cleaning.convert_types(raw))
+    assert_rows(cleaning.cleaned_null_profile(raw), profile.null_profile(cleaned).collect())
