@@ -56,8 +56,16 @@ def repeated(
     return _split(rows, keys, counts.where("count > 1"))
 
 
-def shared(rows: DataFrame, keys: Sequence[str], other: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key may occur in `other`, under the same names and types, and the others."""
+def shared(
+    rows: DataFrame, keys: Sequence[str], other: DataFrame, subset: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur in `other`, under the same names and types, and the others.
+
+    Keys that only `other` has would fill the filter for nothing, and are left out. That takes a
+    pass over the rows, unless the keys of `other` are known to be a `subset` of theirs.
+    """
+    if subset:
+        return _split(rows, keys, _hashes(other, keys))
     own, theirs = (_hashes(side, keys).distinct() for side in (rows, other))
     return _split(rows, keys, own.join(theirs.hint("merge"), "_hash", "semi"))
 

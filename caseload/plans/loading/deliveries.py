@@ -72,10 +72,12 @@ def load_deliveries(
     pending = sorted(deliveries.keys() - set(done))
     for number in pending:
         raw = keyed_records(deliveries[number].withColumn("delivery", F.lit(number)), layout)
-        records = typed_records(first_records(raw, layout), layout)
-        buckets.prepare(table, records, RAW_KEY)
-        _received(table, number).replace(records)
-        merge_first_records(table, _new_firsts(table, number, done, layout), layout)
+        with scratch.scope(table.spark):
+            records = typed_records(first_records(raw, layout), layout)
+            buckets.prepare(table, records, RAW_KEY)
+            _received(table, number).replace(records)
+            firsts, keys = _new_firsts(table, number, done, layout)
+            merge_first_records(table, firsts, layout, keys)
         table.companion(_DELIVERIES).location.write_text(f"{number}{_DONE}", "")
         done.append(number)
         log.info("Merged delivery %d into %s", number, table.location)
@@ -86,17 +88,35 @@ def _received(table: Table, number: int) -> Table:
     return table.companion(f"{_DELIVERIES}/{number}")
 
 
-def _new_firsts(table: Table, number: int, done: list[int], layout: Layout) -> DataFrame:
-    """The records that are now the first of their keys, and that the table may not show yet."""
+def _new_firsts(
+    table: Table, number: int, done: list[int], layout: Layout
+) -> tuple[DataFrame, DataFrame | None]:
+    """The records that are now the first of their keys, and that the table may not show yet.
+
+    With them come their keys, if these are stored already.
+    """
     *earlier, own = (_received(table, n).read_state() for n in (*done, number))
     place = quote(layout.sequence)
     if not earlier:
-        return own
+        return own, own.select(RAW_KEY)
     if table.lost():
         everything = union_all([*earlier, own], fill_missing=True)
         repeated, single = sieve.repeated(everything, [RAW_KEY])
-        return single.union(dedup_by_key(repeated, [RAW_KEY], [place, "delivery"]))
-    rivals = union_all(rows.select(RAW_KEY, place) for rows in earlier)
-    contested, new = sieve.shared(own, [RAW_KEY], rivals)
-    beaten = F.expr(f"_key = {RAW_KEY} AND _place <= {place}")
-    return new.union(contested.join(rivals.toDF("_key", "_place").hint("merge"), beaten, "anti"))
+        return single.union(dedup_by_key(repeated, [RAW_KEY], [place, "delivery"])), None
+    beaten, unbeaten = _contest(own, earlier, place)
+    doubtful, clear = sieve.shared(own, [RAW_KEY], beaten, subset=True)
+    return clear.unionByName(doubtful.join(beaten.hint("merge"), RAW_KEY, "anti")), unbeaten
+
+
+def _contest(own: DataFrame, earlier: list[DataFrame], place: str) -> tuple[DataFrame, DataFrame]:
+    """The keys of a delivery that an earlier one has at the same or a lower place, and the others.
+
+    One job stores both, in a folder each. No key is hot, as a delivery has one record for each.
+    """
+    rivals = union_all(rows.select(RAW_KEY, place) for rows in earlier).toDF("_key", "_place")
+    beats = F.expr(f"_key = {RAW_KEY} AND _place <= {place}")
+    pairs = own.select(RAW_KEY, place).join(rivals.hint("merge"), beats, "left")
+    stored = Table.in_scratch(own.sparkSession, "keys")
+    stored.replace(pairs.selectExpr(RAW_KEY, "_key IS NOT NULL AS beaten"), partition_by="beaten")
+    keys = stored.read_state()
+    return keys.where("beaten").select(RAW_KEY), keys.where("NOT beaten").select(RAW_KEY)

@@ -72,8 +72,11 @@ def plan_of(df: DataFrame) -> str:
 
 
 @contextmanager
-def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
-    """A list that, after the block, holds the operator tree of each job that the block ran."""
+def executed_plans(spark: SparkSession, details: bool = False) -> Iterator[list[str]]:
+    """A list that, after the block, holds the operator tree of each job that the block ran.
+
+    With `details`, each tree is followed by its operators' arguments, such as the paths they read.
+    """
     store, label, plans = spark._jsparkSession.sharedState().statusStore(), uuid.uuid4().hex, []
     spark.sparkContext.setJobDescription(label)
     try:
@@ -83,7 +86,13 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
     runs = store.executionsList()
     own = (run for run in map(runs.apply, range(runs.size())) if run.description() == label)
-    plans.extend(run.physicalPlanDescription().partition("\n\n")[0] for run in own)
+    described = (run.physicalPlanDescription() for run in own)
+    plans.extend(plan if details else plan.partition("\n\n")[0] for plan in described)
+
+
+def scans_of(path: str | Path, plans: Iterable[str]) -> int:
+    """How many scans of a file or folder there are in some `executed_plans` with details."""
+    return sum(plan.count(f"InMemoryFileIndex [file:{path}]") for plan in plans)
 
 
 def lose_a_partition(table: Path) -> None:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from caseload import dictionary
 from caseload.errors import MissingColumnsError, TableNotFoundError, UnsafeTargetError
-from caseload.layout import NOTIFICATIONS
-from caseload.operators import profile
+from caseload.layout import NOTIFICATIONS, Layout
+from caseload.operators import profile, sieve
 from caseload.plans.loading import cleaning, deliveries, full, quarantine, queries, revisions
 from caseload.plans.quality import checks
 from caseload.plans.reports import severity
@@ -21,7 +21,7 @@ from caseload.sources.parquet import read_export
 from caseload.sources.table import Table
 from caseload.twins import expand
 from tests import made_up
-from tests.support import assert_rows, duck, executed_plans, lose_a_partition, plan_of
+from tests.support import assert_rows, duck, executed_plans, lose_a_partition, plan_of, scans_of
 
 FIELDS = (
     "nu_notific",
@@ -54,6 +54,8 @@ EDGE_RECORDS = [
     (None, "1", "2", "5", "1", "261160", "3", "40", 0),  # null is one key
 ]
 LOADED = [*range(1, 11), 15, 16]
+NARROW = Layout(key="nu_notific", admitted="hospital", flags=("hospital",))
+NARROW_SCHEMA = "src_seq bigint, nu_notific string, hospital string"
 
 
 def edge_records() -> list[dict]:
@@ -264,6 +266,40 @@ def test_a_bucket_that_a_stop_has_cost_is_rebuilt_from_the_deliveries(spark, sou
     assert places(table) == LOADED
 
 
+def test_a_delivery_reads_the_keys_of_an_earlier_one_once(spark, source, tmp_path):
+    export = read_export(spark, source).select("src_seq", *FIELDS)
+    parts = {1: export.where("src_seq % 3 = 1"), 2: export.where("src_seq % 3 != 1")}
+    table = Table(spark, str(tmp_path))
+    deliveries.load_deliveries(table, {1: parts[1]}, NARROW)
+    with executed_plans(spark, details=True) as plans:
+        deliveries.load_deliveries(table, parts, NARROW)
+    assert scans_of(tmp_path / "_deliveries" / "1", plans) == 1
+    assert places(table) == LOADED
+
+
+@pytest.mark.parametrize("words", [1, 1 << 18])
+def test_deliveries_with_null_keys_odd_places_or_no_rows(spark, tmp_path, monkeypatch, words):
+    monkeypatch.setattr(sieve, "_WORDS", words)
+    # So many beaten keys that a filter of one word marks every record.
+    many = [(100 + n, f"many {n}", "2") for n in range(200)]
+    first = [(5, None, "1"), (6, "tie", "1"), (None, "unplaced", "1"), (7, "placed", "1"),
+             (8, "", "1"), (9, "blocked", "2"), (10, "removed", "1"), (11, "thrice", "1"), *many]
+    second = [(1, None, "1"), (6, "tie", "1"), (2, "unplaced", "1"), (None, "placed", "1"),
+              (12, "", "1"), (13, "blocked", "1"), (3, "removed", None), (14, "thrice", "1"), *many]
+    last = [(15, "thrice", "1"), (16, "copied", "1"), (16, "copied", "1"), (4, None, "1")]
+    parts = {
+        number: made_up.frame(spark, NARROW_SCHEMA, *rows)
+        for number, rows in enumerate([[], first, second, [], last])
+    }
+    table = Table(spark, str(tmp_path))
+    deliveries.load_deliveries(table, parts, NARROW)
+    assert_rows(
+        table.read().select("src_seq", "nu_notific", "delivery"),
+        [(1, None, 2), (6, "tie", 1), (2, "unplaced", 2), (None, "placed", 2), (8, "", 1),
+         (11, "thrice", 1), (16, "copied", 4)],
+    )
+
+
 def test_screening_splits_records_without_changing_them(spark, odd_dir, tmp_path):
     export = folder.as_written(spark, odd_dir, folder.EXPORT).select(
         "SRC_SEQ", *map(str.upper, FIELDS), "DT_SIN_PRI"
