failed_load_keeps_table: find an export's repeats once per load

Symptom: A load scanned and shuffled the export's keys and places four times to find the same repeats, and five times if its writer read the rows twice.
Evidence: Four loads of 560,000 records read 36,765,977 rows in 76 scans and 126 stages. The aggregate of lowest places ran 19 times and made nearly all of the 155 MB shuffled.
Fix: The list of repeats is built once, kept in the working space until the load ends, and shared by the null count and the write. sieve.choose_places builds it and sieve.at_places now only applies it. A cluster without a working space still loads.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2652 -> 2047 s, shuffle 1.76 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 5.15 -> 3.93 GB, longest task 48 -> 35 s, peak JVM execution memory of a task 85 -> 85 MB; at 6 GB of input CPU 13912 -> 9963 s, shuffle 10.49 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 31.14 -> 23.63 GB, longest task 99 -> 79 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 2650 -> 1662 s, shuffle 1.76 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 5.17 -> 3.95 GB, longest task 48 -> 30 s, peak JVM execution memory of a task 85 -> 85 MB.

@@ -10,12 +10,14 @@ it is among the others. The rows are read several times, and must be the same ea
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from caseload.functions.sqltext import quote
+from caseload.sources import scratch
 
 # Rows of the filter, each of 64 bits. With a million keys in it, one other key in 200 is marked.
 _WORDS = 1 << 18
@@ -23,29 +25,49 @@ _WORDS = 1 << 18
 _MOST_PLACE_WORDS = 1 << 20
 
 
-def at_places(
-    rows: DataFrame, place: str, kept: DataFrame, among: DataFrame | None = None
-) -> DataFrame | None:
-    """The rows whose number in the column `place` is among those that `kept` has there. Runs a job.
+@dataclass(frozen=True)
+class Places:
+    """A choice among the rows of a table, which any number of scans can apply.
 
-    None if the places are not distinct integers, or if those to drop are too many to broadcast.
-    Give the places of all rows as `among` if they are cheaper to read from there.
+    Attributes:
+        column: The column that numbers the rows.
+        dropped: The list of the numbers that are not chosen. None if the places are not distinct
+            integers, or if those to drop are too many to broadcast.
+    """
+
+    column: str
+    dropped: DataFrame | None = None
+
+
+def choose_places(rows: DataFrame, place: str, kept: DataFrame, store: bool = False) -> Places:
+    """Choose the rows whose number in the column `place` is among those that `kept` has there.
+
+    Runs a job over both. Each job that applies the choice repeats that work, unless `store` puts
+    the list in the working space. A cluster that has none does without.
     """
     if not isinstance(rows.schema[place].dataType, IntegralType):
-        return None
-    number = f"bigint({quote(place)})"
-    word, bit = f"shiftright({number}, 6)", f"shiftleft(1L, int({number} & 63))"
-    given = (rows if among is None else among).selectExpr(word, bit, "0L")
-    marks = given.union(kept.selectExpr(word, "0L", bit)).toDF("_word", "given", "kept")
-    words = marks.groupBy("_word").agg(
+        return Places(place)
+    word, bit = _word_and_bit(place)
+    marks = rows.selectExpr(word, bit, "0L").union(kept.selectExpr(word, "0L", bit))
+    words = marks.toDF("_word", "given", "kept").groupBy("_word").agg(
         F.expr("bit_or(given) & ~bit_or(kept) AS _bits"),
         F.expr("_word IS NULL OR count_if(given != 0) > bit_count(bit_or(given)) AS unclear"),
     )
+    if store and scratch.available(rows.sparkSession):
+        words = scratch.materialize(words.where("_bits != 0 OR unclear"), "places")
     size, unclear = words.selectExpr("count_if(_bits != 0)", "count_if(unclear)").first()
     if unclear or size > _MOST_PLACE_WORDS:
+        return Places(place)
+    return Places(place, words.where("_bits != 0").drop("unclear"))
+
+
+def at_places(rows: DataFrame, places: Places) -> DataFrame | None:
+    """The chosen rows, or None if their places cannot pick them."""
+    if places.dropped is None:
         return None
-    dropped = F.broadcast(words.where("_bits != 0").drop("unclear"))
-    return rows.join(dropped, F.expr(f"_word = {word} AND (_bits & {bit}) != 0"), "anti")
+    word, bit = _word_and_bit(places.column)
+    listed = F.expr(f"_word = {word} AND (_bits & {bit}) != 0")
+    return rows.join(F.broadcast(places.dropped), listed, "anti")
 
 
 def repeated(
@@ -70,6 +92,12 @@ def shared(
     return _split(rows, keys, own.join(theirs.hint("merge"), "_hash", "semi"))
 
 
+def _word_and_bit(place: str) -> tuple[str, str]:
+    """SQL for the row of an exact list that a place falls in, and for its bit in that row."""
+    number = f"bigint({quote(place)})"
+    return f"shiftright({number}, 6)", f"shiftleft(1L, int({number} & 63))"
+
+
 def _hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quote, keys))})"
 

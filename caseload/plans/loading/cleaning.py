@@ -71,23 +71,34 @@ def precedence(df: DataFrame, layout: Layout = NOTIFICATIONS) -> Column:
     return F.xxhash64(F.struct(*values, *profile.null_masks(values)))
 
 
-def _firsts_by_place(df: DataFrame, layout: Layout) -> DataFrame | None:
-    """The record at each key's lowest place, or None if places cannot pick it. Runs a job."""
+def first_places(
+    df: DataFrame, layout: Layout = NOTIFICATIONS, store: bool = False
+) -> sieve.Places:
+    """Each key's lowest place. Runs a job, which with `store` no later one has to repeat."""
     if layout.sequence not in df.columns:
-        return None
+        return sieve.Places(layout.sequence)
     lowest = df.groupBy(quote(layout.key)).agg(F.min(quote(layout.sequence)).alias(layout.sequence))
-    return sieve.at_places(df, layout.sequence, lowest)
+    return sieve.choose_places(df, layout.sequence, lowest, store)
 
 
-def first_records(df: DataFrame, layout: Layout = NOTIFICATIONS) -> DataFrame:
-    """The record that counts for each key, taken as written. Runs a job on keys and places.
+def _firsts_by_place(
+    df: DataFrame, layout: Layout, places: sieve.Places | None
+) -> DataFrame | None:
+    """The record at each key's lowest place, or None if places cannot pick it."""
+    return sieve.at_places(df, places or first_places(df, layout))
+
+
+def first_records(
+    df: DataFrame, layout: Layout = NOTIFICATIONS, places: sieve.Places | None = None
+) -> DataFrame:
+    """The record that counts for each key, taken as written. Runs `first_places` unless given.
 
     The others are dropped by their places as the export is read. Where that cannot be done, only
     the records whose key may be repeated are sorted and shuffled.
     """
     keys = [layout.key]
     require_columns(df, keys, "deduplication")
-    if (firsts := _firsts_by_place(df, layout)) is not None:
+    if (firsts := _firsts_by_place(df, layout, places)) is not None:
         return firsts
     repeated, single = sieve.repeated(df, keys)
     return single.union(dedup_by_key(repeated, keys, [precedence(df, layout)]))
@@ -98,23 +109,28 @@ def admitted_records(typed: DataFrame, layout: Layout = NOTIFICATIONS) -> DataFr
     return filter_flag(convert.normalize_strings(typed), layout.admitted)
 
 
-def clean_records(typed: DataFrame, layout: Layout = NOTIFICATIONS) -> DataFrame:
+def clean_records(
+    typed: DataFrame, layout: Layout = NOTIFICATIONS, places: sieve.Places | None = None
+) -> DataFrame:
     """Drop repeats, normalise plain text and keep the admitted cases."""
-    return admitted_records(first_records(typed, layout), layout)
+    return admitted_records(first_records(typed, layout, places), layout)
 
 
 def cleaned_null_profile(
-    raw: DataFrame, layout: Layout = NOTIFICATIONS, by: Mapping[str, Column] | None = None
+    raw: DataFrame,
+    layout: Layout = NOTIFICATIONS,
+    by: Mapping[str, Column] | None = None,
+    places: sieve.Places | None = None,
 ) -> DataFrame:
     """The null profile of a raw export once it is converted and cleaned, optionally per group.
 
     Normalising never makes or fills a null, and removing repeats needs only the key and the order.
-    So repeats are dropped by their places, which runs a job, and nulls are counted in the scan.
+    So repeats are dropped by `first_places`, run unless given, and nulls are counted in the scan.
     With groups, or where places cannot do that, one bit per value is shuffled. Nothing is sorted.
     """
     by = by or {}
     values = {c.name: conversion_sql(c, layout) or quote(c.name) for c in raw.schema}
-    if not by and (firsts := _firsts_by_place(raw, layout)) is not None:
+    if not by and (firsts := _firsts_by_place(raw, layout, places)) is not None:
         admitted = firsts.where(values[layout.admitted])
         return profile.null_profile(admitted, profile.SCAN_WIDTH, values)
     facts = raw.select(
@@ -143,21 +159,28 @@ class Prepared:
     dropped: Mapping[str, float]
 
 
-def prepare_table(export: DataFrame, layout: Layout = NOTIFICATIONS) -> Prepared:
+def prepare_table(
+    export: DataFrame, layout: Layout = NOTIFICATIONS, store_repeats: bool = False
+) -> Prepared:
     """Convert, clean and prune a raw export. Runs the job that decides which columns stay.
 
-    Nothing is cached in between: reading the kept columns again costs less than holding every
-    column of every row.
+    No record is cached in between: reading the kept columns again costs less than holding every
+    column of every row. With `store_repeats`, the repeats are found only once and listed in the
+    working space, so the rows must be read before an enclosing `scratch.scope` ends.
     """
     raw = checked_export(export, layout)
-    nulls = cleaned_null_profile(raw, layout)
+    places = first_places(raw, layout, store_repeats)
+    nulls = cleaned_null_profile(raw, layout, places=places)
     decisions = evaluated(profile.sparse_decisions(nulls, layout.max_null_pct, layout.protected))
     dropped = profile.dropped_columns(decisions)
 
     kept = [name for name in raw.columns if name not in dropped]
     if layout.sequence not in raw.columns:
         # Audits and models name a stored row by this column, for which its hash serves too.
-        raw = raw.withColumn(layout.sequence, precedence(raw, layout))
+        raw, places = raw.withColumn(layout.sequence, precedence(raw, layout)), None
         kept.insert(0, layout.sequence)
-    cleaned = clean_records(convert_types(raw, layout), layout)
+    elif any(conversion_sql(raw.schema[name], layout) for name in (layout.key, layout.sequence)):
+        # Converting may merge keys or reorder places, so that other records come first.
+        places = None
+    cleaned = clean_records(convert_types(raw, layout), layout, places)
     return Prepared(select_columns(cleaned, kept), decisions, dropped)

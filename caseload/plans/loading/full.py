@@ -13,6 +13,7 @@ from caseload.layout import NOTIFICATIONS, Layout
 from caseload.operators.columns import require_columns, rewrite
 from caseload.operators.rows import dedup_by_key, union_all
 from caseload.plans.loading import cleaning, quarantine
+from caseload.sources import scratch
 from caseload.sources.files import refuse_overlap
 from caseload.sources.parquet import read_export, scan_parquet
 from caseload.sources.table import Table
@@ -55,8 +56,9 @@ def load_screened(
 
 def store_cases(export: DataFrame, table: Table, layout: Layout = NOTIFICATIONS) -> LoadSummary:
     """`load_cases` for an export that is a DataFrame already."""
-    prepared = cleaning.prepare_table(export, layout)
-    table.replace(prepared.rows)
+    with scratch.scope(table.spark):
+        prepared = cleaning.prepare_table(export, layout, store_repeats=True)
+        table.replace(prepared.rows)
     return _summarize(table, prepared.dropped)
 
 

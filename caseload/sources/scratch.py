@@ -36,6 +36,15 @@ def _shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
+def available(spark: SparkSession) -> bool:
+    """Whether there is a working space, for steps that only cost more without one."""
+    try:
+        _shared_folder(spark)
+    except CaseloadError:
+        return False
+    return True
+
+
 def _workspace(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     if application not in _workspaces:

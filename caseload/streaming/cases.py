@@ -42,7 +42,7 @@ def load_cases(feed: Feed, target: str, layout: Layout = NOTIFICATIONS) -> Strea
         known = scratch.materialize(buckets.Batch(lowest, arrived.select(key)).stored(), "known")
         places = scratch.materialize(unbeaten(arrived, known), "places")
 
-        firsts = sieve.at_places(records, layout.sequence, places, among=arrived)
+        firsts = sieve.at_places(records, sieve.choose_places(arrived, layout.sequence, places))
         if firsts is None:
             contested, new = sieve.repeated(records, [key], among=arrived.union(known))
             firsts = new.union(unbeaten(contested, known))

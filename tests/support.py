@@ -1,6 +1,7 @@
 """Comparing results with their SQL twins and with plain Python values."""
 
 import math
+import re
 import shutil
 import uuid
 from collections.abc import Iterable, Iterator
@@ -92,7 +93,12 @@ def executed_plans(spark: SparkSession, details: bool = False) -> Iterator[list[
 
 def scans_of(path: str | Path, plans: Iterable[str]) -> int:
     """How many scans of a file or folder there are in some `executed_plans` with details."""
-    return sum(plan.count(f"InMemoryFileIndex [file:{path}]") for plan in plans)
+    scans = []
+    for plan in plans:
+        tree, *operators = map(str.strip, plan.split("\n\n"))
+        ran = re.findall(r"Scan parquet +(\(\d+\))", tree.partition("== Initial Plan ==")[0])
+        scans += [operator for operator in operators if operator.startswith(tuple(ran))]
+    return sum(f"[file:{path}]" in scan for scan in scans)
 
 
 def lose_a_partition(table: Path) -> None:

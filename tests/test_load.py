@@ -16,7 +16,8 @@ from caseload.plans.loading import cleaning, deliveries, full, quarantine, queri
 from caseload.plans.quality import checks
 from caseload.plans.reports import severity
 from caseload.plans.steps import queries as steps
-from caseload.sources import folder
+from caseload.sources import folder, scratch
+from caseload.sources.files import Location
 from caseload.sources.parquet import read_export
 from caseload.sources.table import Table
 from caseload.twins import expand
@@ -404,6 +405,54 @@ def test_a_load_over_a_table_sorts_no_record(spark, source, tmp_path):
     assert places(Table(spark, target)) == LOADED
 
 
+def test_a_load_finds_its_repeats_once(spark, source, tmp_path):
+    export = read_export(spark, source).select("src_seq", *FIELDS)
+    table = Table(spark, str(tmp_path))
+    with executed_plans(spark, details=True) as plans:
+        full.store_cases(export, table, NARROW)
+    # The keys, the places, the count of nulls, and the rows to write.
+    assert scans_of(source, plans) == 4
+    assert places(table) == LOADED
+
+
+def test_repeats_are_dropped_on_a_cluster_without_working_space(
+    spark, source, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(scratch, "_workspaces", {})
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    table = Table(spark, str(tmp_path))
+    full.store_cases(read_export(spark, source).select("src_seq", *FIELDS), table, NARROW)
+    assert places(table) == LOADED
+
+
+def test_a_load_leaves_no_list_of_repeats_whether_it_fails_or_not(spark, source, tmp_path):
+    export = read_export(spark, source).select("src_seq", *FIELDS)
+    workspace = Location(spark, scratch.new_path(spark, "unused").rpartition("/")[0])
+    before = workspace.names()
+    full.store_cases(export, Table(spark, str(tmp_path / "cases")), NARROW)
+    with pytest.raises(UnsafeTargetError):
+        full.store_cases(export, Table(spark, str(tmp_path)), NARROW)
+    assert workspace.names() == before
+
+
+@pytest.mark.parametrize(
+    ("records", "integers", "expected"),
+    [
+        ([], (), []),
+        ([(2, None, "1"), (1, None, "1"), (3, "", "1"), (4, "a", None)], (), [(1, None), (3, "")]),
+        ([(1, "a", "1"), (1, "a", "1"), (1, "b", "1"), (2, "b", "1")], (), [(1, "a"), (1, "b")]),
+        ([(None, "a", "1"), (1, "a", "1"), (2, "b", "1")], (), [(None, "a"), (2, "b")]),
+        ([(1, "07", "1"), (2, "7", "1"), (3, "8", "1")], ("nu_notific",), [(1, 7), (3, 8)]),
+    ],
+    ids=["no rows", "null keys", "repeated places", "null place", "converted key"],
+)
+def test_odd_keys_and_places_follow_the_same_rule(spark, tmp_path, records, integers, expected):
+    export, table = made_up.frame(spark, NARROW_SCHEMA, *records), Table(spark, str(tmp_path))
+    full.store_cases(export, table, replace(NARROW, integers=integers))
+    assert_rows(table.read().select("src_seq", "nu_notific"), expected)
+
+
 def test_nulls_are_counted_without_shuffling_anything_of_the_values(spark, source):
     raw = read_export(spark, source)
     plan = plan_of(cleaning.cleaned_null_profile(raw))
