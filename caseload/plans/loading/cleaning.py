@@ -24,6 +24,10 @@ from caseload.operators.columns import (
 )
 from caseload.operators.rows import dedup_by_key, evaluated, filter_flag
 
+# Each scan that counts nulls picks the admitted first records anew, so there should be few. Spark
+# reads up to 100 fields in batches, and the place and the admission flag take two of them.
+_NULL_COUNT_WIDTH = 100 - 2
+
 
 def conversion_sql(column: StructField, layout: Layout = NOTIFICATIONS) -> str | None:
     """The expression that converts a raw column, or None if it is loaded as it is."""
@@ -132,7 +136,7 @@ def cleaned_null_profile(
     values = {c.name: conversion_sql(c, layout) or quote(c.name) for c in raw.schema}
     if not by and (firsts := _firsts_by_place(raw, layout, places)) is not None:
         admitted = firsts.where(values[layout.admitted])
-        return profile.null_profile(admitted, profile.SCAN_WIDTH, values)
+        return profile.null_profile(admitted, _NULL_COUNT_WIDTH, values)
     facts = raw.select(
         F.col(quote(layout.key)).alias("_key"),
         precedence(raw, layout).alias("_order"),

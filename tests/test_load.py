@@ -459,6 +459,21 @@ def test_nulls_are_counted_without_shuffling_anything_of_the_values(spark, sourc
     assert "min_by" not in plan and "_nulls_" not in plan and "Sort" not in plan
 
 
+def test_the_nulls_of_a_wide_export_are_counted_in_two_batched_scans(spark, tmp_path):
+    # The last ten records repeat keys, null among them. Even places are admitted.
+    notes = [f"if(id < {n}, NULL, '') AS note_{n}" for n in range(193)]
+    spark.range(200, numPartitions=1).selectExpr(
+        "id AS src_seq", "string(nullif(id % 190, 0)) AS nu_notific",
+        "string(1 + id % 2) AS hospital", *notes,
+    ).write.parquet(source := str(tmp_path / "export"))
+    nulls = cleaning.cleaned_null_profile(read_export(spark, source), NARROW)
+    scans = [line for line in plan_of(nulls).splitlines() if "FileScan" in line and "note_" in line]
+    assert len(scans) == 2 and all("Batched: true" in scan for scan in scans)
+    expected = {"src_seq": 0, "nu_notific": 1, "hospital": 0}
+    expected |= {f"note_{n}": min((n + 1) // 2, 95) for n in range(193)}
+    assert_rows(nulls.drop("null_pct"), [(name, count, 95) for name, count in expected.items()])
+
+
 @pytest.mark.parametrize("place", ["src_seq", "-src_seq", "src_seq % 15", "double(src_seq)"])
 def test_counted_nulls_are_those_of_the_cleaned_records_whatever_the_places(spark, source, place):
     raw = read_export(spark, source).withColumn("src_seq", F.expr(place))
