@@ -18,7 +18,12 @@ from caseload.operators import sieve
 from caseload.operators.columns import require_columns
 from caseload.operators.convert import normalize_strings
 from caseload.operators.rows import dedup_by_key, filter_flag, union_all
-from caseload.plans.loading.cleaning import checked_export, convert_types, first_records
+from caseload.plans.loading.cleaning import (
+    checked_export,
+    convert_types,
+    first_places,
+    first_records,
+)
 from caseload.sources import buckets, scratch
 from caseload.sources.table import INTERNAL, Table
 
@@ -73,7 +78,8 @@ def load_deliveries(
     for number in pending:
         raw = keyed_records(deliveries[number].withColumn("delivery", F.lit(number)), layout)
         with scratch.scope(table.spark):
-            records = typed_records(first_records(raw, layout), layout)
+            places = first_places(raw, layout, store=True)
+            records = typed_records(first_records(raw, layout, places), layout)
             buckets.prepare(table, records, RAW_KEY)
             _received(table, number).replace(records)
             firsts, keys = _new_firsts(table, number, done, layout)

@@ -267,6 +267,16 @@ def test_a_bucket_that_a_stop_has_cost_is_rebuilt_from_the_deliveries(spark, sou
     assert places(table) == LOADED
 
 
+def test_a_delivery_finds_its_own_repeats_once(spark, source, tmp_path):
+    export = read_export(spark, source).select("src_seq", *FIELDS)
+    table = Table(spark, str(tmp_path))
+    with executed_plans(spark, details=True) as plans:
+        deliveries.load_deliveries(table, {1: export}, NARROW)
+    # The keys, the places, and the records to keep.
+    assert scans_of(source, plans) == 3
+    assert places(table) == LOADED
+
+
 def test_a_delivery_reads_the_keys_of_an_earlier_one_once(spark, source, tmp_path):
     export = read_export(spark, source).select("src_seq", *FIELDS)
     parts = {1: export.where("src_seq % 3 = 1"), 2: export.where("src_seq % 3 != 1")}
